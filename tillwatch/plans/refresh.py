@@ -24,6 +24,7 @@ from tillwatch.operators.joins import totals
 from tillwatch.operators.series import SERIES_KEY
 from tillwatch.session import cached, run_together, scratch_folder
 from tillwatch.sources.csv_files import publish_csv
+from tillwatch.sources.database import Database
 from tillwatch.sources.stored import StoredTable, WeeklyTable, upserted
 from tillwatch.sources.tables import Tables
 
@@ -38,9 +39,16 @@ ANOMALY_COLUMNS = [
 ]
 
 
-def refresh(tables: Tables, output: str, clock: datetime = defaults.CLOCK) -> DataFrame:
-    """Extract and score the last three days, merge them into the history, and re-flag all rows."""
-    recent = payments.counted_live(tables.live_payments, clock - defaults.REFRESH_WINDOW)
+def refresh(
+    tables: Tables, output: str, clock: datetime = defaults.CLOCK, database: Database | None = None
+) -> DataFrame:
+    """Extract and score the last three days, merge them into the history, and re-flag all rows.
+
+    With a ``database``, payments and merchants are read from there, once.
+    """
+    start = clock - defaults.REFRESH_WINDOW
+    tables = database.in_place_of(tables, start) if database else tables
+    recent = payments.counted_live(tables.live_payments, start)
     rows = payments.with_group(recent, tables.merchants, tables.registry, "txn_date", "tpv")
     extracts = StoredTable(tables.spark, f"{output}/extracts")
     extracts.replace(rows.sortWithinPartitions(*SERIES_KEY))
@@ -53,8 +61,10 @@ def backfill(
     output: str,
     start: datetime = defaults.BACKFILL_START,
     clock: datetime = defaults.CLOCK,
+    database: Database | None = None,
 ) -> DataFrame:
     """Score all payments since ``start``, merge them into the history, and re-flag all rows."""
+    tables = database.in_place_of(tables, start) if database else tables
     live = payments.counted_live(tables.live_payments, start)
     buckets = series.group_volumes(live, tables.merchants, tables.registry, BucketRule.NEAREST)
     return _score_and_publish(tables, output, buckets, clock)

@@ -1,5 +1,5 @@
 -- The prepared features with NaN as null and the inputs as the list `x`.
-SELECT row_id, series_id, txn_date, if(isnan(tpv_real), NULL, tpv_real) AS tpv_real,
-       [if(isnan(lag_14), NULL, lag_14), if(isnan(lag_7), NULL, lag_7),
-        if(isnan(lag_1), NULL, lag_1)] AS x
+SELECT row_id, series_id, txn_date, if(isfinite(tpv_real), tpv_real, NULL) AS tpv_real,
+       [if(isfinite(lag_14), lag_14, NULL), if(isfinite(lag_7), lag_7, NULL),
+        if(isfinite(lag_1), lag_1, NULL)] AS x
 FROM prepared_features

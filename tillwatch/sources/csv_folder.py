@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions.text import percent_decoded
 from tillwatch.session import scratch_folder
 from tillwatch.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
-from tillwatch.sources.hidden_files import OUTPUT_PREFIX, copy_as_outputs, is_hidden, output_name
+from tillwatch.sources.hidden_files import (
+    OUTPUT_PREFIX,
+    VISIBLE_NAME,
+    copy_as_outputs,
+    is_hidden,
+    output_name,
+)
 from tillwatch.sources.locations import Location, Version
 
 _LOOKUP = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
@@ -121,7 +127,7 @@ class CsvFolder:
         """Add ``file_name``. Spark applies the filter to its listing and opens no other file."""
         parents = "|".join(rf"\Q{urlsplit(root.uri).path}\E" for root in roots)
         path = F.col("_metadata.file_path")
-        plain = F.regexp_extract(path, rf"(?:{parents})/([^/:]+)$", 1)
+        plain = F.regexp_extract(path, rf"(?:{parents})/({VISIBLE_NAME})$", 1)
         written = F.regexp_extract(path, rf"(?:{parents})/{OUTPUT_PREFIX}([^/]+)/[^/]+$", 1)
         name = percent_decoded(F.concat(plain, percent_decoded(written)))
         wanted = F.concat(plain, written).endswith(self.suffix)

@@ -19,10 +19,11 @@ from pyarrow import fs
 from tillwatch.sources.locations import Location
 
 OUTPUT_PREFIX = "file_name="
+VISIBLE_NAME = "[^_./:][^/:]*"
 
 
 def is_hidden(file_name: str) -> bool:
-    return file_name.startswith(("_", ".")) or ":" in file_name
+    return not re.fullmatch(VISIBLE_NAME, file_name)
 
 
 def output_name(entry: str, is_folder: bool) -> str | None:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.csv_files import csv_reader
+from tillwatch.sources.locations import Location
+
 WEIGHTS_SCHEMA = """
     kernel_1 ARRAY<ARRAY<DOUBLE>>, bias_1 ARRAY<DOUBLE>,
     kernel_2 ARRAY<ARRAY<DOUBLE>>, bias_2 ARRAY<DOUBLE>,
@@ -35,9 +38,11 @@ SCHEMAS = {
 
 
 class Tables:
-    """The input tables as attributes, each read from ``<folder>/<name>.parquet`` on first use.
+    """The input tables as attributes, each read on first use.
 
-    A table that lives elsewhere is passed by name: ``Tables(spark, folder, registry=frame)``.
+    A table is ``<folder>/<name>.parquet`` or, like a hand-kept registry, ``<folder>/<name>.csv``
+    with the declared columns in order. One that lives elsewhere is passed by name, as in
+    ``Tables(spark, folder, registry=frame)``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
@@ -46,16 +51,25 @@ class Tables:
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = folder
-        vars(self).update(given)
+        self._frames = given
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        setattr(self, name, table)
-        return table
+        if name not in self._frames:
+            self._frames[name] = self._read(name)
+        return self._frames[name]
+
+    def replacing(self, **given: DataFrame) -> Tables:
+        return Tables(self.spark, self.folder, **{**self._frames, **given})
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run Spark SQL that names tables as ``{merchants}`` and parameters as ``:start``."""
         named = {name: getattr(self, name) for name in SCHEMAS if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **named)
+
+    def _read(self, name: str) -> DataFrame:
+        parquet, csv = (Location(self.spark, f"{self.folder}/{name}.{kind}") for kind in ("parquet", "csv"))
+        if not parquet.exists() and csv.exists():
+            return csv_reader(self.spark, SCHEMAS[name]).load(csv.path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(parquet.path)

@@ -36,6 +36,12 @@ def test_a_job_takes_training_settings(spark, small_dir, output):
     assert (used["epochs"], used["batch_size"], used["learning_rate"]) == (1, 500, 0.001)
 
 
+def test_sql_runs_over_the_input_tables(spark, odd_dir, output):
+    query = "SELECT max(merchant_id) AS highest FROM {merchants}"
+    cli.main(["run-sql", "--data", odd_dir, "--output", output, "--query", query], spark)
+    assert values(StoredTable(spark, output).read()) == [14]
+
+
 def test_a_report_is_written_as_parquet_or_csv(spark, small_dir, tmp_path):
     command = ["band-coverage", "--data", small_dir, "--output"]
     cli.main([*command, str(tmp_path / "a")], spark)

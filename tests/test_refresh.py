@@ -68,7 +68,8 @@ def test_the_consistent_refresh_reuses_stored_forecasts_and_repeats(spark, odd,
 
 
 def test_daily_loads_resume_and_count_once(odd, odd_dir, output):
-    known = payments.recorded(odd.live_payments, end=at("2023-10-11"))
+    known = payments.recorded(odd.live_payments, end=at("2023-10-11 06:10"))
+    known = known.union(odd.live_payments.where("recorded_at = '2023-10-11 06:10' AND txn_id < 1800"))
     history.merge_daily_loads(odd.replacing(live_payments=known), output)
     expected = run_sql(sql_spec("upsert_group_series"), odd_dir)
     for _ in range(2):

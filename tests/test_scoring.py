@@ -32,7 +32,8 @@ def test_rows_are_scored_by_their_own_model_or_not_at_all(spark, either_path):
     numbered = [(n, *row) for n, row in enumerate(scorable + others)]
     rows = frame(spark, "n INT, model_name STRING, features ARRAY<DOUBLE>", numbered)
 
-    scored = scoring.with_prediction(rows, frame(spark, SCHEMAS["forecast_models"], MODELS.values()))
+    networks = scoring.Networks(frame(spark, SCHEMAS["forecast_models"], MODELS.values()))
+    scored = networks.with_prediction(rows)
     expected = [network_output(MODELS[name], inputs) for name, inputs in scorable] + [None] * 4
     assert [row[1] for row in values(scored, "n", "prediction")] == pytest.approx(expected)
 

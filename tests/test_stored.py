@@ -64,6 +64,13 @@ def test_a_merge_rewrites_only_the_weeks_it_changes(spark, output, rows_on):
     }
 
 
+def test_only_versions_without_current_rows_are_superseded(spark, output, rows_on):
+    table = WeeklyTable(spark, output).replace(rows_on({1: 1, 8: 2}))
+    for tpv in (3, 4):
+        table.upsert(rows_on({8: tpv}), SERIES_KEY)
+    assert table.superseded() == [f"{output}/v000002"]
+
+
 def test_a_date_range_reads_only_its_weeks(spark, output, rows_on):
     table = WeeklyTable(spark, output).replace(rows_on({7: 1, 8: 2, 10: 3, 15: 4}))
     part = table.between(at("2024-01-08"), at("2024-01-10"))

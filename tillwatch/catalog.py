@@ -26,6 +26,7 @@ JOBS = (
     lake.export_months,
     lake.store_training_series,
     lake.store_combined_series,
+    lake.run_sql,
     extraction.extract_groups,
     extraction.extract_missing_groups,
     extraction.extract_from_database,

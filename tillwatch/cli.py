@@ -36,6 +36,7 @@ def minutes(text: str) -> timedelta:
 # The parameters that are passed on as they are parsed, with their type and meaning.
 PLAIN_OPTIONS = {
     "folder": (str, "folder of CSV files, or the output of the job that wrote them"),
+    "query": (str, "Spark SQL, such as SELECT count(*) FROM {merchants}"),
     "start": (moment, "first time to include"),
     "end": (moment, "first time to leave out"),
     "clock": (moment, "the time to treat as now"),

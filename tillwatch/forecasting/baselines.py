@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch.forecasting.scoring import as_matrix
-from tillwatch.functions.numbers import mean_square
+from tillwatch.forecasting.batches import as_matrix, extended
+from tillwatch.functions.money import or_zero
 from tillwatch.functions.scaling import MODEL_INPUTS
 from tillwatch.functions.times import calendar_fields
 from tillwatch.operators.features import with_lags
@@ -88,55 +87,53 @@ def smoothed_forecasts(
         return later.append_column("tpv_predict", pa.array(forecasts, pa.float64()))
 
     rows = series.select(key, "txn_date", "tpv")
-    schema = StructType([*rows.schema, *StructType.fromDDL("tpv_predict DOUBLE")])
     volumes = rows.withColumn("_volume", F.col("tpv").cast("double"))
-    return volumes.groupBy(key).applyInArrow(smooth, schema)
+    return volumes.groupBy(key).applyInArrow(smooth, extended(rows, "tpv_predict DOUBLE"))
 
 
 def ridge_regressions(examples: DataFrame, key: str, penalty: float = 0.001) -> DataFrame:
     """Per series, the linear forecast from the scaled inputs, and its error on held-out rows.
 
-    Spark aggregates the means and covariances; Python only solves one small system per series.
-    The intercept is not penalised.
+    One pass aggregates the means and covariances of both splits, from which the fit and its error
+    follow. Python only solves one small system per series. The intercept is not penalised.
     """
     size = len(MODEL_INPUTS)
-
-    @F.arrow_udf("array<double>")
-    def solve(scatters: pa.Array) -> pa.Array:
-        systems = as_matrix(scatters).reshape(-1, size, size + 1)
-        weights = np.linalg.solve(systems[..., :size] + penalty * np.eye(size), systems[..., size:])
-        return pa.array(weights[..., 0].tolist())
-
-    inputs = [F.col("features")[place] for place in range(size)]
-    columns = [*inputs, F.col("label")]
-    scatter = [F.covar_pop(one, other) * F.count("*") for one in inputs for other in columns]
-    moments = (
-        examples.where("is_train")
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("n_train"),
-            F.array(*[F.avg(column) for column in columns]).alias("means"),
-            F.array(*scatter).alias("scatter"),
-        )
-    )
-    weights = {name.replace("lag", "w"): F.col("weights")[i] for i, name in enumerate(MODEL_INPUTS)}
-    fits = moments.withColumn("weights", solve("scatter")).withColumns(
-        {"intercept": F.col("means")[size] - _dot(weights.values(), "means"), **weights}
+    fitted = ["intercept", *[name.replace("lag", "w") for name in MODEL_INPUTS], "test_mse"]
+
+    def unpacked(moments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        count, means, covariances = np.hsplit(as_matrix(moments), [1, size + 2])
+        return count[..., None], means, covariances.reshape(-1, size + 1, size + 1)
+
+    @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in fitted))
+    def solve(train: pa.Array, test: pa.Array) -> pa.Array:
+        count, means, covariances = unpacked(train)
+        scatter = count * covariances[:, :size]
+        weights = np.linalg.solve(scatter[..., :size] + penalty * np.eye(size), scatter[..., size:])
+        residual = np.column_stack([-weights[..., 0], np.ones(len(weights))])
+        intercept = np.vecdot(residual, means)
+        _, means, covariances = unpacked(test)
+        variance = np.einsum("ni,nij,nj->n", residual, covariances, residual).clip(0)
+        mse = variance + (np.vecdot(residual, means) - intercept) ** 2
+        return pa.StructArray.from_arrays([intercept, *weights[..., 0].T, mse], fitted)
+
+    inputs = {name: F.col("features")[place] for place, name in enumerate(MODEL_INPUTS)}
+    columns = [*inputs, "label"]
+    covariances = [F.covar_pop(*sorted(pair)) for pair in product(columns, columns)]
+    moments = F.array(F.count("*").cast("double"), *map(F.avg, columns), *covariances)
+    per_split = examples.withColumns(inputs).groupBy(key, "is_train").agg(moments.alias("moments"))
+    per_series = per_split.groupBy(key).agg(
+        F.max(F.when(F.col("is_train"), F.col("moments"))).alias("train"),
+        F.max(F.when(~F.col("is_train"), F.col("moments"))).alias("test"),
     )
-    error = F.col("label") - F.col("intercept") - _dot(weights.values(), "features")
-    held_out = examples.where(~F.col("is_train")).select(key, "features", "label")
-    return (
-        fits.join(held_out, key, "left")
-        .groupBy(key, "n_train", "intercept", *weights)
-        .agg(F.count("label").alias("n_test"), mean_square(error).alias("test_mse"))
-        .select(key, "n_train", "n_test", "intercept", *weights, "test_mse")
+    return per_series.withColumn("fit", solve("train", F.coalesce("test", "train"))).select(
+        key,
+        F.col("train")[0].cast("long").alias("n_train"),
+        or_zero(F.col("test")[0]).cast("long").alias("n_test"),
+        *[f"fit.{name}" for name in fitted[:-1]],
+        F.when(F.col("test").isNotNull(), F.col("fit.test_mse")).alias("test_mse"),
     )
 
 
-def _dot(weights: Iterable[Column], vector: str) -> Column:
-    return sum(weight * F.col(vector)[place] for place, weight in enumerate(weights))
-
-
 def _clip(cents: list[int], n_sigmas: int) -> tuple[int, int, float, float | None]:
     """Whole numbers keep the test exact, so a value on the limit stays."""
     kept, n_passes = np.array(cents, dtype=object), 0

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.forecasting.scoring import squared_errors_of_all, with_outputs
+from tillwatch.forecasting.scoring import Networks
 from tillwatch.forecasting.serving import GroupModels, labelled, prepared_rows
 from tillwatch.functions.money import TOTAL_TYPE, or_zero
 from tillwatch.functions.numbers import mean_square
 from tillwatch.functions.scaling import MODEL_INPUTS, feature_vector, range_width, scaled, unscaled
 from tillwatch.functions.times import BucketRule
-from tillwatch.operators.features import mirrored_lags, with_lags
+from tillwatch.operators.features import mirrored, with_lags
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.payments import group_totals
 from tillwatch.operators.series import SERIES_KEY
@@ -19,10 +19,12 @@ from tillwatch.operators.series import SERIES_KEY
 
 def lag_order_errors(series: DataFrame, models: GroupModels) -> DataFrame:
     """Each group's error with the lags its model expects and with those of the serving rules."""
-    rows = with_lags(series, "series_id").join(models.assigned(), "series_id")
+    served_lags = {name: mirrored(name) for name in MODEL_INPUTS}
+    lagged = with_lags(series, "series_id", lags={*MODEL_INPUTS, *served_lags.values()})
+    rows = lagged.join(models.assigned(), "series_id")
     both_orders = (
         rows.withColumn("_trained", feature_vector())
-        .withColumns(mirrored_lags())
+        .withColumns({name: F.col(lag) for name, lag in served_lags.items()})
         .withColumn("features", F.concat("_trained", feature_vector()))
         .select(*SERIES_KEY, "model_name", "features", "tpv", "tpv_min", "tpv_max")
     )
@@ -30,7 +32,7 @@ def lag_order_errors(series: DataFrame, models: GroupModels) -> DataFrame:
     def predict_both(network, inputs):
         return network.predict(inputs.reshape(-1, len(MODEL_INPUTS))).reshape(-1, 2)
 
-    scored = with_outputs(both_orders, models.networks, "model_name", predict_both)
+    scored = models.networks.with_outputs(both_orders, predict_both)
     outputs = scored.withColumns({"_trained": F.get("outputs", 0), "_served": F.get("outputs", 1)})
     trained, served = unscaled("_trained"), unscaled("_served")
     return outputs.groupBy("series_id").agg(
@@ -70,10 +72,10 @@ def range_drift(series: DataFrame, scalers: DataFrame) -> DataFrame:
     )
 
 
-def model_ranking(prepared: DataFrame, networks: DataFrame, scalers: DataFrame) -> DataFrame:
+def model_ranking(prepared: DataFrame, networks: Networks, scalers: DataFrame) -> DataFrame:
     """Every network's error in money on every group, and its ``position`` for that group."""
     rows = labelled(lookup(prepared_rows(prepared), scalers, "series_id"))
-    errors = squared_errors_of_all(rows.select("row_id", "series_id", "features", "label"), networks)
+    errors = networks.squared_errors(rows.select("row_id", "series_id", "features", "label"))
     rmse = F.sqrt(F.col("squared_error") / F.col("n_rows")) * range_width()
     best_first = Window.partitionBy("series_id").orderBy("rmse", "model_name")
     return (

@@ -7,6 +7,7 @@ Schmidhuber 1997). Only the three gates that matter are held in memory.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,10 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
 # not depend on how many other rows Spark happened to put in its batch.
 BLOCK_ROWS = 64
 
+# For each layer, the factors that dropout applies to its output, if any.
+Masks = Sequence[np.ndarray | None]
+NO_DROPOUT = (None, None, None)
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -59,31 +64,18 @@ class Network:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """One output per row of ``inputs``."""
-        padded = np.pad(inputs, ((0, -len(inputs) % BLOCK_ROWS), (0, 0)))
-        blocks = padded.reshape(-1, BLOCK_ROWS, inputs.shape[1])
+        padded = np.pad(_with_ones(inputs), ((0, -len(inputs) % BLOCK_ROWS), (0, 0)))
+        blocks = padded.reshape(-1, BLOCK_ROWS, padded.shape[1])
         return np.ravel([self._forward(block.T)[0] for block in blocks])[: len(inputs)]
 
-    def _forward(self, x: np.ndarray, masks=(None, None, None)):
-        """Outputs for the columns of ``x``, and what backpropagation needs of every layer."""
-        trace = []
-        for layer, mask in zip(self.weights, masks):
-            gates = (layer[:, :-1] @ x + layer[:, -1:]).reshape(3, -1, x.shape[1])
-            in_gate, out_gate = 0.5 + 0.5 * np.tanh(0.5 * gates[:2])
-            candidate = np.tanh(gates[2])
-            cell = np.tanh(in_gate * candidate)
-            trace.append((x, in_gate, out_gate, candidate, cell, mask))
-            x = out_gate * cell if mask is None else out_gate * cell * mask
-        dense = self.weights[-1]
-        return dense[:, :-1] @ x + dense[:, -1:], x, trace
-
-    def gradients(self, inputs, labels, masks=(None, None, None)) -> list[np.ndarray]:
+    def gradients(self, inputs: np.ndarray, labels: np.ndarray, masks: Masks = NO_DROPOUT) -> list:
         """The gradient of the mean squared error, in the layout of ``weights``."""
-        outputs, hidden, trace = self._forward(inputs.T, masks)
+        outputs, hidden, trace = self._forward(_with_ones(inputs).T, masks)
         slope = (outputs - labels) * (2 / len(labels))
-        gradients = [_layer_gradient(slope, hidden)]
-        for above, step in zip(self.weights[:0:-1], trace[::-1]):
-            x, in_gate, out_gate, candidate, cell, mask = step
-            passed = (above[:, :-1].T @ slope) * out_gate
+        gradients = [slope @ hidden.T]
+        for above, (x, gates, cell, mask) in zip(self.weights[:0:-1], trace[::-1]):
+            in_gate, out_gate, candidate = gates
+            passed = (above.T[:-1] @ slope) * out_gate
             if mask is not None:
                 passed *= mask
             admitted = passed * (1 - cell * cell) * in_gate
@@ -94,7 +86,7 @@ class Network:
                     admitted * (1 - candidate * candidate),
                 ]
             )
-            gradients.append(_layer_gradient(slope, x))
+            gradients.append(slope @ x.T)
         return gradients[::-1]
 
     def fitted(self, inputs: np.ndarray, labels: np.ndarray, settings: TrainingSettings) -> Network:
@@ -119,9 +111,29 @@ class Network:
             flat -= rate * mean / (np.sqrt(square) + EPSILON)
         return Network([matrix.astype(np.float64) for matrix in learner.weights])
 
+    def _forward(self, x: np.ndarray, masks: Masks = NO_DROPOUT) -> tuple[np.ndarray, np.ndarray, list]:
+        """Outputs for the columns of ``x``, the last activations, and every layer's inner values.
 
-def _layer_gradient(slope: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return np.concatenate([slope @ x.T, slope.sum(axis=1, keepdims=True)], axis=1)
+        ``x`` and all activations end in a row of ones, which multiplies the bias.
+        """
+        trace = []
+        for layer, mask in zip(self.weights, masks):
+            gates = (layer @ x).reshape(3, -1, x.shape[1])
+            # sigmoid(z) is (1 + tanh(z / 2)) / 2, so one tanh serves all gates and never overflows.
+            sigmoids = gates[:2]
+            sigmoids *= 0.5
+            np.tanh(gates, out=gates)
+            sigmoids += 1
+            sigmoids *= 0.5
+            cell = np.tanh(gates[0] * gates[2])
+            trace.append((x, gates, cell, mask))
+            hidden = gates[1] * cell
+            x = np.concatenate([hidden if mask is None else hidden * mask, x[-1:]])
+        return self.weights[-1] @ x, x, trace
+
+
+def _with_ones(inputs: np.ndarray) -> np.ndarray:
+    return np.concatenate([inputs, np.ones((len(inputs), 1), inputs.dtype)], axis=1)
 
 
 def _batches(n_rows: int, settings: TrainingSettings, random: np.random.Generator):

@@ -6,100 +6,92 @@ shuffled together with the rows, in shards, so a model that scores most rows is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillwatch.forecasting.batches import as_matrix, as_vectors, extended, no_vectors
 from tillwatch.forecasting.network import Network
-from tillwatch.forecasting.shards import per_shard, spread
+from tillwatch.forecasting.shards import per_shard
 from tillwatch.forecasting.weights import WEIGHT_COLUMNS, network_at, weight_count
+from tillwatch.operators.joins import totals
 from tillwatch.operators.ordering import with_running_count
+from tillwatch.operators.partitioning import spread
 from tillwatch.session import scratch_folder
 
-# The most weights that are broadcast at once: 16 MB, or 140 networks of the usual size.
+# The most that is broadcast at once. The weights take 16 MB: 140 networks of the usual size.
 BROADCAST_WEIGHTS = 2_000_000
-ROWS_PER_SHARD = 250_000
+BROADCAST_NETWORKS = 200
+ROWS_PER_SHARD = 50_000
 
 # Given a network and a matrix with one row per input, the matrix or vector of outputs.
 Computation = Callable[[Network, np.ndarray], np.ndarray]
 
 
-def with_prediction(rows: DataFrame, models: DataFrame, key: str = "model_name") -> DataFrame:
-    """Add ``prediction``: the output for the array ``features`` of the model with the same ``key``.
+class Networks:
+    """A table with one network per ``key``, for scoring rows that have that key and ``features``."""
 
-    It is still scaled. It is null where there is no such model or an input is null or NaN.
-    """
-    scored = with_outputs(rows, models, key, Network.predict)
-    first = F.get("outputs", 0)
-    return scored.withColumn("prediction", F.when(~F.isnan(first), first)).drop("outputs")
+    def __init__(self, models: DataFrame, key: str = "model_name"):
+        self.table = models.select(key, *WEIGHT_COLUMNS)
+        self.key = key
 
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the scaled ``prediction``. It is null without a model or if an input is missing."""
+        first = F.get("outputs", 0)
+        scored = self.with_outputs(rows, Network.predict)
+        return scored.withColumn("prediction", F.when(~F.isnan(first), first)).drop("outputs")
 
-def with_outputs(rows: DataFrame, models: DataFrame, key: str, compute: Computation) -> DataFrame:
-    """Add the array ``outputs`` that ``compute`` makes of ``features``; null without a model."""
-    models = models.select(key, *WEIGHT_COLUMNS)
-    if _count_weights(models) <= BROADCAST_WEIGHTS:
-        return _in_place(rows, models, key, compute)
-    return _in_shards(rows, models, key, compute)
+    def with_outputs(self, rows: DataFrame, compute: Computation) -> DataFrame:
+        """Add the array ``outputs`` that ``compute`` makes of ``features``; null without a model."""
+        if self._weights is None:
+            return _in_shards(rows, self.table, self.key, compute)
+        return _in_place(rows, self._weights, self.key, compute)
 
+    def squared_errors(self, rows: DataFrame) -> DataFrame:
+        """For every network on every ``series_id``: ``n_rows`` and the ``squared_error`` of ``label``.
 
-def squared_errors_of_all(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Per ``series_id`` and model, ``n_rows`` and the ``squared_error`` of outputs from ``label``.
+        Tasks run their rows through broadcast networks and emit only sums, so rows are never paired
+        with models. Networks beyond the broadcast limit are taken block by block.
+        """
+        even = spread(rows, *rows.columns).select("series_id", "features", "label")
+        ordered = even.sortWithinPartitions("series_id")
+        if self._weights is None:
+            sums = _squared_errors_in_blocks(ordered, self.table, self.key)
+        else:
+            sums = _squared_errors(ordered, self._weights, self.key)
+        return totals(sums, ["series_id", self.key], {"n_rows": F.sum, "squared_error": F.sum})
 
-    Tasks run their rows through a block of broadcast models and emit only sums, so rows are never
-    paired with models. Models beyond the broadcast limit make further blocks.
-    """
-    models = models.select("model_name", *WEIGHT_COLUMNS)
-    rows = spread(rows, *rows.columns).select("series_id", "features", "label")
-    rows = rows.sortWithinPartitions("series_id")
-    n_weights = _count_weights(models)
-    if n_weights <= BROADCAST_WEIGHTS:
-        sums = _squared_errors(rows, models)
-    else:
-        folder = scratch_folder(rows.sparkSession, "model-errors")
-        numbered = with_running_count(models, ["model_name"], weight_count(), "_weights")
-        for start in range(0, n_weights, BROADCAST_WEIGHTS):
-            block = numbered.where(F.col("_weights").between(start + 1, start + BROADCAST_WEIGHTS))
-            _squared_errors(rows, block).write.mode("append").parquet(folder)
-        sums = rows.sparkSession.read.parquet(folder)
-    totals = [F.sum(name).alias(name) for name in ("n_rows", "squared_error")]
-    return sums.groupBy("series_id", "model_name").agg(*totals)
+    @cached_property
+    def _weights(self) -> Broadcast | None:
+        sizes = self.table.select(weight_count()).take(BROADCAST_NETWORKS + 1)
+        fits = len(sizes) <= BROADCAST_NETWORKS and sum(n for (n,) in sizes) <= BROADCAST_WEIGHTS
+        return _broadcast(self.table, self.key) if fits else None
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrays of equal length as the rows of a matrix. Null elements become NaN."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-
-
-def _as_vectors(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.size // len(matrix))
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _no_vectors(n_rows: int) -> pa.Array:
-    return pa.nulls(n_rows, pa.list_(pa.float64()))
+def probed(models: DataFrame, inputs: Sequence[float]) -> DataFrame:
+    """``models`` with the weights of each row replaced by their ``prediction`` for ``inputs``."""
 
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outputs = [network_at(batch, row).predict(np.array([inputs]))[0] for row in range(len(batch))]
+            yield batch.drop_columns(WEIGHT_COLUMNS).append_column("prediction", pa.array(outputs))
 
-def _count_weights(models: DataFrame) -> int:
-    return models.agg(F.sum(weight_count())).first()[0] or 0
+    return models.mapInArrow(probe, extended(models.drop(*WEIGHT_COLUMNS), "prediction DOUBLE"))
 
 
-def _broadcast(models: DataFrame, key: str):
+def _broadcast(models: DataFrame, key: str) -> Broadcast:
     """Only for models whose weights have been counted."""
     table = models.toArrow()
-    networks = {name: network_at(table, row) for row, name in enumerate(table[key].to_pylist())}
-    weights = {name: network.weights for name, network in networks.items()}
+    weights = {name.as_py(): network_at(table, row).weights for row, name in enumerate(table[key])}
     return models.sparkSession.sparkContext.broadcast(weights)
 
 
-def _in_place(rows: DataFrame, models: DataFrame, key: str, compute: Computation) -> DataFrame:
-    weights = _broadcast(models, key)
-
+def _in_place(rows: DataFrame, weights: Broadcast, key: str, compute: Computation) -> DataFrame:
     @F.arrow_udf("array<double>")
     def run_networks(names: pa.Array, features: pa.Array) -> pa.Array:
         inputs = as_matrix(features)
@@ -108,9 +100,9 @@ def _in_place(rows: DataFrame, models: DataFrame, key: str, compute: Computation
         order = np.argsort(codes, kind="stable")
         runs = np.split(order, np.cumsum(np.bincount(codes)))
         outputs = [
-            _as_vectors(compute(Network(weights.value[name]), inputs[run]))
+            as_vectors(compute(Network(weights.value[name]), inputs[run]))
             if name in weights.value
-            else _no_vectors(len(run))
+            else no_vectors(len(run))
             for name, run in zip(coded.dictionary.to_pylist(), runs)
         ]
         return pa.concat_arrays(outputs).take(np.argsort(order))
@@ -120,21 +112,30 @@ def _in_place(rows: DataFrame, models: DataFrame, key: str, compute: Computation
 
 def _in_shards(rows: DataFrame, models: DataFrame, key: str, compute: Computation) -> DataFrame:
     def run_network(shard: pa.Table, model: pa.Table) -> pa.Table:
-        outputs = _no_vectors(shard.num_rows)
+        outputs = no_vectors(shard.num_rows)
         if model.num_rows:
-            outputs = _as_vectors(compute(network_at(model), as_matrix(shard["features"])))
+            outputs = as_vectors(compute(network_at(model), as_matrix(shard["features"])))
         return shard.drop_columns(["_model", "_shard"]).append_column("outputs", outputs)
 
     # Rows that name no model must come through as well, and a null key would not join.
     label = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
     keyed_rows, keyed_models = (side.withColumn("_model", label) for side in (rows, models))
-    schema = StructType([*rows.schema, *StructType.fromDDL("outputs ARRAY<DOUBLE>")])
+    schema = extended(rows, "outputs ARRAY<DOUBLE>")
     return per_shard(keyed_rows, keyed_models, "_model", ROWS_PER_SHARD, run_network, schema)
 
 
-def _squared_errors(rows: DataFrame, models: DataFrame) -> DataFrame:
-    weights = _broadcast(models, "model_name")
+def _squared_errors_in_blocks(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "model-errors")
+    numbered = with_running_count(models, [key], weight_count(), "_weights")
+    for start in range(0, numbered.agg(F.max("_weights")).first()[0], BROADCAST_WEIGHTS):
+        block = numbered.where(F.col("_weights").between(start + 1, start + BROADCAST_WEIGHTS))
+        weights = _broadcast(block, key)
+        _squared_errors(rows, weights, key).write.mode("append").parquet(folder)
+        weights.destroy()
+    return rows.sparkSession.read.parquet(folder)
+
 
+def _squared_errors(rows: DataFrame, weights: Broadcast, key: str) -> DataFrame:
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs, labels = as_matrix(batch["features"]), batch["label"].to_numpy()
@@ -144,11 +145,11 @@ def _squared_errors(rows: DataFrame, models: DataFrame) -> DataFrame:
                 errors = Network(matrices).predict(inputs) - labels
                 sums = {
                     "series_id": groups.dictionary,
-                    "model_name": pa.repeat(name, len(groups.dictionary)),
+                    key: pa.repeat(name, len(groups.dictionary)),
                     "n_rows": np.bincount(codes),
                     "squared_error": np.bincount(codes, errors * errors),
                 }
                 yield pa.record_batch(sums)
 
-    schema = "series_id STRING, model_name STRING, n_rows BIGINT, squared_error DOUBLE"
+    schema = f"series_id STRING, {key} STRING, n_rows BIGINT, squared_error DOUBLE"
     return rows.mapInArrow(sum_errors, schema)

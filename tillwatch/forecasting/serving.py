@@ -8,7 +8,7 @@ and 14 rows earlier padded with zeros, and a scaler fitted on the rows being sco
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.forecasting.network import Network
-from tillwatch.forecasting.scoring import with_outputs, with_prediction
+from tillwatch.forecasting.scoring import Networks
+from tillwatch.functions.money import or_zero
 from tillwatch.functions.numbers import nan_to_null
 from tillwatch.functions.scaling import (
     MODEL_INPUTS,
@@ -34,9 +35,9 @@ from tillwatch.operators.features import (
     with_ranges,
     with_serving_lags,
 )
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.registry import groups, routes
+from tillwatch.operators.registry import routes
 from tillwatch.operators.series import SERIES_KEY, newest_first
+from tillwatch.session import as_table
 from tillwatch.sources.tables import Tables
 
 FORECAST_COLUMNS = [*SERIES_KEY, "tpv_real", "tpv_predict"]
@@ -44,51 +45,58 @@ FORECAST_COLUMNS = [*SERIES_KEY, "tpv_real", "tpv_predict"]
 
 @dataclass(frozen=True)
 class GroupModels:
-    """The stored networks, the registry that assigns them to groups, and the groups' scalers."""
+    """The stored networks and a ``roster`` with one row per registered group.
 
-    networks: DataFrame
-    registry: DataFrame
-    scalers: DataFrame | None = None
+    The roster names the group's model and, under the training rules, holds its saved scaler. If
+    the group cannot be scored, ``reason`` says why.
+    """
+
+    networks: Networks
+    roster: DataFrame
+
+    @classmethod
+    def without_scalers(cls, tables: Tables) -> GroupModels:
+        routed = routes(tables.registry, tables.forecast_models)
+        roster = routed.withColumn("reason", F.when(F.isnull("model_name"), "no_model"))
+        return cls(Networks(tables.forecast_models), roster)
 
     @classmethod
     def with_saved_scalers(cls, tables: Tables) -> GroupModels:
-        return cls(tables.forecast_models, tables.registry, tables.saved_scalers)
+        plain = cls.without_scalers(tables)
+        reason = F.coalesce("reason", F.when(F.isnull("tpv_min"), "no_scaler"))
+        roster = plain.roster.join(tables.saved_scalers, "series_id", "left")
+        return cls(plain.networks, roster.withColumn("reason", reason))
 
-    def assigned(self) -> DataFrame:
-        """One row per group that can be scored: its ``model_name`` and any saved scaler."""
-        named = routes(self.registry, self.networks)
-        return named if self.scalers is None else named.join(self.scalers, "series_id")
+    def resolved(self) -> GroupModels:
+        """The same with the roster worked out once, for jobs that use it again and again."""
+        return replace(self, roster=as_table(self.roster))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """The rows of groups that can be scored, with the columns of :meth:`assigned`."""
-        named = lookup(rows, routes(self.registry, self.networks), "series_id")
-        return named if self.scalers is None else lookup(named, self.scalers, "series_id")
+    def assigned(self) -> DataFrame:
+        """The roster's rows of the groups that can be scored."""
+        return self.roster.where(F.isnull("reason")).drop("reason")
 
-    def unscored(self, series: DataFrame | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The groups that get no forecast, with the ``reason``; by default of all registered ones.
+    def unscored(self, series: DataFrame | None = None) -> DataFrame:
+        """The registered groups that get no forecast, with the ``reason``.
 
         If ``series`` is given, groups with too few buckets in it to fill the lags are listed too.
         """
-        expected = groups(self.registry) if among is None else among.select("series_id").distinct()
-        needs = {
-            "no_model": routes(self.registry, self.networks),
-            "no_scaler": self.scalers,
-        }
-        if series is not None:
-            lengths = series.groupBy("series_id").count()
-            needs["too_few_rows"] = lengths.where(F.col("count") > LOOK_BACK)
-        unmet = []
-        for reason, having in needs.items():
-            if having is not None:
-                met = having.select("series_id").distinct().withColumn(reason, F.lit(False))
-                expected = expected.join(met, "series_id", "left")
-                unmet.append(F.when(F.col(reason).isNull(), reason))
-        return expected.select("series_id", F.coalesce(*unmet).alias("reason")).dropna()
-
-
-def with_forecast(rows: DataFrame, networks: DataFrame, key: str = "model_name") -> DataFrame:
-    """Add ``tpv_predict``, in money, to rows with lags, a scaler and the ``key`` of a network."""
-    scored = with_prediction(rows.withColumn("features", feature_vector()), networks, key)
+        reasons = self.roster.select("series_id", "reason")
+        if series is None:
+            return reasons.dropna()
+        lengths = reasons.join(series.groupBy("series_id").count(), "series_id", "left")
+        too_few = F.when(or_zero("count") <= LOOK_BACK, "too_few_rows")
+        return lengths.select("series_id", F.coalesce("reason", too_few).alias("reason")).dropna()
+
+    def unscored_among(self, rows: DataFrame) -> DataFrame:
+        """The groups of ``rows`` that get no forecast, whether they are registered or not."""
+        known = rows.select("series_id").distinct().join(self.roster, "series_id", "left")
+        reason = F.when(F.isnull("model_name"), "no_model").otherwise(F.col("reason"))
+        return known.select("series_id", reason.alias("reason")).dropna()
+
+
+def with_forecast(rows: DataFrame, networks: Networks) -> DataFrame:
+    """Add ``tpv_predict``, in money, to rows with lags, a scaler and the key of a network."""
+    scored = networks.with_prediction(rows.withColumn("features", feature_vector()))
     return scored.withColumn("tpv_predict", unscaled("prediction"))
 
 
@@ -111,7 +119,7 @@ def by_serving_rules(series: DataFrame, models: GroupModels, *run_keys: str) ->
     """A forecast for every bucket. Series that differ in ``run_keys`` are scored apart."""
     keys = ["series_id", *run_keys]
     ranged = with_ranges(with_serving_lags(series, *keys), keys)
-    rows = ranged.join(routes(models.registry, models.networks), "series_id")
+    rows = ranged.join(models.assigned(), "series_id")
     actual = F.col("tpv").cast("double").alias("tpv_real")
     return with_forecast(rows, models.networks).select(*keys, "txn_date", "tpv_predict", actual)
 
@@ -144,7 +152,7 @@ def ahead(series: DataFrame, models: GroupModels, first: datetime, n_steps: int
     rows = recent.join(models.assigned(), "series_id").select(
         "series_id", "model_name", F.concat("volumes", F.array(*scaler)).alias("features")
     )
-    rolled = with_outputs(rows, models.networks, "model_name", roll_forward)
+    rolled = models.networks.with_outputs(rows, roll_forward)
     return rolled.select("series_id", F.posexplode("outputs").alias("_done", "tpv_predict")).select(
         "series_id",
         (F.col("_done") + 1).alias("step"),

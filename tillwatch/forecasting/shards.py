@@ -9,18 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import lookup
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores.
-
-    Spark sizes partitions by bytes and would put a few megabytes of rows in one task, although
-    fitting networks to them takes minutes.
-    """
-    spark = rows.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(usual, 2 * spark.sparkContext.defaultParallelism), *keys)
+from tillwatch.operators.partitioning import in_shards, shard_counts, spread
 
 
 def per_shard(
@@ -34,15 +23,12 @@ def per_shard(
     """Call ``work(rows, model)`` on shards of about ``rows_per_shard`` rows of each ``key``.
 
     A model is copied to every shard of its rows. Both tables carry the shard's number as
-    ``_shard``, and ``model`` is empty where the key has none. ``rows`` is read twice, must not be
-    null in ``key``, and needs a column that tells equal rows apart.
+    ``_shard``, and ``model`` is empty where the key has none. ``rows`` is read twice.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    shard = F.pmod(F.xxhash64(*rows.columns), "_shards")
-    sharded = lookup(rows, sizes, key).select(*rows.columns, shard.alias("_shard"))
+    counts = shard_counts(rows, key, rows_per_shard)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    copies = models.join(sizes, key).withColumn("_shard", every_shard).drop("_shards")
+    copies = models.join(counts, key).withColumn("_shard", every_shard).drop("_shards")
     # Fresh column identities, because a cogroup rejects two sides that share any.
-    copies = copies.toDF(*copies.columns)
-    left, right = (spread(side, key, "_shard").groupBy(key, "_shard") for side in (sharded, copies))
-    return left.cogroup(right).applyInArrow(work, schema)
+    copies = spread(copies.toDF(*copies.columns), key, "_shard")
+    shards = in_shards(rows, key, counts).groupBy(key, "_shard")
+    return shards.cogroup(copies.groupBy(key, "_shard")).applyInArrow(work, schema)

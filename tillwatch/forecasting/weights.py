@@ -28,7 +28,7 @@ class ModelTable(StoredTable):
     write_options = {"maxRecordsPerFile": "256", "parquet.enable.dictionary": "false"}
 
 
-def network_at(models: pa.Table, row: int = 0) -> Network:
+def network_at(models: pa.Table | pa.RecordBatch, row: int = 0) -> Network:
     """The network in one row of a table with the weight columns."""
     weights = []
     for kernel_name, bias_name in LAYERS:
@@ -54,8 +54,8 @@ def with_network(row: pa.Table, network: Network) -> pa.Table:
 
 def weight_count() -> Column:
     """How many numbers a row's kernels and biases hold."""
-    layers = [(F.size(kernel).cast("long") + 1) * F.size(bias) for kernel, bias in LAYERS]
-    return sum(layers, F.size("dense_kernel") + 1)
+    layers = [f"(size({kernel}) + 1L) * size({bias})" for kernel, bias in LAYERS]
+    return F.expr(" + ".join([*layers, "size(dense_kernel) + 1"]))
 
 
 def shapes_fit(n_inputs: int = len(MODEL_INPUTS)) -> Column:

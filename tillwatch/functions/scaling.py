@@ -29,26 +29,33 @@ def range_aggregates(
 
 
 def range_start(column: str = "tpv") -> Column:
-    return F.col(f"{column}_min").cast("double")
+    return F.expr(_start(column))
 
 
 def range_width(column: str = "tpv") -> Column:
     """Maximum minus minimum, or 1 for a constant column."""
-    width = (F.col(f"{column}_max") - F.col(f"{column}_min")).cast("double")
-    return F.when(width == 0, 1.0).otherwise(width)
+    return F.expr(_width(column))
 
 
 def scaled(column: str, range_of: str | None = None) -> Column:
     """``column`` within its own range or that of another column. Nothing is clipped."""
     range_of = range_of or column
-    return (F.col(column).cast("double") - range_start(range_of)) / range_width(range_of)
+    return F.expr(f"(double({column}) - {_start(range_of)}) / {_width(range_of)}")
 
 
 def unscaled(column: str) -> Column:
     """A scaled volume in money again."""
-    return F.col(column) * range_width() + range_start()
+    return F.expr(f"{column} * {_width('tpv')} + {_start('tpv')}")
 
 
 def feature_vector(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
     """The scaled inputs as one array."""
     return F.array(*[scaled(column) for column in inputs])
+
+
+def _start(column: str) -> str:
+    return f"double({column}_min)"
+
+
+def _width(column: str) -> str:
+    return f"if({column}_max = {column}_min, 1, double({column}_max - {column}_min))"

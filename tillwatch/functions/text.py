@@ -23,7 +23,8 @@ def without_suffix(text: str, suffix: str) -> Column:
 
 def percent_decoded(text: Column) -> Column:
     """Undo ``%XX`` escapes. Unlike in a URL query, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def extract_fields(line: str = "line") -> Column:
@@ -31,7 +32,8 @@ def extract_fields(line: str = "line") -> Column:
 
     ``txn_date`` is null if it has the right form but does not exist, like 30 February.
     """
-    time, amount, client = (F.split_part(line, F.lit(","), F.lit(place)) for place in (1, 2, 3))
+    time, client = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
+    amount = F.substring_index(F.substring_index(line, ",", 2), ",", -1)
     fields = F.struct(
         time.try_cast("timestamp_ntz").alias("txn_date"),
         amount.try_cast(AMOUNT_TYPE).alias("tpv"),

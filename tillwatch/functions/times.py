@@ -40,17 +40,14 @@ def open_bucket(clock: datetime) -> datetime:
 
 def local_time(moment: datetime) -> Column:
     """A literal without zone. ``lit`` alone would read ``moment`` in the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def in_period(start: datetime | None, end: datetime | None = None, time: str = "txn_date") -> Column:
     """Whether ``time`` is in ``[start, end)``. A bound of None is open; a null time is outside."""
-    inside = F.col(time).isNotNull()
-    if start is not None:
-        inside &= F.col(time) >= local_time(start)
-    if end is not None:
-        inside &= F.col(time) < local_time(end)
-    return inside
+    column = F.col(time)
+    inside = column.isNotNull() if start is None else column >= local_time(start)
+    return inside if end is None else inside & (column < local_time(end))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.text import extract_fields, without_suffix
 from tillwatch.operators.joins import Measures, totals
+from tillwatch.operators.partitioning import in_shards, shard_counts
 
 # A group's extract is named after the group, with this ending.
 EXTRACT_SUFFIX = "_data.csv"
 EXTRACT_COLUMNS = ["txn_date", "tpv", "client"]
 
+ROWS_PER_PART = 100_000
+
 LOG_MEASURES: Measures = {
     "n_good": F.sum,
     "n_bad": F.sum,
@@ -30,12 +33,20 @@ def extract_group() -> Column:
     return without_suffix("file_name", EXTRACT_SUFFIX).alias("series_id")
 
 
+def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Lay rows out for writing by ``file_name``: one sorted part each, or several if it is large."""
+    counts = shard_counts(rows, "file_name", ROWS_PER_PART)
+    return in_shards(rows, "file_name", counts).drop("_shard").sortWithinPartitions("file_name", *order)
+
+
 def parsed(lines: DataFrame) -> DataFrame:
     """Per line either its three fields or, if it is malformed, its text as ``bad_line``."""
-    is_good = F.col("_fields.txn_date").isNotNull()
-    return lines.withColumn("_fields", extract_fields()).select(
+    # A generator parses once; behind a projection Spark would parse again for every filter.
+    fields = lines.select("file_name", "line", F.inline(F.array(extract_fields())))
+    is_good = F.col("txn_date").isNotNull()
+    return fields.select(
         "file_name",
-        *[F.when(is_good, F.col(f"_fields.{name}")).alias(name) for name in EXTRACT_COLUMNS],
+        *[F.when(is_good, F.col(name)).alias(name) for name in EXTRACT_COLUMNS],
         F.when(~is_good, F.col("line")).alias("bad_line"),
     )
 

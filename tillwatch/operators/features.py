@@ -5,15 +5,16 @@ Lags count rows, not hours: they skip empty buckets, and so an outage leaves no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import defaults
 from tillwatch.functions.money import or_zero
-from tillwatch.functions.numbers import sample_std
 from tillwatch.functions.scaling import MODEL_INPUTS, feature_vector, range_aggregates, scaled
 from tillwatch.functions.times import BUCKETS_PER_DAY, calendar_fields, in_period, local_time
 from tillwatch.operators.series import in_time_order
@@ -27,25 +28,25 @@ def with_calendar(series: DataFrame) -> DataFrame:
     return series.withColumns(calendar_fields())
 
 
-def with_lags(series: DataFrame, *keys: str) -> DataFrame:
-    """Add ``lag_k``, the volume k rows earlier, and drop the rows that lack any of the lags."""
+def with_lags(series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS) -> DataFrame:
+    """Add ``lags``, where ``lag_k`` is the volume k rows earlier, and drop the first 14 rows."""
     order = in_time_order(*keys)
-    lags = {name: F.lag("tpv", rows_back).over(order) for name, rows_back in LAGS.items()}
-    numbered = series.withColumns({**lags, "_number": F.row_number().over(order)})
+    earlier = {name: F.lag("tpv", LAGS[name]).over(order) for name in lags}
+    numbered = series.withColumns({**earlier, "_number": F.row_number().over(order)})
     return numbered.where(F.col("_number") > LOOK_BACK).drop("_number")
 
 
-def with_serving_lags(series: DataFrame, *keys: str) -> DataFrame:
-    """Add the lags of the serving rules: ``lag_k`` is 15 - k rows earlier, or 0. No row drops."""
+def with_serving_lags(series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS) -> DataFrame:
+    """Add ``lags`` by the serving rules: ``lag_k`` is 15 - k rows earlier, or 0. No row drops."""
     order = in_time_order(*keys)
     return series.withColumns(
-        {name: or_zero(F.lag("tpv", _mirror(k)).over(order)) for name, k in LAGS.items()}
+        {name: or_zero(F.lag("tpv", LAGS[mirrored(name)]).over(order)) for name in lags}
     )
 
 
-def mirrored_lags() -> dict[str, Column]:
-    """The columns of :func:`with_lags` in the places that the serving rules give them."""
-    return {name: F.col(f"lag_{_mirror(k)}") for name, k in LAGS.items()}
+def mirrored(lag: str) -> str:
+    """The true lag that the serving rules put in the place of ``lag``."""
+    return f"lag_{LOOK_BACK + 1 - LAGS[lag]}"
 
 
 def with_day_lags(filled: DataFrame, key: str, days: Sequence[int] = (1, 7, 14)) -> DataFrame:
@@ -104,34 +105,29 @@ def examples(split: DataFrame, *keys: str, inputs: Sequence[str] = MODEL_INPUTS)
 
 
 def described(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles of each of ``columns`` per series."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.avg(name).alias("mean"),
-            sample_std(name).alias("std"),
-            F.sort_array(F.collect_list(name)).alias("values"),
-        )
-        for name in columns
-    ]
-    numbers = rows.select(key, *[F.col(name).cast("double") for name in columns])
-    per_series = numbers.groupBy(key).agg(F.array(*summaries).alias("summaries"))
-    fractions = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
-    return per_series.select(key, F.inline("summaries")).select(
-        key,
-        "feature",
-        F.size("values").cast("long").alias("n_rows"),
-        "mean",
-        "std",
-        *[_interpolated("values", fraction).alias(name) for name, fraction in fractions.items()],
-    )
-
-
-def _mirror(rows_back: int) -> int:
-    return LOOK_BACK + 1 - rows_back
+    """Count, mean, spread, extremes and exact quartiles of each of ``columns`` per series.
 
+    The columns must not be null. Spark's exact ``percentile`` keeps a hash map per column and
+    series, and takes over ten times as long as sorting the series' matrix once.
+    """
+    fractions = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
-def _interpolated(ascending: str, fraction: float) -> Column:
-    place = (F.size(ascending) - 1) * fraction
-    below, above = (F.get(ascending, edge(place).cast("int")) for edge in (F.floor, F.ceil))
-    return below + (above - below) * (place - F.floor(place))
+    def describe(series: pa.Table) -> pa.Table:
+        matrix, n_rows = np.array([series[name].to_numpy() for name in columns]), series.num_rows
+        figures = {
+            key: pa.repeat(series[key][0], len(columns)),
+            "feature": list(columns),
+            "n_rows": pa.repeat(n_rows, len(columns)),
+            "mean": matrix.mean(axis=1),
+            # Measured from the first value, equal values have a spread of exactly 0.
+            "std": (matrix - matrix[:, :1]).std(axis=1, ddof=1)
+            if n_rows > 1
+            else pa.nulls(len(columns), pa.float64()),
+        }
+        quantiles = np.quantile(np.sort(matrix), list(fractions.values()), axis=1)
+        return pa.table({**figures, **dict(zip(fractions, quantiles))})
+
+    numbers = rows.selectExpr(key, *[f"double({name}) AS {name}" for name in columns])
+    doubles = ", ".join(f"{name} DOUBLE" for name in ("mean", "std", *fractions))
+    schema = f"{key} STRING, feature STRING, n_rows BIGINT, {doubles}"
+    return numbers.groupBy(key).applyInArrow(describe, schema)

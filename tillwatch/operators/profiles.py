@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.times import BUCKET_HOURS, BUCKETS_PER_DAY
+from tillwatch.operators.joins import lookup
 from tillwatch.session import materialize, run_together
 
 PROFILES_PER_TASK = 200_000
@@ -67,4 +68,4 @@ def with_distance(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Add the Euclidean ``distance`` to the cluster's mean. ``means`` has one row per cluster."""
     squares = F.zip_with("shares", "mean_shares", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(means, "cluster").withColumn("distance", distance)
+    return lookup(clustered, means, "cluster").withColumn("distance", distance)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import without_white_space
+from tillwatch.operators.joins import lookup
 
 
 def cleaned(registry: DataFrame) -> DataFrame:
@@ -31,18 +32,18 @@ def requested(registry: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def routes(registry: DataFrame, models: DataFrame) -> DataFrame:
-    """Each group's model: the smallest of its names that ``models`` holds. Some have none."""
-    stored = cleaned(registry).join(models.select("model_name"), "model_name", "left_semi")
-    return stored.groupBy("series_id").agg(F.min("model_name").alias("model_name"))
+    """Each group's ``model_name``: the smallest of its names that ``models`` holds, or null."""
+    names = lookup(cleaned(registry), _stored_names(models), "model_name", how="left")
+    smallest = F.min(F.when(F.col("model_stored"), F.col("model_name")))
+    return names.groupBy("series_id").agg(smallest.alias("model_name"))
 
 
 def resolved(registry: DataFrame, models: DataFrame) -> DataFrame:
     """One row per group and model name, with its clients counted and whether the model exists."""
     names = cleaned(registry).groupBy("series_id", "model_name")
-    stored = models.select("model_name", F.lit(True).alias("model_stored"))
     return (
         names.agg(F.count_distinct("client").alias("n_clients"))
-        .join(stored, "model_name", "left")
+        .join(_stored_names(models), "model_name", "left")
         .select("series_id", "model_name", "n_clients", "model_stored")
         .fillna({"model_stored": False})
     )
@@ -59,7 +60,7 @@ def problems(
     names = cleaned(registry).where(F.col("model_name") != "").select("series_id", "model_name")
     listed = members(registry).select("client")
     findings = {
-        "no_model": groups(registry).join(routes(registry, models), "series_id", "left_anti"),
+        "no_model": routes(registry, models).where(F.isnull("model_name")).select("series_id"),
         "several_models": _repeated(names.distinct(), "series_id"),
         "no_scaler": groups(registry).join(scalers, "series_id", "left_anti"),
         "several_groups": _repeated(listed, "client"),
@@ -73,5 +74,9 @@ def problems(
     return reduce(DataFrame.unionByName, labelled)
 
 
+def _stored_names(models: DataFrame) -> DataFrame:
+    return models.select("model_name", F.lit(True).alias("model_stored"))
+
+
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).count().where(F.col("count") > 1).select(column)

@@ -49,6 +49,11 @@ def group_volumes(
     return group_totals(bucketed(payments, rule), merchants, registry, ["txn_date"], measures)
 
 
+def added(series: DataFrame, more: DataFrame, measures: Measures = VOLUME) -> DataFrame:
+    """The groups' series with the totals of further payments added, bucket by bucket."""
+    return totals(series.unionByName(more), SERIES_KEY, measures)
+
+
 def with_placeholders(series: DataFrame, expected: DataFrame, time: Column) -> DataFrame:
     """Give each of the ``expected`` series that has no row a single one, of 0 at ``time``.
 

@@ -34,7 +34,7 @@ def month_ranges(spark: SparkSession, start: datetime, end: datetime) -> DataFra
     """``[start, end)`` cut at every first of a month, without gap or overlap."""
     n_months = (end.year - start.year) * 12 + end.month - start.month + 1
     month = F.add_months(F.lit(start.date().replace(day=1)), F.col("id").cast("int"))
-    ranges = spark.range(n_months).select(
+    ranges = spark.range(n_months, numPartitions=1).select(
         (F.col("id") + 1).cast("int").alias("month_no"),
         month.alias("month"),
         F.greatest(month.cast("timestamp_ntz"), local_time(start)).alias("range_start"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.forecasting import diagnostics
+from tillwatch.forecasting.scoring import Networks
 from tillwatch.forecasting.serving import GroupModels
 from tillwatch.operators import history, payments, series
 from tillwatch.sources.tables import Tables
@@ -38,9 +39,8 @@ def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model ranked on every group, to choose one for new or badly served groups."""
     tables = Tables(spark, data_dir)
-    return diagnostics.model_ranking(
-        tables.prepared_features, tables.forecast_models, tables.saved_scalers
-    )
+    networks = Networks(tables.forecast_models)
+    return diagnostics.model_ranking(tables.prepared_features, networks, tables.saved_scalers)
 
 
 def _live_series(tables: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from tillwatch import defaults
 from tillwatch.functions.times import BucketRule, local_time
 from tillwatch.operators import extracts, series
 from tillwatch.operators.extracts import EXTRACT_COLUMNS, EXTRACT_SUFFIX, extract_group
+from tillwatch.operators.partitioning import spread
 from tillwatch.session import cached, run_together
 from tillwatch.sources.csv_files import publish_csv
 from tillwatch.sources.csv_folder import CsvFolder
@@ -26,7 +27,7 @@ def bucket_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """
     with cached(extracts.parsed(CsvFolder.newest(spark, folder).data_lines())) as lines:
         buckets = series.bucket_volumes(extracts.well_formed(lines), "file_name", "client")
-        ordered = buckets.orderBy("file_name", "txn_date", "client")
+        ordered = extracts.in_file_order(buckets, "txn_date", "client")
         StoredTable(spark, f"{output}/quarantine").replace(extracts.malformed(lines))
         written = CsvFolder.publish(ordered.select("file_name", "txn_date", "client", "tpv"), output)
     return written.read(CLIENT_SERIES_SCHEMA)
@@ -74,6 +75,7 @@ def bucket_groups(
     rows = extracts.well_formed(extracts.parsed(source.data_lines()))
     buckets = series.bucket_volumes(rows, "file_name", rule=BucketRule.NEAREST)
     complete = series.with_placeholders(buckets, source.name_table(), local_time(clock))
-    written = CsvFolder.publish(series.laid_out(complete, "file_name"), output)
+    ordered = spread(complete, "file_name").sortWithinPartitions("file_name", "txn_date")
+    written = CsvFolder.publish(ordered, output)
     columns = ["txn_date", "tpv", "is_placeholder"]
     return written.read(GROUP_SERIES_SCHEMA).select(extract_group(), *columns)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import defaults
+from tillwatch.functions.scaling import MODEL_INPUTS
 from tillwatch.operators import features, series
+from tillwatch.operators.partitioning import spread
 from tillwatch.session import scratch_folder
 from tillwatch.sources.stored import StoredTable
 from tillwatch.sources.tables import Tables
@@ -16,13 +19,13 @@ DESCRIBED_CALENDAR = ["dayofweek", "month", "year", "dayofyear", "dayofmonth", "
 
 
 def client_series(tables: Tables) -> DataFrame:
-    """The training table with repeated rows once."""
-    return series.without_copies(tables.client_series)
+    """The training table with repeated rows once, and each client's rows in one partition."""
+    return spread(series.without_copies(tables.client_series), "client")
 
 
-def client_lags(tables: Tables) -> DataFrame:
+def client_lags(tables: Tables, lags: Iterable[str] = MODEL_INPUTS) -> DataFrame:
     """Each client's rows after its first 14, with their lags."""
-    return features.with_lags(client_series(tables), "client")
+    return features.with_lags(client_series(tables), "client", lags=lags)
 
 
 def client_examples(tables: Tables, train_until: datetime = defaults.TRAIN_UNTIL) -> DataFrame:
@@ -50,13 +53,14 @@ def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields and the fourteen earlier volumes of every bucket that has them."""
-    dated = features.with_calendar(client_lags(Tables(spark, data_dir)))
+    dated = features.with_calendar(client_lags(Tables(spark, data_dir), features.LAGS))
     return dated.select(*dated.drop(*features.LAGS).columns, *features.LAGS)
 
 
 def serving_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lags as the serving rules build them: mirrored, padded with zeros, for every row."""
-    return features.with_serving_lags(client_series(Tables(spark, data_dir)), "client")
+    rows = client_series(Tables(spark, data_dir))
+    return features.with_serving_lags(rows, "client", lags=features.LAGS)
 
 
 def zero_filled_day_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def zero_filled_day_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every feature of every client."""
-    rows = features.with_calendar(client_lags(Tables(spark, data_dir)))
+    rows = features.with_calendar(client_lags(Tables(spark, data_dir), features.LAGS))
     return features.described(rows, "client", ["tpv", *features.LAGS, *DESCRIBED_CALENDAR])
 
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import defaults
-from tillwatch.functions.times import BucketRule
+from tillwatch.functions.times import BucketRule, local_time
 from tillwatch.operators import history, payments, series
-from tillwatch.operators.joins import totals
-from tillwatch.operators.series import SERIES_KEY
 from tillwatch.session import cached, scratch_folder
 from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import Tables
@@ -33,42 +32,34 @@ def update_actuals(tables: Tables, output: str) -> DataFrame:
     return StoredTable(tables.spark, output).replace(updated).read()
 
 
-def merge_load(stored: WeeklyTable, buckets: DataFrame, day: date) -> None:
-    """Add the bucket totals of the load that ends with ``day``, unless it was merged before."""
-
-    def add(old: DataFrame, new: DataFrame) -> DataFrame:
-        return totals(old.unionByName(new), SERIES_KEY, LOAD_MEASURES)
-
-    stored.merge(buckets, add, mark=day.isoformat())
-
-
 def merge_daily_loads(
     tables: Tables, output: str, first_day: datetime = defaults.FIRST_DAILY_LOAD
 ) -> DataFrame:
     """Merge payments into the stored group series, one load per day on which they were recorded.
 
     Everything recorded before ``first_day`` is the first load. A late payment changes its old
-    bucket. A day is loaded once, so run this when the newest day in the payments is complete.
+    bucket. Each load is committed with its last arrival, and a later run takes only what came
+    after that, so nothing counts twice and a day that was not over yet is completed.
     """
     stored = WeeklyTable(tables.spark, output)
-    eve = first_day.date() - timedelta(days=1)
-    live = payments.counted_live(tables.live_payments)
+    load = F.greatest(F.col("recorded_at").cast("date"), F.lit(first_day.date() - timedelta(days=1)))
+    live = payments.counted_live(tables.live_payments).withColumn("load", load)
     if stored.mark() is not None:
-        resume_at = datetime.fromisoformat(stored.mark()) + timedelta(days=1)
-        live = payments.recorded(live, start=resume_at)
-    arrivals = series.bucketed(live, BucketRule.NEAREST).withColumns(
-        {
-            "load": F.greatest(F.col("recorded_at").cast("date"), F.lit(eve)),
-            "last_recorded_at": F.col("recorded_at"),
-        }
-    )
+        time, txn_id = stored.mark()
+        moment = datetime.fromisoformat(time)
+        is_new = (F.col("recorded_at") > local_time(moment)) | (F.col("txn_id") > txn_id)
+        live = payments.recorded(live, start=moment).where(is_new)
+    last = F.max(F.struct("recorded_at", "txn_id"))
+    ends = live.groupBy("load").agg(last["recorded_at"].cast("string"), last["txn_id"]).collect()
+
+    rows = series.bucketed(live, BucketRule.NEAREST).withColumnRenamed("recorded_at", "last_recorded_at")
     grain = ["txn_date", "load"]
-    buckets = payments.group_totals(arrivals, tables.merchants, tables.registry, grain, LOAD_MEASURES)
+    buckets = payments.group_totals(rows, tables.merchants, tables.registry, grain, LOAD_MEASURES)
     with cached(buckets):
-        days = {eve, *(day for (day,) in buckets.select("load").distinct().collect())}
-        for day in sorted(days):
-            merge_load(stored, buckets.where(F.col("load") == day).drop("load"), day)
-    return stored.read()
+        for day, *mark in sorted(ends):
+            changes = buckets.where(F.col("load") == day).drop("load")
+            stored.merge(changes, partial(series.added, measures=LOAD_MEASURES), mark)
+    return stored.read() if stored.exists() else stored.replace(buckets.drop("load")).read()
 
 
 def compact_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:

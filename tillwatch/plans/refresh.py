@@ -21,6 +21,7 @@ from tillwatch.forecasting.serving import GroupModels, by_serving_rules
 from tillwatch.functions.times import BUCKET, BUCKETS_PER_DAY, BucketRule, local_time, seconds_between
 from tillwatch.operators import bands, history, payments, registry, series
 from tillwatch.operators.joins import totals
+from tillwatch.operators.partitioning import spread
 from tillwatch.operators.series import SERIES_KEY
 from tillwatch.session import cached, run_together, scratch_folder
 from tillwatch.sources.csv_files import publish_csv
@@ -44,7 +45,8 @@ def refresh(
 ) -> DataFrame:
     """Extract and score the last three days, merge them into the history, and re-flag all rows.
 
-    With a ``database``, payments and merchants are read from there, once.
+    The history is stored with the clock, and a run with the same or an earlier clock leaves it as
+    it is. With a ``database``, payments and merchants are read from there, once.
     """
     start = clock - defaults.REFRESH_WINDOW
     tables = database.in_place_of(tables, start) if database else tables
@@ -53,7 +55,7 @@ def refresh(
     extracts = StoredTable(tables.spark, f"{output}/extracts")
     extracts.replace(rows.sortWithinPartitions(*SERIES_KEY))
     buckets = series.bucket_volumes(extracts.read(), "series_id", rule=BucketRule.NEAREST)
-    return _score_and_publish(tables, output, buckets, clock)
+    return _score_and_publish(tables, output, buckets, clock, mark=clock.isoformat())
 
 
 def backfill(
@@ -84,11 +86,12 @@ def catch_up(
     history is stored with the last finished clock, after which a restart continues.
     """
     stored = WeeklyTable(tables.spark, f"{output}/history")
+    models = GroupModels.without_scalers(tables)
     clocks = [clock - BUCKET * back for back in reversed(range(n_runs))]
     missed = [moment for moment in clocks if not stored.has_reached(moment.isoformat())]
     for first in range(0, len(missed), runs_per_commit):
         together = missed[first : first + runs_per_commit]
-        scored = by_serving_rules(_series_as_of(tables, together), _models(tables), "scored_at")
+        scored = by_serving_rules(_series_as_of(tables, together), models, "scored_at")
         latest = scored.groupBy(*SERIES_KEY).agg(
             *[F.max_by(value, "scored_at").alias(value) for value in history.VALUES],
             F.max("scored_at").alias("scored_at"),
@@ -113,12 +116,10 @@ def replay_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(Tables(spark, data_dir), scratch_folder(spark, "catch-up"))
 
 
-def _models(tables: Tables) -> GroupModels:
-    return GroupModels(tables.forecast_models, tables.registry)
-
-
-def _score_and_publish(tables: Tables, output: str, buckets: DataFrame, clock: datetime) -> DataFrame:
-    spark, models = tables.spark, _models(tables)
+def _score_and_publish(
+    tables: Tables, output: str, buckets: DataFrame, clock: datetime, mark: str | None = None
+) -> DataFrame:
+    spark, models = tables.spark, GroupModels.without_scalers(tables)
     complete = series.with_placeholders(buckets, registry.groups(tables.registry), local_time(clock))
     written, _ = run_together(
         spark,
@@ -127,7 +128,7 @@ def _score_and_publish(tables: Tables, output: str, buckets: DataFrame, clock: d
     )
     forecasts = by_serving_rules(written.read(), models).withColumn("scored_at", local_time(clock))
     stored = WeeklyTable(spark, f"{output}/history")
-    _merge_into_history(tables, stored, forecasts)
+    _merge_into_history(tables, stored, forecasts, mark)
     banded = bands.with_bands(stored.read()).select(ANOMALY_COLUMNS)
     return publish_csv(banded, f"{output}/anomalies", byte_order_mark=True)
 
@@ -173,4 +174,4 @@ def _series_as_of(tables: Tables, clocks: Sequence[datetime]) -> DataFrame:
     per_run = for_each_run(sums, F.col("_first"), F.col("_last"))
     buckets = totals(per_run, [*SERIES_KEY, "scored_at"], payments.VOLUME)
     expected = for_each_run(registry.groups(tables.registry), first_run, last_run)
-    return series.with_placeholders(buckets, expected, F.col("scored_at"))
+    return spread(series.with_placeholders(buckets, expected, F.col("scored_at")), "series_id")

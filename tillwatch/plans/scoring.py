@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillwatch import defaults
 from tillwatch.forecasting import serving
-from tillwatch.forecasting.scoring import with_prediction
+from tillwatch.forecasting.scoring import probed
 from tillwatch.forecasting.serving import GroupModels
 from tillwatch.forecasting.weights import ModelTable, check_shapes, weight_count
 from tillwatch.functions.scaling import unscaled
 from tillwatch.functions.times import open_bucket
-from tillwatch.operators import bands, payments, registry, series
+from tillwatch.operators import bands, payments, series
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.partitioning import spread
 from tillwatch.operators.series import SERIES_KEY
 from tillwatch.session import cached, run_together, scratch_folder
 from tillwatch.sources.stored import StoredTable
@@ -30,12 +31,12 @@ def score_features(tables: Tables, output: str) -> DataFrame:
 
     The table ``bands`` holds the result and ``unscored`` the groups without model or scaler.
     """
-    spark, models = tables.spark, GroupModels.with_saved_scalers(tables)
-    rows = models.attach(serving.prepared_rows(tables.prepared_features))
-    forecasts = with_prediction(rows, models.networks).select(
+    spark, models = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
+    rows = lookup(serving.prepared_rows(tables.prepared_features), models.assigned(), "series_id")
+    forecasts = models.networks.with_prediction(rows).select(
         "row_id", *SERIES_KEY, unscaled("prediction").alias("tpv_predict"), "tpv_real"
     )
-    unscored = models.unscored(among=tables.prepared_features)
+    unscored = models.unscored_among(tables.prepared_features)
     with cached(forecasts):
         banded = bands.with_limits(bands.with_joined_sigma(forecasts), floor=False).select(
             "row_id", *SERIES_KEY, "tpv_predict", "lim_inf", "lim_sup", "tpv_real", "in_flag"
@@ -55,17 +56,9 @@ def publish_models(tables: Tables, output: str) -> DataFrame:
     """
     assigned = GroupModels.with_saved_scalers(tables).assigned()
     check_shapes(tables.forecast_models.join(assigned, "model_name", "left_semi"))
-    entries = lookup(assigned, tables.forecast_models, "model_name")
+    entries = lookup(spread(assigned, "series_id"), tables.forecast_models, "model_name")
     store = ModelTable(tables.spark, output).upsert(entries, ["series_id"]).read()
-    probes = store.select(
-        "series_id",
-        "model_name",
-        weight_count().alias("n_weights"),
-        F.lit(PROBE).alias("features"),
-        "tpv_min",
-        "tpv_max",
-    )
-    return with_prediction(probes, store, "series_id").select(
+    return probed(store.withColumn("n_weights", weight_count()), PROBE).select(
         "series_id", "model_name", "n_weights", unscaled("prediction").alias("probe_tpv")
     )
 
@@ -83,14 +76,15 @@ def publish_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_with_routed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared row's scaled prediction by its group's network, or why it has none."""
     tables = Tables(spark, data_dir)
-    routes = registry.routes(tables.registry, tables.forecast_models)
-    rows = lookup(serving.prepared_rows(tables.prepared_features), routes, "series_id", how="left")
+    models = GroupModels.without_scalers(tables)
+    prepared = serving.prepared_rows(tables.prepared_features)
+    rows = lookup(prepared, models.assigned(), "series_id", how="left")
     outcome = (
         F.when(F.col("model_name").isNull(), "no_model")
         .when(serving.has_all_inputs(), "scored")
         .otherwise("missing_input")
     )
-    scored = with_prediction(rows, tables.forecast_models)
+    scored = models.networks.with_prediction(rows)
     return scored.select("row_id", "series_id", "model_name", outcome.alias("outcome"), "prediction")
 
 

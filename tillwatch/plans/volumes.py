@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import payments, profiles, volumes
-from tillwatch.plans.features import client_series
+from tillwatch.operators import payments, profiles, series, volumes
 from tillwatch.session import materialize, scratch_folder
 from tillwatch.sources.stored import StoredTable
 from tillwatch.sources.tables import Tables
@@ -13,7 +12,8 @@ from tillwatch.sources.tables import Tables
 
 def cluster_clients(tables: Tables, output: str, n_clusters: int = 4) -> DataFrame:
     """Cluster clients by the shape of their trading day, and store the clusters' mean shapes."""
-    shapes = materialize(profiles.daily_profiles(client_series(tables), "client"))
+    buckets = series.without_copies(tables.client_series)
+    shapes = materialize(profiles.daily_profiles(buckets, "client"))
     clustered = profiles.with_cluster(shapes, n_clusters)
     means = StoredTable(tables.spark, output).replace(profiles.cluster_means(clustered)).read()
     measured = profiles.with_distance(clustered, means)
@@ -34,7 +34,8 @@ def tpv_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_series_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of all clients' two-hour volumes by month and hour of day."""
-    return volumes.quartiles_by_month_and_hour(client_series(Tables(spark, data_dir)))
+    buckets = series.without_copies(Tables(spark, data_dir).client_series)
+    return volumes.quartiles_by_month_and_hour(buckets)
 
 
 def approx_payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

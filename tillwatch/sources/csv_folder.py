@@ -7,27 +7,30 @@ their output's name in the column ``file_name``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillwatch.functions.text import percent_decoded
+from tillwatch.functions.text import percent_decoded, without_suffix
+from tillwatch.operators.partitioning import spread
 from tillwatch.session import scratch_folder
 from tillwatch.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
 from tillwatch.sources.hidden_files import (
     OUTPUT_PREFIX,
-    VISIBLE_NAME,
     copy_as_outputs,
     is_hidden,
+    is_hidden_name,
     output_name,
 )
 from tillwatch.sources.locations import Location, Version
 
-_LOOKUP = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+Reader = DataFrameReader | DataStreamReader
 
 
 class CsvFolder:
@@ -81,15 +84,12 @@ class CsvFolder:
 
     def read(self, schema: str) -> DataFrame:
         """All rows, which must fit ``schema``."""
-        roots = self._roots()
-        files = csv_reader(self.spark, schema).options(**_LOOKUP).load([r.path for r in roots])
-        return self._named(files, roots).select("file_name", *files.columns)
+        reader = csv_reader(self.spark, schema)
+        return _union(self._scan(reader, root).drop("_metadata") for root in self._roots())
 
     def data_lines(self) -> DataFrame:
         """Every ``line`` that is neither first in its file nor empty. Large files are split."""
-        roots = self._roots()
-        reader = self.spark.read.format("text").options(lineSep="\n", **_LOOKUP)
-        return _data_lines(self._named(reader.load([root.path for root in roots]), roots))
+        return _union(self._data_lines(self.spark.read, root) for root in self._roots())
 
     def watch(
         self, copies: str, files_per_batch: int | None = None
@@ -101,14 +101,11 @@ class CsvFolder:
         mirror = CsvFolder(self.spark, copies, self.suffix)
         mirror.location.make_folder()
         self._reveal(mirror)
-        reader = self.spark.readStream.format("text").options(lineSep="\n", **_LOOKUP)
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        visible, hidden = (
-            _data_lines(self._named(reader.load(root.path), [root]))
-            for root in (self.location, mirror.location)
-        )
-        return visible.unionByName(hidden), lambda: self._reveal(mirror)
+        lines = _union(self._data_lines(reader, root) for root in (self.location, mirror.location))
+        return lines, lambda: self._reveal(mirror)
 
     def _roots(self) -> list[Location]:
         mirror = CsvFolder(self.spark, scratch_folder(self.spark, "hidden-files"), self.suffix)
@@ -123,15 +120,27 @@ class CsvFolder:
             copy_as_outputs(self.location, missing, mirror.location)
         return bool(missing)
 
-    def _named(self, files: DataFrame, roots: Sequence[Location]) -> DataFrame:
-        """Add ``file_name``. Spark applies the filter to its listing and opens no other file."""
-        parents = "|".join(rf"\Q{urlsplit(root.uri).path}\E" for root in roots)
+    def _scan(self, reader: Reader, root: Location) -> DataFrame:
+        """Rows with ``file_name``. Spark applies the filter to its listing and opens no other file."""
+        files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root.path)
         path = F.col("_metadata.file_path")
-        plain = F.regexp_extract(path, rf"(?:{parents})/({VISIBLE_NAME})$", 1)
-        written = F.regexp_extract(path, rf"(?:{parents})/{OUTPUT_PREFIX}([^/]+)/[^/]+$", 1)
-        name = percent_decoded(F.concat(plain, percent_decoded(written)))
-        wanted = F.concat(plain, written).endswith(self.suffix)
-        return files.where(wanted).withColumn("file_name", name)
+        depth = F.when(path.contains("://"), 4).otherwise(2) + urlsplit(root.uri).path.count("/")
+        down_to_entry = F.call_function("substring_index", path, F.lit("/"), depth)
+        entry, is_plain = F.substring_index(down_to_entry, "/", -1), down_to_entry == path
+        is_output = F.when(is_plain, ~is_hidden_name(entry)).otherwise(entry.startswith(OUTPUT_PREFIX))
+        wanted = files.where(entry.endswith(self.suffix) & is_output)
+        decoded = wanted.select("*", "_metadata", percent_decoded(entry).alias("_entry"))
+        # Spark escapes the name in a folder that it writes, and the path is escaped once more.
+        unescaped = percent_decoded(F.substr("_entry", F.lit(len(OUTPUT_PREFIX) + 1)))
+        name = F.when(is_plain, F.col("_entry")).otherwise(unescaped)
+        return decoded.select(name.alias("file_name"), *files.columns, "_metadata")
+
+    def _data_lines(self, reader: Reader, root: Location) -> DataFrame:
+        text = self._scan(reader.format("text").option("lineSep", "\n"), root)
+        value = F.col("value")
+        line = F.when(value.endswith("\r"), without_suffix("value", "\r")).otherwise(value)
+        lines = text.select("file_name", line.alias("line"), _is_first_line().alias("is_header"))
+        return lines.where(~F.col("is_header") & (F.col("line") != "")).drop("is_header")
 
     def _write(self, rows: DataFrame, names: DataFrame | None, byte_order_mark: bool) -> None:
         columns = [column for column in rows.columns if column != "file_name"]
@@ -140,18 +149,13 @@ class CsvFolder:
         if names is not None:
             titles = [BYTE_ORDER_MARK * byte_order_mark + columns[0], *columns[1:]]
             header = [F.lit(title).alias(column) for title, column in zip(titles, columns)]
-            empty = names.join(self.name_table(), "file_name", "left_anti")
+            empty = spread(names.join(self.name_table(), "file_name", "left_anti"), "file_name")
             writer = csv_writer(empty.select(*header, "file_name")).option("header", False)
             writer.partitionBy("file_name").mode("append").save(self.location.path)
 
 
-def _data_lines(text: DataFrame) -> DataFrame:
-    lines = text.select(
-        "file_name",
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-        _is_first_line().alias("is_header"),
-    )
-    return lines.where(~F.col("is_header") & (F.col("line") != "")).drop("is_header")
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _is_first_line() -> Column:

@@ -15,15 +15,20 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import Column
 
 from tillwatch.sources.locations import Location
 
 OUTPUT_PREFIX = "file_name="
-VISIBLE_NAME = "[^_./:][^/:]*"
 
 
 def is_hidden(file_name: str) -> bool:
-    return not re.fullmatch(VISIBLE_NAME, file_name)
+    return file_name.startswith(("_", ".")) or ":" in file_name
+
+
+def is_hidden_name(file_name: Column) -> Column:
+    """:func:`is_hidden` as a column, so that scans leave exactly these files to their copies."""
+    return file_name.startswith("_") | file_name.startswith(".") | file_name.contains(":")
 
 
 def output_name(entry: str, is_folder: bool) -> str | None:

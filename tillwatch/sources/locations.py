@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -20,11 +21,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._to_handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._to_handle(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._handle = self._to_handle(child.path)
+        return child
 
     @property
     def uri(self) -> str:
@@ -95,7 +100,7 @@ class Version:
     @classmethod
     def newest(cls, output: Location) -> Version | None:
         """The last version that was committed."""
-        for name in _version_names(output):
+        for name in version_names(output):
             if (output / f"{name}/{COMMIT_FILE}").exists():
                 return cls(name, output / name)
         return None
@@ -103,7 +108,7 @@ class Version:
     @classmethod
     def begin(cls, output: Location) -> Version:
         """An unused folder, numbered after all others, finished or not."""
-        last = next(iter(_version_names(output)), "v0")
+        last = next(iter(version_names(output)), "v0")
         name = f"v{int(last[1:]) + 1:06d}"
         return cls(name, output / name)
 
@@ -114,5 +119,6 @@ class Version:
         return json.loads((self.location / COMMIT_FILE).read_text())
 
 
-def _version_names(output: Location) -> list[str]:
+def version_names(output: Location) -> list[str]:
+    """The names of all versions, finished or not, newest first."""
     return sorted((name for name in output.listing() if re.fullmatch(r"v\d{6}", name)), reverse=True)

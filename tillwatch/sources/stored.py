@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.times import in_period
 from tillwatch.session import cached
-from tillwatch.sources.locations import Location, Version
+from tillwatch.sources.locations import Location, Version, version_names
 
-Mark = int | str
+Mark = int | str | list
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -70,6 +70,16 @@ class StoredTable:
         """Add ``rows`` in place of all stored rows with the same ``keys``."""
         return self.merge(rows, partial(upserted, keys=keys), mark)
 
+    def superseded(self) -> list[str]:
+        """The version folders that no longer hold any of the table's rows.
+
+        Nothing here deletes them, because only an operator knows when their last reader has ended.
+        """
+        newest = Version.newest(self.location)
+        in_use = {folder.partition("/")[0] for folder in self._notes()["folders"]}
+        older = [name for name in version_names(self.location) if newest and name < newest.name]
+        return [f"{self.location.path}/{name}" for name in older if name not in in_use]
+
     def _notes(self) -> dict:
         newest = Version.newest(self.location)
         return newest.notes() if newest else {"schema": None, "folders": [], "mark": None}

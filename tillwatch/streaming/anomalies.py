@@ -28,7 +28,7 @@ def keep_bands(
     predictions every limit of its group. So a group is rescored from its earliest changed bucket
     on, and all its bands are replaced.
     """
-    spark, models = tables.spark, GroupModels.with_saved_scalers(tables)
+    spark, models = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
     series = WeeklyTable(spark, f"{output}/series")
     bands = StoredTable(spark, f"{output}/bands")
     unscored = StoredTable(spark, f"{output}/unscored")

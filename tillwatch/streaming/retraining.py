@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.forecasting.network import TrainingSettings
+from tillwatch.forecasting.scoring import Networks
 from tillwatch.forecasting.serving import GroupModels, with_forecast
 from tillwatch.forecasting.training import QUICK_TRAINING, fit_networks
 from tillwatch.forecasting.weights import WEIGHT_COLUMNS, ModelTable
@@ -45,7 +46,7 @@ def forecast_and_retrain(
     settings: TrainingSettings = QUICK_TRAINING,
 ) -> StreamingQuery:
     """Forecast each new bucket with its group's current model, and retrain the stale ones."""
-    spark, stored = tables.spark, GroupModels.with_saved_scalers(tables)
+    spark, stored = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
     series = WeeklyTable(spark, f"{output}/series")
     forecasts = WeeklyTable(spark, f"{output}/forecasts")
     retrained = ModelTable(spark, f"{output}/models")
@@ -75,7 +76,7 @@ def served_bands(spark: SparkSession, output: str) -> DataFrame:
     return with_bands(forecasts).select("series_id", *BAND_COLUMNS, "model_name", "is_retrained")
 
 
-def _in_service(stored: GroupModels, retrained: ModelTable, number: int) -> tuple[DataFrame, DataFrame]:
+def _in_service(stored: GroupModels, retrained: ModelTable, number: int) -> tuple[DataFrame, Networks]:
     """Each group's model and scaler as batch ``number`` begins, and the networks they name."""
     assigned = stored.assigned().withColumn("trained_until", F.lit(None).cast("timestamp_ntz"))
     if not retrained.exists():
@@ -85,7 +86,7 @@ def _in_service(stored: GroupModels, retrained: ModelTable, number: int) -> tupl
     own = earlier.join(newest, ["series_id", "batch"], "left_semi")
     return (
         assigned.join(newest, "series_id", "left_anti").unionByName(own.select(assigned.columns)),
-        stored.networks.unionByName(own.select("model_name", *WEIGHT_COLUMNS)),
+        Networks(stored.networks.table.unionByName(own.select("model_name", *WEIGHT_COLUMNS))),
     )
 
 
@@ -99,7 +100,7 @@ def _marked_rows(series: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.select(*SERIES_KEY, "tpv", *MODEL_INPUTS, *roles, "is_changed")
 
 
-def _served(rows: DataFrame, assigned: DataFrame, networks: DataFrame) -> DataFrame:
+def _served(rows: DataFrame, assigned: DataFrame, networks: Networks) -> DataFrame:
     """Forecasts for the changed and the judged rows, but none for rows a model was trained on."""
     due = rows.where(F.col("is_changed") | F.col("is_judged")).join(assigned, "series_id")
     is_retrained = F.col("trained_until").isNotNull()

@@ -15,7 +15,7 @@ from tillwatch.operators.history import current_forecasts
 from tillwatch.operators.joins import lookup, totals
 from tillwatch.operators.ordering import with_running_total
 from tillwatch.operators.payments import VOLUME, counted_live, with_group
-from tillwatch.operators.series import SERIES_KEY, bucketed
+from tillwatch.operators.series import SERIES_KEY, added, bucketed
 from tillwatch.session import cached
 from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import Tables
@@ -48,17 +48,13 @@ def alert_on_spikes(
             if alerts.exists():
                 at_risk = at_risk.join(alerts.read(), SERIES_KEY, "left_anti")
             alerts.append(_first_crossings(arrivals, at_risk), number)
-            volumes.merge(sums, _added, number)
+            volumes.merge(sums, added, number)
 
     live = bucketed(counted_live(payments), BucketRule.NEAREST)
     rows = with_group(live, tables.merchants, tables.registry, "txn_date", *ARRIVAL_ORDER, "tpv")
     return runs.start(rows.drop("client"), check, output, every)
 
 
-def _added(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return totals(stored.unionByName(changes), SERIES_KEY, VOLUME)
-
-
 def _within_reach(changes: DataFrame, earlier: DataFrame, limits: DataFrame) -> DataFrame:
     """The buckets that would pass their limit without this batch's negative amounts.
 

@@ -108,7 +108,12 @@ def _lake_payments(random: Random, live: list[tuple]) -> list[tuple]:
     own = [(txn_id, *_attempt(random, _time(random, "2023-08-22", 12))) for txn_id in range(900)]
     shared = [(*row[:4], *row[5:7]) for row in live[:150]]
     changed = [(*row[:4], "reversada", row[5]) for row in own[:10]]
-    return [*own, *shared, *changed, *own[::15], *own[::45], *shared[::20]]
+    charged_again = [
+        (5000 + txn_id, time + timedelta(seconds=random.choice([0, 3, 10, 11])), *rest)
+        for txn_id, time, *rest in own[::12]
+        if time
+    ]
+    return [*own, *shared, *changed, *charged_again, *own[::15], *own[::45], *shared[::20]]
 
 
 def _client_series(random: Random) -> list[tuple]:
@@ -140,6 +145,9 @@ def _history(random: Random) -> list[tuple]:
         for bucket in range((day - 7) * 12, (day - 3) * 12)
         if random.random() < 0.85
     ]
+    for group, n_rows in {BUSY: 40, HIDDEN: 6, "ended in September": 20}.items():
+        september = series_rows(group, range(n_rows), "2023-09-20")
+        rows += [(group, time, value(), value(), at("2023-09-24 06:10")) for _, time, _ in september]
     flat = series_rows("no scaler", range(9), "2023-10-06")
     rows += [(group, time, 4.0, float(tpv), at("2023-10-07 06:10")) for group, time, tpv in flat]
     rows += [(group, at("2023-10-09 06:10"), 7.0, 0.0, at("2023-10-09 06:10")) for group in ("", HIDDEN)]

@@ -45,6 +45,16 @@ def test_plain_files_are_read_once_whatever_their_name(spark, tmp_path):
     assert values(folder.data_lines()) == [(name, "1") for name in names]
 
 
+def test_plain_files_and_written_outputs_share_a_folder(spark, tmp_path):
+    (tmp_path / "a:b.csv").write_text("n\n1\n")
+    (tmp_path / "plain.csv").write_text("n\n2\n")
+    rows = frame(spark, "file_name STRING, n INT", [("written.csv", 3)])
+    folder = CsvFolder(spark, str(tmp_path))
+    folder.add(rows, rows.select("file_name"))
+    CsvFolder.publish(rows, str(tmp_path / "inner output"))
+    assert values(folder.read("n INT")) == [("a:b.csv", 1), ("plain.csv", 2), ("written.csv", 3)]
+
+
 def test_data_lines_are_the_non_empty_ones_after_the_first(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("\ufeffh\r\nx\r\n\r\n \r\nh\r\ny\rz".encode())
     (tmp_path / "b.csv").write_bytes(b"\nh\n")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, series_rows, values
 from tillwatch.functions.scaling import MODEL_INPUTS
 from tillwatch.functions.times import local_time
-from tillwatch.operators import features, series, volumes
+from tillwatch.operators import changes, features, series, volumes
 from tillwatch.sources.tables import SCHEMAS
 
 SCHEMA = SCHEMAS["client_series"]
@@ -58,6 +58,19 @@ def test_a_series_without_rows_gets_one_placeholder(spark):
     assert values(complete) == [("a", at("2024-01-01"), 0, False), ("b", at("2024-01-01 11:00:29"), 0, True)]
 
 
+def test_an_outage_spans_the_night_but_a_night_is_no_outage(spark):
+    shop = [row for row in series_rows("a", [10] * 12 * 70, "2024-01-01") if 8 <= row[1].hour < 20]
+    rows = [row for row in shop if not at("2024-01-24 16:00") <= row[1] <= at("2024-01-25 08:00")]
+    found = changes.outages(frame(spark, SCHEMA, rows), "client")
+    assert values(found) == [("a", at("2024-01-24 16:00"), at("2024-01-25 08:00"), 3, 30)]
+
+
+def test_a_step_is_a_level_shift_and_a_constant_has_none(spark):
+    rows = [*series_rows("step", [1] * 240 + [3] * 180), *series_rows("flat", [0.1] * 420)]
+    found = changes.level_shifts(frame(spark, SCHEMA, rows), "client")
+    assert values(found) == [("step", at("2023-02-21").date(), 12, 36, pytest.approx(1))]
+
+
 def test_month_ranges_cover_the_period_exactly(spark):
     ranges = volumes.month_ranges(spark, at("2023-11-15"), at("2024-02-01"))
     edges = [at(day) for day in ("2023-11-15", "2023-12-01", "2024-01-01", "2024-02-01")]

@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, daily_rhythm, sale, scaler, series_rows, stored_network, values
+from tests.builders import arrow_table, at, daily_rhythm, frame, sale, scaler, series_rows, stored_network, values
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_rows
 from tillwatch import defaults
+from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.locations import Version
 from tillwatch.sources.stored import StoredTable
 from tillwatch.sources.tables import SCHEMAS
@@ -179,10 +180,13 @@ def test_extract_files_are_loaded_once(spark, tmp_path, output, stop_after_commi
     land("a_data.csv", "_b_data.csv", "c_data.csv.tmp")
     stop_after_commit_to("log", watch)
     land("_c_data.csv", "d 100%_data.csv", "notes.csv")
-    groups = ["_b", "_c", "a", "d 100%"]
+    rows = [("e_data.csv", "2023-08-01 10:00:00", "2", "A"), ("e_data.csv", "2023-08", None, None)]
+    written = frame(spark, "file_name STRING, txn_date STRING, tpv STRING, client STRING", rows)
+    CsvFolder(spark, str(folder)).add(written, written.select("file_name"))
+    groups = ["_b", "_c", "a", "d 100%", "e"]
     assert values(watch(), "file_name", "n_good", "n_bad", "tpv") == [(f"{g}_data.csv", 1, 1, 2) for g in groups]
     assert values(StoredTable(spark, f"{output}/payments").read(), "series_id") == groups
-    assert values(StoredTable(spark, f"{output}/quarantine").read(), "bad_line") == ["2023-08"] * 4
+    assert values(StoredTable(spark, f"{output}/quarantine").read(), "bad_line") == ["2023-08"] * 4 + ["2023-08,,"]
 
 
 def test_stale_and_missing_models_are_replaced_while_the_stream_runs(

@@ -70,6 +70,8 @@ REPORTS = (
     data_quality.payment_filter_funnel,
     data_quality.reconcile_lake_and_live,
     data_quality.repeated_lake_payments,
+    data_quality.double_charges,
+    data_quality.daily_approval_rates,
     data_quality.late_arrival_profile,
     volumes.tpv_hierarchy_rollup,
     volumes.approx_series_quartiles,
@@ -86,10 +88,13 @@ REPORTS = (
     features.scaled_model_inputs,
     experiments.calendar_model_backtest,
     experiments.rolling_origin_backtest,
+    experiments.forecaster_leaderboard,
     scoring.predict_with_routed_models,
     scoring.recursive_forecast,
     baselines.detect_client_anomalies,
     baselines.weekly_slot_anomalies,
+    baselines.unflagged_outages,
+    baselines.volume_level_shifts,
     baselines.sigma_clipped_baseline,
     baselines.seasonal_smoothing_forecast,
     baselines.linear_lag_baseline,
@@ -101,6 +106,7 @@ REPORTS = (
     alarms.flag_changes_after_last_run,
     alarms.band_coverage,
     alarms.band_width_sweep,
+    alarms.calibrated_band_widths,
     alarms.nonpositive_limits,
     alarms.past_error_bands,
     diagnostics.forecast_error,

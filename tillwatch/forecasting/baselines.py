@@ -13,26 +13,25 @@ from pyspark.sql import functions as F
 from tillwatch.forecasting.batches import as_matrix, extended
 from tillwatch.functions.money import or_zero
 from tillwatch.functions.scaling import MODEL_INPUTS
-from tillwatch.functions.times import calendar_fields
+from tillwatch.functions.times import hour_of_week
 from tillwatch.operators.features import with_lags
 
 
+def lag_mean() -> Column:
+    """The mean of the network's three inputs, in money."""
+    return sum(F.col(name) for name in MODEL_INPUTS).cast("double") / len(MODEL_INPUTS)
+
+
 def lag_mean_forecasts(series: DataFrame, key: str) -> DataFrame:
-    """Predict each bucket after the first 14 by the mean of the network's three inputs."""
-    total = sum(F.col(name) for name in MODEL_INPUTS).cast("double")
-    return with_lags(series, key).select(
-        key,
-        "txn_date",
-        F.col("tpv").alias("tpv_real"),
-        (total / len(MODEL_INPUTS)).alias("tpv_predict"),
-    )
+    """Predict each bucket after the first 14 by :func:`lag_mean`."""
+    actual, predicted = F.col("tpv").alias("tpv_real"), lag_mean().alias("tpv_predict")
+    return with_lags(series, key).select(key, "txn_date", actual, predicted)
 
 
 def weekly_slot_outliers(series: DataFrame, key: str) -> DataFrame:
     """The rows over 1.5 interquartile ranges beyond the quartiles of their weekday and hour."""
-    calendar = calendar_fields()
     slot = Window.partitionBy(key, "_slot")
-    numbered = series.withColumn("_slot", calendar["dayofweek"] * 24 + calendar["hour"]).withColumns(
+    numbered = series.withColumn("_slot", hour_of_week()).withColumns(
         {"_place": F.row_number().over(slot.orderBy("tpv")), "_size": F.count("*").over(slot)}
     )
 

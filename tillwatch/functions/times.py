@@ -77,6 +77,10 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def hour_of_week(time: str = "txn_date") -> Column:
+    return F.weekday(time) * 24 + F.hour(time)
+
+
 def calendar_fields(time: str = "txn_date") -> dict[str, Column]:
     """Calendar features by name. Monday is day 0, and weeks are ISO weeks."""
     day = F.col(time).cast("date")

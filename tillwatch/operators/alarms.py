@@ -140,6 +140,46 @@ def coverage_by_width(
     return covered.select("series_id", "width_pct", "n_rows", "n_in", "coverage_pct")
 
 
+def calibration(forecasts: DataFrame, judged_from: datetime, target_pct: int = 90) -> DataFrame:
+    """Per group, the half-width that should cover ``target_pct`` of actuals, and whether it does.
+
+    The width is a quantile of the absolute errors before ``judged_from`` (split conformal
+    prediction, Lei et al. 2018). Later rows judge it, beside a band of the earlier rows' ``sigma``.
+    Groups with too few earlier rows for that quantile are left out.
+    """
+    rows = forecasts.withColumns(
+        {
+            "_earlier": in_period(None, judged_from),
+            "_error": F.abs(F.col("tpv_real") - F.col("tpv_predict")),
+        }
+    )
+    group, earlier = Window.partitionBy("series_id"), F.col("_earlier")
+    needed = F.ceil((F.count_if(earlier).over(group) + 1) * target_pct / 100)
+    rank = F.row_number().over(group.orderBy(earlier.desc(), "_error"))
+    marked = rows.withColumn("_width", F.when(earlier & (rank == needed), F.col("_error")))
+    widths = marked.withColumns(
+        {
+            "half_width": F.max("_width").over(group),
+            "sigma": sample_std(F.when(earlier, F.col("tpv_predict")), group),
+        }
+    )
+
+    def later_coverage(half_width: str) -> Column:
+        band = limits(F.col("tpv_predict"), F.col("tpv_real"), F.col(half_width))
+        return 100 * F.avg(F.when(~earlier, band["in_flag"].cast("int")))
+
+    return (
+        widths.dropna(subset="half_width")
+        .groupBy("series_id", "half_width", "sigma")
+        .agg(
+            F.count_if(earlier).alias("n_earlier"),
+            F.count_if(~earlier).alias("n_later"),
+            later_coverage("half_width").alias("calibrated_pct"),
+            later_coverage("sigma").alias("sigma_pct"),
+        )
+    )
+
+
 def _is_below() -> Column:
     return F.col("tpv_real") < F.col("lim_inf")
 

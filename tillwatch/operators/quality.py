@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import defaults
-from tillwatch.functions.money import TOTAL_TYPE, is_approved, is_sale_or_refund, money_sum, or_zero
-from tillwatch.functions.times import BUCKET, month_label, month_start, seconds_between
+from tillwatch.functions.money import TOTAL_TYPE, is_approved, is_sale, is_sale_or_refund, money_sum, or_zero
+from tillwatch.functions.times import BUCKET, epoch_seconds, month_label, month_start, seconds_between
 from tillwatch.operators.joins import totals
 from tillwatch.operators.payments import (
     VOLUME_AND_COUNT,
@@ -83,6 +83,38 @@ def inflated_buckets(lake: DataFrame, merchants: DataFrame) -> DataFrame:
     return buckets.where(F.col("n_extra") > 0)
 
 
+def doubled_sales(lake: DataFrame, merchants: DataFrame, within_seconds: int = 10) -> DataFrame:
+    """Per client and month, the sales that repeat a merchant's amount within seconds under a new id.
+
+    Time is cut into cells of that length. In a cell every sale but the first is a repeat, and the
+    first is one if the cell before ended close enough. So sales are counted, never paired.
+    """
+    sales = counted(lake).where(is_sale() & (F.col("tpv") > 0))
+    once = sales.groupBy("txn_id", "merchant_id", "tpv").agg(F.min("txn_date").alias("txn_date"))
+    is_own = F.col("_ahead") == 0
+    cell = F.floor(epoch_seconds("txn_date") / within_seconds) + F.col("_ahead")
+    cells = (
+        once.withColumn("_ahead", F.explode(F.lit([0, 1])))
+        .groupBy("merchant_id", "tpv", cell)
+        .agg(
+            F.count_if(is_own).alias("n_sales"),
+            F.min(F.when(is_own, F.col("txn_date"))).alias("first"),
+            F.max(F.when(~is_own, F.col("txn_date"))).alias("previous"),
+        )
+        .where(F.col("n_sales") > 0)
+    )
+    follows = seconds_between(F.col("previous"), F.col("first")) <= within_seconds
+    n_doubled = F.col("n_sales") - F.when(follows, 0).otherwise(1)
+    amounts = {
+        "month": month_start("first"),
+        "n_doubled": n_doubled,
+        "doubled_tpv": F.col("tpv") * n_doubled.cast("decimal(19,0)"),
+    }
+    measures = {"n_sales": F.sum, "n_doubled": F.sum, "doubled_tpv": money_sum}
+    months = client_totals(cells.withColumns(amounts), owned_merchants(merchants), ["month"], measures)
+    return months.where(F.col("n_doubled") > 0).withColumn("month", month_label("month"))
+
+
 def lateness(
     live: DataFrame,
     merchants: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,14 @@ def band_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.coverage_by_width(forecasts)
 
 
+def calibrated_band_widths(
+    spark: SparkSession, data_dir: str, clock: datetime = defaults.CLOCK
+) -> DataFrame:
+    """The band width that keeps each group's alarms to one in ten, tried on the last two weeks."""
+    forecasts = history.complete_forecasts(Tables(spark, data_dir).forecast_history)
+    return alarms.calibration(forecasts, clock - timedelta(weeks=2))
+
+
 def nonpositive_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets whose lower limit is not positive, where a drop to zero raises no low alarm."""
     blind = banded_history(Tables(spark, data_dir)).where(F.col("lim_inf") <= 0)
@@ -61,10 +69,12 @@ def past_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select(*forecasts.columns, "n_past", "lim_inf", "lim_sup", "in_flag")
 
 
-def latest_group_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_group_status(
+    spark: SparkSession, data_dir: str, clock: datetime = defaults.CLOCK
+) -> DataFrame:
     """Each registered group's newest status and its number of alarms in the last three days."""
     tables = Tables(spark, data_dir)
-    recent_since = defaults.CLOCK - defaults.REFRESH_WINDOW
+    recent_since = clock - defaults.REFRESH_WINDOW
     return alarms.latest_status(banded_history(tables), registry.groups(tables.registry), recent_since)
 
 

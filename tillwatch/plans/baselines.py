@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.forecasting import baselines
-from tillwatch.operators import bands, payments, series
+from tillwatch.operators import bands, changes, payments, series
 from tillwatch.plans.features import client_examples, client_series
 from tillwatch.sources.tables import Tables
 
@@ -23,6 +23,16 @@ def weekly_slot_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.weekly_slot_outliers(client_series(Tables(spark, data_dir)), "client")
 
 
+def unflagged_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's gaps at hours when it usually trades. They have no row for a band to flag."""
+    return changes.outages(client_series(Tables(spark, data_dir)), "client")
+
+
+def volume_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each client's daily volume changed most, before which history misleads."""
+    return changes.level_shifts(client_series(Tables(spark, data_dir)), "client")
+
+
 def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's normal volume per hour of day, with past incidents clipped away."""
     return baselines.sigma_clipped(client_series(Tables(spark, data_dir)), "client")

@@ -7,9 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import defaults
+from tillwatch.functions.money import APPROVED, SALE
 from tillwatch.operators import quality
 from tillwatch.sources.tables import Tables
 
+# Attempts are counted per merchant first, so that a busy one enters the join with a row a day.
+APPROVAL_RATES = """
+    WITH attempts AS (
+        SELECT merchant_id, date(txn_date) AS day, count(*) AS n, count_if(status = :approved) AS ok
+        FROM {lake_payments}
+        WHERE txn_type = :sale
+          AND txn_date >= CAST(:start AS TIMESTAMP_NTZ) AND txn_date < CAST(:end AS TIMESTAMP_NTZ)
+        GROUP BY ALL
+    )
+    SELECT client, day, sum(n) AS n_attempts, sum(ok) AS n_approved,
+           100 * sum(ok) / sum(n) AS approved_pct
+    FROM attempts
+    JOIN (SELECT * FROM {merchants} SEMI JOIN {watchlist} USING (client)) USING (merchant_id)
+    GROUP BY ALL
+"""
+
 
 def payment_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake row by month: counted towards volume, or dropped and for which reason."""
@@ -34,6 +51,23 @@ def repeated_lake_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inflated_buckets(tables.lake_payments, tables.merchants)
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that were charged again within seconds, which inflate volume until refunded."""
+    tables = Tables(spark, data_dir)
+    return quality.doubled_sales(tables.lake_payments, tables.merchants)
+
+
+def daily_approval_rates(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = defaults.LAKE_START,
+    end: datetime = defaults.LAKE_END,
+) -> DataFrame:
+    """Each watched client's share of approved sales per day, to tell declines from lost demand."""
+    period = {"start": start.isoformat(), "end": end.isoformat()}
+    return Tables(spark, data_dir).sql(APPROVAL_RATES, sale=SALE, approved=APPROVED, **period)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each group's payments arrive, and how much comes too late for the refresh."""
     tables = Tables(spark, data_dir)

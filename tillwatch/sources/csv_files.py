@@ -7,7 +7,6 @@ breaks, and the difference between empty and missing text all survive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwatch.sources.locations import Location, Version
 
@@ -24,11 +23,11 @@ _DIALECT = {
 }
 
 
-def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-    """A reader that fails on a row that does not fit ``schema``."""
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on a row that does not fit its schema."""
     # With another null marker than the empty string, a quoted empty field stays empty text.
     options = {**_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
-    return spark.read.format("csv").schema(schema).options(**options)
+    return spark.read.format("csv").options(**options)
 
 
 def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWriter:
@@ -46,4 +45,4 @@ def publish_csv(rows: DataFrame, output: str, byte_order_mark: bool = False) ->
     version = Version.begin(Location(spark, output))
     csv_writer(rows, byte_order_mark).save(version.location.path)
     version.commit()
-    return csv_reader(spark, rows.schema).load(version.location.path)
+    return csv_reader(spark).schema(rows.schema).load(version.location.path)

@@ -1,15 +1,15 @@
 """A folder of named CSV outputs, such as one extract per group or per month.
 
 An output is either a plain file ``NAME``, as other tools leave it, or a folder ``file_name=NAME``
-of parts that each have a header, as Spark writes it. Both are read in one scan, and rows carry
+of parts that each have a header, as Spark writes it. Both are read together, and rows carry
 their output's name in the column ``file_name``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +21,13 @@ from tillwatch.functions.text import percent_decoded, without_suffix
 from tillwatch.operators.partitioning import spread
 from tillwatch.session import scratch_folder
 from tillwatch.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
-from tillwatch.sources.hidden_files import (
-    OUTPUT_PREFIX,
-    copy_as_outputs,
-    is_hidden,
-    is_hidden_name,
-    output_name,
-)
+from tillwatch.sources.hidden_files import OUTPUT_PREFIX, copy_as_outputs, is_hidden, is_hidden_name
 from tillwatch.sources.locations import Location, Version
 
 Reader = DataFrameReader | DataStreamReader
 
+_TEXT = "value STRING"
+
 
 class CsvFolder:
     """The outputs directly inside ``path`` whose names end in ``suffix``."""
@@ -40,6 +36,7 @@ class CsvFolder:
         self.spark = spark
         self.location = Location(spark, path)
         self.suffix = suffix
+        self._prefix = urlsplit(self.location.uri).path + "/"
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str, suffix: str = ".csv") -> CsvFolder:
@@ -75,8 +72,8 @@ class CsvFolder:
 
     def names(self) -> list[str]:
         """The name of every output, empty ones included."""
-        names = {output_name(*entry) for entry in self.location.listing().items()}
-        return sorted(name for name in names if name and name.endswith(self.suffix))
+        listing = self.location.listing()
+        return sorted({*self._plain_names(listing), *self._written_names(listing)})
 
     def name_table(self) -> DataFrame:
         """:meth:`names` as the column ``file_name``."""
@@ -84,63 +81,73 @@ class CsvFolder:
 
     def read(self, schema: str) -> DataFrame:
         """All rows, which must fit ``schema``."""
-        reader = csv_reader(self.spark, schema)
-        return _union(self._scan(reader, root).drop("_metadata") for root in self._roots())
+        return _union(self._scans(lambda: csv_reader(self.spark), schema))
 
     def data_lines(self) -> DataFrame:
         """Every ``line`` that is neither first in its file nor empty. Large files are split."""
-        return _union(self._data_lines(self.spark.read, root) for root in self._roots())
+        return _union(map(_data_lines, self._scans(lambda: _as_text(self.spark.read), _TEXT)))
 
     def watch(
         self, copies: str, files_per_batch: int | None = None
-    ) -> tuple[DataFrame, Callable[[], object]]:
+    ) -> tuple[DataFrame, Callable[[], None]]:
         """The data lines of arriving files as a stream, and a function to call now and then.
 
         Each call lets the stream see the hidden files that have arrived, by way of ``copies``.
         """
         mirror = CsvFolder(self.spark, copies, self.suffix)
         mirror.location.make_folder()
-        self._reveal(mirror)
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        lines = _union(self._data_lines(reader, root) for root in (self.location, mirror.location))
-        return lines, lambda: self._reveal(mirror)
-
-    def _roots(self) -> list[Location]:
-        mirror = CsvFolder(self.spark, scratch_folder(self.spark, "hidden-files"), self.suffix)
-        return [self.location, mirror.location] if self._reveal(mirror) else [self.location]
-
-    def _reveal(self, mirror: CsvFolder) -> bool:
-        """Copy the hidden files that ``mirror`` lacks, and say whether there were any."""
-        files = [name for name, is_folder in self.location.listing().items() if not is_folder]
-        hidden = {name for name in files if name.endswith(self.suffix) and is_hidden(name)}
-        missing = sorted(hidden.difference(mirror.names()))
-        if missing:
-            copy_as_outputs(self.location, missing, mirror.location)
-        return bool(missing)
-
-    def _scan(self, reader: Reader, root: Location) -> DataFrame:
-        """Rows with ``file_name``. Spark applies the filter to its listing and opens no other file."""
-        files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root.path)
-        path = F.col("_metadata.file_path")
-        depth = F.when(path.contains("://"), 4).otherwise(2) + urlsplit(root.uri).path.count("/")
-        down_to_entry = F.call_function("substring_index", path, F.lit("/"), depth)
-        entry, is_plain = F.substring_index(down_to_entry, "/", -1), down_to_entry == path
-        is_output = F.when(is_plain, ~is_hidden_name(entry)).otherwise(entry.startswith(OUTPUT_PREFIX))
-        wanted = files.where(entry.endswith(self.suffix) & is_output)
-        decoded = wanted.select("*", "_metadata", percent_decoded(entry).alias("_entry"))
-        # Spark escapes the name in a folder that it writes, and the path is escaped once more.
-        unescaped = percent_decoded(F.substr("_entry", F.lit(len(OUTPUT_PREFIX) + 1)))
-        name = F.when(is_plain, F.col("_entry")).otherwise(unescaped)
-        return decoded.select(name.alias("file_name"), *files.columns, "_metadata")
-
-    def _data_lines(self, reader: Reader, root: Location) -> DataFrame:
-        text = self._scan(reader.format("text").option("lineSep", "\n"), root)
-        value = F.col("value")
-        line = F.when(value.endswith("\r"), without_suffix("value", "\r")).otherwise(value)
-        lines = text.select("file_name", line.alias("line"), _is_first_line().alias("is_header"))
-        return lines.where(~F.col("is_header") & (F.col("line") != "")).drop("is_header")
+
+        def reveal() -> None:
+            hidden = set(filter(is_hidden, self._plain_names(self.location.listing())))
+            copy_as_outputs(self.location, hidden.difference(mirror.names()), mirror.location)
+
+        def reader() -> Reader:
+            stream = _as_text(self.spark.readStream)
+            return stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream
+
+        reveal()
+        scans = [self._scan_plain, self._scan_written, mirror._scan_written]
+        return _union(_data_lines(scan(reader(), _TEXT)) for scan in scans), reveal
+
+    def _plain_names(self, listing: Mapping[str, bool]) -> list[str]:
+        files = [name for name, is_folder in listing.items() if not is_folder]
+        return [name for name in files if name.endswith(self.suffix)]
+
+    def _written_names(self, listing: Mapping[str, bool]) -> list[str]:
+        return [
+            unquote(name.removeprefix(OUTPUT_PREFIX))
+            for name, is_folder in listing.items()
+            if is_folder and name.startswith(OUTPUT_PREFIX) and name.endswith(self.suffix)
+        ]
+
+    def _scans(self, reader: Callable[[], Reader], schema: str) -> Iterator[DataFrame]:
+        """One scan for each kind of entry that the folder has: written, plain and hidden."""
+        listing = self.location.listing()
+        plain, written = self._plain_names(listing), self._written_names(listing)
+        if written:
+            yield self._scan_written(reader(), schema)
+        if plain or not written:
+            yield self._scan_plain(reader(), schema)
+        if any(map(is_hidden, plain)):
+            mirror = CsvFolder(self.spark, scratch_folder(self.spark, "hidden-files"), self.suffix)
+            copy_as_outputs(self.location, filter(is_hidden, plain), mirror.location)
+            yield mirror._scan_written(reader(), schema)
+
+    def _scan_written(self, reader: Reader, schema: str) -> DataFrame:
+        parts = reader.options(pathGlobFilter="part-*.c[0-9]*.csv", ignoreInvalidPartitionPaths=True)
+        rows = parts.schema(f"{schema}, file_name STRING").load(self.location.path)
+        is_inside = F.col("_metadata.file_path").contains(self._prefix + OUTPUT_PREFIX)
+        wanted = rows.where(is_inside & F.col("file_name").endswith(self.suffix))
+        return wanted.select("file_name", *rows.columns[:-1])
+
+    def _scan_plain(self, reader: Reader, schema: str) -> DataFrame:
+        """Spark applies the filter to its listing, so it opens no other file."""
+        everything = reader.schema(schema).option("recursiveFileLookup", True)
+        rows = everything.option("pathGlobFilter", f"*{self.suffix}").load(self.location.path)
+        name = F.col("_metadata.file_name")
+        is_inside = F.col("_metadata.file_path").endswith(F.concat(F.lit(self._prefix), name))
+        visible = rows.where(is_inside & ~is_hidden_name(name))
+        return visible.select(percent_decoded(name).alias("file_name"), "*")
 
     def _write(self, rows: DataFrame, names: DataFrame | None, byte_order_mark: bool) -> None:
         columns = [column for column in rows.columns if column != "file_name"]
@@ -158,6 +165,17 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _as_text(reader: Reader) -> Reader:
+    return reader.format("text").option("lineSep", "\n")
+
+
+def _data_lines(text: DataFrame) -> DataFrame:
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), without_suffix("value", "\r")).otherwise(value)
+    marked = text.withColumn("is_header", _is_first_line())
+    return marked.where(~F.col("is_header") & ~value.isin("", "\r")).select("file_name", line.alias("line"))
+
+
 def _is_first_line() -> Column:
     """Whether a scanned line opens its file, found without a shuffle from the order of the scan.
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote, unquote
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,19 +31,12 @@ def is_hidden_name(file_name: Column) -> Column:
     return file_name.startswith("_") | file_name.startswith(".") | file_name.contains(":")
 
 
-def output_name(entry: str, is_folder: bool) -> str | None:
-    """The name of the output that a folder's entry stands for, if it is one."""
-    if not is_folder:
-        return entry
-    return unquote(entry.removeprefix(OUTPUT_PREFIX)) if entry.startswith(OUTPUT_PREFIX) else None
-
-
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop address, for use inside a Python task."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@"))
 
 
-def copy_as_outputs(source: Location, file_names: list[str], target: Location) -> None:
+def copy_as_outputs(source: Location, file_names: Iterable[str], target: Location) -> None:
     """Copy files byte for byte. A copy appears only once it is whole, so a task can be repeated."""
     source_uri, target_uri = source.uri, target.uri
 
@@ -62,8 +55,9 @@ def copy_as_outputs(source: Location, file_names: list[str], target: Location) -
                 escaped = re.sub(r"[%:]", lambda match: quote(match[0]), name)
                 folder = f"{target_path}/{OUTPUT_PREFIX}{escaped}"
                 target_files.create_dir(folder)
-                target_files.move(draft, f"{folder}/part-00000.csv")
+                target_files.move(draft, f"{folder}/part-00000.c000.csv")
             yield batch
 
-    names = source.spark.createDataFrame(pa.table({"file_name": file_names}))
-    names.mapInArrow(copy, names.schema).count()
+    names = pa.table({"file_name": list(file_names)})
+    if names.num_rows:
+        source.spark.createDataFrame(names).mapInArrow(copy, "file_name STRING").count()

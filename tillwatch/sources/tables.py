@@ -71,5 +71,5 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         parquet, csv = (Location(self.spark, f"{self.folder}/{name}.{kind}") for kind in ("parquet", "csv"))
         if not parquet.exists() and csv.exists():
-            return csv_reader(self.spark, SCHEMAS[name]).load(csv.path)
+            return csv_reader(self.spark).schema(SCHEMAS[name]).load(csv.path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(parquet.path)

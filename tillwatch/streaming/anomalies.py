@@ -11,12 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.forecasting.serving import GroupModels, by_training_rules
 from tillwatch.functions.times import BucketRule
 from tillwatch.operators.bands import band_table
-from tillwatch.operators.series import SERIES_KEY
 from tillwatch.session import run_together
-from tillwatch.sources.stored import StoredTable, WeeklyTable
+from tillwatch.sources.stored import StoredTable
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming import runs
-from tillwatch.streaming.buckets import changed_buckets
+from tillwatch.streaming.buckets import on_changed_buckets
 
 
 def keep_bands(
@@ -29,22 +27,20 @@ def keep_bands(
     on, and all its bands are replaced.
     """
     spark, models = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
-    series = WeeklyTable(spark, f"{output}/series")
     bands = StoredTable(spark, f"{output}/bands")
     unscored = StoredTable(spark, f"{output}/unscored")
 
-    def refresh(buckets: DataFrame, _: int) -> None:
-        stored = series.upsert(buckets, SERIES_KEY).read()
-        if bands.exists() and buckets.isEmpty():
+    def refresh(series: DataFrame, changes: DataFrame, _: int) -> None:
+        if bands.exists() and changes.isEmpty():
             return
         previous = bands.read() if bands.exists() else None
         run_together(
             spark,
-            lambda: bands.replace(_rebanded(stored, buckets, previous, models)),
-            lambda: unscored.replace(models.unscored(stored)),
+            lambda: bands.replace(_rebanded(series, changes, previous, models)),
+            lambda: unscored.replace(models.unscored(series)),
         )
 
-    return runs.start(changed_buckets(payments, tables, BucketRule.FLOOR), refresh, output, every)
+    return on_changed_buckets(payments, tables, BucketRule.FLOOR, output, every, refresh)
 
 
 def _rebanded(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from tillwatch.functions.money import money_sum
 from tillwatch.functions.times import BucketRule, as_instant, from_instant, seconds_between
 from tillwatch.operators.payments import counted_live, with_group
 from tillwatch.operators.series import SERIES_KEY
+from tillwatch.sources.locations import Location
 from tillwatch.sources.stored import WeeklyTable
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming import runs
@@ -47,10 +49,31 @@ def changed_buckets(
     return totals.select("series_id", label.alias("txn_date"), "tpv", "n_payments")
 
 
+def on_changed_buckets(
+    payments: DataFrame,
+    tables: Tables,
+    rule: BucketRule,
+    output: str,
+    every: timedelta | None,
+    then: Callable[[DataFrame, DataFrame, int], object] = lambda series, changes, number: None,
+) -> StreamingQuery:
+    """Upsert each batch into the table ``series``, and call ``then(series, changes, number)``."""
+    spark = tables.spark
+    series = WeeklyTable(spark, f"{output}/series")
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        # Writing the batch runs its stateful plan once. What follows reads it back in the job's
+        # own session, which knows its size and, unlike the stream's, plans adaptively.
+        with Location(spark, output).draft_folder() as folder:
+            batch.write.parquet(folder.path)
+            changes = spark.read.schema(batch.schema).parquet(folder.path)
+            then(series.upsert(changes, SERIES_KEY).read(), changes, number)
+
+    return runs.start(changed_buckets(payments, tables, rule), upsert, output, every)
+
+
 def keep_buckets(
     tables: Tables, payments: DataFrame, output: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the table ``series`` current, with payments at their nearest even hour."""
-    series = WeeklyTable(tables.spark, f"{output}/series")
-    buckets = changed_buckets(payments, tables, BucketRule.NEAREST)
-    return runs.start(buckets, lambda rows, _: series.upsert(rows, SERIES_KEY), output, every)
+    return on_changed_buckets(payments, tables, BucketRule.NEAREST, output, every)

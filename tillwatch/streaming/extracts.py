@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import extracts
 from tillwatch.operators.joins import totals
-from tillwatch.session import run_together
+from tillwatch.session import cached, run_together
 from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming import runs
@@ -31,12 +31,13 @@ def watch_extracts(
     )
 
     def load(lines: DataFrame, number: int | None) -> None:
-        run_together(
-            spark,
-            lambda: good.append(extracts.group_payments(lines), number),
-            lambda: bad.append(extracts.malformed(lines), number),
-            lambda: log.append(extracts.load_log(lines), number),
-        )
+        with cached(lines):
+            run_together(
+                spark,
+                lambda: good.append(extracts.group_payments(lines), number),
+                lambda: bad.append(extracts.malformed(lines), number),
+                lambda: log.append(extracts.load_log(lines), number),
+            )
 
     source = CsvFolder(spark, folder, extracts.EXTRACT_SUFFIX)
     lines, reveal_hidden_files = source.watch(f"{output}/copies", files_per_batch)

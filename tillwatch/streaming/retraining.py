@@ -31,8 +31,7 @@ from tillwatch.operators.series import SERIES_KEY, newest_first
 from tillwatch.session import cached, run_together
 from tillwatch.sources.stored import WeeklyTable
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming import runs
-from tillwatch.streaming.buckets import changed_buckets
+from tillwatch.streaming.buckets import on_changed_buckets
 
 JUDGED_ROWS = 3 * BUCKETS_PER_DAY
 MIN_TRAINING_ROWS = 4 * BUCKETS_PER_DAY
@@ -47,17 +46,15 @@ def forecast_and_retrain(
 ) -> StreamingQuery:
     """Forecast each new bucket with its group's current model, and retrain the stale ones."""
     spark, stored = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
-    series = WeeklyTable(spark, f"{output}/series")
     forecasts = WeeklyTable(spark, f"{output}/forecasts")
     retrained = ModelTable(spark, f"{output}/models")
 
-    def step(buckets: DataFrame, number: int) -> None:
-        volumes = series.upsert(buckets, SERIES_KEY).read()
-        if forecasts.exists() and buckets.isEmpty():
+    def step(series: DataFrame, changes: DataFrame, number: int) -> None:
+        if forecasts.exists() and changes.isEmpty():
             return
         assigned, networks = _in_service(stored, retrained, number)
         with (
-            cached(_marked_rows(volumes, buckets)) as rows,
+            cached(_marked_rows(series, changes)) as rows,
             cached(_served(rows, assigned, networks)) as served,
         ):
             fresh = served.where("is_changed").drop("is_changed", "is_judged")
@@ -67,7 +64,7 @@ def forecast_and_retrain(
                 lambda: retrained.append(_successors(rows, served, settings, number), number),
             )
 
-    return runs.start(changed_buckets(payments, tables, BucketRule.FLOOR), step, output, every)
+    return on_changed_buckets(payments, tables, BucketRule.FLOOR, output, every, step)
 
 
 def served_bands(spark: SparkSession, output: str) -> DataFrame:

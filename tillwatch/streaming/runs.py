@@ -8,7 +8,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import cached
 from tillwatch.sources.tables import SCHEMAS
 
 
@@ -26,13 +25,8 @@ def start(
     output: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Call ``on_batch(rows, number)`` with the new or changed rows of each batch, computed once."""
-
-    def handle(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            on_batch(rows, number)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    """Call ``on_batch(rows, number)`` with the new or changed rows of each batch."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     if every is None:
         return writer.trigger(availableNow=True).start()

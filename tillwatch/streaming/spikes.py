@@ -40,8 +40,7 @@ def alert_on_spikes(
     alerts = StoredTable(spark, f"{output}/alerts")
 
     def check(arrivals: DataFrame, number: int) -> None:
-        gains = arrivals.withColumn("gain", F.when(F.col("tpv") > 0, F.col("tpv")))
-        with cached(totals(gains, SERIES_KEY, {**VOLUME, "gain": money_sum})) as changes:
+        with cached(arrivals), cached(_sums_and_gains(arrivals)) as changes:
             sums = changes.drop("gain")
             earlier = volumes.around(sums) if volumes.exists() else sums.limit(0)
             at_risk = _within_reach(changes, earlier, limits)
@@ -55,6 +54,11 @@ def alert_on_spikes(
     return runs.start(rows.drop("client"), check, output, every)
 
 
+def _sums_and_gains(arrivals: DataFrame) -> DataFrame:
+    gains = arrivals.withColumn("gain", F.when(F.col("tpv") > 0, F.col("tpv")))
+    return totals(gains, SERIES_KEY, {**VOLUME, "gain": money_sum})
+
+
 def _within_reach(changes: DataFrame, earlier: DataFrame, limits: DataFrame) -> DataFrame:
     """The buckets that would pass their limit without this batch's negative amounts.
 

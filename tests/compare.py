@@ -46,4 +46,6 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(*numbers, rtol=1e-9, atol=1e-7, equal_nan=False, err_msg=name)
     elif not actual.equals(expected):
         pairs = zip(actual.to_pylist(), expected.to_pylist())
-        raise AssertionError(f"{name} differs: {next(pair for pair in pairs if pair[0] != pair[1])}")
+        raise AssertionError(
+            f"{name} differs: {next(pair for pair in pairs if pair[0] != pair[1])}"
+        )

@@ -138,8 +138,11 @@ def _history(random: Random) -> list[tuple]:
     def value() -> float | None:
         return random.choice([None, NAN, -40.0, *[random.uniform(100, 4000)] * 20])
 
+    def run_on(day: int) -> datetime:
+        return datetime(2023, 10, day, 6, 10)
+
     rows = [
-        (group, at("2023-10-03") + TWO_HOURS * bucket, value(), value(), at(f"2023-10-{day:02d} 06:10"))
+        (group, at("2023-10-03") + TWO_HOURS * bucket, value(), value(), run_on(day))
         for day in (7, 9, 11)
         for group in (BUSY, BUSY.lower(), HIDDEN, "no model", "left the registry")
         for bucket in range((day - 7) * 12, (day - 3) * 12)
@@ -147,12 +150,12 @@ def _history(random: Random) -> list[tuple]:
     ]
     for group, n_rows in {BUSY: 40, HIDDEN: 6, "ended in September": 20}.items():
         september = series_rows(group, range(n_rows), "2023-09-20")
-        rows += [(group, time, value(), value(), at("2023-09-24 06:10")) for _, time, _ in september]
+        rows += [(group, time, value(), value(), run_on(1)) for _, time, _ in september]
     flat = series_rows("no scaler", range(9), "2023-10-06")
-    rows += [(group, time, 4.0, float(tpv), at("2023-10-07 06:10")) for group, time, tpv in flat]
-    rows += [(group, at("2023-10-09 06:10"), 7.0, 0.0, at("2023-10-09 06:10")) for group in ("", HIDDEN)]
+    rows += [(group, time, 4.0, float(tpv), run_on(7)) for group, time, tpv in flat]
+    rows += [(group, run_on(9), 7.0, 0.0, run_on(9)) for group in ("", HIDDEN)]
     # A row of an earlier run that was written after those of the last run.
-    rows.append((BUSY, at("2023-10-08"), 1.0, 2.0, at("2023-10-09 06:10")))
+    rows.append((BUSY, at("2023-10-08"), 1.0, 2.0, run_on(9)))
     return [(row_id, *row) for row_id, row in enumerate(rows)]
 
 
@@ -160,7 +163,15 @@ def _prepared_features(random: Random) -> list[tuple]:
     def value(scale: float) -> float | None:
         return random.choice([None, NAN, *[random.uniform(-0.2, 1.3) * scale] * 40])
 
-    sizes = {BUSY: 70, BUSY.lower(): 25, HIDDEN: 8, QUOTED: 1, "no model": 3, "no scaler": 3, "?": 2}
+    sizes = {
+        BUSY: 70,
+        BUSY.lower(): 25,
+        HIDDEN: 8,
+        QUOTED: 1,
+        "no model": 3,
+        "no scaler": 3,
+        "?": 2,
+    }
     rows = [
         (group, at("2023-08-01") + TWO_HOURS * bucket, value(1), value(1), value(1), value(3000))
         for group, size in sizes.items()

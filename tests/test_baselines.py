@@ -28,6 +28,10 @@ def grouped(statement: str, data_dir: str, key) -> dict[object, list[dict]]:
     return groups
 
 
+def by_client(statement: str, data_dir: str) -> dict[str, list[dict]]:
+    return grouped(statement, data_dir, lambda row: row["client"])
+
+
 def month_of(row: dict) -> str:
     return f"{row['txn_date']:%Y-%m}"
 
@@ -43,7 +47,7 @@ def assert_ranks_are_close(estimates: dict[float, float], rows: list[dict], slac
 
 def test_seasonal_smoothing(spark, data_dir):
     expected = []
-    for rows in grouped(f"{DISTINCT_SERIES} ORDER BY txn_date", data_dir, lambda r: r["client"]).values():
+    for rows in by_client(f"{DISTINCT_SERIES} ORDER BY txn_date", data_dir).values():
         level, effects = float(rows[0]["tpv"]), defaultdict(float)
         for row in rows[1:]:
             predicted = level + effects[row["txn_date"].hour]
@@ -56,14 +60,15 @@ def test_seasonal_smoothing(spark, data_dir):
 
 def test_linear_baseline_equals_penalised_least_squares(spark, data_dir):
     expected = []
-    for client, rows in grouped(sql_spec("scaled_model_inputs"), data_dir, lambda r: r["client"]).items():
+    for client, rows in by_client(sql_spec("scaled_model_inputs"), data_dir).items():
         design = np.array([[1, *row["features"]] for row in rows])
         labels = np.array([row["label"] for row in rows])
         train = np.array([row["split"] == "train" for row in rows])
         penalised = np.vstack([design[train], np.sqrt(0.001) * np.eye(4)[1:]])
         fit = np.linalg.lstsq(penalised, np.append(labels[train], [0, 0, 0]))[0]
         squares = (design[~train] @ fit - labels[~train]) ** 2
-        expected.append((client, train.sum(), len(squares), *fit, squares.mean() if len(squares) else None))
+        test_mse = squares.mean() if len(squares) else None
+        expected.append((client, train.sum(), len(squares), *fit, test_mse))
     schema = """client STRING, n_train LONG, n_test LONG, intercept DOUBLE, w_14 DOUBLE, w_7 DOUBLE,
         w_1 DOUBLE, test_mse DOUBLE"""
     assert_same_rows(baselines.linear_lag_baseline(spark, data_dir), arrow_table(schema, expected))
@@ -73,7 +78,10 @@ def test_a_value_exactly_three_sigmas_away_is_not_clipped(spark):
     slots = {"on the limit": [*[5.1] * 17, 4.8, 5.4], "beyond": [*[5.1] * 18, 4.8, 5.4]}
     rows = [(key, f"2023-01-{day:02d}", v) for key in slots for day, v in enumerate(slots[key], 1)]
     clipped = sigma_clipped(frame(spark, SCHEMAS["client_series"], rows), "client")
-    assert values(clipped, "client", "n_kept", "rounds") == [("beyond", 18, 1), ("on the limit", 19, 0)]
+    assert values(clipped, "client", "n_kept", "rounds") == [
+        ("beyond", 18, 1),
+        ("on the limit", 19, 0),
+    ]
 
 
 def test_approximate_quartiles(spark, data_dir):
@@ -81,7 +89,8 @@ def test_approximate_quartiles(spark, data_dir):
     for found in volumes.approx_series_quartiles(spark, data_dir).collect():
         rows = slots.pop((found.month, found.hour))
         amounts = [row["tpv"] for row in rows]
-        assert (found.n_rows, found.min_tpv, found.max_tpv) == (len(rows), min(amounts), max(amounts))
+        assert found.n_rows == len(rows)
+        assert (found.min_tpv, found.max_tpv) == (min(amounts), max(amounts))
         assert_ranks_are_close({0.25: found.q25, 0.5: found.q50, 0.75: found.q75}, rows, 0.002)
     assert not slots
 
@@ -89,8 +98,9 @@ def test_approximate_quartiles(spark, data_dir):
 def test_approximate_sale_sizes(spark, data_dir):
     statement = """
         SELECT client, tpv FROM lake_payments JOIN merchants USING (merchant_id)
-        WHERE status = 'aprobada' AND txn_type = 'venta' AND tpv IS NOT NULL AND client IS NOT NULL"""
-    clients = grouped(statement, data_dir, lambda row: row["client"])
+        WHERE status = 'aprobada' AND txn_type = 'venta'
+          AND tpv IS NOT NULL AND client IS NOT NULL"""
+    clients = by_client(statement, data_dir)
     for found in volumes.approx_payment_percentiles(spark, data_dir).collect():
         rows = clients.pop(found.client)
         assert (found.n_payments, found.max_tpv) == (len(rows), max(row["tpv"] for row in rows))
@@ -108,7 +118,8 @@ def test_approximate_active_merchants(spark, data_dir):
     for found in volumes.approx_active_merchants(spark, data_dir).collect():
         rows = periods.pop((found.series_id, found.period))
         assert found.n_payments == len(rows)
-        assert found.active_merchants == pytest.approx(len({r["merchant_id"] for r in rows}), rel=0.03)
+        merchants = {row["merchant_id"] for row in rows}
+        assert found.active_merchants == pytest.approx(len(merchants), rel=0.03)
     assert not periods
 
 
@@ -116,7 +127,9 @@ def test_heavy_merchants_are_found_among_more_merchants_than_the_sketch_tracks(s
     merchants = [*[1] * 10_000, *[2] * 300, *[3] * 140, *range(10, 19_570), None]
     np.random.default_rng(0).shuffle(merchants)
     lake = [(n, "2023-01-31 23:59:59", m, 1, "aprobada", "venta") for n, m in enumerate(merchants)]
-    lake += [(0, time, 7, None, "aprobada", "devolucion") for time in ("2023-02-01", "2023-02-01", None)]
+    lake += [
+        (0, time, 7, None, "aprobada", "devolucion") for time in ("2023-02-01", "2023-02-01", None)
+    ]
     found = values(volumes.approx_heavy_merchants(spark, tables_of(lake_payments=lake).folder))
     assert found == [
         ("2023-01", 1, pytest.approx(10_000, abs=30), 30_000),
@@ -127,7 +140,7 @@ def test_heavy_merchants_are_found_among_more_merchants_than_the_sketch_tracks(s
 
 def test_every_client_lies_in_the_cluster_with_the_nearest_mean(spark, data_dir, output):
     shapes = {}
-    for client, rows in grouped(f"{DISTINCT_SERIES} WHERE tpv > 0", data_dir, lambda r: r["client"]).items():
+    for client, rows in by_client(f"{DISTINCT_SERIES} WHERE tpv > 0", data_dir).items():
         sums = Counter()
         for row in rows:
             sums[row["txn_date"].hour] += row["tpv"]

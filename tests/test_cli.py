@@ -6,6 +6,7 @@ import pytest
 from tests.builders import at, sale, values
 from tillwatch import cli
 from tillwatch.catalog import COMMANDS, JOBS, REPORTS
+from tillwatch.operators.history import errors
 from tillwatch.sources.stored import StoredTable
 
 
@@ -29,13 +30,25 @@ def test_a_job_takes_its_period(spark, small_dir, output):
     assert {time.month for time in values(StoredTable(spark, output).read(), "txn_date")} == {5}
 
 
-def test_a_job_takes_training_settings(spark, small_dir, output):
+def test_training_takes_settings_and_the_output_of_another_job(spark, small_dir, output):
+    series = f"{output}/client_series"
+    cli.main(["store-training-series", "--data", small_dir, "--output", series], spark)
     settings = ["--epochs", "1", "--batch-size", "500"]
-    cli.main(["train-clients", "--data", small_dir, "--output", output, *settings], spark)
+    cli.main(["train-clients", "--data", output, "--output", output, *settings], spark)
     used = json.loads(StoredTable(spark, f"{output}/models").read().first().settings)
     assert (used["epochs"], used["batch_size"], used["learning_rate"]) == (1, 500, 0.001)
 
 
+def test_tuned_models_are_put_into_service(spark, odd_dir, tmp_path):
+    tuned, scored = str(tmp_path / "tuned"), str(tmp_path / "scored")
+    cli.main(["fine-tune", "--data", odd_dir, "--output", tuned], spark)
+    cli.main(["score-features", "--data", odd_dir, "--models", tuned, "--output", scored], spark)
+    entries = StoredTable(spark, tuned).read()
+    bands = StoredTable(spark, f"{scored}/bands").read().dropna(subset=["tpv_predict", "tpv_real"])
+    measured = errors(bands, entries.select("series_id", "tpv_min", "tpv_max"))
+    assert values(measured, "scaled_mse") == pytest.approx(values(entries, "mse_after"))
+
+
 def test_sql_runs_over_the_input_tables(spark, odd_dir, output):
     query = "SELECT max(merchant_id) AS highest FROM {merchants}"
     cli.main(["run-sql", "--data", odd_dir, "--output", output, "--query", query], spark)
@@ -46,7 +59,9 @@ def test_a_report_is_written_as_parquet_or_csv(spark, small_dir, tmp_path):
     command = ["band-coverage", "--data", small_dir, "--output"]
     cli.main([*command, str(tmp_path / "a")], spark)
     cli.main([*command, str(tmp_path / "b"), "--csv"], spark)
-    lines = [line for part in tmp_path.glob("b/*/*.csv") for line in part.read_bytes().splitlines()[1:]]
+    lines = [
+        line for part in tmp_path.glob("b/*/*.csv") for line in part.read_bytes().splitlines()[1:]
+    ]
     assert len(lines) == StoredTable(spark, str(tmp_path / "a")).read().count() > 0
 
 
@@ -56,5 +71,9 @@ def test_a_stream_takes_in_what_has_arrived_and_ends(spark, tables_of, tmp_path,
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
     (arrivals / "1.parquet").write_bytes(Path(data, "live_payments.parquet").read_bytes())
-    cli.main(["keep-buckets", "--data", data, "--arrivals", str(arrivals), "--output", output], spark)
-    assert values(StoredTable(spark, f"{output}/series").read()) == [("g", at("2023-10-01 10:00"), 5, 1)]
+    cli.main(
+        ["keep-buckets", "--data", data, "--arrivals", str(arrivals), "--output", output], spark
+    )
+    assert values(StoredTable(spark, f"{output}/series").read()) == [
+        ("g", at("2023-10-01 10:00"), 5, 1)
+    ]

@@ -111,11 +111,13 @@ def test_files_are_bucketed_apart_and_consolidated_without_summing(spark, folder
         (at("2023-08-01 14:00"), "A", 0),
     ]
     assert values(bucketed.drop("file_name")) == expected
-    assert values(StoredTable(spark, f"{output}/quarantine").read(), "bad_line") == sorted(BAD_LINES)
+    quarantine = StoredTable(spark, f"{output}/quarantine").read()
+    assert values(quarantine, "bad_line") == sorted(BAD_LINES)
 
     files = CsvFolder.newest(spark, output).location.path
     for _ in range(2):
-        assert values(extract_folders.consolidate_files(spark, files, f"{files}/all.csv")) == expected
+        consolidated = extract_folders.consolidate_files(spark, files, f"{files}/all.csv")
+        assert values(consolidated) == expected
 
 
 def test_three_steps_through_files_equal_the_single_job(spark, odd, tmp_path):

@@ -21,7 +21,10 @@ def counting(spark):
 
 def test_lags_count_rows_and_drop_the_first_fourteen(counting):
     lagged = features.with_lags(counting, "client")
-    assert values(lagged, "client", "tpv", *MODEL_INPUTS) == [("a", 15, 1, 8, 14), ("a", 16, 2, 9, 15)]
+    assert values(lagged, "client", "tpv", *MODEL_INPUTS) == [
+        ("a", 15, 1, 8, 14),
+        ("a", 16, 2, 9, 15),
+    ]
 
 
 def test_serving_lags_are_mirrored_and_padded(counting):
@@ -41,8 +44,10 @@ def test_the_split_bucket_trains_and_test_rows_never_widen_a_range(spark):
 
 
 def test_quartiles_interpolate(spark):
-    described = features.described(frame(spark, SCHEMA, series_rows("a", [4, 1, 3, 2])), "client", ["tpv"])
-    assert values(described, "min_value", "q25", "q50", "q75", "max_value") == [(1, 1.75, 2.5, 3.25, 4)]
+    rows = frame(spark, SCHEMA, series_rows("a", [4, 1, 3, 2]))
+    described = features.described(rows, "client", ["tpv"])
+    expected = [(1, 1.75, 2.5, 3.25, 4)]
+    assert values(described, "min_value", "q25", "q50", "q75", "max_value") == expected
 
 
 def test_gaps_become_zeros_but_a_stored_zero_is_no_gap(spark):
@@ -55,7 +60,10 @@ def test_a_series_without_rows_gets_one_placeholder(spark):
     rows = frame(spark, SCHEMA, [("a", "2024-01-01", 0)])
     expected = frame(spark, "client STRING", zip("ab"))
     complete = series.with_placeholders(rows, expected, local_time(at("2024-01-01 11:00:29")))
-    assert values(complete) == [("a", at("2024-01-01"), 0, False), ("b", at("2024-01-01 11:00:29"), 0, True)]
+    assert values(complete) == [
+        ("a", at("2024-01-01"), 0, False),
+        ("b", at("2024-01-01 11:00:29"), 0, True),
+    ]
 
 
 def test_an_outage_spans_the_night_but_a_night_is_no_outage(spark):

@@ -35,7 +35,9 @@ def test_instants_round_trip_across_daylight_saving(spark):
 
 
 def test_period_includes_its_start_but_not_its_end(spark):
-    rows = frame(spark, "txn_date TIMESTAMP_NTZ", zip(["2024-01-01", "2024-01-02", "2024-01-03", None]))
+    rows = frame(
+        spark, "txn_date TIMESTAMP_NTZ", zip(["2024-01-01", "2024-01-02", "2024-01-03", None])
+    )
     inside = rows.where(times.in_period(at("2024-01-02"), at("2024-01-03")))
     assert values(inside) == [at("2024-01-02")]
 
@@ -56,15 +58,19 @@ def test_calendar_fields_at_the_turn_of_a_year(spark):
 
 def test_only_exactly_spelt_approved_sales_and_refunds_count(spark):
     counted = [("aprobada", "devolucion"), ("aprobada", "venta")]
-    others = [("aprobada ", "venta"), ("APROBADA", "venta"), ("aprobada", "devolución"), (None, None)]
+    others = [
+        ("aprobada ", "venta"),
+        ("APROBADA", "venta"),
+        ("aprobada", "devolución"),
+        (None, None),
+    ]
     rows = frame(spark, "status STRING, txn_type STRING", counted + others)
     assert values(rows.where(money.is_counted())) == counted
 
 
 def test_missing_amounts_and_tips_count_zero(spark):
-    rows = frame(
-        spark, "amount DECIMAL(18,2), tip DECIMAL(18,2)", [(10, 1), (-5, None), (None, 3), (None, None)]
-    )
+    amounts = [(10, 1), (-5, None), (None, 3), (None, None)]
+    rows = frame(spark, "amount DECIMAL(18,2), tip DECIMAL(18,2)", amounts)
     assert values(rows.select(money.amount_with_tip())) == [-5, 0, 3, 11]
 
 
@@ -75,13 +81,21 @@ def test_sums_of_the_largest_amounts_are_exact(spark):
 
 
 def test_spread_is_null_for_one_value_and_zero_for_equal_ones(spark):
-    rows = frame(spark, "k INT, v DOUBLE", [(1, 0.1), *[(2, 0.1)] * 21, (3, 10.0), (3, 20.0), (3, 30.0)])
+    rows = frame(
+        spark, "k INT, v DOUBLE", [(1, 0.1), *[(2, 0.1)] * 21, (3, 10.0), (3, 20.0), (3, 30.0)]
+    )
     spreads = rows.repartition(4).groupBy("k").agg(numbers.sample_std("v"))
     assert values(spreads) == [(1, None), (2, 0.0), (3, 10.0)]
 
 
 def test_scaling_is_unclipped_reversible_and_survives_a_zero_range(spark):
-    cases = [(0.0, 10.0, 30.0), (5.0, 5.0, 5.0), (7.0, 5.0, 5.0), (20.0, 10.0, 30.0), (40.0, 10.0, 30.0)]
+    cases = [
+        (0.0, 10.0, 30.0),
+        (5.0, 5.0, 5.0),
+        (7.0, 5.0, 5.0),
+        (20.0, 10.0, 30.0),
+        (40.0, 10.0, 30.0),
+    ]
     rows = frame(spark, "tpv DOUBLE, tpv_min DOUBLE, tpv_max DOUBLE", cases)
     both = rows.withColumn("s", scaling.scaled("tpv")).select(scaling.unscaled("s"), "s")
     assert values(both) == [(0, -0.5), (5, 0), (7, 2), (20, 0.5), (40, 1.5)]
@@ -94,4 +108,5 @@ def test_all_unicode_white_space_leaves_model_names(spark):
 
 
 def test_percent_decoding_keeps_plus_signs(spark):
-    assert spark.range(1).select(text.percent_decoded(F.lit("a%20+%25%C3%B1"))).first()[0] == "a +%ñ"
+    decoded = text.percent_decoded(F.lit("a%20+%25%C3%B1"))
+    assert values(spark.range(1).select(decoded)) == ["a +%ñ"]

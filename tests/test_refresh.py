@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import TWO_HOURS, at, values
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_rows import odd_rows
 from tillwatch import defaults
 from tillwatch.functions.times import in_period, local_time
 from tillwatch.operators import payments
+from tillwatch.operators.alarms import feed
 from tillwatch.plans import alarms, consistent_refresh, history, refresh
 from tillwatch.sources.stored import StoredTable
 from tillwatch.sql_specs import sql_spec
@@ -30,11 +32,18 @@ def test_a_repeated_refresh_changes_nothing(spark, odd, output):
 
 def test_a_refresh_builds_on_the_backfill(odd, output):
     backfilled, refreshed = refresh.backfill(odd, output), refresh.refresh(odd, output)
-    columns, before = ["series_id", "txn_date", "tpv_predict", "tpv_real"], in_period(None, at("2023-10-09"))
+    columns = ["series_id", "txn_date", "tpv_predict", "tpv_real"]
+    before = in_period(None, at("2023-10-09"))
     assert values(refreshed.where(before), *columns) == values(backfilled.where(before), *columns)
     assert values(refreshed, *columns) != values(backfilled, *columns)
 
 
+def test_reports_read_the_history_that_a_refresh_left_among_the_tables(spark, tables_of):
+    tables = tables_of(**odd_rows())
+    flagged = refresh.refresh(tables, tables.folder)
+    assert_same_rows(alarms.publish_alarm_feed(spark, tables.folder), feed(flagged))
+
+
 def test_catching_up_equals_running_each_refresh_in_turn(odd, tmp_path):
     for back in (2, 1, 0):
         clock = defaults.CLOCK - TWO_HOURS * back
@@ -46,10 +55,10 @@ def test_catching_up_equals_running_each_refresh_in_turn(odd, tmp_path):
 
 def test_catching_up_continues_after_the_last_finished_run(spark, odd, odd_dir, output):
     refresh.catch_up(odd, output, defaults.CLOCK - TWO_HOURS * 7, n_runs=5)
-    assert StoredTable(spark, f"{output}/history").mark() == "2023-10-11T20:20:00"
+    assert StoredTable(spark, f"{output}/forecast_history").mark() == "2023-10-11T20:20:00"
     resumed = refresh.catch_up(odd, output, runs_per_commit=4)
     assert_same_rows(resumed, run_sql(sql_spec("replay_refresh_runs"), odd_dir))
-    assert len(list(Path(output).glob("history/v*"))) == 3
+    assert len(list(Path(output).glob("forecast_history/v*"))) == 3
 
 
 def test_the_consistent_refresh_reuses_stored_forecasts_and_repeats(spark, odd, odd_dir, output):
@@ -68,8 +77,8 @@ def test_the_consistent_refresh_reuses_stored_forecasts_and_repeats(spark, odd,
 
 
 def test_daily_loads_resume_and_count_once(odd, odd_dir, output):
-    known = payments.recorded(odd.live_payments, end=at("2023-10-11 06:10"))
-    known = known.union(odd.live_payments.where("recorded_at = '2023-10-11 06:10' AND txn_id < 1800"))
+    midway = F.struct(local_time(defaults.LAST_RUN), F.lit(1800).cast("long"))
+    known = odd.live_payments.where(F.struct("recorded_at", "txn_id") < midway)
     history.merge_daily_loads(odd.replacing(live_payments=known), output)
     expected = run_sql(sql_spec("upsert_group_series"), odd_dir)
     for _ in range(2):
@@ -79,10 +88,12 @@ def test_daily_loads_resume_and_count_once(odd, odd_dir, output):
 def test_updating_actuals_twice_changes_nothing(odd, output):
     once = history.update_actuals(odd, output)
     as_history = once.withColumns({"row_id": F.lit(1), "run_at": local_time(defaults.CLOCK)})
-    assert_same_rows(history.update_actuals(odd.replacing(forecast_history=as_history), output), once)
+    twice = history.update_actuals(odd.replacing(forecast_history=as_history), output)
+    assert_same_rows(twice, once)
 
 
 def test_narrowing_the_feed_never_changes_a_row(odd, output):
     start, end = at("2023-10-08"), at("2023-10-10")
     whole = alarms.publish_feed(odd, output)
-    assert_same_rows(alarms.publish_feed(odd, output, start, end), whole.where(in_period(start, end)))
+    narrowed = alarms.publish_feed(odd, output, start, end)
+    assert_same_rows(narrowed, whole.where(in_period(start, end)))

@@ -45,7 +45,8 @@ def test_no_shard_holds_much_of_a_hot_key(spark):
         return pa.table({"n_rows": [shard.num_rows], "n_models": [model.num_rows]})
 
     models = spark.range(6).toDF("key")
-    sizes = values(shards.per_shard(rows, models, "key", 500, measure, "n_rows LONG, n_models LONG"))
+    schema = "n_rows LONG, n_models LONG"
+    sizes = values(shards.per_shard(rows, models, "key", 500, measure, schema))
     assert sum(n_rows for n_rows, _ in sizes) == 3000
     assert max(sizes) < (600,) and {n_models for _, n_models in sizes} == {1}
 
@@ -68,7 +69,8 @@ def test_publishing_keeps_every_weight_and_replaces_only_the_same_groups(spark,
     entries = publish_models(odd.replacing(registry=moved), output)
     assert Counter(values(entries, "model_name")) == {"model_a": 3, "model_b": 2}
     stored = StoredTable(spark, output).read()
-    assert values(stored.select(odd.forecast_models.columns).distinct()) == values(odd.forecast_models)
+    networks = stored.select(odd.forecast_models.columns).distinct()
+    assert values(networks) == values(odd.forecast_models)
     assert not stored.select(odd.saved_scalers.columns).exceptAll(odd.saved_scalers).count()
 
 

@@ -20,7 +20,8 @@ def facts(spark):
 
 @pytest.fixture
 def owners(spark):
-    return frame(spark, "key BIGINT, owner STRING", [(k, f"o{k % 3}") for k in range(40)] + [(0, "twin")])
+    rows = [(key, f"owner {key % 3}") for key in range(40)]
+    return frame(spark, "key BIGINT, owner STRING", [*rows, (0, "second owner")])
 
 
 def plan_of(rows) -> str:
@@ -47,7 +48,9 @@ def test_lookup_broadcasts_only_what_fits_and_otherwise_salts(facts, owners, con
     assert largest_share(salted) < 0.25 < 0.5 <= largest_share(facts.join(owners, "key", how))
 
 
-def test_totals_are_the_same_whether_or_not_rows_are_summed_before_the_join(facts, owners, configure):
+def test_totals_are_the_same_whether_or_not_rows_are_summed_before_the_join(
+    facts, owners, configure
+):
     measures = {"v": F.sum, "id": F.max}
     expected = values(facts.join(owners, "key").groupBy("owner").agg(F.sum("v"), F.max("id")))
     for threshold in ("10m", -1):

@@ -14,7 +14,9 @@ from tillwatch.sources.stored import StoredTable, WeeklyTable
 def rows_on(spark):
     """Rows of one series from volumes by day of January 2024, which began on a Monday."""
     schema = "series_id STRING, txn_date TIMESTAMP_NTZ, tpv INT"
-    return lambda days: frame(spark, schema, [("a", f"2024-01-{d:02d}", v) for d, v in days.items()])
+    return lambda days: frame(
+        spark, schema, [("a", f"2024-01-{d:02d}", v) for d, v in days.items()]
+    )
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, output):

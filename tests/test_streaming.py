@@ -9,7 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, daily_rhythm, frame, sale, scaler, series_rows, stored_network, values
+from tests.builders import (
+    arrow_table,
+    at,
+    daily_rhythm,
+    frame,
+    sale,
+    scaler,
+    series_rows,
+    stored_network,
+    values,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_rows
 from tillwatch import defaults
@@ -96,7 +106,9 @@ def test_buckets(spark, odd_dir, output, run_with_a_stop):
     assert values(StoredTable(spark, f"{output}/series").read()) == expected
 
 
-def test_a_clock_that_runs_ahead_loses_nothing_and_old_state_is_freed(spark, tables_of, arrivals, output):
+def test_a_clock_that_runs_ahead_loses_nothing_and_old_state_is_freed(
+    spark, tables_of, arrivals, output
+):
     tables = tables_of(merchants=[(1, "A")], registry=[("A", "g", None)])
     arrivals.land(
         [sale(1, "2023-09-01", 1, 1), sale(2, "2024-09-01", 1, 2, recorded_at="2023-09-01")],
@@ -118,7 +130,8 @@ def test_bands(spark, odd_dir, output, run_with_a_stop):
             WHERE recorded_at <= p.txn_date + INTERVAL 3 DAY GROUP BY 1, 2)
         SELECT * FROM ({sql_spec("parts/training_rule_bands")})"""
     assert_same_rows(StoredTable(spark, f"{output}/bands").read(), run_sql(statement, odd_dir))
-    assert ("no payments", "too_few_rows") in values(StoredTable(spark, f"{output}/unscored").read())
+    unscored = StoredTable(spark, f"{output}/unscored").read()
+    assert ("no payments", "too_few_rows") in values(unscored)
 
 
 @pytest.mark.parametrize("stop_after", ["alerts", "volumes"])
@@ -158,7 +171,9 @@ def test_an_open_silence_closes_when_payments_resume(spark, tables_of, arrivals,
     tables = tables_of(merchants=[(1, "A")], registry=[("A", "g", None)])
     arrivals.land([sale(1, "2023-10-12 04:00", 1, 1), sale(2, None, 1, 1, "2023-10-12 06:00")])
     arrivals.run(silences.track_silences, tables, output)
-    assert values(silences.silences_at(spark, output)) == [("g", at("2023-10-12 06:00"), None, 15_600)]
+    assert values(silences.silences_at(spark, output)) == [
+        ("g", at("2023-10-12 06:00"), None, 15_600)
+    ]
     arrivals.land([sale(3, defaults.CLOCK, 1, 1)])
     arrivals.run(silences.track_silences, tables, output)
     assert values(silences.silences_at(spark, output), "silent_until") == [defaults.CLOCK]
@@ -184,9 +199,11 @@ def test_extract_files_are_loaded_once(spark, tmp_path, output, stop_after_commi
     written = frame(spark, "file_name STRING, txn_date STRING, tpv STRING, client STRING", rows)
     CsvFolder(spark, str(folder)).add(written, written.select("file_name"))
     groups = ["_b", "_c", "a", "d 100%", "e"]
-    assert values(watch(), "file_name", "n_good", "n_bad", "tpv") == [(f"{g}_data.csv", 1, 1, 2) for g in groups]
+    log = [(f"{group}_data.csv", 1, 1, 2) for group in groups]
+    assert values(watch(), "file_name", "n_good", "n_bad", "tpv") == log
     assert values(StoredTable(spark, f"{output}/payments").read(), "series_id") == groups
-    assert values(StoredTable(spark, f"{output}/quarantine").read(), "bad_line") == ["2023-08"] * 4 + ["2023-08,,"]
+    quarantine = StoredTable(spark, f"{output}/quarantine").read()
+    assert values(quarantine, "bad_line") == ["2023-08"] * 4 + ["2023-08,,"]
 
 
 def test_stale_and_missing_models_are_replaced_while_the_stream_runs(
@@ -202,12 +219,15 @@ def test_stale_and_missing_models_are_replaced_while_the_stream_runs(
     live = [sale(n, time, 1, tpv) for n, (_, time, tpv) in enumerate(rhythm)]
     late = sale(999, rhythm[238][1], 1, 7, recorded_at=rhythm[245][1])
     arrivals.land(live[:240], [*live[240:320], late], live[320:])
-    stop_after_commit_to("models", lambda: arrivals.run(retraining.forecast_and_retrain, tables, output))
+    stop_after_commit_to(
+        "models", lambda: arrivals.run(retraining.forecast_and_retrain, tables, output)
+    )
     arrivals.run(retraining.forecast_and_retrain, tables, output)
 
     models = StoredTable(spark, f"{output}/models").read()
     assert values(models, "series_id", "batch") == [("new", 0), ("stale", 0)]
-    rows = retraining.served_bands(spark, output).where("series_id = 'stale'").orderBy("txn_date").toPandas()
+    served = retraining.served_bands(spark, output).where("series_id = 'stale'")
+    rows = served.orderBy("txn_date").toPandas()
     assert rows.is_retrained.tolist() == [False] * (240 - 14) + [True] * 160
     assert float(rows.tpv_real[238 - 14]) == pytest.approx(rhythm[238][2] + 7)
     squares = (rows.tpv_predict - rows.tpv_real.astype(float)) ** 2

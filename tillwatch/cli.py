@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.catalog import COMMANDS, REPORTS
+from tillwatch.forecasting.serving import with_own_models
 from tillwatch.session import build_session
 from tillwatch.sources.csv_files import publish_csv
 from tillwatch.sources.database import Database
@@ -72,8 +73,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("tillwatch", description="Forecast payment volume and flag anomalies.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(function).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--output", required=True, help="folder for the results")
         for parameter in inspect.signature(function).parameters.values():
             _add_options(command, parameter)
@@ -91,6 +92,8 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
             pass
         case "tables" | "data_dir":
             add("data", required=True, help="folder of the input tables")
+            if parameter.name == "tables":
+                add("models", help="table of groups' own models, to use instead of the stored ones")
         case "payments":
             add("arrivals", required=True, help="folder in which Parquet files of payments land")
             add("files_per_batch", type=int, help=PLAIN_OPTIONS["files_per_batch"][1])
@@ -99,18 +102,23 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
             add("database", type=Path, required=required, help="file of JDBC settings, key=value")
         case "settings":
             for name, kind in TRAINING_OPTIONS.items():
-                add(name, type=kind, default=getattr(parameter.default, name), help="default: %(default)s")
+                default = getattr(parameter.default, name)
+                add(name, type=kind, default=default, help=f"default: {default}")
         case name if parameter.default is parameter.empty:
             add(name, type=PLAIN_OPTIONS[name][0], required=True, help=PLAIN_OPTIONS[name][1])
         case name:
             kind, meaning = PLAIN_OPTIONS[name]
-            add(name, type=kind, default=parameter.default, help=f"{meaning} (default: %(default)s)")
+            default = parameter.default
+            add(name, type=kind, default=default, help=f"{meaning} (default: {default})")
 
 
 def _value_of(parameter: inspect.Parameter, options: Namespace, spark: SparkSession) -> object:
     match parameter.name:
         case "spark":
             return spark
+        case "tables" if options.models:
+            store = StoredTable(spark, options.models).read()
+            return with_own_models(Tables(spark, options.data), store)
         case "tables":
             return Tables(spark, options.data)
         case "data_dir":
@@ -120,6 +128,7 @@ def _value_of(parameter: inspect.Parameter, options: Namespace, spark: SparkSess
         case "database":
             return options.database and Database.from_settings(options.database.read_text())
         case "settings":
-            return replace(parameter.default, **{name: getattr(options, name) for name in TRAINING_OPTIONS})
+            chosen = {name: getattr(options, name) for name in TRAINING_OPTIONS}
+            return replace(parameter.default, **chosen)
         case name:
             return getattr(options, name, parameter.default)

@@ -1,4 +1,4 @@
-"""The arithmetic that a task does for one forecasting network: three LSTM layers and a linear output.
+"""What a task computes for one forecasting network: three LSTM layers and a linear output.
 
 An input is a single time step from zero state, so the recurrent weights and the forget gate have
 no effect and a layer reduces to ``sigmoid(o) * tanh(sigmoid(i) * tanh(c))`` (Hochreiter and
@@ -66,7 +66,7 @@ class Network:
         """One output per row of ``inputs``."""
         padded = np.pad(_with_ones(inputs), ((0, -len(inputs) % BLOCK_ROWS), (0, 0)))
         blocks = padded.reshape(-1, BLOCK_ROWS, padded.shape[1])
-        return np.ravel([self._forward(block.T)[0] for block in blocks])[: len(inputs)]
+        return np.ravel([self._forward(block.T, NO_DROPOUT)[0] for block in blocks])[: len(inputs)]
 
     def gradients(self, inputs: np.ndarray, labels: np.ndarray, masks: Masks = NO_DROPOUT) -> list:
         """The gradient of the mean squared error, in the layout of ``weights``."""
@@ -111,7 +111,7 @@ class Network:
             flat -= rate * mean / (np.sqrt(square) + EPSILON)
         return Network([matrix.astype(np.float64) for matrix in learner.weights])
 
-    def _forward(self, x: np.ndarray, masks: Masks = NO_DROPOUT) -> tuple[np.ndarray, np.ndarray, list]:
+    def _forward(self, x: np.ndarray, masks: Masks) -> tuple[np.ndarray, np.ndarray, list]:
         """Outputs for the columns of ``x``, the last activations, and every layer's inner values.
 
         ``x`` and all activations end in a row of ones, which multiplies the bias.

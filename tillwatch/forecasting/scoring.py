@@ -34,7 +34,7 @@ Computation = Callable[[Network, np.ndarray], np.ndarray]
 
 
 class Networks:
-    """A table with one network per ``key``, for scoring rows that have that key and ``features``."""
+    """A table with one network per ``key``, to score rows with that key and ``features``."""
 
     def __init__(self, models: DataFrame, key: str = "model_name"):
         self.table = models.select(key, *WEIGHT_COLUMNS)
@@ -47,13 +47,13 @@ class Networks:
         return scored.withColumn("prediction", F.when(~F.isnan(first), first)).drop("outputs")
 
     def with_outputs(self, rows: DataFrame, compute: Computation) -> DataFrame:
-        """Add the array ``outputs`` that ``compute`` makes of ``features``; null without a model."""
+        """Add the array ``outputs`` that ``compute`` makes of ``features``, given a model."""
         if self._weights is None:
             return _in_shards(rows, self.table, self.key, compute)
         return _in_place(rows, self._weights, self.key, compute)
 
     def squared_errors(self, rows: DataFrame) -> DataFrame:
-        """For every network on every ``series_id``: ``n_rows`` and the ``squared_error`` of ``label``.
+        """Per network and ``series_id``: ``n_rows``, and the ``squared_error`` from ``label``.
 
         Tasks run their rows through broadcast networks and emit only sums, so rows are never paired
         with models. Networks beyond the broadcast limit are taken block by block.
@@ -78,7 +78,8 @@ def probed(models: DataFrame, inputs: Sequence[float]) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outputs = [network_at(batch, row).predict(np.array([inputs]))[0] for row in range(len(batch))]
+            networks = (network_at(batch, row) for row in range(len(batch)))
+            outputs = [network.predict(np.array([inputs]))[0] for network in networks]
             yield batch.drop_columns(WEIGHT_COLUMNS).append_column("prediction", pa.array(outputs))
 
     return models.mapInArrow(probe, extended(models.drop(*WEIGHT_COLUMNS), "prediction DOUBLE"))

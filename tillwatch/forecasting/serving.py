@@ -38,6 +38,7 @@ from tillwatch.operators.features import (
 from tillwatch.operators.registry import routes
 from tillwatch.operators.series import SERIES_KEY, newest_first
 from tillwatch.session import as_table
+from tillwatch.sources.stored import upserted
 from tillwatch.sources.tables import Tables
 
 FORECAST_COLUMNS = [*SERIES_KEY, "tpv_real", "tpv_predict"]
@@ -94,6 +95,23 @@ class GroupModels:
         return known.select("series_id", reason.alias("reason")).dropna()
 
 
+def with_own_models(tables: Tables, store: DataFrame) -> Tables:
+    """``tables`` in which the groups of ``store`` use the network and the scaler that it holds.
+
+    This puts freshly trained or tuned models into service. Other groups keep what they have.
+    """
+    own = store.withColumn("model_name", F.sha2("series_id", 256))
+    names = own.select("series_id", F.col("model_name").alias("own_name"))
+    renamed = tables.registry.join(names, "series_id", "left")
+    model_name = F.coalesce("own_name", "model_name").alias("model_name")
+    networks, scalers = tables.forecast_models, tables.saved_scalers
+    return tables.replacing(
+        registry=renamed.select("client", "series_id", model_name),
+        forecast_models=networks.unionByName(own.select(networks.columns)),
+        saved_scalers=upserted(scalers, own.select(scalers.columns), ["series_id"]),
+    )
+
+
 def with_forecast(rows: DataFrame, networks: Networks) -> DataFrame:
     """Add ``tpv_predict``, in money, to rows with lags, a scaler and the key of a network."""
     scored = networks.with_prediction(rows.withColumn("features", feature_vector()))
@@ -140,12 +158,12 @@ def ahead(series: DataFrame, models: GroupModels, first: datetime, n_steps: int
             volumes = np.column_stack([volumes, output * width[:, -1] + start[:, -1]])
         return volumes[:, LOOK_BACK:]
 
-    in_order = F.sort_array(F.collect_list(F.struct("txn_date", F.col("tpv").cast("double").alias("tpv"))))
+    in_order = F.sort_array(F.collect_list(F.struct("txn_date", "tpv")))
     recent = (
         series.withColumn("_age", F.row_number().over(newest_first("series_id")))
         .where(F.col("_age") <= LOOK_BACK)
         .groupBy("series_id")
-        .agg(in_order["tpv"].alias("volumes"))
+        .agg(in_order["tpv"].cast("array<double>").alias("volumes"))
         .where(F.size("volumes") == LOOK_BACK)
     )
     scaler = [part(name) for part in (range_start, range_width) for name in (*MODEL_INPUTS, "tpv")]
@@ -162,9 +180,10 @@ def ahead(series: DataFrame, models: GroupModels, first: datetime, n_steps: int
 
 
 def prepared_rows(prepared: DataFrame) -> DataFrame:
-    """Ready-made inputs, which are scaled already, with NaN as null and the lags as ``features``."""
+    """Ready-made inputs with NaN as null, and the lags, scaled already, as ``features``."""
     features = F.array(*[nan_to_null(name) for name in MODEL_INPUTS]).alias("features")
-    return prepared.select("row_id", *SERIES_KEY, features, nan_to_null("tpv_real").alias("tpv_real"))
+    actual = nan_to_null("tpv_real").alias("tpv_real")
+    return prepared.select("row_id", *SERIES_KEY, features, actual)
 
 
 def has_all_inputs() -> Column:

@@ -43,7 +43,9 @@ def local_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def in_period(start: datetime | None, end: datetime | None = None, time: str = "txn_date") -> Column:
+def in_period(
+    start: datetime | None, end: datetime | None = None, time: str = "txn_date"
+) -> Column:
     """Whether ``time`` is in ``[start, end)``. A bound of None is open; a null time is outside."""
     column = F.col(time)
     inside = column.isNotNull() if start is None else column >= local_time(start)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import money_sum
 from tillwatch.functions.times import hour_of_week
+from tillwatch.operators.joins import totals
+from tillwatch.operators.payments import VOLUME
 from tillwatch.operators.series import in_time_order, with_gaps_filled
 
-# Trade is expected at a weekday and hour that had it in this many percent of at least so many weeks.
-USUAL_PCT, MIN_WEEKS = 80, 5
+# Trade is expected at a weekday and hour that had it in 80% of at least five weeks.
+USUAL_PCT = 80
+MIN_WEEKS = 5
 
 
 def outages(series: DataFrame, key: str, min_missed: int = 2) -> DataFrame:
@@ -20,10 +22,10 @@ def outages(series: DataFrame, key: str, min_missed: int = 2) -> DataFrame:
     days neither count nor split a gap.
     """
     slot, traded = Window.partitionBy(key, hour_of_week()), ~F.col("is_gap")
-    n_weeks = F.count("*").over(slot)
+    n_weeks, n_traded = F.count("*").over(slot), F.count_if(traded).over(slot)
     context = {
         "_gap": F.count_if(traded).over(in_time_order(key)),
-        "_expected": (n_weeks >= MIN_WEEKS) & (100 * F.count_if(traded).over(slot) >= USUAL_PCT * n_weeks),
+        "_expected": (n_weeks >= MIN_WEEKS) & (100 * n_traded >= USUAL_PCT * n_weeks),
         "_usual": F.avg(F.when(traded, F.col("tpv").cast("double"))).over(slot),
     }
     missed = with_gaps_filled(series, key).withColumns(context).where("is_gap AND _expected")
@@ -43,7 +45,7 @@ def level_shifts(series: DataFrame, key: str, min_days: int = 14) -> DataFrame:
     share of the variance that the shift accounts for. Running sums try every day in one pass.
     """
     day, whole = F.col("txn_date"), Window.partitionBy(key)
-    days = series.groupBy(key, day.cast("date").alias("txn_date")).agg(money_sum("tpv").alias("tpv"))
+    days = totals(series.withColumn("txn_date", day.cast("date")), [key, "txn_date"], VOLUME)
     sums = days.withColumns(
         {
             "k": F.datediff(day, F.min(day).over(whole)),
@@ -65,4 +67,5 @@ def level_shifts(series: DataFrame, key: str, min_days: int = 14) -> DataFrame:
         F.try_divide(gain, F.col("squares") - total * total / n).alias("explained"),
     )
     best_first = Window.partitionBy(key).orderBy(F.desc("explained"), "shift_date")
-    return splits.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_rank")
+    ranked = splits.withColumn("_rank", F.row_number().over(best_first))
+    return ranked.where("_rank = 1").drop("_rank")

@@ -34,9 +34,10 @@ def extract_group() -> Column:
 
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Lay rows out for writing by ``file_name``: one sorted part each, or several if it is large."""
+    """Lay rows out for writing: one sorted part per ``file_name``, or several if it is large."""
     counts = shard_counts(rows, "file_name", ROWS_PER_PART)
-    return in_shards(rows, "file_name", counts).drop("_shard").sortWithinPartitions("file_name", *order)
+    parts = in_shards(rows, "file_name", counts).drop("_shard")
+    return parts.sortWithinPartitions("file_name", *order)
 
 
 def parsed(lines: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def with_lags(series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS)
     return numbered.where(F.col("_number") > LOOK_BACK).drop("_number")
 
 
-def with_serving_lags(series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS) -> DataFrame:
+def with_serving_lags(
+    series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS
+) -> DataFrame:
     """Add ``lags`` by the serving rules: ``lag_k`` is 15 - k rows earlier, or 0. No row drops."""
     order = in_time_order(*keys)
     return series.withColumns(

@@ -24,7 +24,8 @@ def daily_profiles(series: DataFrame, key: str) -> DataFrame:
         key, F.hour("txn_date").alias("hour"), (F.col("tpv") * 100).alias("cents")
     )
     # Whole cents are exact as doubles, so proportional series get exactly the same shares.
-    sums = [money_sum(F.when(F.col("hour") == h, F.col("cents"))) for h in range(0, 24, BUCKET_HOURS)]
+    hours = range(0, 24, BUCKET_HOURS)
+    sums = [money_sum(F.when(F.col("hour") == hour, F.col("cents"))) for hour in hours]
     days = in_cents.groupBy(key).agg(F.array(*sums).alias("sums"), F.sum("cents").alias("total"))
     peak = (F.array_position("sums", F.array_max("sums")) - 1) * BUCKET_HOURS
     shares = F.transform("sums", lambda part: part.cast("double") / F.col("total").cast("double"))
@@ -41,8 +42,8 @@ def with_cluster(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 8) ->
     n_points = distinct.count()
     if n_points <= n_clusters:
         shapes = sorted(row.shares for row in distinct.collect())
-        known = F.lit(shapes).cast("array<array<double>>")
-        return profiles.withColumn("cluster", F.array_position(known, F.col("shares")).cast("int") - 1)
+        place = F.array_position(F.lit(shapes).cast("array<array<double>>"), F.col("shares"))
+        return profiles.withColumn("cluster", place.cast("int") - 1)
 
     vector = array_to_vector(F.col("shares"))
     laid_out = distinct.repartition(-(-n_points // PROFILES_PER_TASK), "shares")
@@ -61,7 +62,9 @@ def with_cluster(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 8) ->
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
     mean = F.array(*[F.avg(F.col("shares")[bucket]) for bucket in range(BUCKETS_PER_DAY)])
-    return clustered.groupBy("cluster").agg(F.count("*").alias("n_members"), mean.alias("mean_shares"))
+    return clustered.groupBy("cluster").agg(
+        F.count("*").alias("n_members"), mean.alias("mean_shares")
+    )
 
 
 def with_distance(clustered: DataFrame, means: DataFrame) -> DataFrame:

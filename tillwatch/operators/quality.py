@@ -8,8 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import defaults
-from tillwatch.functions.money import TOTAL_TYPE, is_approved, is_sale, is_sale_or_refund, money_sum, or_zero
-from tillwatch.functions.times import BUCKET, epoch_seconds, month_label, month_start, seconds_between
+from tillwatch.functions.money import (
+    TOTAL_TYPE,
+    is_approved,
+    is_sale,
+    is_sale_or_refund,
+    money_sum,
+    or_zero,
+)
+from tillwatch.functions.times import (
+    BUCKET,
+    epoch_seconds,
+    month_label,
+    month_start,
+    seconds_between,
+)
 from tillwatch.operators.joins import totals
 from tillwatch.operators.payments import (
     VOLUME_AND_COUNT,
@@ -35,7 +48,9 @@ def filter_funnel(lake: DataFrame, merchants: DataFrame, watchlist: DataFrame) -
         .otherwise("not_watched")
     )
     measures = {"n_rows": F.sum, "tpv": money_sum}
-    judged = lake.withColumns({"month": month_start(), "outcome": payment_outcome, "n_rows": F.lit(1)})
+    judged = lake.withColumns(
+        {"month": month_start(), "outcome": payment_outcome, "n_rows": F.lit(1)}
+    )
     per_merchant = totals(judged, ["merchant_id", "month", "outcome"], measures)
     watched = watchlist.distinct().withColumn("_watched", F.lit(True))
     accounts = merchants.join(watched, "client", "left").withColumn("_account", merchant_outcome)
@@ -47,7 +62,9 @@ def filter_funnel(lake: DataFrame, merchants: DataFrame, watchlist: DataFrame) -
     return totals(labelled, ["month", "outcome"], measures)
 
 
-def source_differences(lake: DataFrame, live: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def source_differences(
+    lake: DataFrame, live: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """The ids of counted payments in ``[start, end)`` on which the two sources disagree."""
     from_lake = counted(lake, start, end).select("txn_id", or_zero("tpv").alias("lake_tpv"))
     from_live = counted_live(live, start, end).select("txn_id", F.col("tpv").alias("live_tpv"))
@@ -84,7 +101,7 @@ def inflated_buckets(lake: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def doubled_sales(lake: DataFrame, merchants: DataFrame, within_seconds: int = 10) -> DataFrame:
-    """Per client and month, the sales that repeat a merchant's amount within seconds under a new id.
+    """Per client and month, the sales that charge a merchant's amount again within seconds.
 
     Time is cut into cells of that length. In a cell every sale but the first is a repeat, and the
     first is one if the cell before ended close enough. So sales are counted, never paired.
@@ -111,7 +128,8 @@ def doubled_sales(lake: DataFrame, merchants: DataFrame, within_seconds: int = 1
         "doubled_tpv": F.col("tpv") * n_doubled.cast("decimal(19,0)"),
     }
     measures = {"n_sales": F.sum, "n_doubled": F.sum, "doubled_tpv": money_sum}
-    months = client_totals(cells.withColumns(amounts), owned_merchants(merchants), ["month"], measures)
+    rows = cells.withColumns(amounts)
+    months = client_totals(rows, owned_merchants(merchants), ["month"], measures)
     return months.where(F.col("n_doubled") > 0).withColumn("month", month_label("month"))
 
 

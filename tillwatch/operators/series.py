@@ -80,7 +80,9 @@ def without_copies(series: DataFrame) -> DataFrame:
 def ranked_by_length(series: DataFrame, key: str) -> DataFrame:
     """Each series' rows with and without copies, and its ``position``, longest first."""
     copies = series.groupBy(key, "txn_date").count()
-    lengths = copies.groupBy(key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_buckets"))
+    lengths = copies.groupBy(key).agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_buckets")
+    )
     return with_position(lengths, F.desc("n_rows"), key)
 
 

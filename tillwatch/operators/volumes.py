@@ -64,7 +64,8 @@ def hierarchy(payments: DataFrame, merchants: DataFrame, registry: DataFrame) ->
     }
     measures = {"sales_tpv": money_sum, "refunds_tpv": money_sum, **VOLUME_AND_COUNT}
     keys = ["series_id", "month", "client", "merchant_id"]
-    per_merchant = group_totals(payments.withColumns(parts), merchants, registry, keys[1:], measures)
+    rows = payments.withColumns(parts)
+    per_merchant = group_totals(rows, merchants, registry, keys[1:], measures)
     level = (
         F.when(F.grouping("client") == 1, "group")
         .when(F.grouping("merchant_id") == 1, "client")
@@ -77,7 +78,9 @@ def hierarchy(payments: DataFrame, merchants: DataFrame, registry: DataFrame) ->
     return levels.select(month, "level", "series_id", "client", "merchant_id", *measures)
 
 
-def unregistered_clients(payments: DataFrame, merchants: DataFrame, registry: DataFrame) -> DataFrame:
+def unregistered_clients(
+    payments: DataFrame, merchants: DataFrame, registry: DataFrame
+) -> DataFrame:
     """The clients in no group, ranked by volume."""
     unlisted = owned_merchants(merchants).join(members(registry), "client", "left_anti")
     buckets = client_totals(bucketed(payments), unlisted, ["merchant_id", "txn_date"])
@@ -118,7 +121,8 @@ def sale_sizes(lake: DataFrame, merchants: DataFrame) -> DataFrame:
 def active_merchants(payments: DataFrame, merchants: DataFrame, registry: DataFrame) -> DataFrame:
     """About how many accounts of each group traded in each month, and over ``all`` of them."""
     dated = payments.withColumn("month", month_start())
-    accounts = group_totals(dated, merchants, registry, ["month", "merchant_id"], {"n_payments": F.sum})
+    grain = ["month", "merchant_id"]
+    accounts = group_totals(dated, merchants, registry, grain, {"n_payments": F.sum})
     periods = accounts.withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
     sketch = F.hll_sketch_agg("merchant_id", DISTINCT_COUNT_BITS)
     return periods.groupBy("series_id", "period").agg(
@@ -150,5 +154,6 @@ def heavy_merchants(payments: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _quantiles(fractions: Mapping[str, float]) -> list[Column]:
-    sketch = F.percentile_approx(F.col("tpv").cast("double"), [*fractions.values()], QUANTILE_ACCURACY)
+    volume = F.col("tpv").cast("double")
+    sketch = F.percentile_approx(volume, list(fractions.values()), QUANTILE_ACCURACY)
     return [sketch[place].alias(name) for place, name in enumerate(fractions)]

@@ -74,8 +74,8 @@ def latest_group_status(
 ) -> DataFrame:
     """Each registered group's newest status and its number of alarms in the last three days."""
     tables = Tables(spark, data_dir)
-    recent_since = clock - defaults.REFRESH_WINDOW
-    return alarms.latest_status(banded_history(tables), registry.groups(tables.registry), recent_since)
+    groups = registry.groups(tables.registry)
+    return alarms.latest_status(banded_history(tables), groups, clock - defaults.REFRESH_WINDOW)
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def store_series(
     recorded_before: datetime | None = None,
 ) -> DataFrame:
     """Store each group's series since ``start``, optionally as it was known at an earlier time."""
-    live = payments.recorded(payments.counted_live(tables.live_payments, start), end=recorded_before)
+    known = payments.recorded(tables.live_payments, end=recorded_before)
+    live = payments.counted_live(known, start)
     buckets = series.group_volumes(live, tables.merchants, tables.registry)
     return WeeklyTable(tables.spark, f"{output}/series").replace(buckets).read()
 
@@ -36,7 +37,8 @@ def consistent_backfill(
     """Build the series and the band history since ``start`` afresh, by the training rules."""
     models = GroupModels.with_saved_scalers(tables)
     buckets = store_series(tables, output, start)
-    return _store_bands(bands.band_table(by_training_rules(buckets, models)), buckets, models, output)
+    banded = bands.band_table(by_training_rules(buckets, models))
+    return _store_bands(banded, buckets, models, output)
 
 
 def consistent_refresh(tables: Tables, output: str, clock: datetime = defaults.CLOCK) -> DataFrame:

@@ -20,7 +20,8 @@ def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_order_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy lost by feeding a model lags 1, 8, 14 although it expects 14, 7, 1."""
     tables = Tables(spark, data_dir)
-    return diagnostics.lag_order_errors(_live_series(tables), GroupModels.with_saved_scalers(tables))
+    models = GroupModels.with_saved_scalers(tables)
+    return diagnostics.lag_order_errors(_live_series(tables), models)
 
 
 def bucket_rule_skew(spark: SparkSession, data_dir: str) -> DataFrame:

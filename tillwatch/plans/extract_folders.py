@@ -27,9 +27,9 @@ def bucket_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """
     with cached(extracts.parsed(CsvFolder.newest(spark, folder).data_lines())) as lines:
         buckets = series.bucket_volumes(extracts.well_formed(lines), "file_name", "client")
-        ordered = extracts.in_file_order(buckets, "txn_date", "client")
+        rows = buckets.select("file_name", "txn_date", "client", "tpv")
         StoredTable(spark, f"{output}/quarantine").replace(extracts.malformed(lines))
-        written = CsvFolder.publish(ordered.select("file_name", "txn_date", "client", "tpv"), output)
+        written = CsvFolder.publish(extracts.in_file_order(rows, "txn_date", "client"), output)
     return written.read(CLIENT_SERIES_SCHEMA)
 
 

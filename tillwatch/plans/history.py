@@ -42,23 +42,21 @@ def merge_daily_loads(
     after that, so nothing counts twice and a day that was not over yet is completed.
     """
     stored = WeeklyTable(tables.spark, output)
-    load = F.greatest(F.col("recorded_at").cast("date"), F.lit(first_day.date() - timedelta(days=1)))
-    live = payments.counted_live(tables.live_payments).withColumn("load", load)
+    eve = F.lit(first_day.date() - timedelta(days=1))
+    live = payments.counted_live(tables.live_payments)
     if stored.mark() is not None:
-        time, txn_id = stored.mark()
-        moment = datetime.fromisoformat(time)
-        is_new = (F.col("recorded_at") > local_time(moment)) | (F.col("txn_id") > txn_id)
-        live = payments.recorded(live, start=moment).where(is_new)
+        live = _arrived_after(live, *stored.mark())
+    loads = live.withColumn("load", F.greatest(F.col("recorded_at").cast("date"), eve))
     last = F.max(F.struct("recorded_at", "txn_id"))
-    ends = live.groupBy("load").agg(last["recorded_at"].cast("string"), last["txn_id"]).collect()
+    ends = loads.groupBy("load").agg(last["recorded_at"].cast("string"), last["txn_id"])
 
-    rows = series.bucketed(live, BucketRule.NEAREST).withColumnRenamed("recorded_at", "last_recorded_at")
-    grain = ["txn_date", "load"]
+    dated = loads.withColumnRenamed("recorded_at", "last_recorded_at")
+    rows, grain = series.bucketed(dated, BucketRule.NEAREST), ["txn_date", "load"]
     buckets = payments.group_totals(rows, tables.merchants, tables.registry, grain, LOAD_MEASURES)
     with cached(buckets):
-        for day, *mark in sorted(ends):
+        for day, *last_arrival in sorted(ends.collect()):
             changes = buckets.where(F.col("load") == day).drop("load")
-            stored.merge(changes, partial(series.added, measures=LOAD_MEASURES), mark)
+            stored.merge(changes, partial(series.added, measures=LOAD_MEASURES), last_arrival)
     return stored.read() if stored.exists() else stored.replace(buckets.drop("load")).read()
 
 
@@ -75,3 +73,9 @@ def update_stored_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_group_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored group series after every daily load has been merged into it."""
     return merge_daily_loads(Tables(spark, data_dir), scratch_folder(spark, "group-series"))
+
+
+def _arrived_after(live: DataFrame, recorded_at: str, txn_id: int) -> DataFrame:
+    moment = datetime.fromisoformat(recorded_at)
+    is_later = (F.col("recorded_at") > local_time(moment)) | (F.col("txn_id") > txn_id)
+    return payments.recorded(live, start=moment).where(is_later)

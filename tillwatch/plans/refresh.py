@@ -2,10 +2,12 @@
 
 The jobs share one output folder, in which each builds on the history that the last one left:
 
-- ``history``: predictions and actuals, seeded from ``forecast_history`` by the first job;
+- ``forecast_history``: predictions and actuals, seeded from the input table of that name;
 - ``anomalies``: the whole history with limits and flags, as CSV for the dashboard;
 - ``extracts`` and ``series``: the payments and the two-hour series that were scored last;
 - ``unscored``: the groups that got no forecast, and why.
+
+If the output folder is that of the input tables, the alarm reports read the refreshed history.
 """
 
 from __future__ import annotations
@@ -18,7 +20,13 @@ from pyspark.sql import functions as F
 
 from tillwatch import defaults
 from tillwatch.forecasting.serving import GroupModels, by_serving_rules
-from tillwatch.functions.times import BUCKET, BUCKETS_PER_DAY, BucketRule, local_time, seconds_between
+from tillwatch.functions.times import (
+    BUCKET,
+    BUCKETS_PER_DAY,
+    BucketRule,
+    local_time,
+    seconds_between,
+)
 from tillwatch.operators import bands, history, payments, registry, series
 from tillwatch.operators.joins import totals
 from tillwatch.operators.partitioning import spread
@@ -85,20 +93,20 @@ def catch_up(
     runs, so ``runs_per_commit`` runs are scored in one pass and the latest wins each bucket. The
     history is stored with the last finished clock, after which a restart continues.
     """
-    stored = WeeklyTable(tables.spark, f"{output}/history")
+    stored = WeeklyTable(tables.spark, f"{output}/forecast_history")
     models = GroupModels.without_scalers(tables)
     clocks = [clock - BUCKET * back for back in reversed(range(n_runs))]
     missed = [moment for moment in clocks if not stored.has_reached(moment.isoformat())]
     for first in range(0, len(missed), runs_per_commit):
         together = missed[first : first + runs_per_commit]
-        scored = by_serving_rules(_series_as_of(tables, together), models, "scored_at")
+        scored = by_serving_rules(_series_as_of(tables, together), models, "run_at")
         latest = scored.groupBy(*SERIES_KEY).agg(
-            *[F.max_by(value, "scored_at").alias(value) for value in history.VALUES],
-            F.max("scored_at").alias("scored_at"),
+            *[F.max_by(value, "run_at").alias(value) for value in history.VALUES],
+            F.max("run_at").alias("run_at"),
         )
         _merge_into_history(tables, stored, latest, mark=together[-1].isoformat())
-    banded = bands.with_bands(stored.read()).select(*ANOMALY_COLUMNS, "scored_at")
-    return publish_csv(banded, f"{output}/anomalies", byte_order_mark=True)
+    scored_at = F.when(~F.col("is_seed"), F.col("run_at")).alias("scored_at")
+    return _publish_anomalies(stored, output, scored_at)
 
 
 def refresh_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,33 +128,40 @@ def _score_and_publish(
     tables: Tables, output: str, buckets: DataFrame, clock: datetime, mark: str | None = None
 ) -> DataFrame:
     spark, models = tables.spark, GroupModels.without_scalers(tables)
-    complete = series.with_placeholders(buckets, registry.groups(tables.registry), local_time(clock))
+    groups = registry.groups(tables.registry)
+    complete = series.with_placeholders(buckets, groups, local_time(clock))
     written, _ = run_together(
         spark,
         lambda: StoredTable(spark, f"{output}/series").replace(series.laid_out(complete)),
         lambda: StoredTable(spark, f"{output}/unscored").replace(models.unscored()),
     )
-    forecasts = by_serving_rules(written.read(), models).withColumn("scored_at", local_time(clock))
-    stored = WeeklyTable(spark, f"{output}/history")
+    forecasts = by_serving_rules(written.read(), models).withColumn("run_at", local_time(clock))
+    stored = WeeklyTable(spark, f"{output}/forecast_history")
     _merge_into_history(tables, stored, forecasts, mark)
-    banded = bands.with_bands(stored.read()).select(ANOMALY_COLUMNS)
+    return _publish_anomalies(stored, output)
+
+
+def _publish_anomalies(stored: WeeklyTable, output: str, *more: Column) -> DataFrame:
+    forecasts = stored.read().fillna(0.0, history.VALUES)
+    banded = bands.with_bands(forecasts).select(*ANOMALY_COLUMNS, *more)
     return publish_csv(banded, f"{output}/anomalies", byte_order_mark=True)
 
 
 def _merge_into_history(
     tables: Tables, stored: WeeklyTable, forecasts: DataFrame, mark: str | None = None
 ) -> None:
-    with cached(forecasts):
+    # Each group and time is stored once, so there is no order of writing for row_id to record.
+    with cached(forecasts.withColumns({"row_id": F.lit(0), "is_seed": F.lit(False)})) as fresh:
         if stored.exists():
-            stored.upsert(forecasts, SERIES_KEY, mark)
+            stored.upsert(fresh, SERIES_KEY, mark)
         else:
-            earlier = history.current_forecasts(tables.forecast_history)
-            seed = earlier.withColumn("scored_at", F.lit(None).cast("timestamp_ntz"))
-            stored.replace(upserted(seed, forecasts, SERIES_KEY), mark)
+            earlier = history.compacted(tables.forecast_history).drop("n_versions")
+            seed = earlier.withColumns({"row_id": F.lit(0), "is_seed": F.lit(True)})
+            stored.replace(upserted(seed, fresh, SERIES_KEY), mark)
 
 
 def _series_as_of(tables: Tables, clocks: Sequence[datetime]) -> DataFrame:
-    """Each group's series as the run at each of ``clocks`` saw it, told apart by ``scored_at``.
+    """Each group's series as the run at each of ``clocks`` saw it, told apart by ``run_at``.
 
     A payment is seen by consecutive runs, from the first after it was recorded to the last whose
     window holds it. Payments are summed per such span, and only the sums are copied to the runs.
@@ -161,7 +176,7 @@ def _series_as_of(tables: Tables, clocks: Sequence[datetime]) -> DataFrame:
     def for_each_run(rows: DataFrame, first: Column, last: Column) -> DataFrame:
         runs = rows.withColumn("_run", F.explode(F.sequence(first, last)))
         clock = local_time(clocks[0]) + F.lit(BUCKET) * F.col("_run")
-        return runs.withColumn("scored_at", clock).drop("_run")
+        return runs.withColumn("run_at", clock).drop("_run")
 
     first_run, last_run = F.lit(0), F.lit(len(clocks) - 1)
     span = {
@@ -172,6 +187,6 @@ def _series_as_of(tables: Tables, clocks: Sequence[datetime]) -> DataFrame:
     rows = series.bucketed(seen, BucketRule.NEAREST)
     sums = payments.group_totals(rows, tables.merchants, tables.registry, ["txn_date", *span])
     per_run = for_each_run(sums, F.col("_first"), F.col("_last"))
-    buckets = totals(per_run, [*SERIES_KEY, "scored_at"], payments.VOLUME)
+    buckets = totals(per_run, [*SERIES_KEY, "run_at"], payments.VOLUME)
     expected = for_each_run(registry.groups(tables.registry), first_run, last_run)
-    return spread(series.with_placeholders(buckets, expected, F.col("scored_at")), "series_id")
+    return spread(series.with_placeholders(buckets, expected, F.col("run_at")), "series_id")

@@ -84,8 +84,8 @@ def predict_with_routed_models(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(serving.has_all_inputs(), "scored")
         .otherwise("missing_input")
     )
-    scored = models.networks.with_prediction(rows)
-    return scored.select("row_id", "series_id", "model_name", outcome.alias("outcome"), "prediction")
+    scored = models.networks.with_prediction(rows).withColumn("outcome", outcome)
+    return scored.select("row_id", "series_id", "model_name", "outcome", "prediction")
 
 
 def recursive_forecast(

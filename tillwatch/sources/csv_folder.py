@@ -7,6 +7,7 @@ their output's name in the column ``file_name``.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from urllib.parse import unquote, urlsplit
@@ -27,6 +28,7 @@ from tillwatch.sources.locations import Location, Version
 Reader = DataFrameReader | DataStreamReader
 
 _TEXT = "value STRING"
+_PART_NAMES = "part-*.c[0-9]*.csv"
 
 
 class CsvFolder:
@@ -37,6 +39,8 @@ class CsvFolder:
         self.location = Location(spark, path)
         self.suffix = suffix
         self._prefix = urlsplit(self.location.uri).path + "/"
+        if not self.location.keeps_accents():
+            warnings.warn("Names with accents will be lost. Start Spark in a UTF-8 locale.")
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str, suffix: str = ".csv") -> CsvFolder:
@@ -102,8 +106,11 @@ class CsvFolder:
             copy_as_outputs(self.location, hidden.difference(mirror.names()), mirror.location)
 
         def reader() -> Reader:
-            stream = _as_text(self.spark.readStream)
-            return stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream
+            # By default Spark ignores a file that is a week older than the newest it has seen.
+            stream = _as_text(self.spark.readStream).option("maxFileAge", "36500d")
+            if files_per_batch:
+                stream = stream.option("maxFilesPerTrigger", files_per_batch)
+            return stream
 
         reveal()
         scans = [self._scan_plain, self._scan_written, mirror._scan_written]
@@ -134,7 +141,7 @@ class CsvFolder:
             yield mirror._scan_written(reader(), schema)
 
     def _scan_written(self, reader: Reader, schema: str) -> DataFrame:
-        parts = reader.options(pathGlobFilter="part-*.c[0-9]*.csv", ignoreInvalidPartitionPaths=True)
+        parts = reader.options(pathGlobFilter=_PART_NAMES, ignoreInvalidPartitionPaths=True)
         rows = parts.schema(f"{schema}, file_name STRING").load(self.location.path)
         is_inside = F.col("_metadata.file_path").contains(self._prefix + OUTPUT_PREFIX)
         wanted = rows.where(is_inside & F.col("file_name").endswith(self.suffix))
@@ -173,7 +180,8 @@ def _data_lines(text: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), without_suffix("value", "\r")).otherwise(value)
     marked = text.withColumn("is_header", _is_first_line())
-    return marked.where(~F.col("is_header") & ~value.isin("", "\r")).select("file_name", line.alias("line"))
+    data = marked.where(~F.col("is_header") & ~value.isin("", "\r"))
+    return data.select("file_name", line.alias("line"))
 
 
 def _is_first_line() -> Column:

@@ -36,6 +36,11 @@ class Location:
         """The absolute, percent-encoded address."""
         return self._files.makeQualified(self._handle).toUri().toString()
 
+    def keeps_accents(self) -> bool:
+        """On a local disk, the JVM reads and writes names in the encoding of its locale."""
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return encoding == "UTF-8" or self._files.getScheme() != "file"
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -121,4 +126,5 @@ class Version:
 
 def version_names(output: Location) -> list[str]:
     """The names of all versions, finished or not, newest first."""
-    return sorted((name for name in output.listing() if re.fullmatch(r"v\d{6}", name)), reverse=True)
+    names = [name for name in output.listing() if re.fullmatch(r"v\d{6}", name)]
+    return sorted(names, reverse=True)

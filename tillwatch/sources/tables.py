@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.sources.csv_files import csv_reader
-from tillwatch.sources.locations import Location
+from tillwatch.sources.locations import Location, Version
+from tillwatch.sources.stored import StoredTable
 
 WEIGHTS_SCHEMA = """
     kernel_1 ARRAY<ARRAY<DOUBLE>>, bias_1 ARRAY<DOUBLE>,
@@ -40,9 +42,9 @@ SCHEMAS = {
 class Tables:
     """The input tables as attributes, each read on first use.
 
-    A table is ``<folder>/<name>.parquet`` or, like a hand-kept registry, ``<folder>/<name>.csv``
-    with the declared columns in order. One that lives elsewhere is passed by name, as in
-    ``Tables(spark, folder, registry=frame)``.
+    A table is the first that exists of a job's output ``<folder>/<name>``, ``<name>.parquet``, and
+    ``<name>.csv`` with the declared columns in order. One that lives elsewhere is passed by name,
+    as in ``Tables(spark, folder, registry=frame)``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
@@ -69,7 +71,12 @@ class Tables:
         return self.spark.sql(query, args=parameters, **named)
 
     def _read(self, name: str) -> DataFrame:
-        parquet, csv = (Location(self.spark, f"{self.folder}/{name}.{kind}") for kind in ("parquet", "csv"))
+        folder, schema = Location(self.spark, self.folder), SCHEMAS[name]
+        if Version.newest(folder / name):
+            stored = StoredTable(self.spark, (folder / name).path).read()
+            fields = StructType.fromDDL(schema)
+            return stored.select([stored[field.name].cast(field.dataType) for field in fields])
+        parquet, csv = folder / f"{name}.parquet", folder / f"{name}.csv"
         if not parquet.exists() and csv.exists():
-            return csv_reader(self.spark).schema(SCHEMAS[name]).load(csv.path)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
+            return csv_reader(self.spark).schema(schema).load(csv.path)
+        return self.spark.read.schema(schema).parquet(parquet.path)

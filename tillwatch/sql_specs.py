@@ -19,4 +19,8 @@ def sql_spec(name: str, *folders: Path) -> str:
     """
     places = (folder / f"{name}.sql" for folder in folders)
     text = next(filter(Path.exists, places), SPECS / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda part: f"(\n{sql_spec(f'parts/{part[1]}', *folders)})", text)
+
+    def subquery(part: re.Match) -> str:
+        return "(\n" + sql_spec(f"parts/{part[1]}", *folders) + ")"
+
+    return re.sub(r"\$([a-z_]+)", subquery, text)

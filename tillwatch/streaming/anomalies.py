@@ -50,5 +50,6 @@ def _rebanded(
         return band_table(by_training_rules(series, models))
     changed = changes.groupBy("series_id").agg(F.min("txn_date").alias("since"))
     still_valid = previous.join(changed, "series_id").where(F.col("txn_date") < F.col("since"))
-    rescored = by_training_rules(series.join(changed, "series_id", "left_semi"), models, still_valid)
+    of_changed_groups = series.join(changed, "series_id", "left_semi")
+    rescored = by_training_rules(of_changed_groups, models, still_valid)
     return previous.join(changed, "series_id", "left_anti").unionByName(band_table(rescored))

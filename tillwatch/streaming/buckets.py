@@ -38,7 +38,8 @@ def changed_buckets(
     delay = seconds_between(F.col("txn_date"), F.col("recorded_at"))
     timed = counted_live(payments).withColumn("instant", as_instant("txn_date"))
     in_time = timed.where(delay.between(0, int(accepted.total_seconds())))
-    watermarked = in_time.withWatermark("instant", f"{(accepted + DISORDER).total_seconds()} seconds")
+    kept_open = accepted + DISORDER
+    watermarked = in_time.withWatermark("instant", f"{kept_open.total_seconds()} seconds")
     all_counted = watermarked.unionByName(timed.where(delay < 0))
     totals = (
         with_group(all_counted, tables.merchants, tables.registry, "txn_id", "instant", "tpv")

@@ -73,7 +73,9 @@ def served_bands(spark: SparkSession, output: str) -> DataFrame:
     return with_bands(forecasts).select("series_id", *BAND_COLUMNS, "model_name", "is_retrained")
 
 
-def _in_service(stored: GroupModels, retrained: ModelTable, number: int) -> tuple[DataFrame, Networks]:
+def _in_service(
+    stored: GroupModels, retrained: ModelTable, number: int
+) -> tuple[DataFrame, Networks]:
     """Each group's model and scaler as batch ``number`` begins, and the networks they name."""
     assigned = stored.assigned().withColumn("trained_until", F.lit(None).cast("timestamp_ntz"))
     if not retrained.exists():

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.sources.tables import SCHEMAS
 
 
-def payment_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def payment_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Operational payments from Parquet files, which land in the order they were recorded."""
     reader = spark.readStream.schema(SCHEMAS["live_payments"])
     if files_per_batch:

@@ -22,6 +22,7 @@ from tillwatch.sources.tables import Tables
 from tillwatch.streaming import runs
 
 ARRIVAL_ORDER = ["recorded_at", "txn_id"]
+ALERT_COLUMNS = ["txn_id", "recorded_at", "running_tpv", "lim_sup"]
 
 
 def alert_on_spikes(
@@ -78,8 +79,5 @@ def _first_crossings(arrivals: DataFrame, at_risk: DataFrame) -> DataFrame:
     running = with_running_total(watched, SERIES_KEY, ARRIVAL_ORDER, "tpv", "in_batch")
     volume = (F.col("carried") + F.col("in_batch")).cast(TOTAL_TYPE)
     first = F.min(F.struct(*ARRIVAL_ORDER, volume.alias("running_tpv"), "lim_sup"))
-    return (
-        running.where(volume > F.col("lim_sup"))
-        .groupBy(*SERIES_KEY)
-        .agg(*[first[name].alias(name) for name in ("txn_id", "recorded_at", "running_tpv", "lim_sup")])
-    )
+    alert = [first[name].alias(name) for name in ALERT_COLUMNS]
+    return running.where(volume > F.col("lim_sup")).groupBy(*SERIES_KEY).agg(*alert)

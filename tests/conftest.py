@@ -13,14 +13,21 @@ from tests.odd_rows import odd_rows
 from tillwatch.session import build_session
 from tillwatch.sources.tables import Tables
 
+# Plans this short never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """The zone has daylight saving and an odd offset, so any dependence on it would show."""
+    """The zone has daylight saving and an odd offset, so any dependence on it would show.
+
+    A task may fail once, as it may on a cluster.
+    """
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

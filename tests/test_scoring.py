@@ -25,15 +25,16 @@ def either_path(request, monkeypatch):
         monkeypatch.setattr(scoring, "ROWS_PER_SHARD", 10)
 
 
-def test_rows_are_scored_by_their_own_model_or_not_at_all(spark, either_path):
+@pytest.mark.parametrize("per_series", [False, True])
+def test_rows_are_scored_by_their_own_model_or_not_at_all(spark, either_path, per_series):
     random = np.random.default_rng(0)
     scorable = [(name, random.random(3).tolist()) for name in ["a", "a", "a", ""] * 12]
     others = [("a", [1, None, 1]), ("a", [1, 1, float("nan")]), ("b", [1, 1, 1]), (None, [1, 1, 1])]
     numbered = [(n, *row) for n, row in enumerate(scorable + others)]
     rows = frame(spark, "n INT, model_name STRING, features ARRAY<DOUBLE>", numbered)
 
-    networks = scoring.Networks(frame(spark, SCHEMAS["forecast_models"], MODELS.values()))
-    scored = networks.with_prediction(rows)
+    models = frame(spark, SCHEMAS["forecast_models"], [*MODELS.values(), stored_network("idle", 3)])
+    scored = scoring.Networks(models, per_series=per_series).with_prediction(rows)
     expected = [network_output(MODELS[name], inputs) for name, inputs in scorable] + [None] * 4
     assert [row[1] for row in values(scored, "n", "prediction")] == pytest.approx(expected)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, values
+from tests.compare import plan_of
 from tillwatch.operators import joins, ordering
 
 N_ROWS = 6000
@@ -24,10 +25,6 @@ def owners(spark):
     return frame(spark, "key BIGINT, owner STRING", [*rows, (0, "second owner")])
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_share(rows) -> float:
     sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
     return max(sizes) / sum(sizes)

@@ -113,7 +113,10 @@ def test_a_clock_that_runs_ahead_loses_nothing_and_old_state_is_freed(
     arrivals.land(
         [sale(1, "2023-09-01", 1, 1), sale(2, "2024-09-01", 1, 2, recorded_at="2023-09-01")],
         [sale(3, "2023-09-04", 1, 4)],
-        [sale(4, "2023-09-01", 1, 8, "2023-09-04"), sale(5, "2023-09-01", 1, 16, "2023-09-04 00:00:01")],
+        [
+            sale(4, "2023-09-01", 1, 8, recorded_at="2023-09-04"),
+            sale(5, "2023-09-01", 1, 16, recorded_at="2023-09-04 00:00:01"),
+        ],
         [sale(6, "2023-10-01", 1, 32)],
     )
     query = arrivals.run(buckets.keep_buckets, tables, output)

@@ -23,7 +23,9 @@ from tillwatch.streaming.runs import payment_stream
 
 
 def moment(text: str) -> datetime:
-    """Parse ``2023-03-01``, ``2023-03-01 10:20`` or ``01-March-2023``."""
+    """Parse ``2023-03-01``, ``2023-03-01 10:20``, ``01-March-2023`` or ``now``."""
+    if text == "now":
+        return datetime.now().replace(microsecond=0)
     try:
         return datetime.fromisoformat(text)
     except ValueError:

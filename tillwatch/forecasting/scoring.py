@@ -34,11 +34,15 @@ Computation = Callable[[Network, np.ndarray], np.ndarray]
 
 
 class Networks:
-    """A table with one network per ``key``, to score rows with that key and ``features``."""
+    """A table with one network per ``key``, to score rows with that key and ``features``.
 
-    def __init__(self, models: DataFrame, key: str = "model_name"):
+    ``per_series`` promises that each network scores one series only, which fits one task.
+    """
+
+    def __init__(self, models: DataFrame, key: str = "model_name", per_series: bool = False):
         self.table = models.select(key, *WEIGHT_COLUMNS)
         self.key = key
+        self.rows_per_shard = None if per_series else ROWS_PER_SHARD
 
     def with_prediction(self, rows: DataFrame) -> DataFrame:
         """Add the scaled ``prediction``. It is null without a model or if an input is missing."""
@@ -49,7 +53,7 @@ class Networks:
     def with_outputs(self, rows: DataFrame, compute: Computation) -> DataFrame:
         """Add the array ``outputs`` that ``compute`` makes of ``features``, given a model."""
         if self._weights is None:
-            return _in_shards(rows, self.table, self.key, compute)
+            return _in_shards(rows, self, compute)
         return _in_place(rows, self._weights, self.key, compute)
 
     def squared_errors(self, rows: DataFrame) -> DataFrame:
@@ -111,18 +115,18 @@ def _in_place(rows: DataFrame, weights: Broadcast, key: str, compute: Computatio
     return rows.withColumn("outputs", run_networks(key, "features"))
 
 
-def _in_shards(rows: DataFrame, models: DataFrame, key: str, compute: Computation) -> DataFrame:
+def _in_shards(rows: DataFrame, networks: Networks, compute: Computation) -> DataFrame:
     def run_network(shard: pa.Table, model: pa.Table) -> pa.Table:
         outputs = no_vectors(shard.num_rows)
-        if model.num_rows:
+        if shard.num_rows and model.num_rows:
             outputs = as_vectors(compute(network_at(model), as_matrix(shard["features"])))
         return shard.drop_columns(["_model", "_shard"]).append_column("outputs", outputs)
 
     # Rows that name no model must come through as well, and a null key would not join.
-    label = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
-    keyed_rows, keyed_models = (side.withColumn("_model", label) for side in (rows, models))
+    label = F.coalesce(F.concat(F.lit("="), networks.key), F.lit(""))
+    sides = (side.withColumn("_model", label) for side in (rows, networks.table))
     schema = extended(rows, "outputs ARRAY<DOUBLE>")
-    return per_shard(keyed_rows, keyed_models, "_model", ROWS_PER_SHARD, run_network, schema)
+    return per_shard(*sides, "_model", networks.rows_per_shard, run_network, schema)
 
 
 def _squared_errors_in_blocks(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:

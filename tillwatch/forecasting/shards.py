@@ -11,24 +11,32 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.partitioning import in_shards, shard_counts, spread
 
+Work = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def per_shard(
     rows: DataFrame,
     models: DataFrame,
     key: str,
-    rows_per_shard: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
+    rows_per_shard: int | None,
+    work: Work,
     schema: StructType | str,
 ) -> DataFrame:
     """Call ``work(rows, model)`` on shards of about ``rows_per_shard`` rows of each ``key``.
 
     A model is copied to every shard of its rows. Both tables carry the shard's number as
-    ``_shard``, and ``model`` is empty where the key has none. ``rows`` is read twice.
+    ``_shard``, and ``model`` is empty where the key has none. Counting the rows reads them twice;
+    pass None where each key is one series, which needs no more than one shard.
     """
-    counts = shard_counts(rows, key, rows_per_shard)
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    copies = models.join(counts, key).withColumn("_shard", every_shard).drop("_shards")
+    if rows_per_shard is None:
+        shards = spread(rows.withColumn("_shard", F.lit(0)), key, "_shard")
+        copies = models.withColumn("_shard", F.lit(0))
+    else:
+        counts = shard_counts(rows, key, rows_per_shard)
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        shards = in_shards(rows, key, counts)
+        copies = models.join(counts, key).withColumn("_shard", every_shard).drop("_shards")
     # Fresh column identities, because a cogroup rejects two sides that share any.
     copies = spread(copies.toDF(*copies.columns), key, "_shard")
-    shards = in_shards(rows, key, counts).groupBy(key, "_shard")
-    return shards.cogroup(copies.groupBy(key, "_shard")).applyInArrow(work, schema)
+    together = shards.groupBy(key, "_shard").cogroup(copies.groupBy(key, "_shard"))
+    return together.applyInArrow(work, schema)

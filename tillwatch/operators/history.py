@@ -30,6 +30,20 @@ def compacted(history: DataFrame) -> DataFrame:
     )
 
 
+def with_newer(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The valid rows of ``history``, replaced and extended by ``fresh``, which has no nulls.
+
+    Each group and time then occurs once, so ``row_id`` has no order to record and is 0.
+    """
+    is_fresh = F.isnull("row_id")
+    newest = [
+        F.coalesce(F.max(F.when(is_fresh, F.col(name))), F.max_by(name, "row_id")).alias(name)
+        for name in fresh.drop(*SERIES_KEY).columns
+    ]
+    both = history.unionByName(fresh, allowMissingColumns=True)
+    return both.groupBy(*SERIES_KEY).agg(*newest).withColumn("row_id", F.lit(0))
+
+
 def current_forecasts(history: DataFrame) -> DataFrame:
     """The valid rows as the dashboard takes them, with missing values counting 0."""
     return compacted(history).select(*SERIES_KEY, *VALUES).fillna(0.0, VALUES)

@@ -31,10 +31,10 @@ from tillwatch.operators import bands, history, payments, registry, series
 from tillwatch.operators.joins import totals
 from tillwatch.operators.partitioning import spread
 from tillwatch.operators.series import SERIES_KEY
-from tillwatch.session import cached, run_together, scratch_folder
+from tillwatch.session import run_together, scratch_folder
 from tillwatch.sources.csv_files import publish_csv
 from tillwatch.sources.database import Database
-from tillwatch.sources.stored import StoredTable, WeeklyTable, upserted
+from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import Tables
 
 ANOMALY_COLUMNS = [
@@ -150,14 +150,12 @@ def _publish_anomalies(stored: WeeklyTable, output: str, *more: Column) -> DataF
 def _merge_into_history(
     tables: Tables, stored: WeeklyTable, forecasts: DataFrame, mark: str | None = None
 ) -> None:
-    # Each group and time is stored once, so there is no order of writing for row_id to record.
-    with cached(forecasts.withColumns({"row_id": F.lit(0), "is_seed": F.lit(False)})) as fresh:
-        if stored.exists():
-            stored.upsert(fresh, SERIES_KEY, mark)
-        else:
-            earlier = history.compacted(tables.forecast_history).drop("n_versions")
-            seed = earlier.withColumns({"row_id": F.lit(0), "is_seed": F.lit(True)})
-            stored.replace(upserted(seed, fresh, SERIES_KEY), mark)
+    fresh = forecasts.withColumn("is_seed", F.lit(False))
+    if stored.exists():
+        stored.merge(fresh, history.with_newer, mark)
+    else:
+        seed = tables.forecast_history.withColumn("is_seed", F.lit(True))
+        stored.replace(history.with_newer(seed, fresh), mark)
 
 
 def _series_as_of(tables: Tables, clocks: Sequence[datetime]) -> DataFrame:

@@ -5,7 +5,8 @@ WITH volumes AS (
     GROUP BY 1, 2, 3
 )
 SELECT series_id, txn_date,
-       row_number() OVER (PARTITION BY series_id, txn_date ORDER BY tpv DESC, merchant_id)::INT AS position,
+       row_number() OVER (PARTITION BY series_id, txn_date ORDER BY tpv DESC, merchant_id)::INT
+       AS position,
        merchant_id, tpv, n_payments
 FROM volumes JOIN $banded_history USING (series_id, txn_date)
 WHERE NOT in_flag

@@ -6,8 +6,8 @@ series AS (
     GROUP BY 1, 2
 ),
 forecasts AS (
-    SELECT *, (lag(tpv_real, 14) OVER w + lag(tpv_real, 7) OVER w + lag(tpv_real, 1) OVER w)::DOUBLE / 3
-              AS tpv_predict
+    SELECT *, (lag(tpv_real, 14) OVER w + lag(tpv_real, 7) OVER w + lag(tpv_real, 1) OVER w)::DOUBLE
+              / 3 AS tpv_predict
     FROM series WINDOW w AS (PARTITION BY series_id ORDER BY txn_date)
     QUALIFY row_number() OVER w > 14
 )

@@ -1,5 +1,7 @@
 WITH
-series AS (SELECT series_id, floor_bucket, sum(tpv)::DOUBLE AS tpv FROM $group_payments GROUP BY ALL),
+series AS (
+    SELECT series_id, floor_bucket, sum(tpv)::DOUBLE AS tpv FROM $group_payments GROUP BY ALL
+),
 lagged AS (
     SELECT *, [lag(tpv, 14) OVER w, lag(tpv, 7) OVER w, lag(tpv, 1) OVER w] AS trained,
            [lag(tpv, 1) OVER w, lag(tpv, 8) OVER w, lag(tpv, 14) OVER w] AS served

@@ -33,7 +33,8 @@ forecasts AS (
         SELECT series_id, txn_date, coalesce(tpv_predict, 0), coalesce(tpv_real, 0), NULL
         FROM $latest_history
     )
-    QUALIFY row_number() OVER (PARTITION BY series_id, txn_date ORDER BY scored_at DESC NULLS LAST) = 1
+    QUALIFY row_number()
+            OVER (PARTITION BY series_id, txn_date ORDER BY scored_at DESC NULLS LAST) = 1
 )
 SELECT series_id, txn_date, tpv_predict, lim_inf, lim_sup, tpv_real, floor_value, in_flag, scored_at
 FROM $floored_bands

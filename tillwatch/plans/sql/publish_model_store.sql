@@ -4,8 +4,8 @@ inputs AS MATERIALIZED (
 ),
 sizes AS (
     SELECT model_name,
-           len(flatten(kernel_1 || kernel_2 || kernel_3 || [bias_1, bias_2, bias_3, dense_kernel])) + 1
-           AS n_weights
+           len(flatten(kernel_1 || kernel_2 || kernel_3 || [bias_1, bias_2, bias_3, dense_kernel]))
+           + 1 AS n_weights
     FROM forecast_models
 )
 SELECT series_id, model_name, n_weights, output * tpv_range + tpv_min AS probe_tpv

@@ -1,6 +1,7 @@
 WITH inputs AS MATERIALIZED (
     SELECT *
-    FROM $prepared_rows JOIN $scaler_ranges USING (series_id), (SELECT model_name FROM forecast_models)
+    FROM $prepared_rows JOIN $scaler_ranges USING (series_id),
+         (SELECT model_name FROM forecast_models)
     WHERE list_count(x) = 3 AND tpv_real IS NOT NULL
 )
 SELECT series_id, model_name, count(*) AS n_rows,

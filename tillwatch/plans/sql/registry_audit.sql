@@ -9,6 +9,7 @@ UNION
 SELECT 'several_groups', client FROM listed WHERE client IS NOT NULL
 GROUP BY client HAVING count(DISTINCT series_id) > 1
 UNION
-SELECT 'no_merchants', client FROM listed ANTI JOIN merchants USING (client) WHERE client IS NOT NULL
+SELECT 'no_merchants', client FROM listed ANTI JOIN merchants USING (client)
+WHERE client IS NOT NULL
 UNION
 SELECT 'not_registered', client FROM watchlist ANTI JOIN listed USING (client)

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY txn_id, txn_date, merchant_id, tpv, status, txn_type) AS n
+    SELECT *, row_number() OVER (PARTITION BY txn_id, txn_date, merchant_id, tpv, status, txn_type)
+              AS n
     FROM $counted_lake
 )
 SELECT client, time_bucket(INTERVAL 2 HOUR, numbered.txn_date) AS txn_date,

@@ -1,6 +1,7 @@
 WITH
 inputs AS MATERIALIZED (
-    SELECT * FROM $prepared_rows JOIN $routes USING (series_id) JOIN $scaler_ranges USING (series_id)
+    SELECT *
+    FROM $prepared_rows JOIN $routes USING (series_id) JOIN $scaler_ranges USING (series_id)
 ),
 forecasts AS (SELECT *, output * tpv_range + tpv_min AS tpv_predict FROM $network_outputs)
 SELECT row_id, series_id, txn_date, tpv_predict,

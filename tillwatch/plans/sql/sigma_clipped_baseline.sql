@@ -1,5 +1,6 @@
 WITH RECURSIVE passes AS (
-    SELECT client, hour(txn_date)::INT AS hour, count(*) AS n_rows, 0 AS rounds, list(tpv::DOUBLE) AS kept
+    SELECT client, hour(txn_date)::INT AS hour, count(*) AS n_rows, 0 AS rounds,
+           list(tpv::DOUBLE) AS kept
     FROM (SELECT DISTINCT * FROM client_series)
     GROUP BY 1, 2
     UNION ALL

@@ -1,4 +1,5 @@
-SELECT month, ['merchant', 'client', 'group'][1 + grouping(client) + grouping(merchant_id)] AS level,
+SELECT month,
+       ['merchant', 'client', 'group'][1 + grouping(client) + grouping(merchant_id)] AS level,
        series_id, client, merchant_id,
        coalesce(sum(tpv) FILTER (txn_type = 'venta'), 0)::DECIMAL(28, 2) AS sales_tpv,
        coalesce(sum(tpv) FILTER (txn_type = 'devolucion'), 0)::DECIMAL(28, 2) AS refunds_tpv,

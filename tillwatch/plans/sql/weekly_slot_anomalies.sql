@@ -5,4 +5,5 @@ WITH slots AS (
 )
 SELECT *, if(tpv < q25, 'low', 'high') AS direction
 FROM slots
-WHERE tpv NOT BETWEEN q25 - 1.5 * (q75::DECIMAL(28, 2) - q25) AND q75 + 1.5 * (q75::DECIMAL(28, 2) - q25)
+WHERE tpv NOT BETWEEN q25 - 1.5 * (q75::DECIMAL(28, 2) - q25)
+                  AND q75 + 1.5 * (q75::DECIMAL(28, 2) - q25)

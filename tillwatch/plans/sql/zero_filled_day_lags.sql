@@ -1,7 +1,8 @@
 WITH
 stored AS (SELECT DISTINCT * FROM client_series),
 grid AS (
-    SELECT client, unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 2 HOUR)) AS txn_date
+    SELECT client,
+           unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 2 HOUR)) AS txn_date
     FROM stored GROUP BY client
 ),
 filled AS (

@@ -68,7 +68,7 @@ class CsvFolder:
 
     def add(self, rows: DataFrame, names: DataFrame, byte_order_mark: bool = False) -> None:
         """Add the outputs ``names`` to those that exist. Each appears only once it is whole."""
-        with self.location.draft_folder() as draft:
+        with self.location.draft_folder("_draft") as draft:
             CsvFolder(self.spark, draft.path)._write(rows, names, byte_order_mark)
             for entry in draft.listing():
                 if entry.startswith(OUTPUT_PREFIX):

@@ -53,9 +53,9 @@ class Location:
         self._files.mkdirs(self._handle)
 
     @contextmanager
-    def draft_folder(self) -> Iterator[Location]:
-        """A new subfolder that readers skip. It is made here and removed after the block."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+    def draft_folder(self, label: str) -> Iterator[Location]:
+        """A subfolder with a new, random name, which is removed again after the block."""
+        draft = self / f"{label}-{uuid.uuid4().hex}"
         try:
             yield draft
         finally:

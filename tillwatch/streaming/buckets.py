@@ -65,7 +65,7 @@ def on_changed_buckets(
     def upsert(batch: DataFrame, number: int) -> None:
         # Writing the batch runs its stateful plan once. What follows reads it back in the job's
         # own session, which knows its size and, unlike the stream's, plans adaptively.
-        with Location(spark, output).draft_folder() as folder:
+        with Location(spark, output).draft_folder("batch") as folder:
             batch.write.parquet(folder.path)
             changes = spark.read.schema(batch.schema).parquet(folder.path)
             then(series.upsert(changes, SERIES_KEY).read(), changes, number)

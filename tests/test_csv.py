@@ -7,10 +7,28 @@ from tests.builders import frame, values
 from tests.odd_rows import BUSY, HIDDEN, QUOTED
 from tillwatch.sources.csv_files import publish_csv
 from tillwatch.sources.csv_folder import CsvFolder
+from tillwatch.sources.locations import Location
 from tillwatch.sources.tables import Tables
 
 TEXTS = [None, "", " ", " a ", "a,b", '"', 'q"x', "b\\", "l\nf", "c\rr", "cr\r\nlf", "#c", "ñ€"]
-FILE_NAMES = [BUSY, HIDDEN, ".dot", "a:b", "%41 [x]{y}*?#'", "_%41=\\", "file_name=q", ""]
+FILE_NAMES = [
+    BUSY,
+    HIDDEN,
+    ".dot",
+    "a:b",
+    "%41 [x]{y}*?#'",
+    "_%41=\\",
+    "file_name=q",
+    "~41",
+    "_ñ ~",
+    "",
+]
+
+
+@pytest.fixture(params=["own locale", "ASCII locale"])
+def either_locale(request, monkeypatch):
+    if request.param == "ASCII locale":
+        monkeypatch.setattr(Location, "keeps_accents", lambda location: False)
 
 
 def test_writing_and_reading_change_no_value(spark, output):
@@ -22,7 +40,9 @@ def test_writing_and_reading_change_no_value(spark, output):
         assert part.read_bytes().startswith(b"\xef\xbb\xbffirst,t,tpv,x,flag,last\n")
 
 
-def test_outputs_give_their_exact_names_back_and_empty_ones_hold_a_header(spark, output):
+def test_outputs_give_their_exact_names_back_and_empty_ones_hold_a_header(
+    spark, output, either_locale
+):
     names = [f"{name}.csv" for name in [*FILE_NAMES, QUOTED, BUSY.lower()]]
     rows = frame(spark, "file_name STRING, n INT, m INT", [(name, 1, 2) for name in names])
     wanted = frame(spark, "file_name STRING", zip([*names, "nothing.csv"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from tests.compare import plan_of
-from tillwatch.operators import joins, ordering
+from tillwatch.operators import joins, ordering, partitioning
 
 N_ROWS = 6000
 
@@ -62,7 +62,8 @@ def test_positions_run_on_across_ranges(facts, no_broadcast):
     assert "SinglePartition" not in plan_of(ranked)
 
 
-def test_running_totals_carry_over_when_a_key_spans_ranges(facts, no_broadcast):
+@pytest.mark.parametrize("most_rows", [N_ROWS, 10**9])
+def test_running_totals_carry_over_when_a_key_spans_ranges(facts, no_broadcast, most_rows):
     keyed = facts.dropna()
     rows = values(keyed, "key", "id", "v")
     expected = [
@@ -70,5 +71,12 @@ def test_running_totals_carry_over_when_a_key_spans_ranges(facts, no_broadcast):
         for key in sorted({row[0] for row in rows})
         for total in accumulate(v for k, _, v in rows if k == key)
     ]
-    running = ordering.with_running_total(keyed, ["key"], ["id"], "v", "total")
+    running = ordering.with_running_total(keyed, ["key"], ["id"], "v", "total", most_rows)
     assert [row[2] for row in values(running, "key", "id", "total")] == expected
+
+
+def test_spread_rows_stay_spread_after_a_join_on_the_same_key(spark, owners, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
+    joined = owners.join(spark.range(40).toDF("key"), "key")
+    assert largest_share(partitioning.spread(joined, "key")) < 0.5

@@ -23,6 +23,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_rows
 from tillwatch import defaults
+from tillwatch.operators import ordering
 from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.locations import Version
 from tillwatch.sources.stored import StoredTable
@@ -137,8 +138,9 @@ def test_bands(spark, odd_dir, output, run_with_a_stop):
     assert ("no payments", "too_few_rows") in values(unscored)
 
 
-@pytest.mark.parametrize("stop_after", ["alerts", "volumes"])
-def test_spikes(spark, odd_dir, output, run_with_a_stop, stop_after):
+@pytest.mark.parametrize(("stop_after", "rows_per_task"), [("alerts", 1000), ("volumes", 1)])
+def test_spikes(spark, odd_dir, output, run_with_a_stop, monkeypatch, stop_after, rows_per_task):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", rows_per_task)
     run_with_a_stop(spikes.alert_on_spikes, stop_after)
     history = run_sql(sql_spec("parts/banded_history"), odd_dir).to_pylist()
     limits = {(row["series_id"], row["txn_date"]): row["lim_sup"] for row in history}

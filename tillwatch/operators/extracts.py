@@ -33,11 +33,10 @@ def extract_group() -> Column:
     return without_suffix("file_name", EXTRACT_SUFFIX).alias("series_id")
 
 
-def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Lay rows out for writing: one sorted part per ``file_name``, or several if it is large."""
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Lay rows out for writing: one part per ``file_name``, or several if it is large."""
     counts = shard_counts(rows, "file_name", ROWS_PER_PART)
-    parts = in_shards(rows, "file_name", counts).drop("_shard")
-    return parts.sortWithinPartitions("file_name", *order)
+    return in_shards(rows, "file_name", counts).drop("_shard")
 
 
 def parsed(lines: DataFrame) -> DataFrame:

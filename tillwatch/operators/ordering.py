@@ -11,12 +11,15 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tillwatch.functions.money import or_zero
 from tillwatch.session import materialize
 
 Order = Sequence[Column | str]
 
+ROWS_PER_TASK = 50_000
+
 
 def with_running_count(rows: DataFrame, order: Order, count: Column, name: str) -> DataFrame:
     """Add the sum of ``count`` over the whole table, up to each row. ``order`` must be unique."""
@@ -24,7 +27,8 @@ def with_running_count(rows: DataFrame, order: Order, count: Column, name: str)
     subtotals = dict(ranged.groupBy("_range").agg(F.sum(count)).collect())
     counts = [subtotals.get(number, 0) for number in range(max(subtotals, default=0))]
     before = F.lit(list(accumulate(counts, initial=0)))[F.col("_range")]
-    return ranged.withColumn(name, before + F.sum(count).over(_so_far([], order))).drop("_range")
+    total = before + F.sum(count).over(_so_far(["_range"], order))
+    return ranged.withColumn(name, total).drop("_range")
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -33,14 +37,19 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, most_rows: int
 ) -> DataFrame:
-    """Add the sum of ``value`` within ``keys``, up to each row."""
+    """Add the sum of ``value`` within ``keys``, up to each row.
+
+    ``most_rows`` is the size of the largest key. Ranges are needed only if that overloads a task.
+    """
+    if most_rows <= ROWS_PER_TASK:
+        return rows.withColumn(name, F.sum(value).over(_so_far(keys, order)))
     ranged = _in_ranges(rows, [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy(*keys, "_range").agg(F.sum(value).alias("_before"))
     offsets = subtotals.withColumn("_before", or_zero(F.sum("_before").over(earlier)))
-    total = F.col("_before") + F.sum(value).over(_so_far(keys, order))
+    total = F.col("_before") + F.sum(value).over(_so_far([*keys, "_range"], order))
     return ranged.join(offsets, [*keys, "_range"]).withColumn(name, total).drop("_range", "_before")
 
 
@@ -49,6 +58,6 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def _so_far(keys: Sequence[str], order: Order):
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
-    return in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,7 +13,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     usual = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(usual, 2 * spark.sparkContext.defaultParallelism), *keys)
+    # With exactly the usual number, Spark would reuse a join's shuffle and then merge its tasks.
+    return rows.repartition(max(usual, 2 * spark.sparkContext.defaultParallelism) - 1, *keys)
 
 
 def shard_counts(rows: DataFrame, key: str, rows_per_shard: int) -> DataFrame:

@@ -29,7 +29,7 @@ def bucket_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
         buckets = series.bucket_volumes(extracts.well_formed(lines), "file_name", "client")
         rows = buckets.select("file_name", "txn_date", "client", "tpv")
         StoredTable(spark, f"{output}/quarantine").replace(extracts.malformed(lines))
-        written = CsvFolder.publish(extracts.in_file_order(rows, "txn_date", "client"), output)
+        written = CsvFolder.publish(extracts.in_parts(rows), output)
     return written.read(CLIENT_SERIES_SCHEMA)
 
 
@@ -75,7 +75,6 @@ def bucket_groups(
     rows = extracts.well_formed(extracts.parsed(source.data_lines()))
     buckets = series.bucket_volumes(rows, "file_name", rule=BucketRule.NEAREST)
     complete = series.with_placeholders(buckets, source.name_table(), local_time(clock))
-    ordered = spread(complete, "file_name").sortWithinPartitions("file_name", "txn_date")
-    written = CsvFolder.publish(ordered, output)
+    written = CsvFolder.publish(spread(complete, "file_name"), output)
     columns = ["txn_date", "tpv", "is_placeholder"]
     return written.read(GROUP_SERIES_SCHEMA).select(extract_group(), *columns)

@@ -7,10 +7,9 @@ their output's name in the column ``file_name``.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,9 @@ from tillwatch.functions.text import percent_decoded, without_suffix
 from tillwatch.operators.partitioning import spread
 from tillwatch.session import scratch_folder
 from tillwatch.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
-from tillwatch.sources.hidden_files import OUTPUT_PREFIX, copy_as_outputs, is_hidden, is_hidden_name
+from tillwatch.sources.hidden_files import copy_as_outputs, is_hidden, is_hidden_name
 from tillwatch.sources.locations import Location, Version
+from tillwatch.sources.output_names import OUTPUT_PREFIX, name_of_folder, spelt, unspelt
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -39,8 +39,7 @@ class CsvFolder:
         self.location = Location(spark, path)
         self.suffix = suffix
         self._prefix = urlsplit(self.location.uri).path + "/"
-        if not self.location.keeps_accents():
-            warnings.warn("Names with accents will be lost. Start Spark in a UTF-8 locale.")
+        self._in_ascii = not self.location.keeps_accents()
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str, suffix: str = ".csv") -> CsvFolder:
@@ -58,6 +57,7 @@ class CsvFolder:
     ) -> CsvFolder:
         """Write the next version of ``output``, with one output per ``file_name`` of ``rows``.
 
+        Each partition of ``rows`` gives one part per name, sorted by its columns in order.
         Those of ``names`` that have no rows get an output that holds only the header.
         """
         version = Version.begin(Location(rows.sparkSession, output))
@@ -102,7 +102,7 @@ class CsvFolder:
         mirror.location.make_folder()
 
         def reveal() -> None:
-            hidden = set(filter(is_hidden, self._plain_names(self.location.listing())))
+            hidden = self._hidden_names(self.location.listing())
             copy_as_outputs(self.location, hidden.difference(mirror.names()), mirror.location)
 
         def reader() -> Reader:
@@ -120,9 +120,16 @@ class CsvFolder:
         files = [name for name, is_folder in listing.items() if not is_folder]
         return [name for name in files if name.endswith(self.suffix)]
 
+    def _hidden_names(self, listing: Mapping[str, bool]) -> set[str]:
+        return {
+            name
+            for name in self._plain_names(listing)
+            if is_hidden(name) or (self._in_ascii and not name.isascii())
+        }
+
     def _written_names(self, listing: Mapping[str, bool]) -> list[str]:
         return [
-            unquote(name.removeprefix(OUTPUT_PREFIX))
+            name_of_folder(name)
             for name, is_folder in listing.items()
             if is_folder and name.startswith(OUTPUT_PREFIX) and name.endswith(self.suffix)
         ]
@@ -135,9 +142,9 @@ class CsvFolder:
             yield self._scan_written(reader(), schema)
         if plain or not written:
             yield self._scan_plain(reader(), schema)
-        if any(map(is_hidden, plain)):
+        if hidden := self._hidden_names(listing):
             mirror = CsvFolder(self.spark, scratch_folder(self.spark, "hidden-files"), self.suffix)
-            copy_as_outputs(self.location, filter(is_hidden, plain), mirror.location)
+            copy_as_outputs(self.location, hidden, mirror.location)
             yield mirror._scan_written(reader(), schema)
 
     def _scan_written(self, reader: Reader, schema: str) -> DataFrame:
@@ -145,7 +152,7 @@ class CsvFolder:
         rows = parts.schema(f"{schema}, file_name STRING").load(self.location.path)
         is_inside = F.col("_metadata.file_path").contains(self._prefix + OUTPUT_PREFIX)
         wanted = rows.where(is_inside & F.col("file_name").endswith(self.suffix))
-        return wanted.select("file_name", *rows.columns[:-1])
+        return wanted.select(unspelt(F.col("file_name")).alias("file_name"), *rows.columns[:-1])
 
     def _scan_plain(self, reader: Reader, schema: str) -> DataFrame:
         """Spark applies the filter to its listing, so it opens no other file."""
@@ -158,13 +165,14 @@ class CsvFolder:
 
     def _write(self, rows: DataFrame, names: DataFrame | None, byte_order_mark: bool) -> None:
         columns = [column for column in rows.columns if column != "file_name"]
-        writer = csv_writer(rows.select(*columns, "file_name"), byte_order_mark)
-        writer.partitionBy("file_name").save(self.location.path)
+        folder = spelt(F.col("file_name"), self._in_ascii).alias("file_name")
+        ordered = rows.select(*columns, folder).sortWithinPartitions("file_name", *columns)
+        csv_writer(ordered, byte_order_mark).partitionBy("file_name").save(self.location.path)
         if names is not None:
             titles = [BYTE_ORDER_MARK * byte_order_mark + columns[0], *columns[1:]]
             header = [F.lit(title).alias(column) for title, column in zip(titles, columns)]
             empty = spread(names.join(self.name_table(), "file_name", "left_anti"), "file_name")
-            writer = csv_writer(empty.select(*header, "file_name")).option("header", False)
+            writer = csv_writer(empty.select(*header, folder)).option("header", False)
             writer.partitionBy("file_name").mode("append").save(self.location.path)
 
 

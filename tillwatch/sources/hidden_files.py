@@ -18,8 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column
 
 from tillwatch.sources.locations import Location
-
-OUTPUT_PREFIX = "file_name="
+from tillwatch.sources.output_names import ascii_folder
 
 
 def is_hidden(file_name: str) -> bool:
@@ -52,8 +51,7 @@ def copy_as_outputs(source: Location, file_names: Iterable[str], target: Locatio
                     target_files.open_output_stream(draft) as duplicate,
                 ):
                     shutil.copyfileobj(original, duplicate)
-                escaped = re.sub(r"[%:]", lambda match: quote(match[0]), name)
-                folder = f"{target_path}/{OUTPUT_PREFIX}{escaped}"
+                folder = f"{target_path}/{ascii_folder(name)}"
                 target_files.create_dir(folder)
                 target_files.move(draft, f"{folder}/part-00000.c000.csv")
             yield batch

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,7 @@ class Location:
         self._to_handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._handle = self._to_handle(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = self._files.getUri().getScheme() == "file"
 
     def __truediv__(self, name: str) -> Location:
         child = copy(self)
@@ -39,14 +42,20 @@ class Location:
     def keeps_accents(self) -> bool:
         """On a local disk, the JVM reads and writes names in the encoding of its locale."""
         encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
-        return encoding == "UTF-8" or self._files.getScheme() != "file"
+        return encoding == "UTF-8" or not self._is_local
 
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
     def listing(self) -> dict[str, bool]:
         """Whether each entry is a folder, by name. A folder that is absent has no entries."""
-        entries = self._files.listStatus(self._handle) if self.exists() else []
+        if not self.exists():
+            return {}
+        if self._is_local:
+            # This also finds the names that the JVM cannot spell and silently leaves out.
+            folder = Path(unquote(urlsplit(self.uri).path))
+            return {entry.name: entry.is_dir() for entry in folder.iterdir()}
+        entries = self._files.listStatus(self._handle)
         return {entry.getPath().getName(): entry.isDirectory() for entry in entries}
 
     def make_folder(self) -> None:

@@ -12,9 +12,9 @@ from tillwatch.functions.money import TOTAL_TYPE, money_sum, or_zero
 from tillwatch.functions.times import BucketRule
 from tillwatch.operators.bands import with_bands
 from tillwatch.operators.history import current_forecasts
-from tillwatch.operators.joins import lookup, totals
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import with_running_total
-from tillwatch.operators.payments import VOLUME, counted_live, with_group
+from tillwatch.operators.payments import counted_live, with_group
 from tillwatch.operators.series import SERIES_KEY, added, bucketed
 from tillwatch.session import cached
 from tillwatch.sources.stored import StoredTable, WeeklyTable
@@ -42,12 +42,13 @@ def alert_on_spikes(
 
     def check(arrivals: DataFrame, number: int) -> None:
         with cached(arrivals), cached(_sums_and_gains(arrivals)) as changes:
-            sums = changes.drop("gain")
+            sums = changes.select(*SERIES_KEY, "tpv")
             earlier = volumes.around(sums) if volumes.exists() else sums.limit(0)
             at_risk = _within_reach(changes, earlier, limits)
             if alerts.exists():
                 at_risk = at_risk.join(alerts.read(), SERIES_KEY, "left_anti")
-            alerts.append(_first_crossings(arrivals, at_risk), number)
+            most_rows = changes.agg(F.max("n_payments")).first()[0] or 0
+            alerts.append(_first_crossings(arrivals, at_risk, most_rows), number)
             volumes.merge(sums, added, number)
 
     live = bucketed(counted_live(payments), BucketRule.NEAREST)
@@ -56,8 +57,11 @@ def alert_on_spikes(
 
 
 def _sums_and_gains(arrivals: DataFrame) -> DataFrame:
-    gains = arrivals.withColumn("gain", F.when(F.col("tpv") > 0, F.col("tpv")))
-    return totals(gains, SERIES_KEY, {**VOLUME, "gain": money_sum})
+    return arrivals.groupBy(*SERIES_KEY).agg(
+        money_sum("tpv").alias("tpv"),
+        money_sum(F.when(F.col("tpv") > 0, F.col("tpv"))).alias("gain"),
+        F.count("*").alias("n_payments"),
+    )
 
 
 def _within_reach(changes: DataFrame, earlier: DataFrame, limits: DataFrame) -> DataFrame:
@@ -74,9 +78,9 @@ def _within_reach(changes: DataFrame, earlier: DataFrame, limits: DataFrame) ->
     )
 
 
-def _first_crossings(arrivals: DataFrame, at_risk: DataFrame) -> DataFrame:
+def _first_crossings(arrivals: DataFrame, at_risk: DataFrame, most_rows: int) -> DataFrame:
     watched = lookup(arrivals, at_risk, *SERIES_KEY)
-    running = with_running_total(watched, SERIES_KEY, ARRIVAL_ORDER, "tpv", "in_batch")
+    running = with_running_total(watched, SERIES_KEY, ARRIVAL_ORDER, "tpv", "in_batch", most_rows)
     volume = (F.col("carried") + F.col("in_batch")).cast(TOTAL_TYPE)
     first = F.min(F.struct(*ARRIVAL_ORDER, volume.alias("running_tpv"), "lim_sup"))
     alert = [first[name].alias(name) for name in ALERT_COLUMNS]

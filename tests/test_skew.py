@@ -80,3 +80,14 @@ def test_spread_rows_stay_spread_after_a_join_on_the_same_key(spark, owners, con
     configure("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
     joined = owners.join(spark.range(40).toDF("key"), "key")
     assert largest_share(partitioning.spread(joined, "key")) < 0.5
+
+
+def test_spark_splits_a_salted_key_further_when_it_is_still_too_large(spark, owners, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 64)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    one_key = spark.range(40_000).withColumn("key", F.least("id", F.lit(1)))
+    joined = joins.lookup(one_key, owners, "key")
+    assert len(joined.collect()) == 40_001
+    assert "skew=true" in plan_of(joined)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.catalog import COMMANDS, REPORTS
 from tillwatch.forecasting.serving import with_own_models
+from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.session import build_session
 from tillwatch.sources.csv_files import publish_csv
 from tillwatch.sources.database import Database
@@ -53,7 +54,7 @@ PLAIN_OPTIONS = {
     "files_per_batch": (int, "most files to take in one batch"),
     "every": (minutes, "keep running and trigger every so many minutes"),
 }
-TRAINING_OPTIONS = {"epochs": int, "batch_size": int, "learning_rate": float, "min_updates": int}
+TRAINING_OPTIONS = {"epochs": int, "batch_size": int, "learning_rate": float, "seed": int}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -103,9 +104,9 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
             required = parameter.default is parameter.empty
             add("database", type=Path, required=required, help="file of JDBC settings, key=value")
         case "settings":
+            add("quick", action="store_true", help="start from the settings of a short training")
             for name, kind in TRAINING_OPTIONS.items():
-                default = getattr(parameter.default, name)
-                add(name, type=kind, default=default, help=f"default: {default}")
+                add(name, type=kind, help=f"default: {getattr(parameter.default, name)}")
         case name if parameter.default is parameter.empty:
             add(name, type=PLAIN_OPTIONS[name][0], required=True, help=PLAIN_OPTIONS[name][1])
         case name:
@@ -130,7 +131,8 @@ def _value_of(parameter: inspect.Parameter, options: Namespace, spark: SparkSess
         case "database":
             return options.database and Database.from_settings(options.database.read_text())
         case "settings":
-            chosen = {name: getattr(options, name) for name in TRAINING_OPTIONS}
-            return replace(parameter.default, **chosen)
+            given = {name: getattr(options, name) for name in TRAINING_OPTIONS}
+            chosen = {name: value for name, value in given.items() if value is not None}
+            return replace(QUICK_TRAINING if options.quick else parameter.default, **chosen)
         case name:
             return getattr(options, name, parameter.default)

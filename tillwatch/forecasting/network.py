@@ -7,6 +7,7 @@ Schmidhuber 1997). Only the three gates that matter are held in memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ class TrainingSettings:
     """How a network is shaped and fitted. ``dropout`` holds one rate for each layer's output.
 
     A series too short to yield ``min_updates`` weight updates in ``epochs`` gets more epochs.
+    With ``decay`` the learning rate falls evenly to zero, which lets a short run settle.
     """
 
     units: tuple[int, int, int] = (90, 30, 15)
@@ -36,6 +38,7 @@ class TrainingSettings:
     epochs: int = 100
     batch_size: int = 1
     learning_rate: float = 0.001
+    decay: bool = False
     min_updates: int = 0
     seed: int = 42
 
@@ -97,8 +100,11 @@ class Network:
         pieces = np.split(flat, np.cumsum([matrix.size for matrix in self.weights]))
         learner = Network([piece.reshape(m.shape) for piece, m in zip(pieces, self.weights)])
         mean, square = np.zeros_like(flat), np.zeros_like(flat)
+        per_epoch = math.ceil(len(labels) / settings.batch_size)
+        epochs = max(settings.epochs, math.ceil(settings.min_updates / per_epoch))
+        batches = _batches(len(labels), per_epoch, epochs, random)
 
-        for update, batch in enumerate(_batches(len(labels), settings, random), start=1):
+        for update, batch in enumerate(batches, start=1):
             masks = [
                 _dropout_mask((len(layer) // 3, len(batch)), rate, random)
                 for layer, rate in zip(self.weights, settings.dropout)
@@ -108,6 +114,8 @@ class Network:
             mean += (1 - BETA_1) * (gradient - mean)
             square += (1 - BETA_2) * (gradient * gradient - square)
             rate = settings.learning_rate * (1 - BETA_2**update) ** 0.5 / (1 - BETA_1**update)
+            if settings.decay:
+                rate *= 1 - (update - 1) / (epochs * per_epoch)
             flat -= rate * mean / (np.sqrt(square) + EPSILON)
         return Network([matrix.astype(np.float64) for matrix in learner.weights])
 
@@ -136,10 +144,9 @@ def _with_ones(inputs: np.ndarray) -> np.ndarray:
     return np.concatenate([inputs, np.ones((len(inputs), 1), inputs.dtype)], axis=1)
 
 
-def _batches(n_rows: int, settings: TrainingSettings, random: np.random.Generator):
+def _batches(n_rows: int, per_epoch: int, epochs: int, random: np.random.Generator):
     """Row numbers of each batch. Batches are evened out, so that none is a noisy remainder."""
-    per_epoch = -(-n_rows // settings.batch_size)
-    for _ in range(max(settings.epochs, -(-settings.min_updates // per_epoch))):
+    for _ in range(epochs):
         yield from np.array_split(random.permutation(n_rows), per_epoch)
 
 

@@ -29,7 +29,7 @@ def range_aggregates(
 
 
 def range_start(column: str = "tpv") -> Column:
-    return F.expr(_start(column))
+    return F.col(f"{column}_min").cast("double")
 
 
 def range_width(column: str = "tpv") -> Column:
@@ -40,12 +40,12 @@ def range_width(column: str = "tpv") -> Column:
 def scaled(column: str, range_of: str | None = None) -> Column:
     """``column`` within its own range or that of another column. Nothing is clipped."""
     range_of = range_of or column
-    return F.expr(f"(double({column}) - {_start(range_of)}) / {_width(range_of)}")
+    return F.expr(f"double({column} - {range_of}_min) / {_width(range_of)}")
 
 
 def unscaled(column: str) -> Column:
     """A scaled volume in money again."""
-    return F.expr(f"{column} * {_width('tpv')} + {_start('tpv')}")
+    return F.expr(f"{column} * {_width('tpv')} + double(tpv_min)")
 
 
 def feature_vector(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
@@ -53,9 +53,5 @@ def feature_vector(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
     return F.array(*[scaled(column) for column in inputs])
 
 
-def _start(column: str) -> str:
-    return f"double({column}_min)"
-
-
 def _width(column: str) -> str:
     return f"if({column}_max = {column}_min, 1, double({column}_max - {column}_min))"

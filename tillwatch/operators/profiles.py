@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -46,7 +47,7 @@ def with_cluster(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 8) ->
         return profiles.withColumn("cluster", place.cast("int") - 1)
 
     vector = array_to_vector(F.col("shares"))
-    laid_out = distinct.repartition(-(-n_points // PROFILES_PER_TASK), "shares")
+    laid_out = distinct.repartition(math.ceil(n_points / PROFILES_PER_TASK), "shares")
     points = materialize(laid_out.sortWithinPartitions("shares").withColumn("features", vector))
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:

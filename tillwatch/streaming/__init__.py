@@ -2,5 +2,6 @@
 
 Each job keeps its checkpoint and its tables in one output folder and resumes from there. A batch
 that is replayed after a stop changes nothing. With ``every`` a job triggers at that interval until
-it is stopped; without, it takes in what has arrived and ends.
+it is stopped; without, it takes in what has arrived and ends. Merchants, the registry and the
+stored models are taken as they are when a job starts.
 """

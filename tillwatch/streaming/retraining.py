@@ -1,9 +1,9 @@
 """Forecasting from the stream while networks that have gone stale are retrained and swapped in.
 
-After each batch a changed group's model is judged on the group's last three days of complete
-buckets. It is stale if it does worse there than the mean of the earlier buckets, or if the group
-has none. A new network is then trained on those earlier buckets, and takes over from the next
-batch if it does better on the same three days.
+Whenever a batch opens a new day for a group, its model is judged on its last 36 complete buckets.
+The model is stale if it does worse there than the mean of the earlier buckets, or if the group has
+none. A new network is then trained on those earlier buckets, and takes over from the next batch if
+it does better on the same 36.
 
 The output folder holds ``series``, ``forecasts`` and ``models``, the last with every network that
 took over, its scaler, and the errors that decided it.
@@ -93,7 +93,12 @@ def _marked_rows(series: DataFrame, changes: DataFrame) -> DataFrame:
     """The lagged rows of changed groups. A group's newest bucket may be open, so it has no role."""
     lagged = features.with_lags(series.join(changes, "series_id", "left_semi"), "series_id")
     age = F.row_number().over(newest_first("series_id")) - 1
-    roles = {"is_judged": age.between(1, JUDGED_ROWS), "is_train": age > JUDGED_ROWS}
+    day = F.col("txn_date").cast("date")
+    roles = {
+        "is_judged": age.between(1, JUDGED_ROWS),
+        "is_train": age > JUDGED_ROWS,
+        "opens_day": day > F.lead(day).over(newest_first("series_id")),
+    }
     changed = changes.select(*SERIES_KEY, F.lit(True).alias("is_changed"))
     marked = lagged.withColumns(roles).join(changed, SERIES_KEY, "left").fillna(False)
     return marked.select(*SERIES_KEY, "tpv", *MODEL_INPUTS, *roles, "is_changed")
@@ -135,6 +140,7 @@ def _stale_groups(rows: DataFrame, served: DataFrame) -> DataFrame:
         rows.withColumn("mean", mean)
         .groupBy("series_id")
         .agg(
+            F.bool_or(F.col("is_changed") & F.col("opens_day")).alias("is_due"),
             F.count_if("is_train").alias("n_train"),
             F.max(F.when(F.col("is_train"), F.col("txn_date"))).alias("trained_until"),
             mean_square(error_of_mean).alias("mean_mse"),
@@ -145,7 +151,7 @@ def _stale_groups(rows: DataFrame, served: DataFrame) -> DataFrame:
     is_stale = F.col("former_mse").isNull() | (F.col("former_mse") > F.col("mean_mse"))
     return (
         yardsticks.join(errors, "series_id", "left")
-        .where(is_stale & (F.col("n_train") >= MIN_TRAINING_ROWS))
+        .where(F.col("is_due") & is_stale & (F.col("n_train") >= MIN_TRAINING_ROWS))
         .select("series_id", "trained_until", "former_mse")
     )
 

@@ -5,13 +5,13 @@ import pytest
 
 from tests.builders import at, sale, values
 from tillwatch import cli
-from tillwatch.catalog import COMMANDS, JOBS, REPORTS
+from tillwatch.catalog import COMMANDS, JOBS, REPORTS, STREAM_REPORTS
 from tillwatch.operators.history import errors
 from tillwatch.sources.stored import StoredTable
 
 
 def test_every_command_has_its_own_name_and_help(capsys):
-    assert len(COMMANDS) == len(JOBS) + len(REPORTS)
+    assert len(COMMANDS) == len(JOBS) + len(REPORTS) + len(STREAM_REPORTS)
     parser = cli.build_parser()
     for arguments in [[], *[[name] for name in COMMANDS]]:
         with pytest.raises(SystemExit, match="0"):

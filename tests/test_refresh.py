@@ -44,6 +44,26 @@ def test_reports_read_the_history_that_a_refresh_left_among_the_tables(spark, ta
     assert_same_rows(alarms.publish_alarm_feed(spark, tables.folder), feed(flagged))
 
 
+def test_a_refresh_builds_on_imported_band_files(spark, tables_of, tmp_path):
+    lines = [
+        "\ufefftxn_date,tpv_predict,lim_inf,lim_sup,tpv_real,floor,in_flag",
+        "2023-10-01 00:00:00,99.0,,,5.0,24.75,False",
+        "2023-10-01 02:00:00,20.0,10.0,30.0,,5.0,False",
+        "2023-10-01 00:00:00,10.0,2.5,20.0,9.0,2.5,True",
+        "2023-10-01 04:00:00,30.0,20.0,40.0,50.0,7.5,False",
+    ]
+    (tmp_path / "_a group.csv").write_bytes("\r\n".join(lines).encode())
+    tables = tables_of()
+    history.import_band_files(spark, str(tmp_path), f"{tables.folder}/forecast_history")
+    columns = ["series_id", "tpv_predict", "lim_sup", "tpv_real", "in_flag"]
+    for clock in (defaults.CLOCK, defaults.CLOCK + TWO_HOURS):
+        assert values(refresh.refresh(tables, tables.folder, clock), *columns) == [
+            ("_a group", 10, 20, 9, True),
+            ("_a group", 20, 30, 0, False),
+            ("_a group", 30, 40, 50, False),
+        ]
+
+
 def test_catching_up_equals_running_each_refresh_in_turn(odd, tmp_path):
     for back in (2, 1, 0):
         clock = defaults.CLOCK - TWO_HOURS * back

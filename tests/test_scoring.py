@@ -64,6 +64,17 @@ def test_a_network_survives_being_turned_into_a_row_and_back(spark):
     assert all(np.array_equal(*pair) for pair in zip(network.weights, again.weights, strict=True))
 
 
+def test_a_network_trained_elsewhere_is_taken_over_without_its_recurrent_weights():
+    name, *layers, dense_kernel, dense_bias = MODELS["a"]
+    arrays = []
+    for kernel, bias in zip(layers[::2], layers[1::2]):
+        arrays += [np.array(kernel), np.ones((len(bias) // 4, len(bias))), np.array(bias)]
+    arrays += [np.array([dense_kernel]).T, np.array([dense_bias])]
+    assert weights.from_layer_weights(name, arrays) == MODELS["a"]
+    with pytest.raises(ValueError):
+        weights.from_layer_weights(name, arrays[3:])
+
+
 def test_publishing_keeps_every_weight_and_replaces_only_the_same_groups(spark, odd, output):
     publish_models(odd, output)
     moved = frame(spark, SCHEMAS["registry"], [("C", HIDDEN, "model_b")])

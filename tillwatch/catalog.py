@@ -50,6 +50,7 @@ JOBS = (
     refresh.catch_up,
     consistent_refresh.consistent_backfill,
     consistent_refresh.consistent_refresh,
+    history.import_band_files,
     history.compact_history,
     history.update_actuals,
     history.merge_daily_loads,
@@ -116,4 +117,9 @@ REPORTS = (
     diagnostics.rank_stored_models,
 )
 
-COMMANDS = {function.__name__.replace("_", "-"): function for function in (*JOBS, *REPORTS)}
+# These report on the output folder of a stream, not on the input tables.
+STREAM_REPORTS = (silences.silences_at, retraining.served_bands)
+
+COMMANDS = {
+    function.__name__.replace("_", "-"): function for function in (*JOBS, *REPORTS, *STREAM_REPORTS)
+}

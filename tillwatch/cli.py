@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
@@ -12,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.catalog import COMMANDS, REPORTS
+from tillwatch.catalog import COMMANDS, JOBS
 from tillwatch.forecasting.serving import with_own_models
 from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.session import build_session
@@ -39,7 +40,7 @@ def minutes(text: str) -> timedelta:
 
 # The parameters that are passed on as they are parsed, with their type and meaning.
 PLAIN_OPTIONS = {
-    "folder": (str, "folder of CSV files, or the output of the job that wrote them"),
+    "folder": (str, "folder to read: CSV files, or the output of another job"),
     "query": (str, "Spark SQL, such as SELECT count(*) FROM {merchants}"),
     "start": (moment, "first time to include"),
     "end": (moment, "first time to leave out"),
@@ -60,15 +61,17 @@ TRAINING_OPTIONS = {"epochs": int, "batch_size": int, "learning_rate": float, "s
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a session of its own unless one is given."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     spark = spark or build_session()
     function = COMMANDS[options.command]
     parameters = inspect.signature(function).parameters.values()
     result = function(*[_value_of(parameter, options, spark) for parameter in parameters])
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif function in REPORTS and options.csv:
+    elif function not in JOBS and options.csv:
         publish_csv(result, options.output, byte_order_mark=True)
-    elif function in REPORTS:
+    elif function not in JOBS:
         StoredTable(spark, options.output).replace(result)
 
 
@@ -81,7 +84,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--output", required=True, help="folder for the results")
         for parameter in inspect.signature(function).parameters.values():
             _add_options(command, parameter)
-        if function in REPORTS:
+        if function not in JOBS:
             command.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     return parser
 

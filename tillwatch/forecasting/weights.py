@@ -7,6 +7,7 @@ forget, candidate and output gates. The forget gate has no effect on a single ti
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -52,6 +53,19 @@ def with_network(row: pa.Table, network: Network) -> pa.Table:
     return row.append_column("dense_bias", pa.array([dense_bias]))
 
 
+def from_layer_weights(name: str, arrays: Sequence[np.ndarray]) -> tuple:
+    """A row of ``forecast_models`` for a network that was trained elsewhere.
+
+    ``arrays`` are in the order of Keras' ``get_weights``: kernel, recurrent kernel and bias of each
+    LSTM layer, then the kernel and the bias of the output.
+    """
+    *lstm, dense_kernel, dense_bias = arrays
+    if len(lstm) != 3 * len(LAYERS):
+        raise ValueError(f"Model {name!r} does not have three LSTM layers and one output layer.")
+    layers = [array.tolist() for pair in zip(lstm[0::3], lstm[2::3]) for array in pair]
+    return name, *layers, dense_kernel.ravel().tolist(), dense_bias.item()
+
+
 def weight_count() -> Column:
     """How many numbers a row's kernels and biases hold."""
     layers = [f"(size({kernel}) + 1L) * size({bias})" for kernel, bias in LAYERS]

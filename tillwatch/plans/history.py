@@ -9,13 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import defaults
+from tillwatch.functions.text import without_suffix
 from tillwatch.functions.times import BucketRule, local_time
 from tillwatch.operators import history, payments, series
 from tillwatch.session import cached, scratch_folder
+from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import Tables
 
 LOAD_MEASURES = {**payments.VOLUME_AND_COUNT, "last_recorded_at": F.max}
+BAND_FILE_SCHEMA = """
+    txn_date TIMESTAMP_NTZ, tpv_predict DOUBLE, lim_inf DOUBLE, lim_sup DOUBLE, tpv_real DOUBLE,
+    floor_value DOUBLE, in_flag BOOLEAN"""
+
+
+def import_band_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Start a forecast history from band histories that were kept as one ``<group>.csv`` each.
+
+    A file's columns are time, prediction, both limits, actual, floor and flag. Only predictions and
+    actuals are kept. Of repeated times, the line that comes last is valid.
+    """
+    lines = CsvFolder.newest(spark, folder).read(BAND_FILE_SCHEMA)
+    rows = lines.withColumn("row_id", F.monotonically_increasing_id()).dropna(subset="txn_date")
+    imported = rows.select(
+        "row_id",
+        without_suffix("file_name", ".csv").alias("series_id"),
+        "txn_date",
+        *history.VALUES,
+        F.col("txn_date").alias("run_at"),
+    )
+    return StoredTable(spark, output).replace(imported).read()
 
 
 def compact_history(tables: Tables, output: str) -> DataFrame:

@@ -151,11 +151,12 @@ def _merge_into_history(
     tables: Tables, stored: WeeklyTable, forecasts: DataFrame, mark: str | None = None
 ) -> None:
     fresh = forecasts.withColumn("is_seed", F.lit(False))
-    if stored.exists():
+    earlier = stored.read() if stored.exists() else tables.forecast_history
+    # A history that another job left in this folder is not kept by week yet, so it is a seed too.
+    if "is_seed" in earlier.columns:
         stored.merge(fresh, history.with_newer, mark)
     else:
-        seed = tables.forecast_history.withColumn("is_seed", F.lit(True))
-        stored.replace(history.with_newer(seed, fresh), mark)
+        stored.replace(history.with_newer(earlier.withColumn("is_seed", F.lit(True)), fresh), mark)
 
 
 def _series_as_of(tables: Tables, clocks: Sequence[datetime]) -> DataFrame:

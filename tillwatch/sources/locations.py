@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -128,6 +129,7 @@ class Version:
 
     def commit(self, **notes: object) -> None:
         (self.location / COMMIT_FILE).write_text(json.dumps(notes))
+        logging.getLogger(__name__).info("Committed %s", self.location.path)
 
     def notes(self) -> dict:
         return json.loads((self.location / COMMIT_FILE).read_text())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,17 +57,17 @@ class StoredTable:
         """The table as it is now. Later changes do not affect the returned frame."""
         return self._read(lambda folder: True)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> StoredTable:
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> Self:
         return self._commit(rows, lambda folder: True, mark)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> StoredTable:
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> Self:
         return self._commit(rows, lambda folder: False, mark)
 
-    def merge(self, changes: DataFrame, combine: Combine, mark: Mark | None = None) -> StoredTable:
+    def merge(self, changes: DataFrame, combine: Combine, mark: Mark | None = None) -> Self:
         """Store ``combine(stored rows, changes)``. The first changes are stored as they are."""
         return self.replace(combine(self.read(), changes) if self.exists() else changes, mark)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> StoredTable:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> Self:
         """Add ``rows`` in place of all stored rows with the same ``keys``."""
         return self.merge(rows, partial(upserted, keys=keys), mark)
 
@@ -82,7 +83,7 @@ class StoredTable:
 
     def _notes(self) -> dict:
         newest = Version.newest(self.location)
-        return newest.notes() if newest else {"schema": None, "folders": [], "mark": None}
+        return {"schema": None, "folders": [], "mark": None, **(newest.notes() if newest else {})}
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         notes = self._notes()
@@ -94,7 +95,7 @@ class StoredTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, replaces: Callable[[str], bool], mark: Mark | None):
+    def _commit(self, rows: DataFrame, replaces: Callable[[str], bool], mark: Mark | None) -> Self:
         if not self.has_reached(mark):
             before = self._notes()
             version = Version.begin(self.location)
@@ -128,7 +129,7 @@ class WeeklyTable(StoredTable):
         weeks = _week_folders(changes)
         return self._read(lambda folder: _base_name(folder) in weeks)
 
-    def merge(self, changes: DataFrame, combine: Combine, mark: Mark | None = None) -> WeeklyTable:
+    def merge(self, changes: DataFrame, combine: Combine, mark: Mark | None = None) -> Self:
         if not self.exists() or self.has_reached(mark):
             return self.replace(changes, mark)
         with cached(changes):
@@ -141,7 +142,7 @@ class WeeklyTable(StoredTable):
                 self._commit(combine(self._read(is_changed), changes), is_changed, mark)
         return self
 
-    def replace_since(self, cutoff: datetime, rows: DataFrame) -> WeeklyTable:
+    def replace_since(self, cutoff: datetime, rows: DataFrame) -> Self:
         """Put ``rows`` in place of everything stored from ``cutoff`` on."""
 
         def is_recent(folder: str) -> bool:

@@ -67,9 +67,9 @@ def forecast_and_retrain(
     return on_changed_buckets(payments, tables, BucketRule.FLOOR, output, every, step)
 
 
-def served_bands(spark: SparkSession, output: str) -> DataFrame:
-    """The stream's forecasts with limits and flags, and the ``model_name`` behind each."""
-    forecasts = WeeklyTable(spark, f"{output}/forecasts").read().dropna(subset="tpv_predict")
+def served_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts in a stream's output ``folder``, with limits, flags and their model."""
+    forecasts = WeeklyTable(spark, f"{folder}/forecasts").read().dropna(subset="tpv_predict")
     return with_bands(forecasts).select("series_id", *BAND_COLUMNS, "model_name", "is_retrained")
 
 

@@ -46,13 +46,13 @@ def track_silences(
     return runs.start(arrivals, track, output, every)
 
 
-def silences_at(spark: SparkSession, output: str, clock: datetime = defaults.CLOCK) -> DataFrame:
-    """All ended silences, and those still open at ``clock``.
+def silences_at(spark: SparkSession, folder: str, clock: datetime = defaults.CLOCK) -> DataFrame:
+    """The ended silences in a stream's output ``folder``, and those still open at ``clock``.
 
     Open ones are measured here, so they show even when no payment at all triggers a batch.
     """
-    pauses = StoredTable(spark, f"{output}/open").read()
-    ended = StoredTable(spark, f"{output}/closed").read()
+    pauses = StoredTable(spark, f"{folder}/open").read()
+    ended = StoredTable(spark, f"{folder}/closed").read()
     return ended.unionByName(_too_long(pauses, local_time(clock)))
 
 

@@ -39,7 +39,8 @@ def test_rows_are_scored_by_their_own_model_or_not_at_all(spark, either_path, pe
     assert [row[1] for row in values(scored, "n", "prediction")] == pytest.approx(expected)
 
 
-def test_no_shard_holds_much_of_a_hot_key(spark):
+def test_no_shard_holds_much_of_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(shards, "COPIES_PER_TASK", 4)
     rows = spark.range(3000).withColumn("key", F.least(F.col("id"), F.lit(5)))
 
     def measure(shard: pa.Table, model: pa.Table) -> pa.Table:

@@ -42,6 +42,7 @@ def test_lookup_broadcasts_only_what_fits_and_otherwise_salts(facts, owners, con
     salted = joins.lookup(facts, owners, "key", how=how)
     assert "Broadcast" not in plan_of(salted)
     assert values(salted) == expected
+    assert values(joins.lookup(facts, owners, "key", how=how, wide=True)) == expected
     assert largest_share(salted) < 0.25 < 0.5 <= largest_share(facts.join(owners, "key", how))
 
 

@@ -13,6 +13,8 @@ from tillwatch.operators.partitioning import in_shards, shard_counts, spread
 
 Work = Callable[[pa.Table, pa.Table], pa.Table]
 
+COPIES_PER_TASK = 256
+
 
 def per_shard(
     rows: DataFrame,
@@ -33,10 +35,18 @@ def per_shard(
         copies = models.withColumn("_shard", F.lit(0))
     else:
         counts = shard_counts(rows, key, rows_per_shard)
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         shards = in_shards(rows, key, counts)
-        copies = models.join(counts, key).withColumn("_shard", every_shard).drop("_shards")
+        copies = _one_per_shard(models.join(counts, key), key)
     # Fresh column identities, because a cogroup rejects two sides that share any.
     copies = spread(copies.toDF(*copies.columns), key, "_shard")
     together = shards.groupBy(key, "_shard").cogroup(copies.groupBy(key, "_shard"))
     return together.applyInArrow(work, schema)
+
+
+def _one_per_shard(models: DataFrame, key: str) -> DataFrame:
+    """Copy in two steps, so that no single task writes all the copies of a much used model."""
+    last = F.col("_shards") - 1
+    starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))
+    runs = spread(models.withColumn("_first", F.explode(starts)), key, "_first")
+    shards = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_TASK - 1, last))
+    return runs.withColumn("_shard", F.explode(shards)).drop("_first", "_shards")

@@ -20,16 +20,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner", wide: bool = False
+) -> DataFrame:
     """An inner or left join for rows that have to stay apart.
 
     A small dimension is broadcast. Otherwise each key's rows are salted over several tasks, which
-    also works in streams, and in batch Spark's skew handling splits them further.
+    also works in streams, and in batch Spark's skew handling splits them further. A ``wide``
+    dimension, such as one of networks, is copied only for the salts that ``rows`` turn out to have.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if wide:
+        copies = dimension.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    else:
+        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

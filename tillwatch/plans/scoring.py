@@ -56,7 +56,8 @@ def publish_models(tables: Tables, output: str) -> DataFrame:
     """
     assigned = GroupModels.with_saved_scalers(tables).assigned()
     check_shapes(tables.forecast_models.join(assigned, "model_name", "left_semi"))
-    entries = lookup(spread(assigned, "series_id"), tables.forecast_models, "model_name")
+    groups = spread(assigned, "series_id")
+    entries = lookup(groups, tables.forecast_models, "model_name", wide=True)
     store = ModelTable(tables.spark, output).upsert(entries, ["series_id"]).read()
     return probed(store.withColumn("n_weights", weight_count()), PROBE).select(
         "series_id", "model_name", "n_weights", unscaled("prediction").alias("probe_tpv")

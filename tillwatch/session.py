@@ -32,12 +32,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the shared checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive executors."""
-    _checkpoint_folder(rows.sparkSession)
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -67,7 +67,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def checkpoint_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -223,11 +223,14 @@ def _verify_rows(pairs: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
     inexact = np.flatnonzero(~is_exact)
     first, last = np.concatenate([opening, inexact]), np.concatenate([closing, inexact])
     is_run, rows = np.arange(len(first)) < len(opening), own.rows[first]
+    origins = pairs["start"].to_numpy()[rows]
+    starts = origins + own.words.starts[own.firsts[first]]
+    ends = origins + own.words.ends[own.firsts[last] + matching.min_words - 1]
     return pa.record_batch(
         {
             **{name: pairs[name].take(rows) for name in DOCUMENT},
-            "start": own.words.starts[own.firsts[first]].astype(np.int32),
-            "end": own.words.ends[own.firsts[last] + matching.min_words - 1].astype(np.int32),
+            "start": starts.astype(np.int32),
+            "end": ends.astype(np.int32),
             "source_id": pa.array(source_ids[rows], mask=~is_run),
             "passage_hash": pa.array(own.passages[first].view(np.int64), mask=is_run),
         }

@@ -42,6 +42,7 @@ IMPLIED_ENDS = (
 # As in browsers, elements nested deeper than this become siblings. Their text stays.
 MAX_DEPTH = 100
 
+TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
 STYLE_RULE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
@@ -56,8 +57,12 @@ class Element:
 
 
 def parse(html: str) -> Element:
+    """As in browsers, a tag or comment that is still open where the page ends shows nothing."""
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    if unfinished := TAG_OPENING.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", ""))
+    builder.feed(html + "<!-- -->" * (html.rfind("<!--") > html.rfind("-->")))
     builder.close()
     return builder.open[0]
 
@@ -101,6 +106,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         style = self.open[-1].style
+        if self.open[-1].tag == "pre" and not self.open[-1].children:
+            data = data.removeprefix("\n")
         if style.get("display") != "none":
             is_invisible = style.get("visibility") in ("hidden", "collapse")
             self._add(" " if is_invisible else data)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, split_words, table, words
-from tillwatch.llm import queries, voronoi
+from tillwatch.llm import queries
 from tillwatch.llm.components import component_roots
-from tillwatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tillwatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillwatch.llm.steps import stored_steps
-from tillwatch.llm.voronoi import TaskSize
+from tillwatch.llm.voronoi import TaskSize, join_regions
 
 
 def shingles(text: str | None, size: int) -> set:
@@ -49,7 +49,7 @@ def test_chains_templates_copies_and_odd_texts(spark, no_broadcast):
     groups = near_duplicate_groups(documents(spark, texts), 4, 0.85, task=TaskSize(members=48))
     sets = [shingles(text, 4) for text in texts]
     expected = list(zip(range(len(texts)), map(len, sets), brute_force(sets, 85)))
-    assert sorted(map(tuple, groups.collect())) == expected
+    assert sorted(map(tuple, groups.drop("copy_of").collect())) == expected
 
 
 @pytest.mark.parametrize("task", [TaskSize(members=1000), TaskSize(members=150)])
@@ -61,12 +61,20 @@ def test_windows_keep_the_links_that_cross_voronoi_cells(spark, task):
     nodes = spark.createDataFrame(rows, "node long, shingles array<long>, n_shingles long")
     members = nodes.selectExpr("0L region", "node", "n_shingles", "0L n_unshared")
     with stored_steps(spark) as store:
-        links = voronoi.join_regions(members, nodes.drop("n_shingles"), Fraction(98, 100), task, store)
+        links = join_regions(members, nodes.drop("n_shingles"), Fraction(98, 100), task, store)
         roots = roots_of(len(sets), links.collect())
     assert roots == brute_force(sets, 98)
     assert 50 < len(set(roots)) < 550
 
 
+def test_all_pairs_of_different_sets_come_with_their_similarity(spark):
+    family = [" ".join(edited(words(90, 1), 1 + seed % 3, seed)) for seed in range(80)]
+    sets = enumerate(shingles(text, 5) for text in family)
+    pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(sets, 2)]
+    found = similar_pairs(documents(spark, family * 2), task=TaskSize(members=32))
+    assert sorted(map(tuple, found.collect())) == [pair for pair in pairs if pair[2] >= 0.8]
+
+
 def test_a_tie_links_and_long_texts_count_whole(spark):
     long, ten = words(150_000, 1), words(10, 2)
     texts = [ten, ten[:8], ten[3:], long, edited(long, 500, 3), long[:100_000] + words(50_000, 4)]

@@ -14,14 +14,15 @@ def component_roots(links: DataFrame, store: Store) -> DataFrame:
     A node's neighbours are only ever reduced to their minimum, so no task gathers them, and a
     chain of n links needs about log n passes.
     """
-    links = store(_downward(links).distinct())
+    links = store(downward(links).distinct())
     while not _are_stars(links):
-        links = store(_small_stars(_large_stars(links)))
+        links = store(_small_stars(store(_large_stars(links, store)), store))
     roots = links.select(F.col("other").alias("node"), "other").distinct()
     return links.unionByName(roots).withColumnRenamed("other", "root")
 
 
-def _downward(links: DataFrame) -> DataFrame:
+def downward(links: DataFrame) -> DataFrame:
+    """The links of two different nodes, each from the larger to the smaller."""
     return links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
@@ -35,17 +36,17 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
+def _large_stars(links: DataFrame, store: Store) -> DataFrame:
     """Moves each node's larger neighbours to the least of the node and its neighbours."""
-    least = _least_neighbours(_both_ways(links)).withColumnRenamed("node", "other")
+    least = store(_least_neighbours(_both_ways(links))).withColumnRenamed("node", "other")
     return links.join(least, "other").select("node", F.col("least").alias("other")).distinct()
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, store: Store) -> DataFrame:
     """Moves each node and its smaller neighbours to the least of them."""
-    least = _least_neighbours(links)
+    least = store(_least_neighbours(links))
     moved = least.union(links.join(least, "node").select("other", "least"))
-    return _downward(moved.withColumnRenamed("least", "other")).distinct()
+    return downward(moved.withColumnRenamed("least", "other")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import chunked_udf, lists, offsets_of, sums
-from tillwatch.llm.components import component_roots
+from tillwatch.llm.components import component_roots, downward
 from tillwatch.llm.corpus import document_key, unused_name, whole_text
-from tillwatch.llm.steps import stored_steps
+from tillwatch.llm.steps import Store, stored_steps
 from tillwatch.llm.voronoi import TaskSize, join_regions
 from tillwatch.llm.words import Words, mix
 from tillwatch.session import as_table
@@ -41,7 +41,9 @@ def near_duplicate_groups(
     text_column: str = "text",
     task: TaskSize = TaskSize(),
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that it reaches.
+    """For each row: ``doc_id``, ``n_shingles``, ``copy_of`` and ``component_id``.
+
+    The last two are the least id with the same set, and the least that links lead to.
 
     A document's set is its distinct shingles of words, with A to Z in lower case, compared by
     64-bit hashes. Fewer words than a shingle make one shingle. Two documents link if their Jaccard
@@ -53,7 +55,38 @@ def near_duplicate_groups(
     links like any other, and a component that has only such rows has a null ``component_id``.
     """
     groups = _groups(docs, shingle_words, similarity, id_column, text_column, task)
-    return groups.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return groups.selectExpr(
+        "key.doc_id", "n_shingles", "copy_of.doc_id AS copy_of", "first.doc_id AS component_id"
+    )
+
+
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    task: TaskSize = TaskSize(),
+) -> DataFrame:
+    """Every link of :func:`near_duplicate_groups`, as ``doc_id``, ``other_id`` and ``similarity``.
+
+    Equal sets appear once, under their ``copy_of``, and each pair once, the smaller id first. A
+    cluster of n near copies has up to n (n - 1) / 2 links, which its group does not need.
+    """
+    threshold, texts = _threshold(similarity, shingle_words), _keyed(docs, id_column, text_column)
+    with stored_steps(docs.sparkSession) as store:
+        *_, nodes = _distinct_sets(texts, shingle_words, threshold, store)
+        members, sets = _first_regions(nodes, threshold, store), nodes.select("node", "shingles")
+        links = join_regions(members, sets, threshold, task, store, every_link=True)
+        ends = nodes.select("node", "key.doc_id", "shingles")
+        pairs = downward(links).distinct().join(ends, "node")
+        pairs = pairs.join(ends.toDF("other", "other_id", "others"), "other")
+        shared = F.size(F.array_intersect("shingles", "others"))
+        ids = F.array_sort(F.array("doc_id", "other_id"))
+        jaccard = shared / (F.size("shingles") + F.size("others") - shared)
+        return as_table(
+            pairs.select(ids[0], ids[1], jaccard).toDF("doc_id", "other_id", "similarity")
+        )
 
 
 def drop_near_duplicates(
@@ -83,38 +116,55 @@ def _groups(
     text_column: str,
     task: TaskSize,
 ) -> DataFrame:
-    """For each row its ``key``, ``n_shingles``, and the key of the ``first`` of its group."""
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The similarity must be above 0 and at most 1, and shingles need words.")
-    texts = docs.select(
-        document_key(id_column, text_column).alias("key"), whole_text(text_column).alias("text")
-    )
+    """Each row's ``key`` and ``n_shingles``, and the keys of its ``copy_of`` and its ``first``."""
+    threshold, texts = _threshold(similarity, shingle_words), _keyed(docs, id_column, text_column)
     with stored_steps(docs.sparkSession) as store:
-        rows = store(_shingled(texts, shingle_words, WITNESS_MARGIN * (1 - threshold)))
-        sets = store(
-            rows.where("n_shingles > 0").groupBy(*DIGEST, "n_shingles").agg(_first("key"))
-        )
-        hopeful = store(_not_isolated(sets, rows, threshold).select(F.col("first").alias("key")))
-        nodes = store(
-            _shingled(texts.join(hopeful, "key", "left_semi"), shingle_words)
-            .dropDuplicates(["key"])
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        members = store(_first_regions(nodes, threshold))
+        rows, sets, nodes = _distinct_sets(texts, shingle_words, threshold, store)
+        members = _first_regions(nodes, threshold, store)
         links = join_regions(members, nodes.select("node", "shingles"), threshold, task, store)
 
         rooted = nodes.join(component_roots(links, store), "node").select("root", "key")
-        firsts = rooted.groupBy("root").agg(_first("key").alias("first_linked"))
+        firsts = store(rooted.groupBy("root").agg(_first("key").alias("first_linked")))
         linked = rooted.join(firsts, "root").select(F.col("key").alias("first"), "first_linked")
-        sets = store(sets.join(linked, "first", "left").drop("n_shingles"))
+        sets = store(sets.join(linked, "first", "left").select(*DIGEST, "first", "first_linked"))
         return as_table(
             rows.join(sets, DIGEST, "left").select(
-                "key", "n_shingles", F.coalesce("first_linked", "first", "key").alias("first")
+                "key",
+                "n_shingles",
+                F.coalesce("first", "key").alias("copy_of"),
+                F.coalesce("first_linked", "first", "key").alias("first"),
             )
         )
 
 
+def _threshold(similarity: float, shingle_words: int) -> Fraction:
+    if not 0 < similarity <= 1 or shingle_words < 1:
+        raise ValueError("The similarity must be above 0 and at most 1, and shingles need words.")
+    return Fraction(similarity).limit_denominator(1_000_000)
+
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    key = document_key(id_column, text_column)
+    return docs.select(key.alias("key"), whole_text(text_column).alias("text"))
+
+
+def _distinct_sets(
+    texts: DataFrame, shingle_words: int, threshold: Fraction, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's digest, each digest's ``first`` row, and the sets that pass the first bound."""
+    rows = store(_shingled(texts, shingle_words, WITNESS_MARGIN * (1 - threshold)))
+    sets = store(
+        rows.where("n_shingles > 0").groupBy(*DIGEST, "n_shingles").agg(_first("key"))
+    )
+    hopeful = store(_not_isolated(sets, rows, threshold).select(F.col("first").alias("key")))
+    nodes = store(
+        _shingled(texts.join(hopeful, "key", "left_semi"), shingle_words)
+        .dropDuplicates(["key"])
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return rows, sets, nodes
+
+
 def _first(key: str) -> Column:
     """The least key, where null ids come last."""
     ranked = F.struct(F.col(key).doc_id.isNull().alias("is_unnamed"), F.col(key).alias("key"))
@@ -161,13 +211,13 @@ def _not_isolated(sets: DataFrame, rows: DataFrame, threshold: Fraction) -> Data
     return sets.join(unshared, "digest", "left").where(_can_spare(n_unshared, threshold))
 
 
-def _first_regions(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+def _first_regions(nodes: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Regions by the second bound, each named after the first node that holds a rare shingle.
 
     Near copies name the same node through most of their shingles, so each is in few regions.
     """
     held = nodes.select("node", F.explode("shingles").alias("shingle"))
-    shared = (
+    shared = store(
         held.groupBy("shingle")
         .agg(F.count("*").alias("n_holders"), F.min("node").alias("region"))
         .where("n_holders > 1")
@@ -177,7 +227,7 @@ def _first_regions(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     by_node = Window.partitionBy("node")
     common_first = by_node.orderBy(F.desc("n_holders"), F.desc("region"))
     size = F.col("n_shingles")
-    return (
+    return store(
         tallies.join(nodes.select("node", "n_shingles"), "node")
         .withColumn("n_unshared", size - F.sum("count").over(by_node))
         .withColumn("n_rarer", size - F.sum("count").over(common_first))

@@ -84,7 +84,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by 4-word shingles at a similarity of 0.85."""
     docs = read_table(spark, folder, "documents")
-    return jaccard_join.near_duplicate_groups(docs, shingle_words=4, similarity=0.85)
+    groups = jaccard_join.near_duplicate_groups(docs, shingle_words=4, similarity=0.85)
+    return groups.drop("copy_of")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +101,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, and whether its label was held out from training."""
-    scored = with_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return scored.select(
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return with_quality(docs, labels).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",

@@ -1,9 +1,9 @@
 """The exact join of sets under the Jaccard distance, by recursive Voronoi regions.
 
 The Jaccard distance is a metric. A few members of a region serve as pivots, and every other member
-belongs to the cell of its nearest pivot. If x lies within r of a member of another cell, then by the
-triangle inequality that cell's pivot is at most 2r further from x than its own. So copying x to
-the cells within that window keeps every link inside some cell, and cells are joined in turn.
+belongs to the cell of its nearest pivot. If x lies within r of a member of another cell, then by
+the triangle inequality that cell's pivot is at most 2r further from x than its own. So copying x
+to the cells within that window keeps every link inside some cell, and cells are joined in turn.
 
 Spark splits the regions that are too large for a task, and tasks go on splitting the rest. Members
 known to be connected carry the same ``ball`` and need not meet again, so a tight cluster of any
@@ -47,31 +47,37 @@ class TaskSize:
 
 
 def join_regions(
-    members: DataFrame, sets: DataFrame, similarity: Fraction, task: TaskSize, store: Store
+    members: DataFrame,
+    sets: DataFrame,
+    similarity: Fraction,
+    task: TaskSize,
+    store: Store,
+    every_link: bool = False,
 ) -> DataFrame:
     """Links of ``node`` and ``other`` that connect all similar members of each ``region``.
 
     ``members`` has ``region``, ``node``, ``n_shingles`` and ``n_unshared``, the number of its
-    shingles that no other node has. ``sets`` has each ``node``'s ``shingles``.
+    shingles that no other node has. ``sets`` has each ``node``'s ``shingles``. With ``every_link``
+    no balls form, and each similar pair is among the links at least once.
     """
     members = members.withColumn("ball", F.col("node"))
     leaves, links = [], []
     while True:
-        members = store(_unsettled_regions(members, task))
+        members = store(_unsettled_regions(members, task, store))
         leaves.append(members.where("n_parts = 1").select("region", *MEMBER))
         large = members.where("n_parts > 1")
         if large.isEmpty():
             break
-        placed = store(_measured_from_pivots(large, sets, similarity))
+        placed = store(_measured_from_pivots(large, sets, similarity, every_link))
         links.append(placed.select("node", F.explode("near_pivots").alias("other")))
         placed = placed.where(F.size("cells") > 0)
-        placed = store(placed.join(_whether_split_pays(placed), "region"))
+        placed = store(placed.join(store(_whether_split_pays(placed)), "region"))
         leaves.append(_tiles(placed.where(~F.col("pays")), similarity, task, store))
         in_cells = placed.where("pays").select("region", F.explode("cells").alias("cell"), *MEMBER)
         members = in_cells.select(F.xxhash64("region", "cell").alias("region"), *MEMBER)
 
     def join_leaf(rows: pa.Table) -> pa.Table:
-        region = _Region(rows.sort_by(PIVOT_ORDER), similarity)
+        region = _Region(rows.sort_by(PIVOT_ORDER), similarity, every_link)
         region.join()
         return region.links()
 
@@ -92,10 +98,11 @@ def cells_of(distances: np.ndarray, radius: float) -> np.ndarray:
 class _Region:
     """The sets of one task, and which of them are known to be connected so far."""
 
-    def __init__(self, rows: pa.Table, similarity: Fraction):
+    def __init__(self, rows: pa.Table, similarity: Fraction, every_link: bool):
         self.nodes, self.balls = rows["node"].to_numpy(), rows["ball"].to_numpy().copy()
         self.sizes = rows["n_shingles"].to_numpy()
         self.similarity, self.radius = similarity, float(1 - similarity)
+        self._every_link, self._pairs = every_link, []
         self._offsets = offsets_of(self.sizes)
         coded = rows["shingles"].combine_chunks().flatten().dictionary_encode()
         self._codes, self._n_codes = coded.indices.to_numpy(), len(coded.dictionary)
@@ -116,7 +123,7 @@ class _Region:
 
     def connect(self, members: np.ndarray) -> None:
         balls = self.balls[members]
-        if balls.min() < balls.max():
+        if balls.min() < balls.max() and not self._every_link:
             self.balls[np.isin(self.balls, balls, kind="sort")] = balls.min()
 
     def join(self) -> None:
@@ -130,24 +137,29 @@ class _Region:
             distances, are_linked = self.measure(pivots, members)
             for near_pivot in are_linked:
                 self.connect(members[near_pivot])
+            if self._every_link:
+                self._pairs.append(self.nodes[members[np.array(np.nonzero(are_linked))]])
             cells = cells_of(distances[:, N_PIVOTS:], self.radius)
             pays = np.square(cells.sum(axis=1)).sum() <= PAIRS_LEFT * len(rest) ** 2
             waiting += [rest[cell] for cell in cells] if pays else [rest]
 
     def links(self) -> pa.Table:
-        return pa.table({"node": self.nodes, "other": self.balls}).filter(self.nodes != self.balls)
+        nodes, others = np.hstack([np.stack([self.nodes, self.balls]), *self._pairs])
+        return pa.table({"node": nodes, "other": others}).filter(nodes != others)
 
 
-def _unsettled_regions(members: DataFrame, task: TaskSize) -> DataFrame:
-    """The members of regions that hold several balls, with the ``n_parts`` that the region needs."""
+def _unsettled_regions(members: DataFrame, task: TaskSize, store: Store) -> DataFrame:
+    """The members of regions that hold several balls, with the ``n_parts`` that a region needs."""
     regions = members.groupBy("region").agg(
         F.ceil(F.sum(task.share())).alias("n_parts"),
         (F.min("ball") < F.max("ball")).alias("is_unsettled"),
     )
-    return members.join(regions.where("is_unsettled").select("region", "n_parts"), "region")
+    return members.join(store(regions.where("is_unsettled").drop("is_unsettled")), "region")
 
 
-def _measured_from_pivots(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _measured_from_pivots(
+    members: DataFrame, sets: DataFrame, similarity: Fraction, every_link: bool
+) -> DataFrame:
     """Each member's ``cells``, the ``near_pivots`` that it links with, and its new ``ball``.
 
     The pivots are the members with the least text of their own, which lie amid their clusters.
@@ -163,7 +175,7 @@ def _measured_from_pivots(members: DataFrame, sets: DataFrame, similarity: Fract
 
     def measure(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("pivot")
-        region, everyone = _Region(rows, similarity), np.arange(rows.num_rows)
+        region, everyone = _Region(rows, similarity, every_link), np.arange(rows.num_rows)
         count = rows.num_rows - rows["pivot"].null_count
         distances, are_linked = region.measure(everyone[:count], everyone)
         for near_pivot in are_linked:
@@ -214,12 +226,13 @@ def _tiles(members: DataFrame, similarity: Fraction, task: TaskSize, store: Stor
     balls = members.groupBy("region", "ball").count()
     largest = balls.groupBy("region").agg(F.max(F.struct("count", "ball")).ball.alias("largest"))
     size, unshared = F.col("n_shingles"), F.col("n_unshared")
-    is_remote = (size - unshared) * similarity.denominator < (size + unshared) * similarity.numerator
+    most_shared, least_union = size - unshared, size + unshared
+    is_remote = most_shared * similarity.denominator < least_union * similarity.numerator
     kind = (F.col("ball") == F.col("largest")).cast("int") + 2 * is_remote.cast("int")
-    members = store(members.join(largest, "region").select("region", kind.alias("kind"), *MEMBER))
+    members = store(members.join(store(largest), "region").withColumn("kind", kind))
 
     n_blocks = F.ceil(2 * F.sum(task.share())).alias("n_blocks")
-    blocks = (
+    blocks = store(
         members.groupBy("region", "kind")
         .agg(n_blocks)
         .groupBy("region")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import chunked_udf, lists, offsets_of, owners, places
+from tillwatch.llm.sampling import bounded_sample
 from tillwatch.llm.steps import Store, stored_steps
 from tillwatch.operators.partitioning import spread
 from tillwatch.session import as_table
@@ -91,7 +92,7 @@ def build_index(
     """
     usable = _usable(vectors, id_column, vector_column)
     n_rows, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = usable.orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toArrow()
+    sample = bounded_sample(usable, sample_rows, n_rows).toArrow()
     points = _matrix(sample["vector"].combine_chunks(), width or 1).astype(float)
     layout = _fit_layout(points, n_pivots, len(points) * rows_per_annulus // max(n_rows, 1))
 
@@ -195,7 +196,8 @@ class _Scan:
         def each_of(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-        is_home = (F.col("annulus") == F.col("home")) & (F.col("part") == one_of("n_parts", "query"))
+        home_part = one_of("n_parts", "query")
+        is_home = (F.col("annulus") == F.col("home")) & (F.col("part") == home_part)
         visitors = (
             visitors.join(sizes, "annulus")
             .withColumn("block", one_of("n_blocks", "query"))

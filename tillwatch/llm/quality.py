@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import chunked_udf, lists
 from tillwatch.llm.boosted_trees import Boosting, Forest, fit_forest
 from tillwatch.llm.corpus import whole_text
+from tillwatch.llm.sampling import bounded_sample
 from tillwatch.llm.text_statistics import text_statistics
 
 FOREST_SCHEMA = (
@@ -28,19 +29,18 @@ def train(
 ) -> Forest:
     """Fits a forest to the labels, 0 or 1, of at most ``max_rows`` documents.
 
-    The documents are chosen by a hash of their id, so the forest does not depend on partitioning.
+    The documents are chosen by a hash, so the forest does not depend on partitioning.
     That bound is also the most that is broadcast or reaches the driver. Rows with a null id or
     another label are passed over, repeated rows count once, and a document with both labels
     counts as an example of each. Without examples, every text scores one half.
     """
     doc_id = F.col(id_column).alias("doc_id")
-    chosen = (
+    usable = (
         labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1))
         .select(doc_id, F.col(label_column).cast("int").alias("label"))
         .distinct()
-        .orderBy(F.xxhash64("doc_id"), "label")
-        .limit(max_rows)
     )
+    chosen = bounded_sample(usable, max_rows, usable.count())
 
     def statistics(texts: pa.Array) -> pa.Array:
         matrix = _feature_matrix(texts)

@@ -180,7 +180,8 @@ def _measured_from_pivots(
         distances, are_linked = region.measure(everyone[:count], everyone)
         for near_pivot in are_linked:
             region.connect(np.flatnonzero(near_pivot[:count]))
-        joined = np.where(are_linked.any(axis=0), are_linked.argmax(axis=0), everyone)
+        joins_ball = are_linked.any(axis=0) & (not every_link)
+        joined = np.where(joins_ball, are_linked.argmax(axis=0), everyone)
         cells = cells_of(distances, region.radius) & ~np.isin(region.nodes, region.nodes[:count])
 
         def pivot_lists(chosen: np.ndarray) -> pa.Array:

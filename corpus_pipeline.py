@@ -19,7 +19,7 @@ from tillwatch.session import as_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects. A null text scores as an empty one."""
+    """Drops documents that the quality classifier rejects. A null text scores as an empty one."""
 
     def good(rows: DataFrame) -> DataFrame:
         scored = queries.with_quality(rows, read_table(spark, sf_dir, "labels"))
@@ -51,8 +51,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials by a mark. Every row stays, and so does a null text."""
-    redacted = _keeping_columns(docs, lambda rows: secret_scan.redact(secret_scan.with_secrets(rows)))
-    return _recounted(redacted)
+
+    def redacted(rows: DataFrame) -> DataFrame:
+        return secret_scan.redact(secret_scan.with_secrets(rows))
+
+    return _recounted(_keeping_columns(docs, redacted))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

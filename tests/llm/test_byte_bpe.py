@@ -52,7 +52,8 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks, expected_ids
 
 def test_decoding_odd_ids(spark, ranks):
     rows = enumerate([[ranks[b"\xc3"]], [], None, [1, None], [-1], [len(ranks)]])
-    decoded = byte_bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), ranks)
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
+    decoded = byte_bpe.decode(encoded, ranks)
     assert column(decoded, "decoded") == [b"\xc3", b"", b"", None, None, None]
 
 

@@ -29,7 +29,7 @@ LAYOUTS = {
         "a\n\n* b\n* c\n  9. d\n     e\n  10. f\n* h\n\ni"
     ),
     "<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>e<br>f": "a\n  b\nc\n  d\n\n  e\n  f",
-    "<table><caption>c<thead><tr><th>name<th>n<tbody><tr><td>x<td>10<tr><td>long one<td>2</table>z": (
+    "<table><caption>c<thead><th>name<th>n<tbody><tr><td>x<td>10<tr><td>long one<td>2</table>z": (
         "c\nname      n\nx         10\nlong one  2\n\nz"
     ),
     "<table><td rowspan=2>a<td colspan=2>wide cell<tr><td>b<br>c<td>d</table>": (
@@ -48,13 +48,17 @@ def test_layout(page):
 
 def test_tag_soup_loses_and_doubles_no_word():
     chance = random.Random(1)
-    tags = "p div ul ol li table tr td th tbody caption b pre h1 br dl dd select option form".split()
+    tags = "p div ul ol li table tr td th tbody caption b pre h1 br dl dd select option form"
+    openings = [f"<{slash}{tag}>" for tag in tags.split() for slash in ("", "", "/")]
+    words = [f"w{i}" for i in range(10, 35)]
     for _ in range(1500):
-        soup = [f"<{chance.choice(['', '', '/'])}{chance.choice(tags)}> w{i} " for i in range(25)]
-        assert sorted(re.findall(r"w\d+", render("".join(soup)))) == sorted(f"w{i}" for i in range(25))
+        soup = "".join(f"{chance.choice(openings)} {word} " for word in words)
+        assert sorted(re.findall(r"w\d+", render(soup))) == words
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<td>", "<p><b>", "<tr><td>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<ul><li>", "<table><td>", "<td>", "<p><b>", "<tr><td>"]
+)
 def test_very_deep_and_very_long_pages_keep_their_text(opening):
     assert render("<table>" + f"{opening}word " * 20_000).count("word") == 20_000
 

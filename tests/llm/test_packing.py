@@ -32,15 +32,16 @@ def expected_pieces(texts: list[str | None], size: int, name: str = WORD_BPE) ->
 def assert_within(packed, limits: Limits) -> None:
     for _, pieces in packed.sort_values(["offset", "length"]).groupby("sequence_id"):
         assert pieces.offset.tolist() == (pieces.length.cumsum() - pieces.length).tolist()
-        assert ([pieces.length.sum(), len(pieces), (pieces.length**2).sum()] <= limits.capacity).all()
+        load = [pieces.length.sum(), len(pieces), (pieces.length**2).sum()]
+        assert (load <= limits.capacity).all()
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     chance = random.Random(1)
-    alphabet = [*"aab  \n\t\x0b\x1c\x85\u00a0'sΣİ1é\u0301日!", "<|endoftext|>"]
+    alphabet = [*"aab  \n\t\x0b\x1c\x85\u00a0'sΣİ1é\u0301日!=\u0338", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(chance.choices(alphabet, k=50)) for _ in range(300)]
-    texts += ["a " * 63, "a " * 64, prose(30_000, 2)]
+    texts += ["a\x01b \x01", "a " * 63, "a " * 64, prose(30_000, 2)]
     pieces = token_pieces(documents(spark, texts), tokenizer_file(name), max_tokens=64)
     assert sorted(map(tuple, pieces.collect())) == expected_pieces(texts, 64, name)
 
@@ -79,9 +80,9 @@ def test_sequences_unpack_to_the_documents(spark):
     rows = [(1, "one two"), (1, "one two"), (None, None), (3, "one " * 5)]
     pieces = token_pieces(table(spark, rows).selectExpr("*", "1 ids"), tokenizer_file(WORD_BPE), 8)
     unpacked = [
-        (doc_id, ids.tobytes())
+        (doc_id, row.token_ids[4 * (end - length) : 4 * end])
         for row in assemble(pack(pieces, Limits(tokens=8))).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.token_ids, "<u4"), np.cumsum(row.lengths)))
+        for doc_id, length, end in zip(row.doc_ids, row.lengths, np.cumsum(row.lengths))
     ]
     ids = [piece[-1] for piece in expected_pieces([text for _, text in rows], 8)]
     assert sorted(unpacked, key=repr) == sorted(zip([1, 1, None, 3], ids), key=repr)

@@ -46,7 +46,8 @@ def test_passages_share_a_signature_exactly_if_they_share_all_min_hashes():
         tuple(mix(shingles[i : i + 9] ^ seed).min() for seed in mix(np.arange(3)))
         for i in range(1992)
     ]
-    assert len(set(zip(signatures, minima, strict=True))) == len(set(signatures)) == len(set(minima))
+    pairings = set(zip(signatures, minima, strict=True))
+    assert len(pairings) == len(set(signatures)) == len(set(minima))
 
 
 def test_every_exact_repeat_is_found_where_most_signatures_collide(spark, no_broadcast):
@@ -72,7 +73,8 @@ def test_near_repeats_go_and_short_or_distant_ones_stay(spark):
         f"{own[4]} {'  '.join(source[7:57]).replace('w', 'W')} {own[5]}",
         f"{own[6]} {own[6]}",
     ]
-    result = cut_passages(with_repeated_passages(documents(spark, texts))).toArrow().sort_by("doc_id")
+    cleaned = cut_passages(with_repeated_passages(documents(spark, texts)))
+    result = cleaned.toArrow().sort_by("doc_id")
     assert result["text"].to_pylist() == [
         texts[0],
         f"{own[0]} \n{own[1]}",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from tests.compare import assert_same_rows
 from tests.llm.texts import prose
 from tillwatch.llm import queries
 from tillwatch.session import as_table, checkpoint_folder
@@ -35,7 +36,10 @@ CLEANED = {
 
 
 def rows_of(texts: dict) -> list[tuple]:
-    return [(i, text, None if text is None else len(text), "s", 1, None, 3) for i, text in texts.items()]
+    return [
+        (doc_id, text, None if text is None else len(text), "s", 1, None, 3)
+        for doc_id, text in texts.items()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +48,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     rows = rows_of(LABELLED | PLANTED)
     spark.createDataFrame([*rows, rows[1]], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     labels = [*((i, i % 2) for i in LABELLED), (106, 1), (107, 1)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -59,9 +64,9 @@ def test_every_stage_takes_effect_and_other_columns_pass_through(spark, corpus_d
 def test_a_run_packs_the_cleaned_texts_and_removes_its_steps(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir)
     expected = queries.packing_plan(spark.createDataFrame(rows_of(CLEANED), COLUMNS))
-    found, wanted = (sorted(rows.drop("sequence_id", "offset").collect(), key=repr) for rows in (packed, expected))
-    assert found == wanted
-    assert not any(name.startswith("steps") for name in Location(spark, checkpoint_folder(spark)).listing())
+    assert_same_rows(*(rows.drop("sequence_id", "offset") for rows in (packed, expected)))
+    left_over = Location(spark, checkpoint_folder(spark)).listing()
+    assert not any(name.startswith("steps") for name in left_over)
 
 
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):

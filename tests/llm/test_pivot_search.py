@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tillwatch.llm.pivot_search import build_index, quantized, search
 def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> Counter:
     found = Counter()
     for query_id, query in asked:
-        scored = sorted((-sum(a * b for a, b in zip(query, x)), i) for i, x in rows if i != query_id)
+        scored = sorted((-sum(map(mul, query, x)), i) for i, x in rows if i != query_id)
         found.update((query_id, n + 1, i, -score) for n, (score, i) in enumerate(scored[:k]))
     return found
 
@@ -27,7 +28,8 @@ def searched(spark, rows: list[tuple], asked: list[tuple], k: int, **settings) -
         vectors = spark.createDataFrame(values, "vec_id long, vector array<long>")
         return vectors.selectExpr("*", "1 id", "2 score", "3 annulus")
 
-    return Counter(map(tuple, search(build_index(frame(rows), **settings), frame(asked), k).collect()))
+    index = build_index(frame(rows), **settings)
+    return Counter(map(tuple, search(index, frame(asked), k).collect()))
 
 
 def clustered(n_rows: int) -> np.ndarray:
@@ -47,7 +49,8 @@ def test_clusters_with_ties_and_a_third_of_equal_vectors(spark, no_broadcast, mo
 
 def test_odd_vectors_repeated_rows_and_fewer_rows_than_k(spark):
     large = 2**30 + 1
-    usable = [(1, [1, 2]), (1, [1, 2]), (2, []), (3, [5]), (4, [-1, 0, 9]), (5, [large, 1]), (6, [large])]
+    usable = [(1, [1, 2]), (1, [1, 2]), (2, []), (3, [5]), (4, [-1, 0, 9])]
+    usable += [(5, [large, 1]), (6, [large])]
     rows = [*usable, (7, None), (8, [1, None]), (None, [1, 1]), (9, [2**62])]
     assert searched(spark, rows, rows, 20) == brute_force(usable, usable, 20)
 

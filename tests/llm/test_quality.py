@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_TEXTS, column, documents, prose, table
 from tillwatch.llm import quality, queries
 from tillwatch.llm.boosted_trees import fit_forest
+from tillwatch.llm.corpus import read_table
 from tillwatch.llm.text_statistics import text_statistics
 
 LABELS = "doc_id long, quality int"
@@ -59,7 +60,8 @@ def test_the_forest_learns_an_interaction_and_matches_walking_each_tree():
 def test_odd_rows_train_and_score_and_the_forest_survives_storage(spark):
     rows = [(i, (prose if i % 2 else junk)(20 + i, i)) for i in range(120)]
     labels = [*((i, i % 2) for i in range(120)), (1, 1), (2, None), (3, 7), (None, 1), (999, 0)]
-    docs = table(spark, [*rows, rows[1], (None, "x")]).selectExpr("*", "1 label", "2 score", "3 row")
+    docs = table(spark, [*rows, rows[1], (None, "x")])
+    docs = docs.selectExpr("*", "1 label", "2 score", "3 row")
     labels = spark.createDataFrame(labels, LABELS)
     forest = quality.train(docs, labels, max_rows=80)
     shuffled = quality.train(docs.repartition(3), labels.repartition(2), max_rows=80)
@@ -80,7 +82,7 @@ def test_without_labels_or_rows(spark):
 
 
 def test_held_out_labels_are_predicted_well_and_never_read(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     scores = queries.quality_scores(spark, sample_dir).toPandas().sort_values("doc_id")
     assert list(scores.held_out) == [zlib.crc32(str(i).encode()) % 5 == 0 for i in scores.doc_id]
     held_out = scores[scores.held_out].merge(labels.toPandas())

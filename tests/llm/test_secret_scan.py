@@ -25,13 +25,15 @@ TEXTS = [
     "AKIA" + "Q" * 15 + " AKIAAKIA" + "Z7" * 8 + " " + "a" * 23 + " " + "0" * 24,
     "toKen=abcdefgh to\u212aen=abcdefgh \u017fecret=abcdefgh",
     f"{'a' * 200}{RANDOM}{'b' * 200} {HEX.upper()}",
-    f"sha256-{RANDOM} {RANDOM}EXAMPLE 123e4567-e89b-42d3-a456-fc6614174d09 TheQuickBrownFoxJumpsOverDog",
+    f"sha256-{RANDOM} {RANDOM}EXAMPLE 123e4567-e89b-42d3-a456-fc6614174d09",
+    "TheQuickBrownFoxJumpsOverDog",
     *ODD_TEXTS,
 ]
 
 
 def base_spans(text: str) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += "([A-Za-z0-9+/_.=-]+)"
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     found = [
         (kind, *match.span(group))
@@ -48,12 +50,13 @@ def peak_entropy(run: str, window: int) -> float:
 
 
 def all_spans(text: str) -> list[tuple]:
+    allowed = [entry.replace(r"\p{XDigit}", "[0-9a-fA-F]") for entry in ALLOW_LIST]
     random_runs = [
         (kind.kind, *run.span())
         for kind in CLASSES
         for run in re.finditer(f"[{re.escape(kind.alphabet)}]{{{kind.window},}}", text)
         if peak_entropy(run[0], kind.window) >= kind.min_bits - 1e-9
-        and not any(re.search(entry.replace(r"\p{XDigit}", "[0-9a-fA-F]"), run[0]) for entry in ALLOW_LIST)
+        and not any(re.search(entry, run[0]) for entry in allowed)
     ]
     return sorted(base_spans(text) + random_runs, key=lambda span: span[1])
 
@@ -65,7 +68,7 @@ def found(docs, **settings) -> list[list[tuple]]:
 
 def test_spans_match_brute_force(spark):
     chance = random.Random(1)
-    parts = ["token", "=", ":", " ", '"', "AKIA", "é", "𝄞", HEX[:13], RANDOM[:17], "ABC123XYZ9", "\n"]
+    parts = [*'=: "é𝄞\n', "token", "AKIA", HEX[:13], RANDOM[:17], "ABC123XYZ9"]
     texts = TEXTS + ["".join(chance.choices(parts, k=40)) for _ in range(200)]
     assert found(documents(spark, texts)) == [all_spans(text or "") for text in texts]
 
@@ -80,7 +83,8 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
 
 def test_the_allow_list_suppresses_entropy_spans_but_no_pattern(spark):
     docs = documents(spark, [f"{RANDOM} {HEX}"])
-    assert [span[0] for span in found(docs, allow_list=[])[0]] == ["entropy_base64", "hex", "entropy_hex"]
+    (unfiltered,) = found(docs, allow_list=[])
+    assert [span[0] for span in unfiltered] == ["entropy_base64", "hex", "entropy_hex"]
     assert found(docs, allow_list=["^q7Z", "f5$"]) == [[("hex", 32, 64)]]
 
 

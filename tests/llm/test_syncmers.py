@@ -44,7 +44,8 @@ def test_short_blank_and_unspaced_texts(spark):
     *simple, unspaced = positions(docs)
     assert simple == [[], [], [], [0], [0], [0, 1, 2]]
     assert len(unspaced) > 1
-    assert len(positions(documents(spark, ["abcdefghijklmnopqrstuvw"]), tokens=syncmers.CHARACTERS)[0]) > 1
+    one_word = documents(spark, ["abcdefghijklmnopqrstuvw"])
+    assert len(positions(one_word, tokens=syncmers.CHARACTERS)[0]) > 1
 
 
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
@@ -57,7 +58,8 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     a, b, c = (prose(600, seed) for seed in range(3))
-    pairs = [(a, a), (None, ""), (f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} {c}"), (a, b), (a, None)]
+    pairs = [(a, a), (None, ""), (f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} {c}")]
+    pairs += [(a, b), (a, None)]
     found = compared(spark, pairs, syncmers.likeness)
     assert found == [1, 1, pytest.approx(0.98, abs=0.02), pytest.approx(1 / 3, abs=0.04), 0, 0]
 

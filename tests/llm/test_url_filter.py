@@ -62,9 +62,10 @@ def test_listings_come_first_and_the_longest_wins(spark):
         Listing("allow", "example.org", "/es/"),
         Listing("block", "example.org", "/es/"),
     ]
-    mined = [(["host:bets"], 0.1, 0.9), (["path:es"], 0.1, 0.9), (["query:ref", "host:bets"], 0.1, 1.0)]
+    mined = [(["host:bets"], 0.1, 0.9), (["path:es"], 0.1, 0.9)]
+    mined += [(["query:ref", "host:bets"], 0.1, 1.0)]
     cases = {
-        "http://Bets.EXAMPLE.org/es/a?b#c": ("bets.example.org", "/es/a", "example.org/es/", "block"),
+        "http://Bets.EXAMPLE.org/es/#?": ("bets.example.org", "/es/", "example.org/es/", "block"),
         "http://bets.myexample.org/es/": ("bets.myexample.org", "/es/", "org/", "allow"),
         "x://org/ES/": ("org", "/ES/", "org/", "allow"),
         "http://bets.org?u=a://b/c&ref": ("bets.org", "", None, "block"),
@@ -76,12 +77,14 @@ def test_listings_come_first_and_the_longest_wins(spark):
     clashing = pages(spark, list(cases)).selectExpr("*", "1 host", "2 verdict")
     judged = judge(clashing, spark.createDataFrame(mined, RULE_SCHEMA), listings).collect()
     assert {row.url: (row.host, row.path, row.listing, row.verdict) for row in judged} == cases
-    assert [judged[0].mined_rule, judged[3].mined_rule] == [["host:bets"], ["query:ref", "host:bets"]]
+    assert judged[0].mined_rule == ["host:bets"]
+    assert judged[3].mined_rule == ["query:ref", "host:bets"]
 
 
 def test_no_labels_no_pages_and_too_many_rules(spark):
     rules = mine_rules(spark.createDataFrame([], LABELLED))
     assert column(judge(pages(spark, ["http://a/"] * 2), rules), "verdict") == ["allow"] * 2
     assert judge(pages(spark, []), rules).collect() == []
+    one_rule = spark.createDataFrame([(["a"], 1.0, 1.0)], RULE_SCHEMA)
     with pytest.raises(ValueError, match="higher support"):
-        judge(pages(spark, []), spark.createDataFrame([(["a"], 1.0, 1.0)], RULE_SCHEMA), max_rules=0)
+        judge(pages(spark, []), one_rule, max_rules=0)

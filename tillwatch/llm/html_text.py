@@ -52,7 +52,7 @@ def _lines(children: list[Element | str], style: dict | None = None, in_item: bo
 
 
 class _Box:
-    """Gathers text. Line breaks between blocks are owed until more text comes, and do not add up."""
+    """Gathers text. Breaks between blocks are owed until more text comes, and do not add up."""
 
     def __init__(self, in_item: bool):
         self.parts: list[str] = []

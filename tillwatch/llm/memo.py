@@ -11,7 +11,9 @@ ENTRY_BYTES = 120
 class Memo:
     """A cache of two generations. When the younger is full, what only the older holds is lost."""
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]], generation_bytes: int = 64 << 20):
+    def __init__(
+        self, compute: Callable[[list], Iterable[bytes]], generation_bytes: int = 64 << 20
+    ):
         self._compute = compute
         self._generation_bytes = generation_bytes
         self._young, self._old, self._used = {}, {}, 0
@@ -26,5 +28,5 @@ class Memo:
         unknown = [word for word in absent if word not in added]
         added.update(zip(unknown, self._compute(unknown), strict=True))
         young.update(added)
-        self._used += ENTRY_BYTES * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
+        self._used += ENTRY_BYTES * len(added) + sum(map(len, [*added, *added.values()]))
         return list(map(young.__getitem__, words))

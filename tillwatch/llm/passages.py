@@ -127,10 +127,10 @@ def _places_of_shared_signatures(texts: DataFrame, matching: Matching) -> DataFr
         for first_row, chunk in chunks(batch["text"], CHUNK_BYTES):
             words = Words.of(chunk)
             shingles = words.shingles(matching.shingle_words)
-            lefts, rights = words.offsets[:-1], words.offsets[1:] - matching.shingle_words + 1
+            spans = words.offsets[:-1], words.offsets[1:] - matching.shingle_words + 1
             for band in range(matching.bands):
                 seeds = range(band, matching.bands * matching.hashes_per_band, matching.bands)
-                hashes, first, last = band_signatures(shingles, lefts, rights, matching.width, seeds)
+                hashes, first, last = band_signatures(shingles, *spans, matching.width, seeds)
                 rows = first_row + np.searchsorted(words.offsets, first, side="right") - 1
                 runs = {
                     "signature": hashes.view(np.int64),

@@ -34,7 +34,7 @@ TOKENS_PER_CHUNK = 4096
 
 @dataclass(frozen=True)
 class Listing:
-    """A ``verdict``, allow or block, for a host and its subdomains where paths begin with ``path``."""
+    """A ``verdict``, allow or block, for a host and its subdomains, under a start of paths."""
 
     verdict: str
     host: str
@@ -62,7 +62,7 @@ def tokens_of(url: Column) -> Column:
 
 
 def deciding_listing(host: Column, path: Column, listings: Sequence[Listing]) -> Column:
-    """The ``text`` and ``verdict`` of the longest listing that fits, of equal ones a block; or null."""
+    """The ``text`` and ``verdict`` of the longest listing that fits, or null."""
 
     def precedence(listing: Listing) -> tuple[int, bool]:
         return len(listing.host + listing.path), listing.verdict == "block"
@@ -88,7 +88,7 @@ def mine_rules(
 ) -> DataFrame:
     """Rules that say "block a URL with all these ``tokens``", with ``support`` and ``confidence``.
 
-    A rule must fit ``min_support`` of all labelled URLs, and ``min_count`` of them, as blocked ones.
+    The blocked URLs that a rule fits must number ``min_count`` and make ``min_support`` of all.
     A rule is pruned if it stays confident without one of its tokens. Its tokens are listed rarest
     first. Rows with a null label are passed over, a URL counts once for each label that it has,
     and no rows give no rules.

@@ -3,7 +3,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tillwatch.forecasting.network import Network, TrainingSettings
+from tests.builders import daily_rhythm
+from tillwatch.forecasting.network import Adam, Network, TrainingSettings
 
 SMALL = TrainingSettings(units=(5, 4, 3), epochs=30, batch_size=16, learning_rate=0.02)
 
@@ -53,12 +54,22 @@ def test_training_learns_repeats_and_leaves_its_start_unchanged(rows):
     assert first.tolist() == second.tolist()
 
 
-def test_the_default_settings_learn_from_single_rows(rows):
-    inputs, labels = (part[:20] for part in rows)
+def test_the_default_settings_learn_a_series_of_200_rows():
+    volumes = daily_rhythm(214, 1) / 2000
+    inputs = np.column_stack([volumes[14 - lag : -lag] for lag in (14, 7, 1)])
+    labels = volumes[14:]
     settings = TrainingSettings()
     network = Network.untrained(3, settings).fitted(inputs, labels, settings)
     assert sum(matrix.size for matrix in network.weights) == 10_681
-    assert np.mean((network.predict(inputs) - labels) ** 2) < 0.3 * labels.var()
+    assert np.mean((network.predict(inputs) - labels) ** 2) < 0.1 * labels.var()
+
+
+@pytest.mark.parametrize(("n_rows", "per_epoch"), [(1, 1), (16, 1), (200, 13)])
+def test_every_series_runs_the_stated_epochs(rows, monkeypatch, n_rows, per_epoch):
+    steps = []
+    monkeypatch.setattr(Adam, "step", steps.append)
+    Network.untrained(3, SMALL).fitted(*(part[:n_rows] for part in rows), SMALL)
+    assert len(steps) == SMALL.epochs * per_epoch
 
 
 def test_a_row_is_predicted_the_same_in_any_batch(rows):

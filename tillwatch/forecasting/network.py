@@ -19,6 +19,7 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
 # Rows are predicted in blocks of one size. A block fits the CPU cache, and a row's rounding does
 # not depend on how many other rows Spark happened to put in its batch.
 BLOCK_ROWS = 64
+GRADIENT_BLOCK_ROWS = 256
 
 # For each layer, the factors that dropout applies to its output, if any.
 Masks = Sequence[np.ndarray | None]
@@ -29,7 +30,6 @@ NO_DROPOUT = (None, None, None)
 class TrainingSettings:
     """How a network is shaped and fitted. ``dropout`` holds one rate for each layer's output.
 
-    A series too short to yield ``min_updates`` weight updates in ``epochs`` gets more epochs.
     With ``decay`` the learning rate falls evenly to zero, which lets a short run settle.
     """
 
@@ -39,7 +39,6 @@ class TrainingSettings:
     batch_size: int = 1
     learning_rate: float = 0.001
     decay: bool = False
-    min_updates: int = 0
     seed: int = 42
 
 
@@ -53,8 +52,11 @@ class Network:
     weights: list[np.ndarray]
 
     @classmethod
-    def untrained(cls, n_inputs: int, settings: TrainingSettings) -> Network:
-        """Glorot-uniform kernels and zero biases. A layer's fan-out counts all four gates."""
+    def untrained(cls, n_inputs: int, settings: TrainingSettings, level: float = 0.0) -> Network:
+        """Glorot-uniform kernels and zero biases. A layer's fan-out counts all four gates.
+
+        The output starts near ``level``. Given the mean target, no steps go into finding that.
+        """
         random = np.random.default_rng(settings.seed)
         fans_in = (n_inputs, *settings.units)
         outputs = [(3 * units, 4 * units) for units in settings.units] + [(1, 1)]
@@ -63,6 +65,7 @@ class Network:
             limit = np.sqrt(6 / (fan_in + fan_out))
             kernel = random.uniform(-limit, limit, (n_rows, fan_in))
             weights.append(np.column_stack([kernel, np.zeros(n_rows)]))
+        weights[-1][0, -1] = level
         return cls(weights)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -92,32 +95,29 @@ class Network:
             gradients.append(slope @ x.T)
         return gradients[::-1]
 
+    def gradient_sum(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of the summed squared error of any number of rows, as one vector."""
+        total = np.zeros(sum(matrix.size for matrix in self.weights))
+        for start in range(0, len(labels), GRADIENT_BLOCK_ROWS):
+            block = slice(start, start + GRADIENT_BLOCK_ROWS)
+            mean = np.concatenate(self.gradients(inputs[block], labels[block]), axis=None)
+            total += mean * len(labels[block])
+        return total
+
     def fitted(self, inputs: np.ndarray, labels: np.ndarray, settings: TrainingSettings) -> Network:
         """A copy trained further with Adam on shuffled batches, in single precision."""
         random = np.random.default_rng(settings.seed)
         inputs, labels = inputs.astype(np.float32), labels.astype(np.float32)
-        flat = np.concatenate(self.weights, axis=None, dtype=np.float32)
-        pieces = np.split(flat, np.cumsum([matrix.size for matrix in self.weights]))
-        learner = Network([piece.reshape(m.shape) for piece, m in zip(pieces, self.weights)])
-        mean, square = np.zeros_like(flat), np.zeros_like(flat)
         per_epoch = math.ceil(len(labels) / settings.batch_size)
-        epochs = max(settings.epochs, math.ceil(settings.min_updates / per_epoch))
-        batches = _batches(len(labels), per_epoch, epochs, random)
-
-        for update, batch in enumerate(batches, start=1):
+        adam = Adam(self, settings, per_epoch, np.float32)
+        for batch in _batches(len(labels), per_epoch, settings.epochs, random):
             masks = [
                 _dropout_mask((len(layer) // 3, len(batch)), rate, random)
                 for layer, rate in zip(self.weights, settings.dropout)
             ]
-            gradients = learner.gradients(inputs[batch], labels[batch], masks)
-            gradient = np.concatenate(gradients, axis=None)
-            mean += (1 - BETA_1) * (gradient - mean)
-            square += (1 - BETA_2) * (gradient * gradient - square)
-            rate = settings.learning_rate * (1 - BETA_2**update) ** 0.5 / (1 - BETA_1**update)
-            if settings.decay:
-                rate *= 1 - (update - 1) / (epochs * per_epoch)
-            flat -= rate * mean / (np.sqrt(square) + EPSILON)
-        return Network([matrix.astype(np.float64) for matrix in learner.weights])
+            gradients = adam.network.gradients(inputs[batch], labels[batch], masks)
+            adam.step(np.concatenate(gradients, axis=None))
+        return Network([matrix.astype(np.float64) for matrix in adam.network.weights])
 
     def _forward(self, x: np.ndarray, masks: Masks) -> tuple[np.ndarray, np.ndarray, list]:
         """Outputs for the columns of ``x``, the last activations, and every layer's inner values.
@@ -140,6 +140,30 @@ class Network:
         return self.weights[-1] @ x, x, trace
 
 
+class Adam:
+    """Trains ``network``, a copy of ``start``. ``moments`` and ``n_steps`` let a run resume."""
+
+    def __init__(
+        self, start: Network, settings: TrainingSettings, per_epoch: int, precision: type = float
+    ):
+        self._flat = np.concatenate(start.weights, axis=None, dtype=precision)
+        pieces = np.split(self._flat, np.cumsum([matrix.size for matrix in start.weights]))
+        self.network = Network([piece.reshape(m.shape) for piece, m in zip(pieces, start.weights)])
+        self.moments, self.n_steps = np.zeros((2, len(self._flat)), precision), 0
+        self._settings, self._all_steps = settings, settings.epochs * per_epoch
+
+    def step(self, gradient: np.ndarray) -> None:
+        mean, square = self.moments
+        mean += (1 - BETA_1) * (gradient - mean)
+        square += (1 - BETA_2) * (gradient * gradient - square)
+        rate = self._settings.learning_rate
+        if self._settings.decay:
+            rate *= 1 - self.n_steps / self._all_steps
+        self.n_steps += 1
+        rate *= (1 - BETA_2**self.n_steps) ** 0.5 / (1 - BETA_1**self.n_steps)
+        self._flat -= rate * mean / (np.sqrt(square) + EPSILON)
+
+
 def _with_ones(inputs: np.ndarray) -> np.ndarray:
     return np.concatenate([inputs, np.ones((len(inputs), 1), inputs.dtype)], axis=1)
 

@@ -6,23 +6,23 @@ shuffled together with the rows, in shards, so a model that scores most rows is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwatch.forecasting.batches import as_matrix, as_vectors, extended, no_vectors
 from tillwatch.forecasting.network import Network
 from tillwatch.forecasting.shards import per_shard
 from tillwatch.forecasting.weights import WEIGHT_COLUMNS, network_at, weight_count
 from tillwatch.operators.joins import totals
-from tillwatch.operators.ordering import with_running_count
 from tillwatch.operators.partitioning import spread
-from tillwatch.session import scratch_folder
 
 # The most that is broadcast at once. The weights take 16 MB: 140 networks of the usual size.
 BROADCAST_WEIGHTS = 2_000_000
@@ -59,15 +59,13 @@ class Networks:
     def squared_errors(self, rows: DataFrame) -> DataFrame:
         """Per network and ``series_id``: ``n_rows``, and the ``squared_error`` from ``label``.
 
-        Tasks run their rows through broadcast networks and emit only sums, so rows are never paired
-        with models. Networks beyond the broadcast limit are taken block by block.
+        Tasks run their rows through many networks and emit only sums. Networks beyond the
+        broadcast limit are cut into blocks, and each block meets each shard of the rows.
         """
-        even = spread(rows, *rows.columns).select("series_id", "features", "label")
-        ordered = even.sortWithinPartitions("series_id")
         if self._weights is None:
-            sums = _squared_errors_in_blocks(ordered, self.table, self.key)
+            sums = _squared_errors_in_blocks(rows, self.table, self.key)
         else:
-            sums = _squared_errors(ordered, self._weights, self.key)
+            sums = _squared_errors_in_place(rows, self._weights, self.key)
         return totals(sums, ["series_id", self.key], {"n_rows": F.sum, "squared_error": F.sum})
 
     @cached_property
@@ -129,32 +127,55 @@ def _in_shards(rows: DataFrame, networks: Networks, compute: Computation) -> Dat
     return per_shard(*sides, "_model", networks.rows_per_shard, run_network, schema)
 
 
-def _squared_errors_in_blocks(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
-    folder = scratch_folder(rows.sparkSession, "model-errors")
-    numbered = with_running_count(models, [key], weight_count(), "_weights")
-    for start in range(0, numbered.agg(F.max("_weights")).first()[0], BROADCAST_WEIGHTS):
-        block = numbered.where(F.col("_weights").between(start + 1, start + BROADCAST_WEIGHTS))
-        weights = _broadcast(block, key)
-        _squared_errors(rows, weights, key).write.mode("append").parquet(folder)
-        weights.destroy()
-    return rows.sparkSession.read.parquet(folder)
-
-
-def _squared_errors(rows: DataFrame, weights: Broadcast, key: str) -> DataFrame:
+def _squared_errors_in_place(rows: DataFrame, weights: Broadcast, key: str) -> DataFrame:
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        networks = {name: Network(matrices) for name, matrices in weights.value.items()}
         for batch in batches:
-            inputs, labels = as_matrix(batch["features"]), batch["label"].to_numpy()
-            groups = batch["series_id"].dictionary_encode()
-            codes = groups.indices.to_numpy()
-            for name, matrices in weights.value.items():
-                errors = Network(matrices).predict(inputs) - labels
-                sums = {
-                    "series_id": groups.dictionary,
-                    key: pa.repeat(name, len(groups.dictionary)),
-                    "n_rows": np.bincount(codes),
-                    "squared_error": np.bincount(codes, errors * errors),
-                }
-                yield pa.record_batch(sums)
-
-    schema = f"series_id STRING, {key} STRING, n_rows BIGINT, squared_error DOUBLE"
-    return rows.mapInArrow(sum_errors, schema)
+            yield from _error_sums(batch, networks, key)
+
+    even = spread(rows, *rows.columns).select("series_id", "features", "label")
+    return even.sortWithinPartitions("series_id").mapInArrow(sum_errors, _error_schema(key))
+
+
+def _squared_errors_in_blocks(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_error_schema(key)))
+
+    def sum_errors(shard: pa.Table, block: pa.Table) -> pa.Table:
+        networks = {name.as_py(): network_at(block, row) for row, name in enumerate(block[key])}
+        batches = filter(len, shard.combine_chunks().to_batches())
+        sums = [found for batch in batches for found in _error_sums(batch, networks, key)]
+        return pa.Table.from_batches(sums, schema)
+
+    def tiled(side: DataFrame, by: Sequence[str], own: str, other: str) -> GroupedData:
+        placed = side.withColumn(own, F.pmod(F.hash(*by), counts[own]))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
+        return spread(copied, *counts).groupBy(*counts)
+
+    counts = {
+        "_shard": 1 + rows.count() // ROWS_PER_SHARD,
+        "_block": 1 + models.agg(F.sum(weight_count())).first()[0] // BROADCAST_WEIGHTS,
+    }
+    shards = tiled(rows, rows.columns, "_shard", "_block")
+    blocks = tiled(models, [key], "_block", "_shard")
+    return shards.cogroup(blocks).applyInArrow(sum_errors, _error_schema(key))
+
+
+def _error_sums(
+    rows: pa.RecordBatch, networks: Mapping[str, Network], key: str
+) -> Iterator[pa.RecordBatch]:
+    inputs, labels = as_matrix(rows["features"]), rows["label"].to_numpy()
+    groups = rows["series_id"].dictionary_encode()
+    codes = groups.indices.to_numpy()
+    for name, network in networks.items():
+        errors = network.predict(inputs) - labels
+        sums = {
+            "series_id": groups.dictionary,
+            key: pa.repeat(name, len(groups.dictionary)),
+            "n_rows": np.bincount(codes),
+            "squared_error": np.bincount(codes, errors * errors),
+        }
+        yield pa.record_batch(sums)
+
+
+def _error_schema(key: str) -> str:
+    return f"series_id STRING, {key} STRING, n_rows BIGINT, squared_error DOUBLE"

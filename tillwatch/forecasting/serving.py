@@ -17,31 +17,36 @@ from pyspark.sql import functions as F
 
 from tillwatch.forecasting.network import Network
 from tillwatch.forecasting.scoring import Networks
+from tillwatch.forecasting.weights import WEIGHT_COLUMNS
 from tillwatch.functions.money import or_zero
 from tillwatch.functions.numbers import nan_to_null
 from tillwatch.functions.scaling import (
     MODEL_INPUTS,
     feature_vector,
+    range_names,
     range_start,
     range_width,
     scaled,
     unscaled,
 )
 from tillwatch.functions.times import BUCKET, local_time
+from tillwatch.operators.bands import BAND_COLUMNS, with_bands
 from tillwatch.operators.features import (
     LAGS,
     LOOK_BACK,
+    usual_lags,
     with_lags,
+    with_own_lags,
     with_ranges,
     with_serving_lags,
 )
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.registry import routes
 from tillwatch.operators.series import SERIES_KEY, newest_first
 from tillwatch.session import as_table
-from tillwatch.sources.stored import upserted
 from tillwatch.sources.tables import Tables
 
-FORECAST_COLUMNS = [*SERIES_KEY, "tpv_real", "tpv_predict"]
+FORECAST_COLUMNS = [*SERIES_KEY, "tpv_real", "tpv_predict", "made_by"]
 
 
 @dataclass(frozen=True)
@@ -62,12 +67,26 @@ class GroupModels:
         return cls(Networks(tables.forecast_models), roster)
 
     @classmethod
-    def with_saved_scalers(cls, tables: Tables) -> GroupModels:
+    def with_saved_scalers(cls, tables: Tables, any_lags: bool = False) -> GroupModels:
+        """Unless the job can feed ``any_lags``, a model tuned to lags of its own is not used."""
         plain = cls.without_scalers(tables)
-        reason = F.coalesce("reason", F.when(F.isnull("tpv_min"), "no_scaler"))
         roster = plain.roster.join(tables.saved_scalers, "series_id", "left")
+        reason = F.coalesce("reason", F.when(F.isnull("tpv_min"), "no_scaler"))
+        if "lags" in roster.columns and not any_lags:
+            reason = F.coalesce(reason, F.when(F.col("lags") != usual_lags(), "other_lags"))
         return cls(plain.networks, roster.withColumn("reason", reason))
 
+    @classmethod
+    def for_training_rules(cls, tables: Tables) -> GroupModels:
+        """The roster also has ``made_by``, a digest of the group's weights, scaler and lags."""
+        scaled = cls.with_saved_scalers(tables, any_lags=True)
+        digest = F.xxhash64(*WEIGHT_COLUMNS).alias("made_by")
+        digests = tables.forecast_models.select("model_name", digest)
+        roster = lookup(scaled.roster, digests, "model_name", how="left")
+        lags = F.col("lags") if "lags" in roster.columns else usual_lags()
+        made_by = F.xxhash64("made_by", lags, *range_names())
+        return cls(scaled.networks, as_table(roster.withColumn("made_by", made_by)))
+
     def resolved(self) -> GroupModels:
         """The same with the roster worked out once, for jobs that use it again and again."""
         return replace(self, roster=as_table(self.roster))
@@ -95,42 +114,32 @@ class GroupModels:
         return known.select("series_id", reason.alias("reason")).dropna()
 
 
-def with_own_models(tables: Tables, store: DataFrame) -> Tables:
-    """``tables`` in which the groups of ``store`` use the network and the scaler that it holds.
-
-    This puts freshly trained or tuned models into service. Other groups keep what they have.
-    """
-    own = store.withColumn("model_name", F.sha2("series_id", 256))
-    names = own.select("series_id", F.col("model_name").alias("own_name"))
-    renamed = tables.registry.join(names, "series_id", "left")
-    model_name = F.coalesce("own_name", "model_name").alias("model_name")
-    networks, scalers = tables.forecast_models, tables.saved_scalers
-    return tables.replacing(
-        registry=renamed.select("client", "series_id", model_name),
-        forecast_models=networks.unionByName(own.select(networks.columns)),
-        saved_scalers=upserted(scalers, own.select(scalers.columns), ["series_id"]),
-    )
-
-
 def with_forecast(rows: DataFrame, networks: Networks) -> DataFrame:
     """Add ``tpv_predict``, in money, to rows with lags, a scaler and the key of a network."""
     scored = networks.with_prediction(rows.withColumn("features", feature_vector()))
     return scored.withColumn("tpv_predict", unscaled("prediction"))
 
 
-def by_training_rules(
-    series: DataFrame, models: GroupModels, still_valid: DataFrame | None = None
+def bands_by_training_rules(
+    series: DataFrame, models: GroupModels, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """A forecast for every bucket after a group's first 14.
+    """A forecast, limits and a flag for every bucket after a group's first 14, and ``made_by``.
 
-    Forecasts in ``still_valid`` are taken over, and only the other buckets are scored.
+    ``earlier`` are rows of a previous result whose volumes still stand. Their forecasts are taken
+    over where the group's present model and scaler made them, and only other buckets are scored.
     """
-    lagged = with_lags(series, "series_id")
-    if still_valid is not None:
-        lagged = lagged.join(still_valid, SERIES_KEY, "left_anti")
-    scored = with_forecast(lagged.join(models.assigned(), "series_id"), models.networks)
-    fresh = scored.withColumnRenamed("tpv", "tpv_real").select(FORECAST_COLUMNS)
-    return fresh if still_valid is None else fresh.unionByName(still_valid.select(FORECAST_COLUMNS))
+    assigned = models.assigned()
+    has_own_lags = "lags" in assigned.columns
+    lagged = with_lags(series, "series_id", lags=LAGS if has_own_lags else MODEL_INPUTS)
+    due = lagged.join(assigned, "series_id")
+    if earlier is not None:
+        earlier = earlier.join(assigned, ["series_id", "made_by"], "left_semi")
+        due = due.join(earlier, SERIES_KEY, "left_anti")
+    scored = with_forecast(with_own_lags(due) if has_own_lags else due, models.networks)
+    forecasts = scored.withColumnRenamed("tpv", "tpv_real").select(FORECAST_COLUMNS)
+    if earlier is not None:
+        forecasts = forecasts.unionByName(earlier.select(FORECAST_COLUMNS))
+    return with_bands(forecasts).select("series_id", *BAND_COLUMNS, "made_by")
 
 
 def by_serving_rules(series: DataFrame, models: GroupModels, *run_keys: str) -> DataFrame:

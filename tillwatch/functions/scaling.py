@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # What a network is fed, in the order it expects.
 MODEL_INPUTS = ("lag_14", "lag_7", "lag_1")
+# The inputs of a network with lags of its own, whichever they are.
+TUNED_INPUTS = ("input_1", "input_2", "input_3")
 
 
 def range_names(inputs: Sequence[str] = MODEL_INPUTS) -> list[str]:

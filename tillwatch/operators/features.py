@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import defaults
 from tillwatch.functions.money import or_zero
+from tillwatch.functions.numbers import sample_std
 from tillwatch.functions.scaling import MODEL_INPUTS, feature_vector, range_aggregates, scaled
 from tillwatch.functions.times import BUCKETS_PER_DAY, calendar_fields, in_period, local_time
 from tillwatch.operators.series import in_time_order
@@ -36,6 +37,20 @@ def with_lags(series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS)
     return numbered.where(F.col("_number") > LOOK_BACK).drop("_number")
 
 
+def usual_lags() -> Column:
+    """How many rows back each input of a network lies, unless its entry says otherwise."""
+    return F.lit([LAGS[name] for name in MODEL_INPUTS])
+
+
+def with_own_lags(rows: DataFrame) -> DataFrame:
+    """Of all 14 lags, keep the three in each row's ``lags``, in the place of the usual inputs."""
+    own = [
+        F.element_at(F.array(*LAGS), F.col("lags")[place]).alias(name)
+        for place, name in enumerate(MODEL_INPUTS)
+    ]
+    return rows.select(*rows.drop(*LAGS).columns, *own)
+
+
 def with_serving_lags(
     series: DataFrame, *keys: str, lags: Iterable[str] = MODEL_INPUTS
 ) -> DataFrame:
@@ -109,27 +124,31 @@ def examples(split: DataFrame, *keys: str, inputs: Sequence[str] = MODEL_INPUTS)
 def described(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each of ``columns`` per series.
 
-    The columns must not be null. Spark's exact ``percentile`` keeps a hash map per column and
-    series, and takes over ten times as long as sorting the series' matrix once.
+    The columns must not be null.
     """
-    fractions = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
-
-    def describe(series: pa.Table) -> pa.Table:
-        matrix, n_rows = np.array([series[name].to_numpy() for name in columns]), series.num_rows
-        figures = {
-            key: pa.repeat(series[key][0], len(columns)),
-            "feature": list(columns),
-            "n_rows": pa.repeat(n_rows, len(columns)),
-            "mean": matrix.mean(axis=1),
-            # Measured from the first value, equal values have a spread of exactly 0.
-            "std": (matrix - matrix[:, :1]).std(axis=1, ddof=1)
-            if n_rows > 1
-            else pa.nulls(len(columns), pa.float64()),
-        }
-        quantiles = np.quantile(np.sort(matrix), list(fractions.values()), axis=1)
-        return pa.table({**figures, **dict(zip(fractions, quantiles))})
-
     numbers = rows.selectExpr(key, *[f"double({name}) AS {name}" for name in columns])
-    doubles = ", ".join(f"{name} DOUBLE" for name in ("mean", "std", *fractions))
-    schema = f"{key} STRING, feature STRING, n_rows BIGINT, {doubles}"
-    return numbers.groupBy(key).applyInArrow(describe, schema)
+    figures = (
+        numbers.unpivot(key, None, "feature", "value")
+        .groupBy(key, "feature")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("value").alias("mean"),
+            sample_std("value").alias("std"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+    both = figures.join(_quartiles(numbers, key, columns), [key, "feature"])
+    return both.select(*figures.columns[:-1], *QUARTILES, "max_value")
+
+
+def _quartiles(numbers: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Spark's exact ``percentile`` keeps a hash map per column, and takes ten times as long."""
+
+    def of_series(series: pa.Table) -> pa.Table:
+        matrix = np.sort([series[name].to_numpy() for name in columns])
+        found = dict(zip(QUARTILES, np.quantile(matrix, list(QUARTILES.values()), axis=1)))
+        return pa.table({key: pa.repeat(series[key][0], len(columns)), "feature": columns, **found})
+
+    doubles = ", ".join(f"{name} DOUBLE" for name in QUARTILES)
+    return numbers.groupBy(key).applyInArrow(of_series, f"{key} STRING, feature STRING, {doubles}")

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import defaults
-from tillwatch.forecasting.serving import GroupModels, by_training_rules
+from tillwatch.forecasting.serving import GroupModels, bands_by_training_rules
 from tillwatch.functions.times import in_period, local_time, open_bucket
-from tillwatch.operators import bands, payments, registry, series
+from tillwatch.operators import payments, registry, series
 from tillwatch.session import run_together, scratch_folder
 from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import Tables
@@ -35,10 +35,9 @@ def consistent_backfill(
     tables: Tables, output: str, start: datetime = defaults.BACKFILL_START
 ) -> DataFrame:
     """Build the series and the band history since ``start`` afresh, by the training rules."""
-    models = GroupModels.with_saved_scalers(tables)
+    models = GroupModels.for_training_rules(tables)
     buckets = store_series(tables, output, start)
-    banded = bands.band_table(by_training_rules(buckets, models))
-    return _store_bands(banded, buckets, models, output)
+    return _store_bands(bands_by_training_rules(buckets, models), buckets, models, output)
 
 
 def consistent_refresh(tables: Tables, output: str, clock: datetime = defaults.CLOCK) -> DataFrame:
@@ -46,9 +45,9 @@ def consistent_refresh(tables: Tables, output: str, clock: datetime = defaults.C
 
     The window starts on the edge of a bucket, so only the buckets still open at ``clock`` are
     incomplete, and they are marked ``is_partial``. Earlier lags come from the stored series, and
-    earlier forecasts from the stored bands.
+    earlier forecasts from the stored bands, unless the group's model or scaler has changed.
     """
-    spark, models = tables.spark, GroupModels.with_saved_scalers(tables)
+    spark, models = tables.spark, GroupModels.for_training_rules(tables)
     cutoff, still_open = open_bucket(clock - defaults.REFRESH_WINDOW), open_bucket(clock)
     recent = payments.counted_live(tables.live_payments, cutoff)
     rebuilt = series.with_placeholders(
@@ -60,8 +59,8 @@ def consistent_refresh(tables: Tables, output: str, clock: datetime = defaults.C
     buckets = stored.replace_since(cutoff, rebuilt.drop("is_placeholder")).read()
 
     previous = StoredTable(spark, f"{output}/bands")
-    still_valid = previous.read().where(in_period(None, cutoff)) if previous.exists() else None
-    banded = bands.band_table(by_training_rules(buckets, models, still_valid))
+    earlier = previous.read().where(in_period(None, cutoff)) if previous.exists() else None
+    banded = bands_by_training_rules(buckets, models, earlier)
     marked = banded.withColumn("is_partial", in_period(still_open))
     return _store_bands(marked, buckets, models, output)
 
@@ -87,4 +86,4 @@ def _store_bands(
         lambda: StoredTable(spark, f"{output}/bands").replace(banded),
         lambda: StoredTable(spark, f"{output}/unscored").replace(models.unscored(buckets)),
     )
-    return written.read()
+    return written.read().drop("made_by")

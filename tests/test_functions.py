@@ -28,10 +28,11 @@ def test_open_bucket(clock):
     assert times.open_bucket(at(f"2023-10-12 {clock}")) == at("2023-10-12 10:00")
 
 
-def test_instants_round_trip_across_daylight_saving(spark):
+def test_epoch_seconds_ignore_daylight_saving(spark):
     moments = [at("1969-12-31 23:59:59"), at("2024-03-10 02:30"), at("2024-11-03 01:30")]
     rows = frame(spark, "t TIMESTAMP_NTZ", zip(moments))
-    assert values(rows.select(times.from_instant(times.as_instant("t")))) == moments
+    expected = [(moment - at("1970-01-01")).total_seconds() for moment in moments]
+    assert values(rows.select(times.epoch_seconds("t"))) == expected
 
 
 def test_period_includes_its_start_but_not_its_end(spark):

@@ -71,6 +71,14 @@ def test_only_versions_without_current_rows_are_superseded(spark, output, rows_o
     for tpv in (3, 4):
         table.upsert(rows_on({8: tpv}), SERIES_KEY)
     assert table.superseded() == [f"{output}/v000002"]
+    assert table.superseded(keep=2) == []
+
+
+def test_versions_go_on_past_a_million(spark, output):
+    Path(output, "v999998").mkdir(parents=True)
+    table = StoredTable(spark, output)
+    for count in (1, 2, 3):
+        assert table.replace(spark.range(count)).read().count() == count
 
 
 def test_a_date_range_reads_only_its_weeks(spark, output, rows_on):

@@ -2,7 +2,9 @@
 
 import os
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,10 +25,11 @@ from tests.builders import (
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_rows
 from tillwatch import defaults
+from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.operators import ordering
 from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.locations import Version
-from tillwatch.sources.stored import StoredTable
+from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import SCHEMAS
 from tillwatch.sql_specs import sql_spec
 from tillwatch.streaming import anomalies, buckets, extracts, retraining, runs, silences, spikes
@@ -107,7 +110,7 @@ def test_buckets(spark, odd_dir, output, run_with_a_stop):
     assert values(StoredTable(spark, f"{output}/series").read()) == expected
 
 
-def test_a_clock_that_runs_ahead_loses_nothing_and_old_state_is_freed(
+def test_neither_a_clock_that_runs_ahead_nor_a_file_that_lands_late_loses_a_payment(
     spark, tables_of, arrivals, output
 ):
     tables = tables_of(merchants=[(1, "A")], registry=[("A", "g", None)])
@@ -119,10 +122,12 @@ def test_a_clock_that_runs_ahead_loses_nothing_and_old_state_is_freed(
             sale(5, "2023-09-01", 1, 16, recorded_at="2023-09-04 00:00:01"),
         ],
         [sale(6, "2023-10-01", 1, 32)],
+        [sale(7, "2023-10-01", 1, 64)],
+        [sale(8, "2023-09-04", 1, 128)],
     )
     query = arrivals.run(buckets.keep_buckets, tables, output)
-    assert values(StoredTable(spark, f"{output}/series").read(), "tpv") == [2, 4, 9, 32]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert values(StoredTable(spark, f"{output}/series").read(), "tpv") == [2, 9, 96, 132]
+    assert not query.lastProgress.stateOperators
 
 
 def test_bands(spark, odd_dir, output, run_with_a_stop):
@@ -133,11 +138,42 @@ def test_bands(spark, odd_dir, output, run_with_a_stop):
             FROM ({sql_spec("parts/group_payments")}) p
             WHERE recorded_at <= p.txn_date + INTERVAL 3 DAY GROUP BY 1, 2)
         SELECT * FROM ({sql_spec("parts/training_rule_bands")})"""
-    assert_same_rows(StoredTable(spark, f"{output}/bands").read(), run_sql(statement, odd_dir))
+    assert_same_rows(anomalies.kept_bands(spark, output), run_sql(statement, odd_dir))
     unscored = StoredTable(spark, f"{output}/unscored").read()
     assert ("no payments", "too_few_rows") in values(unscored)
 
 
+def test_only_changed_groups_and_changed_models_are_rebanded(spark, tables_of, arrivals, output):
+    def tables(seed: int, scaled: str):
+        return tables_of(
+            merchants=enumerate("abc"),
+            registry=[(name, name, name) for name in "abc"],
+            forecast_models=[stored_network(name, seed * (name == "b")) for name in "abc"],
+            saved_scalers=[scaler(name, 0.0, 2000.0) for name in scaled],
+        )
+
+    def files() -> set[str]:
+        return set(anomalies.kept_bands(spark, output).inputFiles())
+
+    def predictions(group: str) -> list[float]:
+        bands = anomalies.kept_bands(spark, output)
+        return values(bands.where(bands.series_id == group), "tpv_predict")
+
+    rhythm = series_rows("A", daily_rhythm(20, 1), "2023-09-01")
+    arrivals.land([sale(0, time, shop, tpv) for _, time, tpv in rhythm for shop in range(3)])
+    arrivals.run(anomalies.keep_bands, tables(1, "abc"), output)
+    first_files, of_b = files(), predictions("b")
+    arrivals.land([sale(1, "2023-09-03", 0, 5)])
+    arrivals.run(anomalies.keep_bands, tables(1, "abc"), output)
+    assert (len(first_files), len(first_files & files())) == (3, 2)
+
+    of_a = predictions("a")
+    arrivals.run(anomalies.keep_bands, tables(2, "ab"), output)
+    assert predictions("a") == of_a and len(of_a) == 7 and predictions("c") == []
+    assert len(predictions("b")) == 6 and not set(predictions("b")) & set(of_b)
+    assert values(StoredTable(spark, f"{output}/unscored").read()) == [("c", "no_scaler")]
+
+
 @pytest.mark.parametrize(("stop_after", "rows_per_task"), [("alerts", 1000), ("volumes", 1)])
 def test_spikes(spark, odd_dir, output, run_with_a_stop, monkeypatch, stop_after, rows_per_task):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", rows_per_task)
@@ -216,7 +252,7 @@ def test_stale_and_missing_models_are_replaced_while_the_stream_runs(
 ):
     tables = tables_of(
         merchants=[(1, "A")],
-        registry=[("A", "stale", "random"), ("A", "new", None)],
+        registry=[("A", "stale", "random"), ("A", "new", None), ("B", "idle", None)],
         forecast_models=[stored_network("random", 1)],
         saved_scalers=[scaler("stale", 0.0, 100.0)],
     )
@@ -224,11 +260,11 @@ def test_stale_and_missing_models_are_replaced_while_the_stream_runs(
     live = [sale(n, time, 1, tpv) for n, (_, time, tpv) in enumerate(rhythm)]
     late = sale(999, rhythm[238][1], 1, 7, recorded_at=rhythm[245][1])
     arrivals.land(live[:240], [*live[240:320], late], live[320:])
-    stop_after_commit_to(
-        "models", lambda: arrivals.run(retraining.forecast_and_retrain, tables, output)
-    )
-    arrivals.run(retraining.forecast_and_retrain, tables, output)
+    job = partial(retraining.forecast_and_retrain, settings=replace(QUICK_TRAINING, epochs=34))
+    stop_after_commit_to("models", lambda: arrivals.run(job, tables, output))
+    arrivals.run(job, tables, output)
 
+    assert values(StoredTable(spark, f"{output}/unscored").read()) == [("idle", "no_model")]
     models = StoredTable(spark, f"{output}/models").read()
     assert values(models, "series_id", "batch") == [("new", 0), ("stale", 0)]
     served = retraining.served_bands(spark, output).where("series_id = 'stale'")
@@ -237,3 +273,12 @@ def test_stale_and_missing_models_are_replaced_while_the_stream_runs(
     assert float(rows.tpv_real[238 - 14]) == pytest.approx(rhythm[238][2] + 7)
     squares = (rows.tpv_predict - rows.tpv_real.astype(float)) ** 2
     assert squares[rows.is_retrained].mean() < 0.1 * squares[~rows.is_retrained].mean()
+
+
+@pytest.mark.parametrize(("changed", "n_weeks"), [("2023-10-04 02:00", 2), ("2023-10-04 00:00", 6)])
+def test_old_weeks_are_read_only_when_a_group_is_due_to_be_judged(spark, output, changed, n_weeks):
+    schema = "series_id STRING, txn_date TIMESTAMP_NTZ, tpv DOUBLE"
+    rows = frame(spark, schema, series_rows("g", range(400), "2023-09-01"))
+    series = WeeklyTable(spark, output).replace(rows)
+    context = retraining._context(series, frame(spark, schema, [("g", changed, 1)]))
+    assert len(context.inputFiles()) == n_weeks

@@ -21,16 +21,13 @@ class BucketRule(Enum):
     FLOOR = timedelta(0)
     NEAREST = BUCKET / 2
 
-    def window(self, time: Column | str) -> Column:
-        """The tumbling window that holds ``time``. Spark drops the rows whose time is null."""
-        return F.window(time, f"{BUCKET_HOURS} hours", startTime=f"{self.value.seconds} seconds")
-
     def label(self, time: Column | str = "txn_date") -> Column:
-        """The even hour for ``time``: the one before it, or the nearest with ties going up."""
-        return self.label_of_start(self.window(time).start)
+        """The even hour for ``time``: the one before it, or the nearest with ties going up.
 
-    def label_of_start(self, start: Column) -> Column:
-        return start + F.lit(self.value) if self.value else start
+        Spark drops the rows whose time is null.
+        """
+        window = F.window(time, f"{BUCKET_HOURS} hours", startTime=f"{self.value.seconds} seconds")
+        return window.start + F.lit(self.value) if self.value else window.start
 
 
 def open_bucket(clock: datetime) -> datetime:
@@ -60,16 +57,6 @@ def epoch_seconds(time: str) -> Column:
     return seconds_between(local_time(_EPOCH), F.col(time))
 
 
-def as_instant(time: str) -> Column:
-    """A local time read as UTC, because watermarks accept only zoned timestamps."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return local_time(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
-
-
 def month_start(time: str = "txn_date") -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 

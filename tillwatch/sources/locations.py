@@ -115,10 +115,8 @@ class Version:
     @classmethod
     def newest(cls, output: Location) -> Version | None:
         """The last version that was committed."""
-        for name in version_names(output):
-            if (output / f"{name}/{COMMIT_FILE}").exists():
-                return cls(name, output / name)
-        return None
+        versions = (cls(name, output / name) for name in version_names(output))
+        return next(filter(cls.is_committed, versions), None)
 
     @classmethod
     def begin(cls, output: Location) -> Version:
@@ -127,6 +125,9 @@ class Version:
         name = f"v{int(last[1:]) + 1:06d}"
         return cls(name, output / name)
 
+    def is_committed(self) -> bool:
+        return (self.location / COMMIT_FILE).exists()
+
     def commit(self, **notes: object) -> None:
         (self.location / COMMIT_FILE).write_text(json.dumps(notes))
         logging.getLogger(__name__).info("Committed %s", self.location.path)
@@ -137,5 +138,5 @@ class Version:
 
 def version_names(output: Location) -> list[str]:
     """The names of all versions, finished or not, newest first."""
-    names = [name for name in output.listing() if re.fullmatch(r"v\d{6}", name)]
-    return sorted(names, reverse=True)
+    names = [name for name in output.listing() if re.fullmatch(r"v\d{6,}", name)]
+    return sorted(names, key=lambda name: int(name[1:]), reverse=True)

@@ -7,6 +7,7 @@ now make up the table. A table has one writer at a time.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -71,15 +72,27 @@ class StoredTable:
         """Add ``rows`` in place of all stored rows with the same ``keys``."""
         return self.merge(rows, partial(upserted, keys=keys), mark)
 
-    def superseded(self) -> list[str]:
-        """The version folders that no longer hold any of the table's rows.
+    def forget_mark(self) -> None:
+        """Keep the rows, but accept any mark again."""
+        if self.exists():
+            notes = self._notes()
+            Version.begin(self.location).commit(**notes | {"mark": None})
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The version folders that none of the last ``keep`` commits needs.
 
         Nothing here deletes them, because only an operator knows when their last reader has ended.
         """
-        newest = Version.newest(self.location)
-        in_use = {folder.partition("/")[0] for folder in self._notes()["folders"]}
-        older = [name for name in version_names(self.location) if newest and name < newest.name]
-        return [f"{self.location.path}/{name}" for name in older if name not in in_use]
+        in_use, unused = set(), []
+        for name in version_names(self.location):
+            version = Version(name, self.location / name)
+            if keep <= 0 and in_use:
+                unused += [] if name in in_use else [version.location.path]
+            elif version.is_committed():
+                folders = version.notes().get("folders", [])
+                in_use |= {name, *(folder.partition("/")[0] for folder in folders)}
+                keep -= 1
+        return unused
 
     def _notes(self) -> dict:
         newest = Version.newest(self.location)
@@ -112,36 +125,61 @@ class StoredTable:
         return [version.name]
 
 
-class WeeklyTable(StoredTable):
-    """A table of ``series_id`` and ``txn_date`` with one folder per week.
+class PartitionedTable(StoredTable, ABC):
+    """A table of ``series_id`` in folders, of which a merge rewrites only those that it changes."""
 
-    A merge reads and rewrites only the weeks that it changes, however long the history is.
-    """
+    partition_name: str
 
-    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows in ``[start, end)``, read from their weeks alone."""
-        first, last = _week_folder(start or datetime.min), _week_folder(end or datetime.max)
-        rows = self._read(lambda folder: first <= _base_name(folder) <= last)
-        return rows.where(in_period(start, end))
+    @abstractmethod
+    def partition(self) -> Column:
+        """The value that names a row's folder. There must be no more than some thousands."""
 
     def around(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the weeks in which ``changes`` lie."""
-        weeks = _week_folders(changes)
-        return self._read(lambda folder: _base_name(folder) in weeks)
+        """The stored rows of the folders in which ``changes`` lie."""
+        touched = self._folders_of(changes)
+        return self._read(lambda folder: _base_name(folder) in touched)
 
     def merge(self, changes: DataFrame, combine: Combine, mark: Mark | None = None) -> Self:
         if not self.exists() or self.has_reached(mark):
             return self.replace(changes, mark)
         with cached(changes):
-            weeks = _week_folders(changes)
+            touched = self._folders_of(changes)
 
             def is_changed(folder: str) -> bool:
-                return _base_name(folder) in weeks
+                return _base_name(folder) in touched
 
-            if weeks:
+            if touched:
                 self._commit(combine(self._read(is_changed), changes), is_changed, mark)
         return self
 
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        values = rows.select(self.partition()).distinct().collect()
+        return {f"{self.partition_name}={value}" for (value,) in values}
+
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
+        name = self.partition_name
+        order = [column for column in ("series_id", "txn_date") if column in rows.columns]
+        together = rows.withColumn(name, self.partition()).hint("rebalance", name)
+        writer = together.sortWithinPartitions(name, *order).write.options(**self.write_options)
+        writer.partitionBy(name).parquet(version.location.path)
+        written = [entry for entry in version.location.listing() if entry.startswith(f"{name}=")]
+        return [f"{version.name}/{entry}" for entry in sorted(written)]
+
+
+class WeeklyTable(PartitionedTable):
+    """One folder per week of ``txn_date``, for recent changes to a long history."""
+
+    partition_name = "week"
+
+    def partition(self) -> Column:
+        return F.trunc(F.col("txn_date").cast("date"), "week").cast("string")
+
+    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows in ``[start, end)``, read from their weeks alone."""
+        first, last = _week_folder(start or datetime.min), _week_folder(end or datetime.max)
+        rows = self._read(lambda folder: first <= _base_name(folder) <= last)
+        return rows.where(in_period(start, end))
+
     def replace_since(self, cutoff: datetime, rows: DataFrame) -> Self:
         """Put ``rows`` in place of everything stored from ``cutoff`` on."""
 
@@ -152,20 +190,22 @@ class WeeklyTable(StoredTable):
             rows = self._read(is_recent).where(in_period(None, cutoff)).unionByName(rows)
         return self._commit(rows, is_recent, None)
 
-    def _write(self, rows: DataFrame, version: Version) -> list[str]:
-        weekly = rows.withColumn("week", _week()).hint("rebalance", "week")
-        ordered = weekly.sortWithinPartitions("week", "series_id", "txn_date")
-        ordered.write.partitionBy("week").parquet(version.location.path)
-        weeks = [name for name in version.location.listing() if name.startswith("week=")]
-        return [f"{version.name}/{name}" for name in sorted(weeks)]
 
+class GroupedTable(PartitionedTable):
+    """Groups dealt to 32 folders by a hash, for changes that reach all the rows of a few groups."""
+
+    partition_name = "groups"
+
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64("series_id"), 32)
 
-def _week() -> Column:
-    return F.trunc(F.col("txn_date").cast("date"), "week").cast("string")
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> Self:
+        """Put ``rows``, which all belong to ``groups``, in place of what those groups have."""
 
+        def replaced(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return stored.join(changed, "series_id", "left_anti").unionByName(rows)
 
-def _week_folders(rows: DataFrame) -> set[str]:
-    return {f"week={week}" for (week,) in rows.select(_week()).distinct().collect()}
+        return self.merge(groups, replaced) if self.exists() else self.replace(rows)
 
 
 def _week_folder(moment: datetime) -> str:

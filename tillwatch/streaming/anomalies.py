@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.forecasting.serving import GroupModels, by_training_rules
-from tillwatch.functions.times import BucketRule
-from tillwatch.operators.bands import band_table
-from tillwatch.session import run_together
-from tillwatch.sources.stored import StoredTable
+from tillwatch.forecasting.serving import GroupModels, bands_by_training_rules
+from tillwatch.functions.times import BucketRule, local_time
+from tillwatch.session import as_table, run_together
+from tillwatch.sources.stored import GroupedTable, StoredTable
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming.buckets import on_changed_buckets
 
@@ -24,32 +23,44 @@ def keep_bands(
 
     A late payment changes the lags of the buckets after it, and through the spread of the
     predictions every limit of its group. So a group is rescored from its earliest changed bucket
-    on, and all its bands are replaced.
+    on, and all its bands are replaced. A trigger reads and writes only the folders of changed
+    groups. A restart first rescores the groups whose model or scaler has changed meanwhile.
     """
-    spark, models = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
-    bands = StoredTable(spark, f"{output}/bands")
+    spark, models = tables.spark, GroupModels.for_training_rules(tables)
+    series, bands = (GroupedTable(spark, f"{output}/{name}") for name in ("series", "bands"))
     unscored = StoredTable(spark, f"{output}/unscored")
 
-    def refresh(series: DataFrame, changes: DataFrame, _: int) -> None:
-        if bands.exists() and changes.isEmpty():
-            return
-        previous = bands.read() if bands.exists() else None
+    def rescore(changed: DataFrame) -> None:
+        volumes = series.around(changed).join(changed, "series_id", "left_semi")
+        earlier, reasons = None, models.unscored(volumes)
+        if bands.exists():
+            earlier = bands.around(changed).join(changed, "series_id").where("txn_date < since")
+        if unscored.exists():
+            in_doubt = unscored.read().select("series_id").union(changed.select("series_id"))
+            were_scored = models.assigned().join(in_doubt, "series_id", "left_anti")
+            reasons = reasons.join(were_scored, "series_id", "left_anti")
+        banded = bands_by_training_rules(volumes, models, earlier)
         run_together(
-            spark,
-            lambda: bands.replace(_rebanded(series, changes, previous, models)),
-            lambda: unscored.replace(models.unscored(series)),
+            spark, lambda: bands.replace_groups(changed, banded), lambda: unscored.replace(reasons)
         )
 
-    return on_changed_buckets(payments, tables, BucketRule.FLOOR, output, every, refresh)
+    def refresh(changes: DataFrame, _: int) -> None:
+        rescore(changes.groupBy("series_id").agg(F.min("txn_date").alias("since")))
 
+    if bands.exists() and unscored.exists():
+        outdated = as_table(_outdated_groups(bands.read(), unscored.read(), models))
+        rescore(outdated.withColumn("since", local_time(datetime.min)))
+    return on_changed_buckets(payments, tables, BucketRule.FLOOR, series, output, every, refresh)
 
-def _rebanded(
-    series: DataFrame, changes: DataFrame, previous: DataFrame | None, models: GroupModels
-) -> DataFrame:
-    if previous is None:
-        return band_table(by_training_rules(series, models))
-    changed = changes.groupBy("series_id").agg(F.min("txn_date").alias("since"))
-    still_valid = previous.join(changed, "series_id").where(F.col("txn_date") < F.col("since"))
-    of_changed_groups = series.join(changed, "series_id", "left_semi")
-    rescored = by_training_rules(of_changed_groups, models, still_valid)
-    return previous.join(changed, "series_id", "left_anti").unionByName(band_table(rescored))
+
+def kept_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts, limits and flags in the output ``folder`` of the stream that keeps bands."""
+    return GroupedTable(spark, f"{folder}/bands").read().drop("made_by")
+
+
+def _outdated_groups(bands: DataFrame, unscored: DataFrame, models: GroupModels) -> DataFrame:
+    """The groups that have gained, lost or changed their model since their bands were made."""
+    too_short = unscored.where(F.col("reason") == "too_few_rows")
+    due = models.assigned().join(too_short, "series_id", "left_anti").select("series_id", "made_by")
+    made = bands.select("series_id", "made_by").distinct()
+    return due.subtract(made).union(made.subtract(due)).select("series_id").distinct()

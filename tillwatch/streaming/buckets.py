@@ -4,77 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import defaults
-from tillwatch.functions.money import money_sum
-from tillwatch.functions.times import BucketRule, as_instant, from_instant, seconds_between
-from tillwatch.operators.payments import counted_live, with_group
-from tillwatch.operators.series import SERIES_KEY
-from tillwatch.sources.locations import Location
-from tillwatch.sources.stored import WeeklyTable
+from tillwatch.functions.times import BucketRule, seconds_between
+from tillwatch.operators.payments import VOLUME_AND_COUNT, counted_live
+from tillwatch.operators.series import added, group_volumes
+from tillwatch.session import cached
+from tillwatch.sources.stored import PartitionedTable, WeeklyTable
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming import runs
 
-# How far files may land out of the order of recording without the watermark dropping a payment.
-DISORDER = timedelta(days=1)
 
-
-def changed_buckets(
-    payments: DataFrame,
-    tables: Tables,
-    rule: BucketRule,
-    accepted: timedelta = defaults.REFRESH_WINDOW,
-) -> DataFrame:
-    """The new totals of the buckets that each batch changes.
-
-    A payment counts if it was recorded at most ``accepted`` after its own time. That is decided
-    per row, so it does not depend on the batches; the watermark only frees the state of old
-    buckets. Payments dated ahead bypass it, or one terminal's wrong clock would close every bucket.
-    """
+def in_time(payments: DataFrame, accepted: timedelta = defaults.REFRESH_WINDOW) -> DataFrame:
+    """The counted payments that were recorded at most ``accepted`` after their own time."""
     delay = seconds_between(F.col("txn_date"), F.col("recorded_at"))
-    timed = counted_live(payments).withColumn("instant", as_instant("txn_date"))
-    in_time = timed.where(delay.between(0, int(accepted.total_seconds())))
-    kept_open = accepted + DISORDER
-    watermarked = in_time.withWatermark("instant", f"{kept_open.total_seconds()} seconds")
-    all_counted = watermarked.unionByName(timed.where(delay < 0))
-    totals = (
-        with_group(all_counted, tables.merchants, tables.registry, "txn_id", "instant", "tpv")
-        .groupBy("series_id", rule.window("instant"))
-        .agg(money_sum("tpv").alias("tpv"), F.count("*").alias("n_payments"))
-    )
-    label = rule.label_of_start(from_instant(F.col("window.start")))
-    return totals.select("series_id", label.alias("txn_date"), "tpv", "n_payments")
+    return counted_live(payments).where(delay <= int(accepted.total_seconds()))
 
 
 def on_changed_buckets(
     payments: DataFrame,
     tables: Tables,
     rule: BucketRule,
+    series: PartitionedTable,
     output: str,
     every: timedelta | None,
-    then: Callable[[DataFrame, DataFrame, int], object] = lambda series, changes, number: None,
+    then: Callable[[DataFrame, int], object] = lambda changes, number: None,
 ) -> StreamingQuery:
-    """Upsert each batch into the table ``series``, and call ``then(series, changes, number)``."""
-    spark = tables.spark
-    series = WeeklyTable(spark, f"{output}/series")
+    """Add each batch's sums to ``series``, and call ``then`` with them and the batch's number.
+
+    The sums are committed under that number, so a replayed batch counts once. The stream has no
+    state and no watermark: a payment counts however late or out of order its file lands.
+    """
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        # Writing the batch runs its stateful plan once. What follows reads it back in the job's
-        # own session, which knows its size and, unlike the stream's, plans adaptively.
-        with Location(spark, output).draft_folder("batch") as folder:
-            batch.write.parquet(folder.path)
-            changes = spark.read.schema(batch.schema).parquet(folder.path)
-            then(series.upsert(changes, SERIES_KEY).read(), changes, number)
+    def add(batch: DataFrame, number: int) -> None:
+        sums = group_volumes(batch, tables.merchants, tables.registry, rule, VOLUME_AND_COUNT)
+        with cached(sums) as changes:
+            series.merge(changes, partial(added, measures=VOLUME_AND_COUNT), number)
+            then(changes, number)
 
-    return runs.start(changed_buckets(payments, tables, rule), upsert, output, every)
+    needed = in_time(payments).select("merchant_id", "txn_date", *VOLUME_AND_COUNT)
+    return runs.start(needed, add, output, every)
 
 
 def keep_buckets(
     tables: Tables, payments: DataFrame, output: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the table ``series`` current, with payments at their nearest even hour."""
-    return on_changed_buckets(payments, tables, BucketRule.NEAREST, output, every)
+    series = WeeklyTable(tables.spark, f"{output}/series")
+    return on_changed_buckets(payments, tables, BucketRule.NEAREST, series, output, every)

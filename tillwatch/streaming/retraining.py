@@ -5,22 +5,23 @@ The model is stale if it does worse there than the mean of the earlier buckets,
 none. A new network is then trained on those earlier buckets, and takes over from the next batch if
 it does better on the same 36.
 
-The output folder holds ``series``, ``forecasts`` and ``models``, the last with every network that
-took over, its scaler, and the errors that decided it.
+The output folder holds ``series``, ``forecasts``, ``unscored`` and ``models``, the last with each
+group's newest network, its scaler, and the errors that decided for it.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.forecasting.network import TrainingSettings
 from tillwatch.forecasting.scoring import Networks
 from tillwatch.forecasting.serving import GroupModels, with_forecast
-from tillwatch.forecasting.training import QUICK_TRAINING, fit_networks
+from tillwatch.forecasting.training import fit_networks
 from tillwatch.forecasting.weights import WEIGHT_COLUMNS, ModelTable
 from tillwatch.functions.numbers import mean_square
 from tillwatch.functions.scaling import MODEL_INPUTS, range_names, range_width
@@ -28,43 +29,60 @@ from tillwatch.functions.times import BUCKETS_PER_DAY, BucketRule
 from tillwatch.operators import features
 from tillwatch.operators.bands import BAND_COLUMNS, with_bands
 from tillwatch.operators.series import SERIES_KEY, newest_first
-from tillwatch.session import cached, run_together
-from tillwatch.sources.stored import WeeklyTable
+from tillwatch.session import cached, materialize, run_together
+from tillwatch.sources.stored import GroupedTable, StoredTable, WeeklyTable, upserted
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming.buckets import on_changed_buckets
 
 JUDGED_ROWS = 3 * BUCKETS_PER_DAY
 MIN_TRAINING_ROWS = 4 * BUCKETS_PER_DAY
 
+# How far before its first change a trigger reads the series, unless a group needs more.
+USUAL_CONTEXT = timedelta(weeks=1)
+
+
+class RetrainedModels(GroupedTable, ModelTable):
+    """The newest network of each group that has been retrained."""
+
 
 def forecast_and_retrain(
     tables: Tables,
     payments: DataFrame,
     output: str,
     every: timedelta | None = None,
-    settings: TrainingSettings = QUICK_TRAINING,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> StreamingQuery:
-    """Forecast each new bucket with its group's current model, and retrain the stale ones."""
+    """Forecast each new bucket with its group's current model, and retrain the stale ones.
+
+    ``unscored`` lists the groups that have had no forecast yet, with the reason. Models are
+    committed last, so a batch that is replayed is served by the same ones.
+    """
     spark, stored = tables.spark, GroupModels.with_saved_scalers(tables).resolved()
-    forecasts = WeeklyTable(spark, f"{output}/forecasts")
-    retrained = ModelTable(spark, f"{output}/models")
+    series, forecasts = (WeeklyTable(spark, f"{output}/{name}") for name in ("series", "forecasts"))
+    unscored = StoredTable(spark, f"{output}/unscored")
+    retrained = RetrainedModels(spark, f"{output}/models")
+
+    waiting = stored.roster.selectExpr("series_id", "coalesce(reason, 'too_few_rows') AS reason")
+    unscored.replace(_not_among(waiting, forecasts.read()) if forecasts.exists() else waiting)
 
-    def step(series: DataFrame, changes: DataFrame, number: int) -> None:
-        if forecasts.exists() and changes.isEmpty():
+    def step(changes: DataFrame, number: int) -> None:
+        if retrained.has_reached(number) or (retrained.exists() and changes.isEmpty()):
             return
-        assigned, networks = _in_service(stored, retrained, number)
+        assigned, networks = _in_service(stored, retrained, changes)
         with (
-            cached(_marked_rows(series, changes)) as rows,
+            cached(_marked_rows(_context(series, changes), changes)) as rows,
             cached(_served(rows, assigned, networks)) as served,
         ):
             fresh = served.where("is_changed").drop("is_changed", "is_judged")
-            run_together(
+            successors, *_ = run_together(
                 spark,
+                lambda: materialize(_successors(rows, served, settings, number)),
                 lambda: forecasts.merge(fresh, _keeping_first_forecast),
-                lambda: retrained.append(_successors(rows, served, settings, number), number),
+                lambda: unscored.replace(_not_among(unscored.read(), fresh)),
             )
+        retrained.merge(successors, partial(upserted, keys=["series_id"]), number)
 
-    return on_changed_buckets(payments, tables, BucketRule.FLOOR, output, every, step)
+    return on_changed_buckets(payments, tables, BucketRule.FLOOR, series, output, every, step)
 
 
 def served_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,31 +91,66 @@ def served_bands(spark: SparkSession, folder: str) -> DataFrame:
     return with_bands(forecasts).select("series_id", *BAND_COLUMNS, "model_name", "is_retrained")
 
 
+def _not_among(groups: DataFrame, forecasts: DataFrame) -> DataFrame:
+    return groups.join(forecasts.dropna(subset="tpv_predict"), "series_id", "left_anti")
+
+
 def _in_service(
-    stored: GroupModels, retrained: ModelTable, number: int
+    stored: GroupModels, retrained: RetrainedModels, changes: DataFrame
 ) -> tuple[DataFrame, Networks]:
-    """Each group's model and scaler as batch ``number`` begins, and the networks they name."""
-    assigned = stored.assigned().withColumn("trained_until", F.lit(None).cast("timestamp_ntz"))
+    """The model and scaler of each changed group, and the networks they name."""
+    assigned = stored.assigned().select(
+        "series_id",
+        "model_name",
+        *range_names(),
+        F.lit(None).cast("timestamp_ntz").alias("trained_until"),
+    )
     if not retrained.exists():
         return assigned, stored.networks
-    earlier = retrained.read().where(F.col("batch") < number)
-    newest = earlier.groupBy("series_id").agg(F.max("batch").alias("batch"))
-    own = earlier.join(newest, ["series_id", "batch"], "left_semi")
+    own = retrained.around(changes)
     return (
-        assigned.join(newest, "series_id", "left_anti").unionByName(own.select(assigned.columns)),
+        upserted(assigned, own.select(assigned.columns), ["series_id"]),
         Networks(stored.networks.table.unionByName(own.select("model_name", *WEIGHT_COLUMNS))),
     )
 
 
+def _context(series: WeeklyTable, changes: DataFrame) -> DataFrame:
+    """The recent rows of changed groups, and all rows of those that need them.
+
+    These are the groups due to be judged, and the ones too sparse to fill their lags from recent
+    rows. If there is none, older weeks are not read.
+    """
+    first_change = changes.agg(F.min("txn_date")).first()[0]
+    cutoff = first_change and first_change - USUAL_CONTEXT
+    changed = changes.groupBy("series_id").agg(F.min("txn_date").alias("since"))
+    recent = series.between(cutoff, None).join(changed, "series_id")
+    is_before = F.col("txn_date") < F.col("since")
+    is_sparse = F.count_if(is_before) <= features.LOOK_BACK
+    needy = (
+        recent.withColumn("opens_day", _opens_day())
+        .groupBy("series_id")
+        .agg((is_sparse | F.bool_or(~is_before & F.col("opens_day"))).alias("needs_more"))
+        .where("needs_more")
+    )
+    if needy.isEmpty():
+        return recent.drop("since")
+    older = series.between(None, cutoff).join(needy, "series_id", "left_semi")
+    return recent.drop("since").unionByName(older)
+
+
+def _opens_day() -> Column:
+    day = F.col("txn_date").cast("date")
+    return day > F.lead(day).over(newest_first("series_id"))
+
+
 def _marked_rows(series: DataFrame, changes: DataFrame) -> DataFrame:
-    """The lagged rows of changed groups. A group's newest bucket may be open, so it has no role."""
-    lagged = features.with_lags(series.join(changes, "series_id", "left_semi"), "series_id")
+    """The lagged rows with their roles. A group's newest bucket may be open, so it has none."""
+    lagged = features.with_lags(series, "series_id")
     age = F.row_number().over(newest_first("series_id")) - 1
-    day = F.col("txn_date").cast("date")
     roles = {
         "is_judged": age.between(1, JUDGED_ROWS),
         "is_train": age > JUDGED_ROWS,
-        "opens_day": day > F.lead(day).over(newest_first("series_id")),
+        "opens_day": _opens_day(),
     }
     changed = changes.select(*SERIES_KEY, F.lit(True).alias("is_changed"))
     marked = lagged.withColumns(roles).join(changed, SERIES_KEY, "left").fillna(False)

@@ -36,14 +36,11 @@ def track_silences(
         if still_open.exists():
             last_seen = [F.col("silent_from").alias(edge) for edge in ("first", "last")]
             bursts = bursts.unionByName(still_open.read().select("series_id", *last_seen))
-        resumed = F.lead("first").over(Window.partitionBy("series_id").orderBy("first", "last"))
-        edges = [F.col("last").alias("silent_from"), resumed.alias("silent_until")]
-        with cached(bursts.select("series_id", *edges)) as pauses:
+        with cached(_pauses(bursts)) as pauses:
             closed.append(_too_long(pauses, F.col("silent_until")), number)
             still_open.replace(pauses.where(F.col("silent_until").isNull()), number)
 
-    arrivals = payments.where(is_counted()).select("merchant_id", "recorded_at")
-    return runs.start(arrivals, track, output, every)
+    return runs.start(_signs_of_life(payments), track, output, every)
 
 
 def silences_at(spark: SparkSession, folder: str, clock: datetime = defaults.CLOCK) -> DataFrame:
@@ -56,6 +53,22 @@ def silences_at(spark: SparkSession, folder: str, clock: datetime = defaults.CLO
     return ended.unionByName(_too_long(pauses, local_time(clock)))
 
 
+def past_silences(tables: Tables, clock: datetime = defaults.CLOCK) -> DataFrame:
+    """What :func:`silences_at` gives after all of ``live_payments``, from one batch."""
+    pauses = _pauses(_bursts(_signs_of_life(tables.live_payments), tables))
+    return _too_long(pauses, F.coalesce("silent_until", local_time(clock)))
+
+
+def _signs_of_life(payments: DataFrame) -> DataFrame:
+    return payments.where(is_counted()).select("merchant_id", "recorded_at")
+
+
+def _pauses(bursts: DataFrame) -> DataFrame:
+    resumed = F.lead("first").over(Window.partitionBy("series_id").orderBy("first", "last"))
+    edges = [F.col("last").alias("silent_from"), resumed.alias("silent_until")]
+    return bursts.select("series_id", *edges)
+
+
 def _bursts(signs_of_life: DataFrame, tables: Tables) -> DataFrame:
     """Each group's ``first`` and ``last`` arrival per stretch too short to hold a silence."""
     stretch = F.window("recorded_at", f"{LONGEST_PAUSE_SECONDS} seconds").start

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,18 @@ from tillwatch.functions.money import TOTAL_TYPE, money_sum, or_zero
 from tillwatch.functions.times import BucketRule
 from tillwatch.operators.bands import with_bands
 from tillwatch.operators.history import current_forecasts
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, totals
 from tillwatch.operators.ordering import with_running_total
 from tillwatch.operators.payments import counted_live, with_group
 from tillwatch.operators.series import SERIES_KEY, added, bucketed
-from tillwatch.session import cached
+from tillwatch.session import as_table, cached
 from tillwatch.sources.stored import StoredTable, WeeklyTable
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming import runs
 
 ARRIVAL_ORDER = ["recorded_at", "txn_id"]
 ALERT_COLUMNS = ["txn_id", "recorded_at", "running_tpv", "lim_sup"]
+STATE = {"tpv": money_sum, "alerted": F.bool_or}
 
 
 def alert_on_spikes(
@@ -30,30 +32,48 @@ def alert_on_spikes(
 ) -> StreamingQuery:
     """Append to ``alerts`` the payment with which a bucket first exceeds its upper limit.
 
-    A payment counts however late it is, so no watermark could free a bucket's state. The running
-    sums live in the table ``volumes`` instead. It is committed after the alerts, so that a batch
-    which is replayed starts from the same sums.
+    A payment counts however late it is, so no watermark could free a bucket's state. Each bucket's
+    running sum, and whether it has ``alerted``, live in the table ``volumes`` instead. It is
+    committed after the alerts, so that a batch which is replayed starts from the same state. A
+    trigger reads only the weeks of its payments.
     """
     spark = tables.spark
-    upper = with_bands(current_forecasts(tables.forecast_history)).select(*SERIES_KEY, "lim_sup")
-    limits = StoredTable(spark, f"{output}/limits").replace(upper.dropna()).read()
+    limits = WeeklyTable(spark, f"{output}/limits").replace(_upper_limits(tables))
     volumes = WeeklyTable(spark, f"{output}/volumes")
     alerts = StoredTable(spark, f"{output}/alerts")
 
     def check(arrivals: DataFrame, number: int) -> None:
         with cached(arrivals), cached(_sums_and_gains(arrivals)) as changes:
-            sums = changes.select(*SERIES_KEY, "tpv")
+            sums = changes.select(*SERIES_KEY, "tpv", F.lit(False).alias("alerted"))
             earlier = volumes.around(sums) if volumes.exists() else sums.limit(0)
-            at_risk = _within_reach(changes, earlier, limits)
-            if alerts.exists():
-                at_risk = at_risk.join(alerts.read(), SERIES_KEY, "left_anti")
-            most_rows = changes.agg(F.max("n_payments")).first()[0] or 0
-            alerts.append(_first_crossings(arrivals, at_risk, most_rows), number)
-            volumes.merge(sums, added, number)
+            at_risk = _within_reach(changes, earlier, limits.around(sums))
+            with cached(_first_crossings(arrivals, at_risk, changes)) as crossings:
+                alerts.append(crossings, number)
+                raised = crossings.select(*SERIES_KEY, F.lit(True).alias("alerted"))
+                news = totals(sums.unionByName(raised, allowMissingColumns=True), SERIES_KEY, STATE)
+                volumes.merge(news, partial(added, measures=STATE), number)
 
+    return runs.start(_group_arrivals(payments, tables), check, output, every)
+
+
+def past_spikes(tables: Tables) -> DataFrame:
+    """The alerts that the stream raises on all of ``live_payments``, from one batch."""
+    arrivals = as_table(_group_arrivals(tables.live_payments, tables))
+    changes = _sums_and_gains(arrivals)
+    nothing = changes.select(*SERIES_KEY, "tpv", F.lit(False).alias("alerted")).limit(0)
+    at_risk = _within_reach(changes, nothing, _upper_limits(tables))
+    return _first_crossings(arrivals, at_risk, changes)
+
+
+def _upper_limits(tables: Tables) -> DataFrame:
+    banded = with_bands(current_forecasts(tables.forecast_history))
+    return banded.select(*SERIES_KEY, "lim_sup").dropna()
+
+
+def _group_arrivals(payments: DataFrame, tables: Tables) -> DataFrame:
     live = bucketed(counted_live(payments), BucketRule.NEAREST)
     rows = with_group(live, tables.merchants, tables.registry, "txn_date", *ARRIVAL_ORDER, "tpv")
-    return runs.start(rows.drop("client"), check, output, every)
+    return rows.drop("client")
 
 
 def _sums_and_gains(arrivals: DataFrame) -> DataFrame:
@@ -65,7 +85,7 @@ def _sums_and_gains(arrivals: DataFrame) -> DataFrame:
 
 
 def _within_reach(changes: DataFrame, earlier: DataFrame, limits: DataFrame) -> DataFrame:
-    """The buckets that would pass their limit without this batch's negative amounts.
+    """The buckets yet to alert that would pass their limit without this batch's negative amounts.
 
     No other bucket can raise an alert, so only their payments have to be put in order.
     """
@@ -73,12 +93,14 @@ def _within_reach(changes: DataFrame, earlier: DataFrame, limits: DataFrame) ->
         changes.drop("tpv")
         .join(limits, SERIES_KEY)
         .join(earlier, SERIES_KEY, "left")
+        .where(~F.col("alerted").eqNullSafe(True))
         .where(or_zero("tpv") + F.col("gain") > F.col("lim_sup"))
         .select(*SERIES_KEY, "lim_sup", or_zero("tpv").alias("carried"))
     )
 
 
-def _first_crossings(arrivals: DataFrame, at_risk: DataFrame, most_rows: int) -> DataFrame:
+def _first_crossings(arrivals: DataFrame, at_risk: DataFrame, changes: DataFrame) -> DataFrame:
+    most_rows = changes.agg(F.max("n_payments")).first()[0] or 0
     watched = lookup(arrivals, at_risk, *SERIES_KEY)
     running = with_running_total(watched, SERIES_KEY, ARRIVAL_ORDER, "tpv", "in_batch", most_rows)
     volume = (F.col("carried") + F.col("in_batch")).cast(TOTAL_TYPE)

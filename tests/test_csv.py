@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from tests.odd_rows import BUSY, HIDDEN, QUOTED
+from tillwatch.sources import hidden_files
 from tillwatch.sources.csv_files import publish_csv
 from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.locations import Location
@@ -92,6 +93,26 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, config
     assert values(lines.select(F.col("line").cast("int"))) == list(range(1, 2000))
 
 
+@pytest.mark.parametrize("bytes_per_task", [2, 7])
+def test_hidden_files_are_read_in_ranges_of_bytes(spark, tmp_path, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(hidden_files, "BYTES_PER_TASK", bytes_per_task)
+    bodies = {"_a": "header\n1\r\n\n22\n333333333\n4", "_b": "", "_c": "h\n5\n", "_d": "h"}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.csv").write_bytes(body.encode())
+    rows = CsvFolder(spark, str(tmp_path)).read("n INT")
+    assert rows.rdd.getNumPartitions() > 3
+    assert values(rows) == [*[("_a.csv", n) for n in (1, 4, 22, 333333333)], ("_c.csv", 5)]
+
+
+def test_a_large_csv_table_is_read_in_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    lines = [f"A,2023-01-01 00:00:00,{n}" for n in range(400)]
+    (tmp_path / "client_series.csv").write_text("\n".join(["client,txn_date,tpv", *lines]))
+    series = Tables(spark, str(tmp_path)).client_series
+    assert series.groupBy(F.spark_partition_id()).count().count() > 3
+    assert values(series, "tpv") == list(range(400))
+
+
 def test_an_input_table_may_be_a_csv_file(spark, tmp_path):
     text = '\ufeffclient,series_id,model_name\r\nA,"CAFÉ, S.A.","model_\n a"\r\nB,,\r\n'
     (tmp_path / "registry.csv").write_bytes(text.encode())

@@ -6,7 +6,8 @@ breaks, and the difference between empty and missing text all survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.sources.locations import Location, Version
 
@@ -21,13 +22,21 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With another null marker than the empty string, a quoted empty field stays empty text.
+_READING = {**_DIALECT, "nullValue": "\0", "mode": "FAILFAST"}
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that fails on a row that does not fit its schema."""
-    # With another null marker than the empty string, a quoted empty field stays empty text.
-    options = {**_DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
-    return spark.read.format("csv").options(**options)
+def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    """A reader that fails on a row that does not fit its schema.
+
+    With ``multi_line`` text may hold line breaks, but each file then goes to a single task.
+    """
+    return spark.read.format("csv").options(**_READING, multiLine=multi_line)
+
+
+def csv_fields(line: Column, schema: str) -> Column:
+    """One line as a struct, parsed as :func:`csv_reader` would."""
+    return F.from_csv(line, schema, _READING)
 
 
 def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWriter:
@@ -45,4 +54,4 @@ def publish_csv(rows: DataFrame, output: str, byte_order_mark: bool = False) ->
     version = Version.begin(Location(spark, output))
     csv_writer(rows, byte_order_mark).save(version.location.path)
     version.commit()
-    return csv_reader(spark).schema(rows.schema).load(version.location.path)
+    return csv_reader(spark, multi_line=True).schema(rows.schema).load(version.location.path)

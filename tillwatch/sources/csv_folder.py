@@ -7,7 +7,9 @@ their output's name in the column ``file_name``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import urlsplit
 
@@ -19,16 +21,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.text import percent_decoded, without_suffix
 from tillwatch.operators.partitioning import spread
-from tillwatch.session import scratch_folder
-from tillwatch.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
-from tillwatch.sources.hidden_files import copy_as_outputs, is_hidden, is_hidden_name
-from tillwatch.sources.locations import Location, Version
+from tillwatch.sources.csv_files import BYTE_ORDER_MARK, csv_fields, csv_reader, csv_writer
+from tillwatch.sources.hidden_files import is_hidden, is_hidden_name, lines_after_header
+from tillwatch.sources.locations import Location, Version, version_names
 from tillwatch.sources.output_names import OUTPUT_PREFIX, name_of_folder, spelt, unspelt
 
 Reader = DataFrameReader | DataStreamReader
 
 _TEXT = "value STRING"
+_LINES = "file_name STRING, line STRING"
 _PART_NAMES = "part-*.c[0-9]*.csv"
+_RENAMES_AT_ONCE = 16
 
 
 class CsvFolder:
@@ -62,17 +65,43 @@ class CsvFolder:
         """
         version = Version.begin(Location(rows.sparkSession, output))
         folder = cls(rows.sparkSession, version.location.path)
-        folder._write(rows, names, byte_order_mark)
+        folder.write(rows, names, byte_order_mark)
         version.commit()
         return folder
 
-    def add(self, rows: DataFrame, names: DataFrame, byte_order_mark: bool = False) -> None:
+    def add(
+        self,
+        rows: DataFrame,
+        names: DataFrame,
+        byte_order_mark: bool = False,
+        in_order: bool = True,
+    ) -> None:
         """Add the outputs ``names`` to those that exist. Each appears only once it is whole."""
         with self.location.draft_folder("_draft") as draft:
-            CsvFolder(self.spark, draft.path)._write(rows, names, byte_order_mark)
-            for entry in draft.listing():
-                if entry.startswith(OUTPUT_PREFIX):
-                    (draft / entry).move_to(self.location / entry)
+            CsvFolder(self.spark, draft.path).write(rows, names, byte_order_mark, in_order)
+            written = [entry for entry in draft.listing() if entry.startswith(OUTPUT_PREFIX)]
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                list(pool.map(lambda name: (draft / name).move_to(self.location / name), written))
+
+    def write(
+        self,
+        rows: DataFrame,
+        names: DataFrame | None = None,
+        byte_order_mark: bool = False,
+        in_order: bool = True,
+    ) -> None:
+        """Create the folder, with outputs as in :meth:`publish`; sorted only if ``in_order``."""
+        columns = [column for column in rows.columns if column != "file_name"]
+        folder = spelt(F.col("file_name"), self._in_ascii).alias("file_name")
+        order = ["file_name", *columns] if in_order else ["file_name"]
+        ordered = rows.select(*columns, folder).sortWithinPartitions(order)
+        csv_writer(ordered, byte_order_mark).partitionBy("file_name").save(self.location.path)
+        if names is not None:
+            titles = [BYTE_ORDER_MARK * byte_order_mark + columns[0], *columns[1:]]
+            header = [F.lit(title).alias(column) for title, column in zip(titles, columns)]
+            empty = spread(names.join(self.name_table(), "file_name", "left_anti"), "file_name")
+            writer = csv_writer(empty.select(*header, folder)).option("header", False)
+            writer.partitionBy("file_name").mode("append").save(self.location.path)
 
     def names(self) -> list[str]:
         """The name of every output, empty ones included."""
@@ -84,12 +113,16 @@ class CsvFolder:
         return self.spark.createDataFrame(pa.table({"file_name": pa.array(self.names(), "string")}))
 
     def read(self, schema: str) -> DataFrame:
-        """All rows, which must fit ``schema``."""
-        return _union(self._scans(lambda: csv_reader(self.spark), schema))
+        """All rows, which must fit ``schema``. Plain files are split, and have one row a line."""
+        readers = csv_reader(self.spark, multi_line=True), csv_reader(self.spark)
+        fields = F.inline(F.array(csv_fields(F.col("line"), schema)))
+        hidden = [lines.select("file_name", fields) for lines in self._hidden_lines()]
+        return _union([*self._scans(*readers, schema), *hidden])
 
     def data_lines(self) -> DataFrame:
         """Every ``line`` that is neither first in its file nor empty. Large files are split."""
-        return _union(map(_data_lines, self._scans(lambda: _as_text(self.spark.read), _TEXT)))
+        scans = self._scans(_as_text(self.spark.read), _as_text(self.spark.read), _TEXT)
+        return _union([*map(_data_lines, scans), *self._hidden_lines()])
 
     def watch(
         self, copies: str, files_per_batch: int | None = None
@@ -98,23 +131,30 @@ class CsvFolder:
 
         Each call lets the stream see the hidden files that have arrived, by way of ``copies``.
         """
-        mirror = CsvFolder(self.spark, copies, self.suffix)
-        mirror.location.make_folder()
+        mirror = Location(self.spark, copies)
+        mirror.make_folder()
+        notes = [mirror / f"{version}/_FILES" for version in version_names(mirror)]
+        revealed = {name for note in notes for name in json.loads(note.read_text())}
 
         def reveal() -> None:
-            hidden = self._hidden_names(self.location.listing())
-            copy_as_outputs(self.location, hidden.difference(mirror.names()), mirror.location)
+            if arrived := self._hidden_names(self.location.listing()) - revealed:
+                with mirror.draft_folder("_draft") as draft:
+                    _not_empty(lines_after_header(self.location, arrived)).write.parquet(draft.path)
+                    (draft / "_FILES").write_text(json.dumps(sorted(arrived)))
+                    draft.move_to(Version.begin(mirror).location)
+                revealed.update(arrived)
 
         def reader() -> Reader:
             # By default Spark ignores a file that is a week older than the newest it has seen.
-            stream = _as_text(self.spark.readStream).option("maxFileAge", "36500d")
+            stream = self.spark.readStream.option("maxFileAge", "36500d")
             if files_per_batch:
                 stream = stream.option("maxFilesPerTrigger", files_per_batch)
             return stream
 
         reveal()
-        scans = [self._scan_plain, self._scan_written, mirror._scan_written]
-        return _union(_data_lines(scan(reader(), _TEXT)) for scan in scans), reveal
+        scans = [scan(_as_text(reader()), _TEXT) for scan in (self._scan_plain, self._scan_written)]
+        copied = reader().schema(_LINES).option("recursiveFileLookup", True)
+        return _union([*map(_data_lines, scans), copied.parquet(mirror.path)]), reveal
 
     def _plain_names(self, listing: Mapping[str, bool]) -> list[str]:
         files = [name for name, is_folder in listing.items() if not is_folder]
@@ -134,18 +174,18 @@ class CsvFolder:
             if is_folder and name.startswith(OUTPUT_PREFIX) and name.endswith(self.suffix)
         ]
 
-    def _scans(self, reader: Callable[[], Reader], schema: str) -> Iterator[DataFrame]:
-        """One scan for each kind of entry that the folder has: written, plain and hidden."""
+    def _scans(self, of_written: Reader, of_plain: Reader, schema: str) -> Iterator[DataFrame]:
+        """One scan for each kind of entry that the folder has and that Spark can see."""
         listing = self.location.listing()
         plain, written = self._plain_names(listing), self._written_names(listing)
         if written:
-            yield self._scan_written(reader(), schema)
+            yield self._scan_written(of_written, schema)
         if plain or not written:
-            yield self._scan_plain(reader(), schema)
-        if hidden := self._hidden_names(listing):
-            mirror = CsvFolder(self.spark, scratch_folder(self.spark, "hidden-files"), self.suffix)
-            copy_as_outputs(self.location, hidden, mirror.location)
-            yield mirror._scan_written(reader(), schema)
+            yield self._scan_plain(of_plain, schema)
+
+    def _hidden_lines(self) -> Iterator[DataFrame]:
+        if hidden := self._hidden_names(self.location.listing()):
+            yield _not_empty(lines_after_header(self.location, hidden))
 
     def _scan_written(self, reader: Reader, schema: str) -> DataFrame:
         parts = reader.options(pathGlobFilter=_PART_NAMES, ignoreInvalidPartitionPaths=True)
@@ -163,18 +203,6 @@ class CsvFolder:
         visible = rows.where(is_inside & ~is_hidden_name(name))
         return visible.select(percent_decoded(name).alias("file_name"), "*")
 
-    def _write(self, rows: DataFrame, names: DataFrame | None, byte_order_mark: bool) -> None:
-        columns = [column for column in rows.columns if column != "file_name"]
-        folder = spelt(F.col("file_name"), self._in_ascii).alias("file_name")
-        ordered = rows.select(*columns, folder).sortWithinPartitions("file_name", *columns)
-        csv_writer(ordered, byte_order_mark).partitionBy("file_name").save(self.location.path)
-        if names is not None:
-            titles = [BYTE_ORDER_MARK * byte_order_mark + columns[0], *columns[1:]]
-            header = [F.lit(title).alias(column) for title, column in zip(titles, columns)]
-            empty = spread(names.join(self.name_table(), "file_name", "left_anti"), "file_name")
-            writer = csv_writer(empty.select(*header, folder)).option("header", False)
-            writer.partitionBy("file_name").mode("append").save(self.location.path)
-
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -185,11 +213,13 @@ def _as_text(reader: Reader) -> Reader:
 
 
 def _data_lines(text: DataFrame) -> DataFrame:
+    return _not_empty(text.withColumn("is_header", _is_first_line()).where(~F.col("is_header")))
+
+
+def _not_empty(text: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), without_suffix("value", "\r")).otherwise(value)
-    marked = text.withColumn("is_header", _is_first_line())
-    data = marked.where(~F.col("is_header") & ~value.isin("", "\r"))
-    return data.select("file_name", line.alias("line"))
+    return text.where(~value.isin("", "\r")).select("file_name", line.alias("line"))
 
 
 def _is_first_line() -> Column:

@@ -2,23 +2,26 @@
 
 Spark skips names that start with an underscore or a dot, without an error and even when they are
 named directly, and Hadoop cannot open a name with a colon. A group may well be called ``_TEST``,
-so tasks copy such files into output folders, which every reader sees.
+so tasks read such files through Arrow's file systems, each task its own range of bytes.
 """
 
 from __future__ import annotations
 
 import re
-import shutil
-import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from tillwatch.sources.locations import Location
-from tillwatch.sources.output_names import ascii_folder
+
+BYTES_PER_TASK = 32 << 20
+READ_AHEAD_BYTES = 1 << 16
 
 
 def is_hidden(file_name: str) -> bool:
@@ -26,7 +29,7 @@ def is_hidden(file_name: str) -> bool:
 
 
 def is_hidden_name(file_name: Column) -> Column:
-    """:func:`is_hidden` as a column, so that scans leave exactly these files to their copies."""
+    """:func:`is_hidden` as a column, so that Spark's scans leave exactly these files alone."""
     return file_name.startswith("_") | file_name.startswith(".") | file_name.contains(":")
 
 
@@ -35,27 +38,37 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@"))
 
 
-def copy_as_outputs(source: Location, file_names: Iterable[str], target: Location) -> None:
-    """Copy files byte for byte. A copy appears only once it is whole, so a task can be repeated."""
-    source_uri, target_uri = source.uri, target.uri
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source_files, source_path = task_file_system(source_uri)
-        target_files, target_path = task_file_system(target_uri)
-        target_files.create_dir(target_path)
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                draft = f"{target_path}/_draft-{uuid.uuid4().hex}"
-                with (
-                    source_files.open_input_stream(f"{source_path}/{name}") as original,
-                    target_files.open_output_stream(draft) as duplicate,
-                ):
-                    shutil.copyfileobj(original, duplicate)
-                folder = f"{target_path}/{ascii_folder(name)}"
-                target_files.create_dir(folder)
-                target_files.move(draft, f"{folder}/part-00000.c000.csv")
-            yield batch
-
-    names = pa.table({"file_name": list(file_names)})
-    if names.num_rows:
-        source.spark.createDataFrame(names).mapInArrow(copy, "file_name STRING").count()
+def lines_after_header(source: Location, file_names: Iterable[str]) -> DataFrame:
+    """The ``file_name`` and the text, as ``value``, of every line but each file's first.
+
+    The files count as laid end to end, so a task takes part of a large file or many small ones.
+    """
+    uri, names, step = source.uri, sorted(file_names), BYTES_PER_TASK
+    files, folder = task_file_system(uri)
+    sizes = [info.size for info in files.get_file_info([f"{folder}/{name}" for name in names])]
+    origins = [0, *accumulate(sizes)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_files, _ = task_file_system(uri)
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            first, last = (bisect_right(origins, byte) - 1 for byte in (start, start + step - 1))
+            for name, origin in zip(names[first : last + 1], origins[first:]):
+                with task_files.open_input_file(f"{folder}/{name}") as file:
+                    lines = _lines_after_feeds(file, max(start - origin, 0), start + step - origin)
+                yield pa.record_batch({"file_name": pa.repeat(name, len(lines)), "value": lines})
+
+    starts = source.spark.range(0, origins[-1], step, origins[-1] // step + 1)
+    lines = starts.mapInArrow(read, "file_name STRING, value BINARY")
+    return lines.withColumn("value", lines["value"].cast("string"))
+
+
+def _lines_after_feeds(file: pa.NativeFile, start: int, end: int) -> pa.Array:
+    """The whole line that follows each line feed in the bytes from ``start`` up to ``end``."""
+    file.seek(start)
+    parts = [file.read(min(end, file.size()) - start)]
+    while more := file.read(READ_AHEAD_BYTES):
+        rest_of_line, feed, _ = more.partition(b"\n")
+        parts.append(rest_of_line)
+        if feed:
+            break
+    return pc.split_pattern(pa.array([b"".join(parts)]), b"\n").flatten()[1:]

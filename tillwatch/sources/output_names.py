@@ -7,7 +7,7 @@ tildes for percent signs, which Spark would escape once more.
 
 from __future__ import annotations
 
-from urllib.parse import quote_plus, unquote, unquote_plus
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +28,6 @@ def unspelt(value: Column) -> Column:
     return F.when(value.startswith("~"), decoded).otherwise(value)
 
 
-def ascii_folder(name: str) -> str:
-    return f"{OUTPUT_PREFIX}~" + quote_plus(name).replace("~", "%7E").replace("%", "~")
-
-
 def name_of_folder(folder: str) -> str:
     value = unquote(folder.removeprefix(OUTPUT_PREFIX))
     return unquote_plus(value[1:].replace("~", "%")) if value.startswith("~") else value

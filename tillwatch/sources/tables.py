@@ -36,8 +36,14 @@ SCHEMAS = {
     "prepared_features": """
         row_id BIGINT, series_id STRING, txn_date TIMESTAMP_NTZ, lag_14 DOUBLE, lag_7 DOUBLE,
         lag_1 DOUBLE, tpv_real DOUBLE""",
+    "known_incidents": """
+        incident_id BIGINT, series_id STRING, client STRING, started_at TIMESTAMP_NTZ,
+        ended_at TIMESTAMP_NTZ, kind STRING""",
 }
 
+# People type these, so as CSV their cells may hold line breaks. The others are read in splits.
+HAND_KEPT = {"merchants", "registry", "watchlist", "known_incidents"}
+
 
 class Tables:
     """The input tables as attributes, each read on first use.
@@ -78,5 +84,5 @@ class Tables:
             return stored.select([stored[field.name].cast(field.dataType) for field in fields])
         parquet, csv = folder / f"{name}.parquet", folder / f"{name}.csv"
         if not parquet.exists() and csv.exists():
-            return csv_reader(self.spark).schema(schema).load(csv.path)
+            return csv_reader(self.spark, name in HAND_KEPT).schema(schema).load(csv.path)
         return self.spark.read.schema(schema).parquet(parquet.path)

@@ -4,11 +4,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import at, values
 from tests.compare import assert_same_rows
 from tests.odd_rows import BUSY, HIDDEN
-from tillwatch.plans import extract_folders, extraction, lake
+from tillwatch.plans import archive, extract_folders, extraction, lake
 from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.locations import Location
 from tillwatch.sources.stored import StoredTable
@@ -59,9 +61,9 @@ def stop_after_one_output(monkeypatch):
 
     def move_once(source: Location, target: Location) -> None:
         if "file_name=" in target.path:
-            if moved:
-                raise InterruptedError
             moved.append(target)
+            if moved[0] is not target:
+                raise InterruptedError
         move(source, target)
 
     monkeypatch.setattr(Location, "move_to", move_once)
@@ -146,6 +148,24 @@ def test_a_restarted_export_completes_the_months(spark, odd, tmp_path, stop_afte
         lake.export_months(odd, resumed, PERIOD["start"], at("2023-10-01"))
 
 
+@pytest.mark.parametrize("job", [lake.export_months, archive.extend_archive])
+def test_a_stop_during_the_scan_keeps_the_finished_months(odd, tmp_path, job):
+    def files() -> dict[Path, int]:
+        return {part: part.stat().st_mtime_ns for part in tmp_path.glob("resumed/**/part-*.csv")}
+
+    tpv = F.when(F.month("txn_date") == 9, F.raise_error("lost")).otherwise(F.col("tpv"))
+    failing = odd.replacing(lake_payments=odd.lake_payments.withColumn("tpv", tpv))
+    with pytest.raises(PySparkException):
+        job(failing, str(tmp_path / "resumed"), **PERIOD, months_per_wave=2)
+    finished = files()
+    assert {part.parent.name[-11:-4] for part in finished} == {"2023-07", "2023-08"}
+
+    results = [job(odd, str(tmp_path / name), **PERIOD) for name in ("resumed", "whole")]
+    assert_same_rows(*(rows.drop("action") for rows in results))
+    touched = files().items() ^ finished.items()
+    assert {part.parent.name[-11:-4] for part, _ in touched} == {"2023-09"}
+
+
 def test_requesting_a_client_extracts_its_whole_group(spark, odd, output):
     extracted = extraction.extract_groups(odd, output)
     assert (BUSY, "B") in values(extracted, "series_id", "client")

@@ -12,6 +12,9 @@ REFRESH_WINDOW = timedelta(days=3)
 LAKE_START = datetime(2020, 1, 1)
 LAKE_END = datetime(2023, 9, 1)
 
+# Where the last run that extended the monthly archive ended.
+LAST_ARCHIVED = datetime(2023, 3, 15)
+
 # The last bucket that is trained on. Later ones are held out.
 TRAIN_UNTIL = datetime(2023, 3, 1)
 
@@ -27,3 +30,6 @@ FIRST_DAILY_LOAD = datetime(2023, 10, 9)
 # The days that both the lake and the operational database hold; the end is excluded.
 OVERLAP_START = datetime(2023, 8, 28)
 OVERLAP_END = datetime(2023, 9, 10)
+
+# When operators began to log incidents.
+INCIDENT_LOG_START = datetime(2023, 8, 28)

@@ -2,17 +2,20 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import TWO_HOURS, at, values
 from tests.compare import assert_same_rows, run_sql
-from tests.odd_rows import odd_rows
+from tests.odd_rows import BUSY, odd_rows
 from tillwatch import defaults
 from tillwatch.functions.times import in_period, local_time
 from tillwatch.operators import payments
 from tillwatch.operators.alarms import feed
-from tillwatch.plans import alarms, consistent_refresh, history, refresh
+from tillwatch.plans import alarms, consistent_refresh, dashboard, history, refresh
+from tillwatch.sources.csv_folder import CsvFolder
 from tillwatch.sources.stored import StoredTable
+from tillwatch.sources.tables import Tables
 from tillwatch.sql_specs import sql_spec
 
 
@@ -105,11 +108,53 @@ def test_daily_loads_resume_and_count_once(odd, odd_dir, output):
         assert_same_rows(history.merge_daily_loads(odd, output), expected)
 
 
-def test_updating_actuals_twice_changes_nothing(odd, output):
-    once = history.update_actuals(odd, output)
-    as_history = once.withColumns({"row_id": F.lit(1), "run_at": local_time(defaults.CLOCK)})
-    twice = history.update_actuals(odd.replacing(forecast_history=as_history), output)
-    assert_same_rows(twice, once)
+def test_the_history_jobs_run_in_turn_on_their_own_output(spark, tables_of):
+    folder = tables_of(**odd_rows()).folder
+    stored = f"{folder}/forecast_history"
+    history.compact_history(Tables(spark, folder), stored)
+    expected = run_sql(sql_spec("update_stored_actuals"), folder)
+    for _ in range(2):
+        assert_same_rows(history.update_actuals(Tables(spark, folder), stored), expected)
+    flagged = refresh.refresh(Tables(spark, folder), folder)
+    coverage = alarms.band_coverage(spark, folder)
+    assert sum(values(coverage, "n_in")) == flagged.where("in_flag").count()
+
+
+def test_an_earlier_clock_is_refused_unless_it_rewinds(odd, output):
+    refresh.refresh(odd, output, at("2032-10-12"))
+    for job in (refresh.refresh, refresh.catch_up):
+        with pytest.raises(ValueError, match="refreshed at 2032"):
+            job(odd, output)
+    assert defaults.CLOCK in values(refresh.refresh(odd, output, rewind=True), "txn_date")
+
+
+def test_a_changed_model_or_a_removed_scaler_leaves_no_stale_bands(odd, tmp_path):
+    changed = odd.replacing(
+        forecast_models=odd.forecast_models.withColumn("dense_bias", F.lit(0.9)),
+        saved_scalers=odd.saved_scalers.where(F.col("series_id") != BUSY),
+    )
+    used, fresh = str(tmp_path / "used"), str(tmp_path / "fresh")
+    consistent_refresh.consistent_backfill(odd, used)
+    consistent_refresh.store_series(odd, fresh)
+    expected = consistent_refresh.consistent_refresh(changed, fresh)
+    assert_same_rows(consistent_refresh.consistent_refresh(changed, used), expected)
+
+
+def test_a_stopped_delivery_leaves_the_last_one_at_its_paths(odd, output, monkeypatch):
+    def delivered() -> dict[Path, bytes]:
+        return {part: part.read_bytes() for part in Path(output).glob("current/**/part-*.csv")}
+
+    def stop(*arguments) -> None:
+        raise InterruptedError
+
+    dashboard.refresh_dashboard(odd, output)
+    before = delivered()
+    [header_only] = Path(output).glob("current/extracts/file_name=no payments_data.csv/*.csv")
+    assert before[header_only] == b"\xef\xbb\xbftxn_date,tpv,client\n"
+    monkeypatch.setattr(CsvFolder, "write", stop)
+    with pytest.raises(InterruptedError):
+        dashboard.refresh_dashboard(odd, output, defaults.CLOCK + TWO_HOURS)
+    assert delivered() == before
 
 
 def test_narrowing_the_feed_never_changes_a_row(odd, output):

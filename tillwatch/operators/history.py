@@ -27,6 +27,7 @@ def compacted(history: DataFrame) -> DataFrame:
         *[last_written(value).alias(value) for value in VALUES],
         F.max_by("run_at", "row_id").alias("run_at"),
         F.count("*").alias("n_versions"),
+        F.max("row_id").alias("row_id"),
     )
 
 
@@ -61,6 +62,8 @@ def with_fresh_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
         "tpv_predict",
         F.coalesce(F.col("tpv").cast("double"), "tpv_real").alias("tpv_real"),
         F.col("tpv").isNotNull().alias("updated"),
+        "run_at",
+        "row_id",
     )
 
 

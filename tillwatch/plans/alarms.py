@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import defaults
-from tillwatch.functions.times import BucketRule
+from tillwatch.functions.times import BucketRule, in_period
 from tillwatch.operators import alarms, bands, history, payments, registry, series
 from tillwatch.operators.series import SERIES_KEY
 from tillwatch.session import scratch_folder
@@ -24,12 +24,12 @@ def banded_history(tables: Tables) -> DataFrame:
 def publish_feed(
     tables: Tables, output: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """Publish actual, prediction, limits and colour per group and time, and read a range of it.
+    """Publish actual, prediction, limits and colour per group and time, from start until end.
 
     Limits always come from a group's whole history, so the range never changes a row.
     """
-    feed = WeeklyTable(tables.spark, output).replace(alarms.feed(banded_history(tables)))
-    return feed.between(start, end)
+    feed = alarms.feed(banded_history(tables)).where(in_period(start, end))
+    return WeeklyTable(tables.spark, output).replace(feed).read()
 
 
 def publish_alarm_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def calibrated_band_widths(
     spark: SparkSession, data_dir: str, clock: datetime = defaults.CLOCK
 ) -> DataFrame:
     """The band width that keeps each group's alarms to one in ten, tried on the last two weeks."""
-    forecasts = history.complete_forecasts(Tables(spark, data_dir).forecast_history)
+    forecasts = history.compacted(Tables(spark, data_dir).forecast_history)
     return alarms.calibration(forecasts, clock - timedelta(weeks=2))
 
 

@@ -42,17 +42,23 @@ def import_band_files(spark: SparkSession, folder: str, output: str) -> DataFram
 
 
 def compact_history(tables: Tables, output: str) -> DataFrame:
-    """Collapse overlapping scoring runs to the row written last for each group and time."""
+    """Collapse overlapping scoring runs to the row written last for each group and time.
+
+    The stored table is a whole history, so ``output`` may be the input table's own folder.
+    """
     compacted = history.compacted(tables.forecast_history)
-    return StoredTable(tables.spark, output).replace(compacted).read()
+    return StoredTable(tables.spark, output).replace(compacted).read().drop("row_id")
 
 
 def update_actuals(tables: Tables, output: str) -> DataFrame:
-    """Store the history with its provisional actuals overwritten by fresh sums of the payments."""
+    """Store the history with its provisional actuals overwritten by fresh sums of the payments.
+
+    The stored table is a whole history, so ``output`` may be the input table's own folder.
+    """
     live = payments.counted_live(tables.live_payments)
     fresh = series.group_volumes(live, tables.merchants, tables.registry, BucketRule.NEAREST)
     updated = history.with_fresh_actuals(history.compacted(tables.forecast_history), fresh)
-    return StoredTable(tables.spark, output).replace(updated).read()
+    return StoredTable(tables.spark, output).replace(updated).read().drop("row_id", "run_at")
 
 
 def merge_daily_loads(
@@ -83,6 +89,11 @@ def merge_daily_loads(
     return stored.read() if stored.exists() else stored.replace(buckets.drop("load")).read()
 
 
+def expired_versions(spark: SparkSession, folder: str, keep: int = 1) -> DataFrame:
+    """The version folders of an output that its last ``keep`` commits do not need, for clean-up."""
+    return spark.createDataFrame(zip(StoredTable(spark, folder).superseded(keep)), "path STRING")
+
+
 def compact_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last row written for each group and time, with its number of versions."""
     return compact_history(Tables(spark, data_dir), scratch_folder(spark, "history"))

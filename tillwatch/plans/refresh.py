@@ -49,13 +49,22 @@ ANOMALY_COLUMNS = [
 
 
 def refresh(
-    tables: Tables, output: str, clock: datetime = defaults.CLOCK, database: Database | None = None
+    tables: Tables,
+    output: str,
+    clock: datetime = defaults.CLOCK,
+    database: Database | None = None,
+    rewind: bool = False,
 ) -> DataFrame:
     """Extract and score the last three days, merge them into the history, and re-flag all rows.
 
-    The history is stored with the clock, and a run with the same or an earlier clock leaves it as
-    it is. With a ``database``, payments and merchants are read from there, once.
+    The history is stored with the clock. A run with the same clock leaves it as it is, and one with
+    an earlier clock is refused, unless it is to ``rewind`` after a clock that was mistyped. With a
+    ``database``, payments and merchants are read from there, once.
     """
+    stored = StoredTable(tables.spark, f"{output}/forecast_history")
+    if rewind:
+        stored.forget_mark()
+    _refuse_earlier_clock(stored, clock)
     start = clock - defaults.REFRESH_WINDOW
     tables = database.in_place_of(tables, start) if database else tables
     recent = payments.counted_live(tables.live_payments, start)
@@ -94,6 +103,7 @@ def catch_up(
     history is stored with the last finished clock, after which a restart continues.
     """
     stored = WeeklyTable(tables.spark, f"{output}/forecast_history")
+    _refuse_earlier_clock(stored, clock)
     models = GroupModels.without_scalers(tables)
     clocks = [clock - BUCKET * back for back in reversed(range(n_runs))]
     missed = [moment for moment in clocks if not stored.has_reached(moment.isoformat())]
@@ -124,6 +134,14 @@ def replay_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(Tables(spark, data_dir), scratch_folder(spark, "catch-up"))
 
 
+def _refuse_earlier_clock(stored: StoredTable, clock: datetime) -> None:
+    if (stored.mark() or "") > clock.isoformat():
+        raise ValueError(
+            f"{stored.location.path} was refreshed at {stored.mark()}, which is after {clock}."
+            " If that was a mistake, refresh with rewind."
+        )
+
+
 def _score_and_publish(
     tables: Tables, output: str, buckets: DataFrame, clock: datetime, mark: str | None = None
 ) -> DataFrame:

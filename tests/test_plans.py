@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from tests.compare import assert_same_rows, plan_of, run_sql
 from tillwatch.catalog import REPORTS
-from tillwatch.plans import baselines, extraction, lake, refresh
+from tillwatch.plans import baselines, extraction, features, lake, refresh
 from tillwatch.sql_specs import sql_spec
 
 
@@ -31,6 +31,10 @@ def test_filters_and_columns_reach_the_scan_and_series_are_shuffled_twice(
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_training_features_shuffle_the_series_once(spark, odd_dir):
+    assert plan_of(features.training_features(spark, odd_dir)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

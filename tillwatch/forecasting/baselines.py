@@ -6,11 +6,10 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.forecasting.batches import as_matrix, extended
+from tillwatch.forecasting.batches import as_matrix
 from tillwatch.functions.money import or_zero
 from tillwatch.functions.scaling import MODEL_INPUTS
 from tillwatch.functions.times import hour_of_week
@@ -58,8 +57,7 @@ def sigma_clipped(series: DataFrame, key: str, n_sigmas: int = 3) -> DataFrame:
 
     @F.arrow_udf("n_kept BIGINT, rounds INT, mean DOUBLE, std DOUBLE")
     def clip(slots: pa.Array) -> pa.Array:
-        fields = {"n_kept": "int64", "rounds": "int32", "mean": "float64", "std": "float64"}
-        return pa.array([_clip(cents, n_sigmas) for cents in slots.to_pylist()], pa.struct(fields))
+        return _clip(slots, n_sigmas)
 
     cents = F.collect_list((F.col("tpv") * 100).cast("long"))
     slots = series.groupBy(key, F.hour("txn_date").alias("hour")).agg(
@@ -71,23 +69,37 @@ def sigma_clipped(series: DataFrame, key: str, n_sigmas: int = 3) -> DataFrame:
 def smoothed_forecasts(
     series: DataFrame, key: str, level_rate: float = 0.2, effect_rate: float = 0.1
 ) -> DataFrame:
-    """One-step forecasts from a running level plus an additive effect for each hour of the day."""
+    """One-step forecasts from a running level plus an additive effect for each hour of the day.
 
-    def smooth(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("txn_date")
-        level, *volumes = rows["_volume"].to_numpy().tolist()
-        later = rows.slice(1).drop_columns("_volume")
-        effects, forecasts = [0.0] * 24, []
-        for hour, volume in zip(pc.hour(later["txn_date"]).to_numpy().tolist(), volumes):
-            forecasts.append(level + effects[hour])
-            error = volume - forecasts[-1]
-            level += level_rate * error
-            effects[hour] += effect_rate * error
-        return later.append_column("tpv_predict", pa.array(forecasts, pa.float64()))
+    All series of a batch take their steps together, until only the longest is left.
+    """
 
-    rows = series.select(key, "txn_date", "tpv")
-    volumes = rows.withColumn("_volume", F.col("tpv").cast("double"))
-    return volumes.groupBy(key).applyInArrow(smooth, extended(rows, "tpv_predict DOUBLE"))
+    @F.arrow_udf("array<double>")
+    def smooth(volume_lists: pa.Array, hour_lists: pa.Array) -> pa.Array:
+        volumes, hours = volume_lists.flatten().to_numpy(), hour_lists.flatten().to_numpy()
+        lengths = volume_lists.value_lengths().to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        starts = offsets[np.argsort(-lengths)]
+        n_running = len(lengths) - np.cumsum(np.bincount(lengths))
+        slots = 24 * np.repeat(np.arange(len(lengths)), lengths) + hours
+        levels, effects, forecasts = volumes[starts], np.zeros(24 * len(lengths)), volumes.copy()
+        for step in range(1, lengths.max()):
+            rows, levels = starts[: n_running[step]] + step, levels[: n_running[step]]
+            forecasts[rows] = levels + effects[slots[rows]]
+            errors = volumes[rows] - forecasts[rows]
+            levels += level_rate * errors
+            effects[slots[rows]] += effect_rate * errors
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), forecasts)
+
+    row = F.struct("txn_date", "tpv", F.hour("txn_date").alias("hour"))
+    in_order = series.groupBy(key).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    predicted = smooth(F.col("rows.tpv").cast("array<double>"), "rows.hour").alias("tpv_predict")
+    return (
+        in_order.select(key, "rows.txn_date", "rows.tpv", predicted)
+        .select(key, F.posexplode(F.arrays_zip("txn_date", "tpv", "tpv_predict")))
+        .where("pos > 0")
+        .select(key, "col.*")
+    )
 
 
 def ridge_regressions(examples: DataFrame, key: str, penalty: float = 0.001) -> DataFrame:
@@ -133,14 +145,33 @@ def ridge_regressions(examples: DataFrame, key: str, penalty: float = 0.001) ->
     )
 
 
-def _clip(cents: list[int], n_sigmas: int) -> tuple[int, int, float, float | None]:
-    """Whole numbers keep the test exact, so a value on the limit stays."""
-    kept, n_passes = np.array(cents, dtype=object), 0
+def _clip(slots: pa.Array, n_sigmas: int) -> pa.Array:
+    """Clips all lists of cents at once. A list with a value next to its limit is judged exactly."""
+    cents = slots.flatten().to_numpy()
+    slot_of = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
+    n_passes = np.zeros(len(slots), np.int32)
     while True:
-        n, total = len(kept), kept.sum()
-        squares = (n * kept - total) ** 2
-        stays = squares * (n - 1) <= n_sigmas**2 * squares.sum()
+        counts = np.bincount(slot_of)
+        starts = np.cumsum(counts) - counts
+        above_first = (cents - cents[starts][slot_of]).astype(float)
+        means = np.bincount(slot_of, above_first) / counts
+        squares = (above_first - means[slot_of]) ** 2
+        variances = np.bincount(slot_of, squares) / np.maximum(counts - 1, 1)
+        limits = n_sigmas**2 * variances[slot_of]
+        stays = squares <= limits
+        for slot in np.unique(slot_of[np.abs(squares - limits) < 1e-9 * limits]):
+            own = slice(starts[slot], starts[slot] + counts[slot])
+            stays[own] = _are_within(cents[own], n_sigmas)
         if stays.all():
-            std = (squares.sum() / (n - 1)) ** 0.5 / (100 * n) if n > 1 else None
-            return n, n_passes, total / (100 * n), std
-        kept, n_passes = kept[stays], n_passes + 1
+            std = pa.array(np.sqrt(variances) / 100, mask=counts == 1)
+            fields = [counts, n_passes, (cents[starts] + means) / 100, std]
+            return pa.StructArray.from_arrays(fields, ["n_kept", "rounds", "mean", "std"])
+        n_passes[slot_of[~stays]] += 1
+        cents, slot_of = cents[stays], slot_of[stays]
+
+
+def _are_within(cents: np.ndarray, n_sigmas: int) -> np.ndarray:
+    """Whole numbers of any size keep the test exact, so a value on the limit stays."""
+    whole = cents.astype(object)
+    squares = (len(whole) * whole - whole.sum()) ** 2
+    return squares * (len(whole) - 1) <= n_sigmas**2 * squares.sum()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,8 +14,9 @@ from tillwatch.functions.times import BUCKET_HOURS, BUCKETS_PER_DAY
 from tillwatch.operators.joins import lookup
 from tillwatch.session import materialize, run_together
 
-PROFILES_PER_TASK = 200_000
-MAX_ITERATIONS = 300
+# Fixed, because the points that k-means starts from depend on the partitions.
+N_PARTITIONS = 16
+MAX_ITERATIONS = 10_000
 
 
 def daily_profiles(series: DataFrame, key: str) -> DataFrame:
@@ -40,19 +40,20 @@ def with_cluster(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 8) ->
     does not depend on how the input was partitioned. ``profiles`` is read more than once.
     """
     distinct = profiles.groupBy("shares").agg(F.count("*").cast("double").alias("weight"))
-    n_points = distinct.count()
-    if n_points <= n_clusters:
+    if distinct.count() <= n_clusters:
         shapes = sorted(row.shares for row in distinct.collect())
         place = F.array_position(F.lit(shapes).cast("array<array<double>>"), F.col("shares"))
         return profiles.withColumn("cluster", place.cast("int") - 1)
 
     vector = array_to_vector(F.col("shares"))
-    laid_out = distinct.repartition(math.ceil(n_points / PROFILES_PER_TASK), "shares")
+    laid_out = distinct.repartition(N_PARTITIONS, "shares")
     points = materialize(laid_out.sortWithinPartitions("shares").withColumn("features", vector))
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
-        search = KMeans(k=n_clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS)
+        search = KMeans(k=n_clusters, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS)
         model = search.setWeightCol("weight").setPredictionCol("cluster").fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"The clusters did not settle in {MAX_ITERATIONS} iterations.")
         n_empty = n_clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return n_empty, round(model.summary.trainingCost, 9), seed, model
 

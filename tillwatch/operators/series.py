@@ -77,6 +77,15 @@ def without_copies(series: DataFrame) -> DataFrame:
     return series.distinct()
 
 
+def gathered_without_copies(series: DataFrame, key: str) -> DataFrame:
+    """:func:`without_copies` with each series in one partition, by a single shuffle.
+
+    Tasks drop their copies first, and what is left of a series is bounded by the calendar.
+    """
+    rows = F.collect_set(F.struct(*series.drop(key).columns)).alias("_rows")
+    return series.groupBy(key).agg(rows).select(key, F.inline("_rows"))
+
+
 def ranked_by_length(series: DataFrame, key: str) -> DataFrame:
     """Each series' rows with and without copies, and its ``position``, longest first."""
     copies = series.groupBy(key, "txn_date").count()

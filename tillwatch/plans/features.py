@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch import defaults
 from tillwatch.functions.scaling import MODEL_INPUTS
 from tillwatch.operators import features, series
-from tillwatch.operators.partitioning import spread
 from tillwatch.session import scratch_folder
 from tillwatch.sources.stored import StoredTable
 from tillwatch.sources.tables import Tables
@@ -20,7 +19,7 @@ DESCRIBED_CALENDAR = ["dayofweek", "month", "year", "dayofyear", "dayofmonth", "
 
 def client_series(tables: Tables) -> DataFrame:
     """The training table with repeated rows once, and each client's rows in one partition."""
-    return spread(series.without_copies(tables.client_series), "client")
+    return series.gathered_without_copies(tables.client_series, "client")
 
 
 def client_lags(tables: Tables, lags: Iterable[str] = MODEL_INPUTS) -> DataFrame:

@@ -76,6 +76,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             scaler("no payments", 0.0, 10.0),
         ],
         "prepared_features": _prepared_features(random),
+        "known_incidents": _incidents(random),
     }
 
 
@@ -178,3 +179,21 @@ def _prepared_features(random: Random) -> list[tuple]:
         for bucket in range(size)
     ]
     return [(row_id, *row) for row_id, row in enumerate(rows + rows[:60:7])]
+
+
+def _incidents(random: Random) -> list[tuple]:
+    """They begin and end on whole hours, at the very moments when alarms are raised."""
+
+    def entry() -> tuple:
+        start = at("2023-10-03") + timedelta(hours=random.randrange(230))
+        end = start + timedelta(hours=random.choice([-1, 0, 1, 2, 3, 8]))
+        return (
+            random.choice([None, None, BUSY, HIDDEN, f"{HIDDEN} ", "no model"]),
+            random.choice([None, None, "B", "b", "F", ""]),
+            random.choice([None, *[start] * 15]),
+            random.choice([None, *[end] * 25]),
+            random.choice(["outage", "slump", "rush", "maintenance", "RUSH", None]),
+        )
+
+    rows = [entry() for _ in range(60)]
+    return [(incident_id, *row) for incident_id, row in enumerate(rows + rows[::7])]

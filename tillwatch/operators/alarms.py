@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import or_zero
 from tillwatch.functions.numbers import sample_std
 from tillwatch.functions.times import calendar_fields, in_period
-from tillwatch.operators.bands import coverage, limits, with_limits, with_sigma
+from tillwatch.operators.bands import FLOOR_SHARE, coverage, limits, with_limits, with_sigma
 from tillwatch.operators.history import VALUES, last_written
 from tillwatch.operators.ordering import with_running_count
 from tillwatch.operators.series import SERIES_KEY, in_time_order
@@ -141,43 +141,71 @@ def coverage_by_width(
 
 
 def calibration(forecasts: DataFrame, judged_from: datetime, target_pct: int = 90) -> DataFrame:
-    """Per group, the half-width that should cover ``target_pct`` of actuals, and whether it does.
+    """Per group, the least half-width that covers ``target_pct`` of actuals, and whether it holds.
 
-    The width is a quantile of the absolute errors before ``judged_from`` (split conformal
-    prediction, Lei et al. 2018). Later rows judge it, beside a band of the earlier rows' ``sigma``.
-    Groups with too few earlier rows for that quantile are left out.
+    The width is fitted on the complete rows before ``judged_from``, with one row to spare (split
+    conformal prediction, Lei et al. 2018), and by the rule that flags: floor included. Later rows
+    judge it, beside a band of the earlier rows' ``sigma``. ``reason`` marks the groups that cannot
+    reach the target. With ``too_few_rows`` they get no width. If too many actuals lie
+    ``below_the_floor``, they get the width that covers most.
     """
-    rows = forecasts.withColumns(
-        {
-            "_earlier": in_period(None, judged_from),
-            "_error": F.abs(F.col("tpv_real") - F.col("tpv_predict")),
-        }
-    )
-    group, earlier = Window.partitionBy("series_id"), F.col("_earlier")
-    needed = F.ceil((F.count_if(earlier).over(group) + 1) * target_pct / 100)
-    rank = F.row_number().over(group.orderBy(earlier.desc(), "_error"))
-    marked = rows.withColumn("_width", F.when(earlier & (rank == needed), F.col("_error")))
-    widths = marked.withColumns(
-        {
-            "half_width": F.max("_width").over(group),
-            "sigma": sample_std(F.when(earlier, F.col("tpv_predict")), group),
-        }
-    )
+    predicted, actual = F.col("tpv_predict"), F.col("tpv_real")
+    is_complete = predicted.isNotNull() & actual.isNotNull()
+    earlier = is_complete & in_period(None, judged_from)
+    later = is_complete & in_period(judged_from)
 
-    def later_coverage(half_width: str) -> Column:
-        band = limits(F.col("tpv_predict"), F.col("tpv_real"), F.col(half_width))
-        return 100 * F.avg(F.when(~earlier, band["in_flag"].cast("int")))
+    def covered_pct(among: Column, half_width: str) -> Column:
+        in_flag = limits(predicted, actual, F.col(half_width))["in_flag"]
+        return 100 * F.avg(F.when(among & F.col(half_width).isNotNull(), in_flag.cast("int")))
 
+    sigma = sample_std(F.when(earlier, predicted), Window.partitionBy("series_id"))
     return (
-        widths.dropna(subset="half_width")
+        forecasts.join(_fitted_widths(forecasts.where(earlier), target_pct), "series_id", "left")
+        .withColumn("sigma", sigma)
         .groupBy("series_id", "half_width", "sigma")
         .agg(
             F.count_if(earlier).alias("n_earlier"),
-            F.count_if(~earlier).alias("n_later"),
-            later_coverage("half_width").alias("calibrated_pct"),
-            later_coverage("sigma").alias("sigma_pct"),
+            F.count_if(later).alias("n_later"),
+            covered_pct(earlier, "half_width").alias("fitted_pct"),
+            covered_pct(later, "half_width").alias("calibrated_pct"),
+            covered_pct(later, "sigma").alias("sigma_pct"),
+            F.when(F.isnull("half_width"), "too_few_rows")
+            .when(~F.bool_and("is_enough"), "below_the_floor")
+            .alias("reason"),
+        )
+    )
+
+
+def _fitted_widths(forecasts: DataFrame, target_pct: int) -> DataFrame:
+    """Sweeps each group's widths upwards, in whole cents that keep clear of rounding.
+
+    A row enters the band when the width passes its error. An actual under the floor leaves it again
+    when the width reaches the prediction, because the lower limit then jumps up to the floor.
+    """
+    predicted, actual = F.col("tpv_predict"), F.col("tpv_real")
+    enters = F.ceil(F.abs(actual - predicted) * 100 + 0.5) / 100
+    leaves = F.when(actual < predicted * FLOOR_SHARE, F.greatest(predicted, enters))
+    group = Window.partitionBy("series_id")
+    n_rows = F.count_if(F.col("_leaves") == 0).over(group)
+    swept = (
+        forecasts.select("series_id", F.posexplode(F.array(enters, leaves)))
+        .toDF("series_id", "_leaves", "half_width")
+        .dropna()
+        .withColumns(
+            {
+                "_n_rows": n_rows,
+                "_needed": F.ceil((n_rows + 1) * target_pct / 100),
+                "_covered": F.sum(1 - 2 * F.col("_leaves")).over(group.orderBy("half_width")),
+            }
         )
     )
+    shortfall = F.greatest(F.col("_needed") - F.col("_covered"), F.lit(0)).alias("shortfall")
+    best = F.min(F.struct(shortfall, "half_width"))
+    return (
+        swept.where("_needed <= _n_rows")
+        .groupBy("series_id")
+        .agg(best["half_width"].alias("half_width"), (best["shortfall"] == 0).alias("is_enough"))
+    )
 
 
 def _is_below() -> Column:

@@ -42,30 +42,37 @@ def level_shifts(series: DataFrame, key: str, min_days: int = 14) -> DataFrame:
     """Per series, the day that best divides its daily volumes into two levels by least squares.
 
     Days without trade count 0, and each level lasts at least ``min_days``. ``explained`` is the
-    share of the variance that the shift accounts for. Running sums try every day in one pass.
+    share of the variance that the shift accounts for. Running sums try every calendar day in one
+    pass. A series that is too short, or whose levels differ by under a cent, has only a ``reason``.
     """
     day, whole = F.col("txn_date"), Window.partitionBy(key)
-    days = totals(series.withColumn("txn_date", day.cast("date")), [key, "txn_date"], VOLUME)
+    traded = totals(series.withColumn("txn_date", day.cast("date")), [key, "txn_date"], VOLUME)
+    days = (
+        traded.withColumn("_until", F.coalesce(F.lead(day).over(in_time_order(key)) - 1, day))
+        .withColumn("_day", F.explode(F.sequence(F.lit(0), F.datediff("_until", day))))
+        .withColumn("tpv", F.when(F.col("_day") == 0, F.col("tpv")).otherwise(0))
+        .withColumn("txn_date", day + F.col("_day"))
+    )
     sums = days.withColumns(
         {
-            "k": F.datediff(day, F.min(day).over(whole)),
-            "n": F.datediff(F.max(day).over(whole), F.min(day).over(whole)) + 1,
+            "k": F.row_number().over(in_time_order(key)) - 1,
+            "n": F.count("*").over(whole),
             "before": (F.sum("tpv").over(in_time_order(key)) - F.col("tpv")).cast("double"),
             "total": F.sum("tpv").over(whole).cast("double"),
             "squares": F.sum(F.col("tpv").cast("double") ** 2).over(whole),
         }
     )
     k, n, before, total = map(F.col, ("k", "n", "before", "total"))
-    mean_before, mean_after = before / k, (total - before) / (n - k)
+    mean_before, mean_after = F.try_divide(before, k), (total - before) / (n - k)
     gain = (mean_after - mean_before) ** 2 * k * (n - k) / n
-    is_shift = F.when(F.least(k, n - k) >= min_days, F.abs(mean_after - mean_before) >= 0.01)
-    splits = sums.where(is_shift).select(
-        key,
+    is_shift = (F.least(k, n - k) >= min_days) & (F.abs(mean_after - mean_before) >= 0.01)
+    shift = F.struct(
         day.alias("shift_date"),
         mean_before.alias("daily_before"),
         mean_after.alias("daily_after"),
         F.try_divide(gain, F.col("squares") - total * total / n).alias("explained"),
     )
-    best_first = Window.partitionBy(key).orderBy(F.desc("explained"), "shift_date")
-    ranked = splits.withColumn("_rank", F.row_number().over(best_first))
-    return ranked.where("_rank = 1").drop("_rank")
+    best = F.max_by(shift, F.when(is_shift, F.struct(gain, -k)))
+    reason = F.when(F.count("*") < 2 * min_days, "too_few_days").when(best.isNull(), "no_shift")
+    found = sums.groupBy(key).agg(best.alias("shift"), reason.alias("reason"))
+    return found.select(key, "shift.*", "reason")

@@ -16,8 +16,9 @@ APPROVAL_RATES = """
     WITH attempts AS (
         SELECT merchant_id, date(txn_date) AS day, count(*) AS n, count_if(status = :approved) AS ok
         FROM {lake_payments}
-        WHERE txn_type = :sale
-          AND txn_date >= CAST(:start AS TIMESTAMP_NTZ) AND txn_date < CAST(:end AS TIMESTAMP_NTZ)
+        WHERE txn_type = :sale AND txn_date IS NOT NULL
+          AND (:start IS NULL OR txn_date >= CAST(:start AS TIMESTAMP_NTZ))
+          AND (:end IS NULL OR txn_date < CAST(:end AS TIMESTAMP_NTZ))
         GROUP BY ALL
     )
     SELECT client, day, sum(n) AS n_attempts, sum(ok) AS n_approved,
@@ -60,11 +61,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_approval_rates(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = defaults.LAKE_START,
-    end: datetime = defaults.LAKE_END,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Each watched client's share of approved sales per day, to tell declines from lost demand."""
-    period = {"start": start.isoformat(), "end": end.isoformat()}
+    period = {"start": start and start.isoformat(), "end": end and end.isoformat()}
     return Tables(spark, data_dir).sql(APPROVAL_RATES, sale=SALE, approved=APPROVED, **period)
 
 

@@ -4,7 +4,7 @@ traded AS (
     FROM (SELECT DISTINCT * FROM client_series) GROUP BY ALL
 ),
 days AS (
-    SELECT client, day, coalesce(tpv, 0) AS volume, tpv IS NOT NULL AS has_trade
+    SELECT client, day, coalesce(tpv, 0) AS volume
     FROM (
         SELECT client, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
         FROM traded GROUP BY client
@@ -19,8 +19,13 @@ splits AS (
     WINDOW
         earlier AS (PARTITION BY client ORDER BY day ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW),
         later AS (PARTITION BY client ORDER BY day DESC ROWS UNBOUNDED PRECEDING)
-    QUALIFY has_trade AND count(*) OVER earlier >= 14 AND count(*) OVER later >= 14
+    QUALIFY count(*) OVER earlier >= 14 AND count(*) OVER later >= 14
+),
+shifts AS (
+    SELECT * FROM splits
+    WHERE abs(daily_after - daily_before) >= 0.01
+    QUALIFY row_number() OVER (PARTITION BY client ORDER BY explained DESC, shift_date) = 1
 )
-SELECT * FROM splits
-WHERE abs(daily_after - daily_before) >= 0.01
-QUALIFY row_number() OVER (PARTITION BY client ORDER BY explained DESC, shift_date) = 1
+SELECT * EXCLUDE (n_days),
+       CASE WHEN n_days < 28 THEN 'too_few_days' WHEN shift_date IS NULL THEN 'no_shift' END AS reason
+FROM (SELECT client, count(*) AS n_days FROM days GROUP BY client) LEFT JOIN shifts USING (client)

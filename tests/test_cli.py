@@ -3,15 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, sale, values
+from tests.builders import at, daily_rhythm, sale, series_rows, values
 from tillwatch import cli
-from tillwatch.catalog import COMMANDS, JOBS, REPORTS, STREAM_REPORTS
+from tillwatch.catalog import COMMANDS, JOBS, OUTPUT_REPORTS, REPORTS
 from tillwatch.operators.history import errors
 from tillwatch.sources.stored import StoredTable
 
 
 def test_every_command_has_its_own_name_and_help(capsys):
-    assert len(COMMANDS) == len(JOBS) + len(REPORTS) + len(STREAM_REPORTS)
+    assert len(COMMANDS) == len(JOBS) + len(REPORTS) + len(OUTPUT_REPORTS)
     parser = cli.build_parser()
     for arguments in [[], *[[name] for name in COMMANDS]]:
         with pytest.raises(SystemExit, match="0"):
@@ -49,6 +49,27 @@ def test_tuned_models_are_put_into_service(spark, odd_dir, tmp_path):
     assert values(measured, "scaled_mse") == pytest.approx(values(entries, "mse_after"))
 
 
+def test_clients_models_go_from_training_to_the_refresh(spark, tables_of, tmp_path):
+    rhythm = series_rows("A", daily_rhythm(400, 1), "2023-09-09")
+    live = [sale(n, time, 1, tpv) for n, (_, time, tpv) in enumerate(rhythm)]
+    data = tables_of(client_series=rhythm, live_payments=live, merchants=[(1, "A")]).folder
+    trained, served = str(tmp_path / "trained"), str(tmp_path / "served")
+    settings = ["--quick", "--epochs", "20", "--train-until", "2023-10-08"]
+    cli.main(["train-clients", "--data", data, "--output", trained, *settings], spark)
+    cli.main(["consistent-refresh", "--data", data, "--models", trained, "--output", served], spark)
+    bands = StoredTable(spark, f"{served}/bands").read()
+    assert values(bands, "series_id", "in_flag") == [("A", True)] * 21
+
+
+def test_the_feed_is_published_for_its_range_and_old_versions_are_listed(spark, odd_dir, tmp_path):
+    feed, expired = str(tmp_path / "feed"), str(tmp_path / "expired")
+    for period in ([], ["--start", "2023-10-08", "--end", "2023-10-10"]):
+        cli.main(["publish-feed", "--data", odd_dir, "--output", feed, *period], spark)
+    assert {time.day for time in values(StoredTable(spark, feed).read(), "txn_date")} == {8, 9}
+    cli.main(["expired-versions", "--folder", feed, "--output", expired], spark)
+    assert values(StoredTable(spark, expired).read()) == [f"{feed}/v000001"]
+
+
 def test_sql_runs_over_the_input_tables(spark, odd_dir, output):
     query = "SELECT max(merchant_id) AS highest FROM {merchants}"
     cli.main(["run-sql", "--data", odd_dir, "--output", output, "--query", query], spark)

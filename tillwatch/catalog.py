@@ -2,8 +2,11 @@
 
 from tillwatch.plans import (
     alarms,
+    archive,
     baselines,
+    client_serving,
     consistent_refresh,
+    dashboard,
     data_quality,
     diagnostics,
     experiments,
@@ -11,6 +14,7 @@ from tillwatch.plans import (
     extraction,
     features,
     history,
+    incidents,
     lake,
     refresh,
     registry,
@@ -24,12 +28,14 @@ from tillwatch.streaming import anomalies, buckets, extracts, retraining, silenc
 # These write their own outputs.
 JOBS = (
     lake.export_months,
+    archive.extend_archive,
     lake.store_training_series,
     lake.store_combined_series,
     lake.run_sql,
     extraction.extract_groups,
     extraction.extract_missing_groups,
     extraction.extract_from_database,
+    extraction.sync_from_database,
     extract_folders.bucket_files,
     extract_folders.consolidate_files,
     extract_folders.load_folder,
@@ -45,6 +51,7 @@ JOBS = (
     volumes.cluster_clients,
     scoring.score_features,
     scoring.publish_models,
+    client_serving.serve_clients,
     refresh.backfill,
     refresh.refresh,
     refresh.catch_up,
@@ -55,6 +62,7 @@ JOBS = (
     history.update_actuals,
     history.merge_daily_loads,
     alarms.publish_feed,
+    dashboard.refresh_dashboard,
     buckets.keep_buckets,
     anomalies.keep_bands,
     spikes.alert_on_spikes,
@@ -87,9 +95,9 @@ REPORTS = (
     features.describe_features,
     features.split_extent,
     features.scaled_model_inputs,
-    experiments.calendar_model_backtest,
-    experiments.rolling_origin_backtest,
-    experiments.forecaster_leaderboard,
+    experiments.backtest_calendar_inputs,
+    experiments.backtest_origins,
+    experiments.rank_forecasters,
     scoring.predict_with_routed_models,
     scoring.recursive_forecast,
     baselines.detect_client_anomalies,
@@ -110,6 +118,7 @@ REPORTS = (
     alarms.calibrated_band_widths,
     alarms.nonpositive_limits,
     alarms.past_error_bands,
+    incidents.incident_detection_score,
     diagnostics.forecast_error,
     diagnostics.lag_order_skew,
     diagnostics.bucket_rule_skew,
@@ -117,9 +126,15 @@ REPORTS = (
     diagnostics.rank_stored_models,
 )
 
-# These report on the output folder of a stream, not on the input tables.
-STREAM_REPORTS = (silences.silences_at, retraining.served_bands)
+# These report on the output folder of a job, not on the input tables.
+OUTPUT_REPORTS = (
+    anomalies.kept_bands,
+    silences.silences_at,
+    retraining.served_bands,
+    dashboard.delivered_files,
+    history.expired_versions,
+)
 
 COMMANDS = {
-    function.__name__.replace("_", "-"): function for function in (*JOBS, *REPORTS, *STREAM_REPORTS)
+    function.__name__.replace("_", "-"): function for function in (*JOBS, *REPORTS, *OUTPUT_REPORTS)
 }

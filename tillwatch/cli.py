@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.catalog import COMMANDS, JOBS
-from tillwatch.forecasting.serving import with_own_models
+from tillwatch.forecasting.network import TrainingSettings
+from tillwatch.forecasting.stores import ModelStore
 from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.session import build_session
 from tillwatch.sources.csv_files import publish_csv
@@ -42,6 +43,14 @@ def minutes(text: str) -> timedelta:
 PLAIN_OPTIONS = {
     "folder": (str, "folder to read: CSV files, or the output of another job"),
     "query": (str, "Spark SQL, such as SELECT count(*) FROM {merchants}"),
+    "statement": (str, "SELECT statement in the database's own SQL"),
+    "key_column": (str, "the statement's numeric key, by which the read is divided"),
+    "arrival_column": (str, "the statement's column that says when a row was recorded"),
+    "store": (str, "output of a training job"),
+    "state": (str, "output folder of the refresh, whose history each run builds on"),
+    "keep": (int, "number of commits that must stay readable"),
+    "months_per_wave": (int, "months to finish at a time, if not by the size of the lake"),
+    "epochs_per_commit": (int, "epochs between two commits"),
     "start": (moment, "first time to include"),
     "end": (moment, "first time to leave out"),
     "clock": (moment, "the time to treat as now"),
@@ -99,15 +108,18 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         case "tables" | "data_dir":
             add("data", required=True, help="folder of the input tables")
             if parameter.name == "tables":
-                add("models", help="table of groups' own models, to use instead of the stored ones")
+                add("models", help="output of a training job, to use instead of the stored models")
         case "payments":
             add("arrivals", required=True, help="folder in which Parquet files of payments land")
             add("files_per_batch", type=int, help=PLAIN_OPTIONS["files_per_batch"][1])
         case "database":
             required = parameter.default is parameter.empty
             add("database", type=Path, required=required, help="file of JDBC settings, key=value")
+        case "rewind":
+            add("rewind", action="store_true", help="accept a clock before that of the last run")
         case "settings":
-            add("quick", action="store_true", help="start from the settings of a short training")
+            if parameter.default == TrainingSettings():
+                add("quick", action="store_true", help="start from a short training's settings")
             for name, kind in TRAINING_OPTIONS.items():
                 add(name, type=kind, help=f"default: {getattr(parameter.default, name)}")
         case name if parameter.default is parameter.empty:
@@ -123,8 +135,7 @@ def _value_of(parameter: inspect.Parameter, options: Namespace, spark: SparkSess
         case "spark":
             return spark
         case "tables" if options.models:
-            store = StoredTable(spark, options.models).read()
-            return with_own_models(Tables(spark, options.data), store)
+            return ModelStore.open(spark, options.models).in_service(Tables(spark, options.data))
         case "tables":
             return Tables(spark, options.data)
         case "data_dir":
@@ -136,6 +147,7 @@ def _value_of(parameter: inspect.Parameter, options: Namespace, spark: SparkSess
         case "settings":
             given = {name: getattr(options, name) for name in TRAINING_OPTIONS}
             chosen = {name: value for name, value in given.items() if value is not None}
-            return replace(QUICK_TRAINING if options.quick else parameter.default, **chosen)
+            is_quick = getattr(options, "quick", False)
+            return replace(QUICK_TRAINING if is_quick else parameter.default, **chosen)
         case name:
             return getattr(options, name, parameter.default)

@@ -7,15 +7,16 @@ besides ``doc_id``, ``text`` and ``n_chars`` pass through unread, whatever their
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import jaccard_join, passages, queries, secret_scan
+from tillwatch.llm import jaccard_join, packing, passages, queries, secret_scan
 from tillwatch.llm.corpus import read_table
 from tillwatch.llm.steps import stored_steps
-from tillwatch.session import as_table
+from tillwatch.session import as_table, build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places every row's tokens in sequences of 2,048. A null or empty text is one end token."""
-    return queries.packing_plan(docs)
+    return packing.pack(queries.checked_pieces(docs))
 
 
 STAGES = [
@@ -82,6 +83,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return as_table(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents and labels as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble(run(build_session(), options.data)).write.parquet(options.output)
+
+
 def _keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Lets ``change`` drop rows and rewrite texts, with the other columns out of its reach."""
     others = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
@@ -95,3 +104,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()

@@ -89,7 +89,7 @@ def test_sequences_unpack_to_the_documents(spark):
 
 
 def test_no_rows(spark):
-    assert queries.packing_plan(table(spark, [])).collect() == []
+    assert pack(queries.checked_pieces(table(spark, []))).collect() == []
 
 
 def test_the_query_needs_almost_no_more_sequences_than_its_tokens(spark, sample_dir):

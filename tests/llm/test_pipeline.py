@@ -63,8 +63,8 @@ def test_every_stage_takes_effect_and_other_columns_pass_through(spark, corpus_d
 
 def test_a_run_packs_the_cleaned_texts_and_removes_its_steps(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir)
-    expected = queries.packing_plan(spark.createDataFrame(rows_of(CLEANED), COLUMNS))
-    assert_same_rows(*(rows.drop("sequence_id", "offset") for rows in (packed, expected)))
+    expected = queries.checked_pieces(spark.createDataFrame(rows_of(CLEANED), COLUMNS))
+    assert_same_rows(packed.drop("sequence_id", "offset"), expected)
     left_over = Location(spark, checkpoint_folder(spark)).listing()
     assert not any(name.startswith("steps") for name in left_over)
 

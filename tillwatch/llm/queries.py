@@ -89,8 +89,11 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """The place of every piece of every document in sequences of 2,048 tokens.
+
+    A checksum stands in for each piece's ids, which then need no shuffle.
+    """
+    return packing.pack(checked_pieces(read_table(spark, folder, "documents")).drop("token_ids"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,10 +118,10 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.with_score(docs, quality.train(docs, labels.where(~_is_held_out())))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Packs ``docs``, with a checksum in place of each piece's ids, which then need no shuffle."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of at most 2,048 tokens to pack, each with the ``ids_crc32`` of its ids."""
     pieces = tokens.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def _is_held_out() -> Column:

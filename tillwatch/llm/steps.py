@@ -13,7 +13,13 @@ from tillwatch.sources.locations import Location
 
 Store = Callable[[DataFrame], DataFrame]
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Switched on while steps run. With the last two, Spark notices if a repeated task dealt its
+# rows differently, and does not mix the two attempts.
+STEP_SETTINGS = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 @contextmanager
@@ -28,7 +34,7 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     storing an aggregate before joining it back also keeps a hot key out of a single task.
     """
     numbers = itertools.count()
-    usual = spark.conf.get(SHUFFLE_CLEANUP)
+    usual = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     with Location(spark, checkpoint_folder(spark)).draft_folder("steps") as folder:
 
         def store(rows: DataFrame) -> DataFrame:
@@ -36,8 +42,10 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
             rows.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
-        spark.conf.set(SHUFFLE_CLEANUP, True)
+        for name in STEP_SETTINGS:
+            spark.conf.set(name, True)
         try:
             yield store
         finally:
-            spark.conf.set(SHUFFLE_CLEANUP, usual)
+            for name, value in usual.items():
+                spark.conf.set(name, value)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
+import string
 from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwatch.llm.batches import chunked_udf, concatenated, per_worker
+from tillwatch.llm.batches import bytes_of, chunked_udf, concatenated, per_worker
 from tillwatch.llm.corpus import whole_text
 from tillwatch.llm.expressions import let
 from tillwatch.llm.memo import Memo
@@ -20,8 +25,17 @@ from tillwatch.llm.memo import Memo
 ID_BYTES = 4
 CHUNK_BYTES = 4 << 20
 
-# A tokenizer that drops white space gives this text the same ids as its words one by one.
-SPACING_PROBE = " One two  three\tfour\n\nfive,\r\n6 it 's\x0bé\x0c. "
+# Where a sign follows a letter, a new word begins, so that "end" and "end." are not two words.
+SIGNS = string.punctuation.replace("'", "").replace("_", "")
+IS_SIGN = np.isin(np.arange(256), list(SIGNS.encode()))
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# A tokenizer can go word by word only if that gives it the same ids for this text.
+PROBE = " One two  three\tfour\n\nfive\r\n6 it 's\x0bé\x0c " + " ".join(f"ab{s}c" for s in SIGNS)
+
+# Much of a tokenizer's time goes to each text as such, so words go in together, parted by a mark.
+WORDS_PER_TEXT = 64
+MARK = " \x01 "
 
 
 def token_pieces(
@@ -72,21 +86,47 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Memo(self._ids)
-        self._by_word = self._ids([SPACING_PROBE]) == [b"".join(self._ids(SPACING_PROBE.split()))]
+        self._words = Memo(self._word_ids)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special_tokens = "|".join(map(re.escape, added or [MARK]))
+        self._mark = self._ids(MARK)
+        self._can_go_by_word = bool(self._mark) and (
+            self._word_by_word(pa.array([PROBE]))[0].as_py() == self._ids(PROBE)
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array([self._ids([text])[0] for text in texts.to_pylist()], pa.binary())
-        split = pc.ascii_split_whitespace(texts)
+        """A text that spells out a special token, which cutting it would break, goes in whole."""
+        if not self._can_go_by_word:
+            return self._text_by_text(texts)
+        has_special = pc.match_substring_regex(texts, self._special_tokens)
+        whole = self._text_by_text(texts.filter(has_special))
+        return pc.replace_with_mask(self._word_by_word(texts), has_special, whole)
+
+    def _text_by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(_with_signs_apart(texts))
         words = split.flatten().dictionary_encode()
         ids = pa.array(self._words.get_all(words.dictionary.to_numpy(False).tolist()), pa.binary())
         return concatenated(ids.take(words.indices), split.offsets.to_numpy())
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), 1024)
-            for encoding in encode(texts[start : start + 1024], add_special_tokens=False)
-        ]
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Words go one by one where the mark's id also turns up inside some word's ids."""
+        for start in range(0, len(words), WORDS_PER_TEXT):
+            some = words[start : start + WORDS_PER_TEXT]
+            parts = self._ids(MARK.join(some)).split(self._mark)
+            is_clean = len(parts) == len(some) and math.gcd(*map(len, parts)) % ID_BYTES == 0
+            yield from parts if is_clean else map(self._ids, some)
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+
+def _with_signs_apart(texts: pa.Array) -> pa.Array:
+    data, offsets = bytes_of(texts)
+    signs = np.flatnonzero(IS_SIGN.take(data))
+    cuts = signs[IS_LETTER[data[signs - 1]]]
+    spaced, moved = np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))

@@ -83,7 +83,7 @@ def build_index(
     """Indexes every usable row of a table of integer vectors.
 
     Pivots (by k-means) and annuli are fitted on at most ``sample_rows`` rows. They affect only the
-    speed. The driver holds that sample and a row for each of at most as many annuli, plus one per
+    speed. Only that sample is collected, and a row for each of at most as many annuli, plus one per
     pivot. An annulus that outgrows its size, as with many equal vectors, is searched in parts.
 
     Rows with a null id, a null vector or a null component take no part, nor do vectors so long

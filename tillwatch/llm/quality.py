@@ -30,7 +30,7 @@ def train(
     """Fits a forest to the labels, 0 or 1, of at most ``max_rows`` documents.
 
     The documents are chosen by a hash, so the forest does not depend on partitioning.
-    That bound is also the most that is broadcast or reaches the driver. Rows with a null id or
+    That bound is also the most that is broadcast or collected. Rows with a null id or
     another label are passed over, repeated rows count once, and a document with both labels
     counts as an example of each. Without examples, every text scores one half.
     """

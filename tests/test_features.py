@@ -76,7 +76,10 @@ def test_an_outage_spans_the_night_but_a_night_is_no_outage(spark):
 def test_a_step_is_a_level_shift_and_a_constant_has_none(spark):
     rows = [*series_rows("step", [1] * 240 + [3] * 180), *series_rows("flat", [0.1] * 420)]
     found = changes.level_shifts(frame(spark, SCHEMA, rows), "client")
-    assert values(found) == [("step", at("2023-02-21").date(), 12, 36, pytest.approx(1))]
+    assert values(found) == [
+        ("flat", None, None, None, None, "no_shift"),
+        ("step", at("2023-02-21").date(), 12, 36, pytest.approx(1), None),
+    ]
 
 
 def test_month_ranges_cover_the_period_exactly(spark):

@@ -31,6 +31,11 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """Marks the narrow side of a join with texts. It is hashed, so the texts need no sorting."""
+    return rows.hint("shuffle_hash")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` for a working column, which none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

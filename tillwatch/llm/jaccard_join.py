@@ -4,8 +4,10 @@ Unrelated texts are all at distance 1 from each other, so no pivot can tell them
 bounds therefore cut the corpus into first regions of texts that overlap at all, and the
 metric-space join in :mod:`tillwatch.llm.voronoi` finds every link from there:
 
-1. A set with more than 1 - t of its shingles in no other set has no partner at similarity t.
-2. With shingles ordered from rare to common, two partners share one among the first 1 - t of each.
+1. Two partners at similarity t share m shingles among the first 1 - t of each and m more, in any
+   fixed order. Longest first, that rules out most sets without counting all their shingles.
+2. The shingles of the rest are counted and ordered from rare to common. Partners share one among
+   the first 1 - t of each, and the sets that do so make a region.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import chunked_udf, lists, offsets_of, sums
+from tillwatch.llm.batches import chunked_udf, lists, offsets_of, places, sums
 from tillwatch.llm.components import component_roots, downward
-from tillwatch.llm.corpus import document_key, unused_name, whole_text
+from tillwatch.llm.corpus import document_key, hashed, unused_name, whole_text
 from tillwatch.llm.steps import Store, stored_steps
 from tillwatch.llm.voronoi import TaskSize, join_regions
 from tillwatch.llm.words import Words, mix
@@ -28,9 +30,8 @@ from tillwatch.session import as_table
 # The 128-bit digest by which equal sets are known.
 DIGEST = ["digest", "checksum"]
 
-# The first bound looks at one range of hash values, this many times the share that it must find
-# unshared. A set that it cannot rule out goes on to the join, so the range affects only the cost.
-WITNESS_MARGIN = Fraction(8, 5)
+# The m of the first bound is 1, and one more for so many shingles. It affects only the cost.
+SHINGLES_PER_WITNESS = 10
 
 
 def near_duplicate_groups(
@@ -152,13 +153,18 @@ def _distinct_sets(
     texts: DataFrame, shingle_words: int, threshold: Fraction, store: Store
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's digest, each digest's ``first`` row, and the sets that pass the first bound."""
-    rows = store(_shingled(texts, shingle_words, WITNESS_MARGIN * (1 - threshold)))
-    sets = store(
-        rows.where("n_shingles > 0").groupBy(*DIGEST, "n_shingles").agg(_first("key"))
+    with stored_steps(texts.sparkSession) as store_briefly:
+        witnessed = store_briefly(_shingled(texts, shingle_words, threshold))
+        rows = store(witnessed.drop("shingles"))
+        unshared = store(_unshared_witnesses(witnessed))
+    sets = store(rows.where("n_shingles > 0").groupBy(*DIGEST, "n_spare").agg(_first("key")))
+    hopeful = store(
+        sets.join(unshared, "digest", "left")
+        .where("coalesce(n_unshared, 0) <= n_spare")
+        .select(F.col("first").alias("key"))
     )
-    hopeful = store(_not_isolated(sets, rows, threshold).select(F.col("first").alias("key")))
     nodes = store(
-        _shingled(texts.join(hopeful, "key", "left_semi"), shingle_words)
+        _shingled(texts.join(hashed(hopeful), "key", "left_semi"), shingle_words)
         .dropDuplicates(["key"])
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -171,44 +177,43 @@ def _first(key: str) -> Column:
     return F.min(ranked).key.alias("first")
 
 
-def _shingled(texts: DataFrame, shingle_words: int, share: Fraction = Fraction(1)) -> DataFrame:
-    """Each set's size and digest, and its ``shingles`` in the lowest ``share`` of hash values."""
-    highest = np.uint64(min(share, 1) * (2**64 - 1) // 1)
+def _shingled(texts: DataFrame, shingle_words: int, threshold: Fraction = Fraction(0)) -> DataFrame:
+    """Each set's size and digest, and the ``shingles`` that are its witnesses in the first bound.
+
+    A set has no partner if more than ``n_spare`` of them are no other set's witnesses. Without a
+    ``threshold`` all shingles are witnesses.
+    """
 
     def shingle_sets(chunk: pa.Array) -> pa.Array:
         hashes, offsets = Words.of(chunk).shingle_sets(shingle_words)
-        is_kept = hashes <= highest
+        sizes, mixed = np.diff(offsets), mix(hashes)
+        overlap = -(-sizes * threshold.numerator // threshold.denominator)
+        n_witnesses = np.minimum(sizes, sizes - overlap + 1 + sizes // SHINGLES_PER_WITNESS)
+        witnesses = hashes[places(offsets) < np.repeat(n_witnesses, sizes)]
         fields = {
-            "n_shingles": np.diff(offsets),
-            "digest": sums(hashes, offsets).view(np.int64),
-            "checksum": sums(mix(hashes), offsets).view(np.int64),
-            "shingles": lists(hashes[is_kept].view(np.int64), offsets_of(sums(is_kept, offsets))),
+            "n_shingles": sizes,
+            "digest": sums(mixed, offsets).view(np.int64),
+            "checksum": sums(mix(mixed), offsets).view(np.int64),
+            "n_spare": n_witnesses - 1 - overlap // SHINGLES_PER_WITNESS,
+            "shingles": lists(witnesses.view(np.int64), offsets_of(n_witnesses)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    fields = "struct<n_shingles: long, digest: long, checksum: long, shingles: array<long>>"
+    fields = "n_shingles long, digest long, checksum long, n_spare long, shingles array<long>"
     with_sets = texts.select("key", chunked_udf(shingle_sets, fields)("text").alias("set"))
     return with_sets.select("key", "set.*")
 
 
-def _can_spare(n_missing: Column, threshold: Fraction) -> Column:
-    """Whether a set can be similar enough to one that lacks ``n_missing`` of its shingles."""
-    size = F.col("n_shingles")
-    return (size - n_missing) * threshold.denominator >= size * threshold.numerator
-
-
-def _not_isolated(sets: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that pass the first bound. Two aggregations do it, so common shingles cost little."""
-    unshared = (
-        rows.select("digest", F.explode("shingles").alias("shingle"))
+def _unshared_witnesses(witnessed: DataFrame) -> DataFrame:
+    """Each digest's ``n_unshared``. Two aggregations find it, so common shingles cost little."""
+    return (
+        witnessed.select("digest", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("digest").alias("digest"), F.max("digest").alias("last"))
         .where(F.col("digest") == F.col("last"))
         .groupBy("digest")
-        .count()
+        .agg(F.count("*").alias("n_unshared"))
     )
-    n_unshared = F.coalesce("count", F.lit(0))
-    return sets.join(unshared, "digest", "left").where(_can_spare(n_unshared, threshold))
 
 
 def _first_regions(nodes: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
@@ -230,8 +235,8 @@ def _first_regions(nodes: DataFrame, threshold: Fraction, store: Store) -> DataF
     return store(
         tallies.join(nodes.select("node", "n_shingles"), "node")
         .withColumn("n_unshared", size - F.sum("count").over(by_node))
-        .withColumn("n_rarer", size - F.sum("count").over(common_first))
-        .where(_can_spare(F.col("n_rarer"), threshold))
+        .withColumn("n_as_common", F.sum("count").over(common_first))
+        .where(F.col("n_as_common") * threshold.denominator >= size * threshold.numerator)
         .select("region", "node", "n_shingles", "n_unshared")
         .distinct()
     )

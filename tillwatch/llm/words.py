@@ -86,9 +86,16 @@ class Words:
         return mix(total[spaced])
 
     def shingle_sets(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's different shingles, and their offsets. A shorter text is one shingle."""
-        counts = np.diff(self.offsets)
-        counts = np.maximum(counts - size + 1, np.minimum(counts, 1))
+        """Each text's different shingles, and their offsets. A shorter text is one shingle.
+
+        The top byte of each hash gives way to the shingle's length, so the longest sort first. In
+        any language those are the least likely to occur elsewhere by chance.
+        """
+        n_words = np.diff(self.offsets)
+        counts = np.maximum(n_words - size + 1, np.minimum(n_words, 1))
         offsets = offsets_of(counts)
-        chosen = np.repeat(self.offsets[:-1], counts) + places(offsets)
-        return distinct(self.shingles(size)[chosen], offsets)
+        firsts = np.repeat(self.offsets[:-1], counts) + places(offsets)
+        bytes_before = offsets_of(self.ends - self.starts)
+        ends = firsts + np.repeat(np.minimum(n_words, size), counts)
+        shortness = np.maximum(255 - bytes_before[ends] + bytes_before[firsts], 0).astype(np.uint64)
+        return distinct(shortness << 56 | self.shingles(size)[firsts] >> 8, offsets)

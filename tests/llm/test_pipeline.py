@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
@@ -53,10 +55,21 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_other_columns_pass_through(spark, corpus_dir):
+def failing_once(docs: DataFrame) -> DataFrame:
+    """Every task that reads ``docs`` fails at the end of its first attempt."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return docs.mapInArrow(fail_once, docs.schema)
+
+
+def test_every_stage_takes_effect_though_its_tasks_fail_and_columns_clash(spark, corpus_dir):
     docs = given = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = as_table(stage(spark, docs, corpus_dir))
+        docs = as_table(stage(spark, failing_once(docs), corpus_dir))
         assert docs.dtypes == given.dtypes
     assert sorted(map(tuple, docs.collect()), key=repr) == sorted(rows_of(CLEANED), key=repr)
 

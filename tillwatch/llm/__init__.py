@@ -2,7 +2,7 @@
 
 They take and return DataFrames and share these rules, besides the ones that each states itself:
 
-- A null text counts as an empty one, and every text is processed whole.
+- Ids are integers. A null text counts as an empty one, and every text is processed whole.
 - An empty table gives an empty result with the usual columns.
 - Columns that an operator does not read never affect it. Where one has the name of a column that
   the operator adds, the added column replaces it.

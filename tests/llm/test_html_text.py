@@ -46,6 +46,10 @@ def test_layout(page):
     assert render(page) == LAYOUTS[page]
 
 
+def test_a_reference_to_no_character_shows_the_replacement_character():
+    assert render(f"a&#{'9' * 5000};&#xD800;b") == "a\ufffd\ufffdb"
+
+
 def test_tag_soup_loses_and_doubles_no_word():
     chance = random.Random(1)
     tags = "p div ul ol li table tr td th tbody caption b pre h1 br dl dd select option form"

@@ -43,6 +43,7 @@ IMPLIED_ENDS = (
 MAX_DEPTH = 100
 
 TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 STYLE_RULE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
@@ -59,6 +60,7 @@ class Element:
 def parse(html: str) -> Element:
     """As in browsers, a tag or comment that is still open where the page ends shows nothing."""
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    html = ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     if unfinished := TAG_OPENING.search(html, html.rfind(">") + 1):
         html = html[: unfinished.start()]
     builder = _TreeBuilder()

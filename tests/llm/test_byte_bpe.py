@@ -69,10 +69,13 @@ def test_a_vocabulary_without_all_bytes_is_refused(spark):
 
 
 def test_the_memo_forgets_only_words_out_of_use():
-    computed = []
-    memo = Memo(lambda words: computed.extend(words) or [w.upper() for w in words], 300)
+    def upper(words: list[bytes]) -> list[bytes]:
+        computed.extend(words)
+        return [word.upper() for word in words]
+
+    computed, memo = [], Memo(generation_bytes=300)
     for word in [b"a", b"b", b"c", b"d", b"e", b"f", b"a"]:
-        assert memo.get_all([b"often", word]) == [b"OFTEN", word.upper()]
+        assert memo.get_all([b"often", word], upper) == [b"OFTEN", word.upper()]
     assert (computed.count(b"often"), computed.count(b"a")) == (1, 2)
 
 

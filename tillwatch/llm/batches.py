@@ -42,6 +42,7 @@ def chunked_udf(
         for batch in batches:
             for _, chunk in chunks(batch, size):
                 yield function(chunk)
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type).asNondeterministic()

@@ -121,9 +121,7 @@ class _Encoder:
         self._split = regex.compile(pattern).findall
         self._whole_tokens = PerfectHash(list(ranks))
         self._whole_ids = pa.array([array("i", [rank]).tobytes() for rank in ranks.values()])
-        self._merged = Memo(
-            lambda pieces: [array("i", merge_bytes(piece, ranks)).tobytes() for piece in pieces]
-        )
+        self._ranks, self._merged = ranks, Memo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         split = [self._split(text) for text in texts.to_pylist()]
@@ -131,10 +129,14 @@ class _Encoder:
 
         entries = self._whole_tokens.find(pieces.dictionary)
         missed = np.flatnonzero(entries < 0)
-        merged = self._merged.get_all(pieces.dictionary.take(missed).to_numpy(False).tolist())
+        strangers = pieces.dictionary.take(missed).to_numpy(False).tolist()
+        merged = self._merged.get_all(strangers, self._merge_all)
         entries[missed] = len(self._whole_ids) + np.arange(len(missed))
         packed_ids = pa.concat_arrays([self._whole_ids, pa.array(merged, pa.binary())])
 
         data, offsets = bytes_of(packed_ids.take(entries[pieces.indices.to_numpy()]))
         ids = data.view(np.int32)
         return lists(ids, offsets[offsets_of([len(found) for found in split])] // ids.itemsize)
+
+    def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        return [array("i", merge_bytes(piece, self._ranks)).tobytes() for piece in pieces]

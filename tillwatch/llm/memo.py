@@ -11,14 +11,11 @@ ENTRY_BYTES = 120
 class Memo:
     """A cache of two generations. When the younger is full, what only the older holds is lost."""
 
-    def __init__(
-        self, compute: Callable[[list], Iterable[bytes]], generation_bytes: int = 64 << 20
-    ):
-        self._compute = compute
+    def __init__(self, generation_bytes: int = 40 << 20):
         self._generation_bytes = generation_bytes
         self._young, self._old, self._used = {}, {}, 0
 
-    def get_all(self, words: list) -> list[bytes]:
+    def get_all(self, words: list, compute: Callable[[list], Iterable[bytes]]) -> list[bytes]:
         """The value of each of ``words``. Those not remembered are computed in one call."""
         if self._used > self._generation_bytes:
             self._young, self._old, self._used = {}, self._young, 0
@@ -26,7 +23,7 @@ class Memo:
         absent = [word for word in words if word not in young]
         added = {word: old.pop(word) for word in absent if word in old}
         unknown = [word for word in absent if word not in added]
-        added.update(zip(unknown, self._compute(unknown), strict=True))
+        added.update(zip(unknown, compute(unknown), strict=True))
         young.update(added)
         self._used += ENTRY_BYTES * len(added) + sum(map(len, [*added, *added.values()]))
         return list(map(young.__getitem__, words))

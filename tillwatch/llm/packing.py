@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch.llm.corpus import unused_name
+from tillwatch.llm.corpus import hashed, unused_name
+from tillwatch.llm.steps import step_settings
 from tillwatch.operators.partitioning import spread
 from tillwatch.session import as_table
 
@@ -58,32 +58,29 @@ def pack(
 ) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length``. Offsets have no gaps.
 
-    Rows are dealt evenly to shards of about ``pieces_per_shard``, whatever they hold, and each
+    Lengths are dealt evenly to shards of about ``pieces_per_shard``, whatever they are, and each
     shard is packed in one task. That costs at most a few unfilled sequences in a few thousand.
     Equal lengths go in the order of the input, and of equally good sequences the oldest wins.
     Repeated rows are all placed. A row whose length is null, negative or more than an empty
     sequence can take is kept, with nulls.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    serial, shard = unused_name(pieces, "serial"), unused_name(pieces, "shard")
-    numbered = as_table(pieces.withColumn(serial, F.monotonically_increasing_id()))
+    serial = unused_name(pieces, "serial")
+    with step_settings(pieces.sparkSession):
+        numbered = as_table(pieces.withColumn(serial, F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(numbered.count() / pieces_per_shard))
 
     def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), (serial, "ascending")])
-        lengths = rows["length"].fill_null(-1).to_numpy().astype(np.int64)
-        sequences, offsets = best_fit(lengths, limits, fit)
-        sequence_ids = pa.array(sequences * n_shards + key[0].as_py(), mask=sequences < 0)
-        return (
-            rows.drop_columns([serial, shard])
-            .append_column("sequence_id", sequence_ids)
-            .append_column("offset", pa.array(offsets, mask=sequences < 0))
-        )
-
-    schema = StructType(numbered.drop(serial).schema.fields)
-    schema = schema.add("sequence_id", "long").add("offset", "long")
-    dealt = spread(numbered.withColumn(shard, F.pmod(F.xxhash64(serial), n_shards)), shard)
-    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
+        sequences, offsets = best_fit(rows["length"].fill_null(-1).to_numpy(), limits, fit)
+        placed = [rows[serial], sequences * n_shards + key[0].as_py(), offsets]
+        return pa.table(placed, [serial, "sequence_id", "offset"]).filter(sequences >= 0)
+
+    shard = F.pmod(F.xxhash64(serial), n_shards).alias("shard")
+    lengths = spread(numbered.select(serial, F.col("length").cast("long"), shard), "shard")
+    schema = f"{serial} long, sequence_id long, offset long"
+    places = lengths.groupBy("shard").applyInArrow(pack_shard, schema)
+    return numbered.join(hashed(places), serial, "left").drop(serial)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

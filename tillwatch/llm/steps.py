@@ -13,13 +13,27 @@ from tillwatch.sources.locations import Location
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Switched on while steps run. With the last two, Spark notices if a repeated task dealt its
-# rows differently, and does not mix the two attempts.
-STEP_SETTINGS = (
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    "spark.sql.shuffle.orderIndependentChecksum.enabled",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
-)
+# With the checksums, Spark notices if a repeated task dealt its rows differently, and does not mix
+# the two attempts. Small Arrow batches keep down what Python workers hold beside the JVM.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Applies ``STEP_SETTINGS`` to the session for the duration of a block."""
+    usual = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    for name, value in STEP_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
@@ -33,19 +47,12 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     Spark splits a join's hot keys only if neither side has just been aggregated by them. So
     storing an aggregate before joining it back also keeps a hot key out of a single task.
     """
-    numbers = itertools.count()
-    usual = {name: spark.conf.get(name) for name in STEP_SETTINGS}
-    with Location(spark, checkpoint_folder(spark)).draft_folder("steps") as folder:
+    numbers, shared = itertools.count(), Location(spark, checkpoint_folder(spark))
+    with step_settings(spark), shared.draft_folder("steps") as folder:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder.path}/{next(numbers)}"
             rows.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
-        for name in STEP_SETTINGS:
-            spark.conf.set(name, True)
-        try:
-            yield store
-        finally:
-            for name, value in usual.items():
-                spark.conf.set(name, value)
+        yield store

@@ -23,7 +23,7 @@ from tillwatch.llm.expressions import let
 from tillwatch.llm.memo import Memo
 
 ID_BYTES = 4
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # Where a sign follows a letter, a new word begins, so that "end" and "end." are not two words.
 SIGNS = string.punctuation.replace("'", "").replace("_", "")
@@ -86,7 +86,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Memo(self._word_ids)
+        self._words = Memo()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._special_tokens = "|".join(map(re.escape, added or [MARK]))
         self._mark = self._ids(MARK)
@@ -108,8 +108,9 @@ class _Encoder:
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(_with_signs_apart(texts))
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._words.get_all(words.dictionary.to_numpy(False).tolist()), pa.binary())
-        return concatenated(ids.take(words.indices), split.offsets.to_numpy())
+        known = self._words.get_all(words.dictionary.to_numpy(False).tolist(), self._word_ids)
+        ids = pa.array(known, pa.binary()).take(words.indices)
+        return concatenated(ids, split.offsets.to_numpy())
 
     def _word_ids(self, words: list[str]) -> Iterator[bytes]:
         """Words go one by one where the mark's id also turns up inside some word's ids."""

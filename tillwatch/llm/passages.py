@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import chunks, offsets_of, owners, places
 from tillwatch.llm.compact_windows import band_signatures
-from tillwatch.llm.corpus import document_key, unused_name, whole_text
+from tillwatch.llm.corpus import document_key, hashed, unused_name, whole_text
 from tillwatch.llm.expressions import let
 from tillwatch.llm.steps import Store, stored_steps
 from tillwatch.llm.words import Words, mix
@@ -94,7 +94,7 @@ def with_repeated_passages(
         found = as_table(_merged(_repeats(verdicts, store)))
 
     name = unused_name(docs, "key")
-    found = found.select(F.struct(*DOCUMENT).alias(name), "passages")
+    found = hashed(found.select(F.struct(*DOCUMENT).alias(name), "passages"))
     joined = docs.drop("passages").withColumn(name, key).join(found, name, "left").drop(name)
     return joined.withColumn("passages", F.coalesce("passages", F.array()))
 
@@ -186,7 +186,7 @@ def _excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``excerpt`` at every place of a pair, cut once however many pairs name it."""
     wanted = pairs.select(*PLACE).union(pairs.select(*SOURCE_PLACE)).distinct()
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    return wanted.join(texts, DOCUMENT).select(*PLACE, excerpt.alias("excerpt")).distinct()
+    return texts.join(hashed(wanted), DOCUMENT).select(*PLACE, excerpt.alias("excerpt")).distinct()
 
 
 def _verified(pairs: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:

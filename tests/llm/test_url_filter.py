@@ -56,6 +56,44 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     assert column(judged, "verdict") == ["block", "allow"]
 
 
+def test_long_urls_lose_no_rule_and_add_no_false_one(spark, no_broadcast):
+    """Only a and b together tell, and each of them less than any other token of the long URLs.
+
+    And y with z would pass for a rule among the short URLs alone.
+    """
+    chance, examples = random.Random(2), [(set("yz"), True)] * 12 + [(set("wx"), True)] * 12
+    examples += [({word}, False) for word in "abwxyz" for _ in range(60)]
+    for number in range(45):
+        telling = ["ab", "ayz", "byz"][number % 3]
+        examples.append(({*chance.sample("cdefghijklmnop", 12), *telling}, telling == "ab"))
+
+    seen, blocked = Counter(), Counter()
+    for words, is_bad in examples:
+        tokens = [f"path:{word}" for word in words]
+        subsets = [frozenset(each) for n in range(1, 5) for each in combinations(tokens, n)]
+        seen.update(subsets)
+        blocked.update(subsets * is_bad)
+    strong = {each for each, n in blocked.items() if n >= 10 and n / seen[each] >= 0.9}
+    expected = {
+        each: (blocked[each] / len(examples), blocked[each] / seen[each])
+        for each in strong
+        if not any(part < each for part in strong)
+    }
+    assert {frozenset(["path:a", "path:b"]), frozenset(["path:w", "path:x"])} <= expected.keys()
+
+    rows = [(f"x:///{'/'.join(words)}#{i}", is_bad) for i, (words, is_bad) in enumerate(examples)]
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED), min_count=10)
+    assert {frozenset(row.tokens): row[1:] for row in rules.collect()} == expected
+
+
+def test_tokens_that_always_come_together_count_as_one(spark):
+    template = "/".join(map(str, range(5000)))
+    urls = {f"x://a/{template}": True, f"x://b/{template}": False, "x://a/": False}
+    rows = [(f"{url}#{i}", is_bad) for url, is_bad in urls.items() for i in range(5)]
+    (rule,) = mine_rules(spark.createDataFrame(rows, LABELLED)).collect()
+    assert tuple(rule) == (["host:a", "path:0"], 1 / 3, 1.0)
+
+
 def test_listings_come_first_and_the_longest_wins(spark):
     listings = [
         Listing("allow", "org"),

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.association_rules import COUNTS, Pruning, confidence, counts, shortest_rules
 from tillwatch.llm.batches import chunked_udf, lists, offsets_of, owners, per_worker, places
 from tillwatch.llm.corpus import whole_text
 from tillwatch.llm.steps import stored_steps
@@ -25,9 +25,6 @@ from tillwatch.session import as_table
 # Host, path and query string, after the first "://".
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
-# The item that stands for the label in FP-growth. Tokens cannot equal it, as they hold a colon.
-BLOCKED = "blocked"
-
 RULE_SCHEMA = "tokens array<string>, support double, confidence double"
 TOKENS_PER_CHUNK = 4096
 
@@ -84,48 +81,35 @@ def mine_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.9,
     min_count: int = 3,
-    tokens_per_url: int = 10,
+    max_tokens: int = 4,
 ) -> DataFrame:
     """Rules that say "block a URL with all these ``tokens``", with ``support`` and ``confidence``.
 
     The blocked URLs that a rule fits must number ``min_count`` and make ``min_support`` of all.
-    A rule is pruned if it stays confident without one of its tokens. Its tokens are listed rarest
-    first. Rows with a null label are passed over, a URL counts once for each label that it has,
-    and no rows give no rules.
+    Every such rule of up to ``max_tokens`` is found, however long the URLs are, unless some of its
+    tokens are confident without the others. Of tokens that only ever occur together, the least
+    stands for all in a combination. A rule's tokens are listed rarest first.
 
-    A URL with n frequent tokens has 2 ** n combinations. So in mining, though not in matching, it
-    shows only the ``tokens_per_url`` most often blocked. Support and confidence are then counted
-    again on whole URLs.
+    Rows with a null label are passed over, a URL counts once for each label that it has, and no
+    rows give no rules.
     """
-    spark = labelled.sparkSession
     examples = labelled.select(
-        F.col(url_column).alias("url"), F.col(blocked_column).cast("boolean").alias("blocked")
+        F.col(url_column).alias("url"), F.col(blocked_column).cast("boolean").alias("is_positive")
     )
-    examples = examples.where("blocked IS NOT NULL").distinct()
-    with stored_steps(spark) as store:
-        examples = store(examples.select(tokens_of(F.col("url")).alias("tokens"), "blocked"))
+    examples = examples.where("is_positive IS NOT NULL").distinct()
+    described = {"example": F.xxhash64("url", "is_positive"), "tokens": tokens_of(F.col("url"))}
+    with stored_steps(labelled.sparkSession) as store:
+        examples = store(examples.withColumns(described).drop("url"))
         total = examples.count()
-        least = max(min_count, min_support * total)
-        frequent = _frequent_tokens(examples, least)
-        if not frequent.num_rows:
-            return spark.createDataFrame([], RULE_SCHEMA)
-
-        baskets = store(_baskets(examples, frequent["token"].combine_chunks(), tokens_per_url))
-        miner = FPGrowth(minSupport=(least - 1e-6) / total, itemsCol="items")
-        itemsets = store(miner.fit(baskets).freqItemsets)
-        shortest = _shortest_confident(itemsets, min_confidence).toArrow()["tokens"].to_pylist()
-
-        rarity = dict(zip(frequent["token"].to_pylist(), frequent["n_urls"].to_pylist()))
-        index = RuleIndex([sorted(tokens, key=rarity.get) for tokens in sorted(shortest)])
-        fitting = chunked_udf(index.all_fitting, "array<array<string>>", TOKENS_PER_CHUNK)
-        return as_table(
-            examples.select(fitting("tokens").alias("rules"), "blocked")
-            .select(F.explode("rules").alias("tokens"), "blocked")
-            .groupBy("tokens")
-            .agg(F.count_if("blocked").alias("n_blocked"), _blocked_share().alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
-            .select("tokens", (F.col("n_blocked") / total).alias("support"), "confidence")
-        )
+        pruning = Pruning(max(min_count, min_support * total, 1), min_confidence, max_tokens)
+        frequent = store(_counted_tokens(examples).where(pruning.is_frequent()))
+        alone = frequent.where(pruning.is_confident()).select(F.array("token"), *COUNTS)
+
+        vocabulary = _vocabulary(frequent.where(~pruning.is_confident()))
+        baskets = store(examples.select(_items(vocabulary), "is_positive"))
+        combined = shortest_rules(baskets, pruning, store).select(_tokens(vocabulary), *COUNTS)
+        measures = {"support": F.col("n_positive") / max(total, 1), "confidence": confidence()}
+        return as_table(combined.union(alone).withColumns(measures).drop(*COUNTS))
 
 
 def judge(
@@ -217,51 +201,38 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(whole_text(url), URL_PARTS, group)
 
 
-def _blocked_share() -> Column:
-    return F.count_if("blocked") / F.count("*")
+def _counted_tokens(examples: DataFrame) -> DataFrame:
+    """Each token's counts, and a digest of the examples that are its ``holders``."""
+    held = examples.select(F.explode("tokens").alias("token"), "example", "is_positive")
+    return held.groupBy("token").agg(*counts(), F.bit_xor("example").alias("holders"))
 
 
-def _frequent_tokens(examples: DataFrame, least: float) -> pa.Table:
-    """The tokens that could be in a rule, those most often blocked first.
+def _vocabulary(frequent: DataFrame) -> pa.Array:
+    """One of the ``frequent`` tokens for each set of holders, rarest first.
 
     There are at most (the mean number of tokens in a URL) / (the least support) of them.
     """
-    return (
-        examples.select(F.explode("tokens").alias("token"), "blocked")
-        .groupBy("token")
-        .agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
-        .where(F.col("n_blocked") >= least)
-        .withColumn("share", F.col("n_blocked") / F.col("n_urls"))
-        .toArrow()
-        .sort_by([("share", "descending"), ("token", "ascending")])
-    )
+    least = frequent.groupBy("holders", "n_baskets").agg(F.min("token").alias("token"))
+    rarest_first = [("n_baskets", "ascending"), ("token", "ascending")]
+    return least.toArrow().sort_by(rarest_first)["token"].combine_chunks()
 
 
-def _baskets(examples: DataFrame, ranked_tokens: pa.Array, tokens_per_url: int) -> DataFrame:
-    """The ``items`` of each URL: its best ranked tokens, and its label."""
+def _items(vocabulary: pa.Array) -> Column:
+    """The numbers of those ``tokens`` that are in ``vocabulary``, ascending."""
 
-    def best_tokens(token_lists: pa.Array) -> pa.Array:
-        urls, ranks = _coded(token_lists, ranked_tokens)
+    def items(token_lists: pa.Array) -> pa.Array:
+        urls, codes = _coded(token_lists, vocabulary)
         offsets = offsets_of(np.bincount(urls, minlength=len(token_lists)))
-        ordered = lists(ranked_tokens.take(ranks[np.lexsort((ranks, urls))]), offsets)
-        return pc.list_slice(ordered, 0, tokens_per_url)
-
-    tokens = chunked_udf(best_tokens, "array<string>")("tokens")
-    label = F.array_repeat(F.lit(BLOCKED), F.col("blocked").cast("int"))
-    return examples.select(F.concat(tokens, label).alias("items"))
-
-
-def _shortest_confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The combinations of ``tokens`` that predict a block, but for those with a needless token."""
-    is_blocked = F.array_contains("items", BLOCKED)
-    confident = (
-        itemsets.groupBy(F.sort_array(F.array_remove("items", BLOCKED)).alias("tokens"))
-        .agg((F.max(F.when(is_blocked, F.col("freq"))) / F.max("freq")).alias("confidence"))
-        .where((F.col("confidence") >= min_confidence) & (F.size("tokens") > 0))
-        .select("tokens")
-    )
-    shortened = confident.withColumn("token", F.explode("tokens")).withColumn(
-        "shorter", F.array_except("tokens", F.array("token"))
-    )
-    needless = shortened.join(confident.toDF("shorter"), "shorter", "left_semi")
-    return confident.subtract(needless.select("tokens"))
+        return lists(codes[np.lexsort((codes, urls))], offsets)
+
+    return chunked_udf(items, "array<int>")("tokens").alias("items")
+
+
+def _tokens(vocabulary: pa.Array) -> Column:
+    """The reverse of :func:`_items`."""
+
+    def tokens(item_lists: pa.Array) -> pa.Array:
+        offsets = offsets_of(pc.list_value_length(item_lists).to_numpy())
+        return lists(vocabulary.take(item_lists.flatten()), offsets)
+
+    return chunked_udf(tokens, "array<string>")("items").alias("tokens")

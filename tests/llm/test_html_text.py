@@ -46,6 +46,30 @@ def test_layout(page):
     assert render(page) == LAYOUTS[page]
 
 
+@pytest.mark.parametrize(
+    ("head", "shown"),
+    [
+        ("<style>.ad, #end { color: red; DISPLAY : none !important }</style>", "b d"),
+        ("<style>@import 'x'; .ad{display:none} /* #end{display:none} */</style>", "b c d"),
+        ("<style>.tab{display:none} .tab.on{display:inline}</style>", "a b c d"),
+        ("<style>.ad{display:none} @media (width>0){.ad{display:inline}}</style>", "a b c d"),
+        ("<style>@media print{p{} .ad{display:none}} #end{display:none}</style>", "a b d"),
+        ("<style media=print>.ad{display:none}</style>", "a b c d"),
+        ("<style>nav .ad, .AD, .ad:empty{display:none}</style>", "a b c d"),
+        ("<noscript><style>.ad{display:none}</style></noscript>", "a b c d"),
+        ("<style>}} .ad{display:none} /* {{ </style>", "b c d"),
+    ],
+)
+def test_style_sheets_hide_only_what_they_always_hide(head, shown):
+    body = "<i class='big ad'>a</i> <i class='tab on'>b</i> <i id=end>c</i> "
+    assert render(f"{head}{body}<i class=ad style='display:inline'>d</i>") == shown
+
+
+@pytest.mark.parametrize("part", ["{", "/*", " ", "a", ".a,", ".a{display:none}", "; "])
+def test_a_very_long_style_sheet(part):
+    assert render(f"<style>{part * 200_000}{{}}</style><p class=b>word") == "word"
+
+
 def test_a_reference_to_no_character_shows_the_replacement_character():
     assert render(f"a&#{'9' * 5000};&#xD800;b") == "a\ufffd\ufffdb"
 

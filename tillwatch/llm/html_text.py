@@ -27,7 +27,8 @@ def with_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Blocks begin on a new line, and paragraphs, headings, lists and tables after an empty one. List
     items have a bullet or a number and a hanging indent, and table cells line up in columns. Other
     white space collapses, except in preformatted text. Scripts, the head, comments, and what the
-    ``hidden`` attribute or an element's own style hides are left out; style sheets are not read.
+    ``hidden`` attribute or an element's own style hides are left out. So are the classes and ids
+    that the page's own style sheets always hide; linked sheets are not fetched.
 
     A null or empty page gives an empty text. Broken markup is repaired and never fails, pages of
     any length or depth are read whole, and repeated rows stay and get the same text.

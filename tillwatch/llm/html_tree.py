@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from tillwatch.llm.style_sheets import HidingRules
+
 # Kinds of element, as the HTML standard and its default style sheet have them.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"ul", "ol", "menu", "dir"}
@@ -73,7 +75,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.open = [Element("body")]
-        self._n_open = Counter()
+        self._n_open, self._sheets = Counter(), HidingRules()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in FRAME:
@@ -85,7 +87,8 @@ class _TreeBuilder(HTMLParser):
             self.handle_starttag("tr", [])
 
         attributes = dict(reversed(attrs))
-        element = Element(tag, attributes, _style(tag, attributes, self.open[-1].style))
+        style = _style(tag, attributes, self.open[-1].style, self._sheets)
+        element = Element(tag, attributes, style)
         if element.style.get("display") != "none":
             self._add(element)
         if tag not in VOID:
@@ -108,6 +111,9 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         style = self.open[-1].style
+        is_inert = self._n_open["noscript"] or self._n_open["template"]
+        if self.open[-1].tag == "style" and not is_inert:
+            self._sheets.read(data, self.open[-1].attributes.get("media"))
         if self.open[-1].tag == "pre" and not self.open[-1].children:
             data = data.removeprefix("\n")
         if style.get("display") != "none":
@@ -134,13 +140,14 @@ class _TreeBuilder(HTMLParser):
         return False
 
 
-def _style(tag: str, attributes: dict, outer: dict[str, str]) -> dict[str, str]:
+def _style(tag: str, attributes: dict, outer: dict, sheets: HidingRules) -> dict[str, str]:
     if outer.get("display") == "none" or tag in UNSEEN:
         return {"display": "none"}
     style = {name: value for name, value in outer.items() if name != "display"}
     if tag in ("pre", "textarea"):
         style["white-space"] = "pre"
-    if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+    is_closed = tag == "dialog" and "open" not in attributes
+    if is_closed or "hidden" in attributes or sheets.hide(attributes):
         style["display"] = "none"
     if attributes.get("style"):
         style.update(STYLE_RULE.findall(attributes["style"].lower()))

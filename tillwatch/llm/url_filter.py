@@ -157,10 +157,6 @@ class RuleIndex:
         self._postings = np.argsort(heads, kind="stable")
         self._posting_offsets = offsets_of(np.bincount(heads, minlength=len(self._vocabulary)))
 
-    def all_fitting(self, token_lists: pa.Array) -> pa.Array:
-        rules, offsets = self._match(token_lists)
-        return lists(self._rules.take(rules), offsets)
-
     def first_fitting(self, token_lists: pa.Array) -> pa.Array:
         rules, offsets = self._match(token_lists)
         firsts = np.append(rules, 0)[offsets[:-1]]

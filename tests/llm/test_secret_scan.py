@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,22 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     assert measured == pytest.approx([*(peak_entropy(run, 24) for run in runs), None], abs=1e-9)
 
 
+@pytest.mark.parametrize("window", [7, 127, 128])
+def test_a_full_counter_never_spills_into_its_neighbour(spark, window):
+    characters = replace(CLASSES[0], window=window)
+    runs = [letter * (window + 2) + "0" for letter in characters.alphabet]
+    entropy = secret_scan.peak_entropy(F.col("text"), characters)
+    measured = column(documents(spark, runs).withColumn("bits", entropy), "bits")
+    assert measured == pytest.approx([peak_entropy(run, window) for run in runs], abs=1e-9)
+
+
+def test_the_window_stops_at_the_first_entropy_that_is_enough(spark):
+    run = "a" * 30 + RANDOM
+    first = next(bits for end in range(24, 60) if (bits := peak_entropy(run[:end], 24)) >= 2)
+    entropy = secret_scan.peak_entropy(F.col("text"), CLASSES[1], enough=2)
+    assert documents(spark, [run]).select(entropy).first()[0] == pytest.approx(first, abs=1e-9)
+
+
 def test_the_allow_list_suppresses_entropy_spans_but_no_pattern(spark):
     docs = documents(spark, [f"{RANDOM} {HEX}"])
     (unfiltered,) = found(docs, allow_list=[])

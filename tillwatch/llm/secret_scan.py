@@ -134,38 +134,67 @@ def redact(docs: DataFrame, text_column: str = "text", mark: str = "[REDACTED]")
     return docs.withColumn(text_column, F.when(F.size(spans) > 0, redacted).otherwise(text))
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits a character, of any full window of ``candidate``; else null.
 
     A window's entropy is log2(w) - mass / w, where mass is the sum of c * log2(c) over its
     character counts. Each step changes only the counts of the characters that enter and leave.
+    The window slides no further once it has reached ``enough``, so encoded files cost little.
     """
-    window = characters.window
+    window, counters = characters.window, _PackedCounters(characters)
     masses = [round(count * math.log2(max(count, 1)) * UNIT) for count in range(window + 2)]
     rises = F.array(*(F.lit(b - a).cast("long") for a, b in zip(masses, masses[1:])))
+    low_enough = (math.log2(window) - enough) * window * UNIT
 
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
-    def least_mass(codes: Column) -> Column:
+    def least_mass(places: Column) -> Column:
         def slide(before: Column, i: Column) -> Column:
-            enters, leaves = F.get(codes, i), F.coalesce(F.get(codes, i - window), F.lit(-1))
-            fall = F.coalesce(F.get(rises, F.get(before.counts, leaves) - 1), F.lit(0))
-            rise = F.get(rises, F.get(before.counts, enters) - (enters == leaves).cast("int"))
-            mass = before.mass - fall + rise
-            counts = F.transform(
-                before.counts,
-                lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"),
-            )
-            return state(counts, mass, F.when(i >= window - 1, F.least(before.least, mass)))
+            enters, leaves = F.get(places, i), F.coalesce(F.get(places, i - window), F.lit(-1))
+            n_staying = counters.get(before.counts, enters) - (enters == leaves).cast("int")
+            fall = F.coalesce(F.get(rises, counters.get(before.counts, leaves) - 1), F.lit(0))
+            mass = before.mass - fall + F.get(rises, n_staying)
+            least = F.when(i >= window - 1, F.least(before.least, mass))
+            after = state(counters.moved(before.counts, leaves, enters), mass, least)
+            return F.when(before.least <= low_enough, before).otherwise(after)
 
-        no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
-        empty = state(no_counts, F.lit(0).cast("long"), F.lit(None).cast("long"))
-        return F.aggregate(indices(F.size(codes)), empty, slide).least
+        empty = state(counters.zeros(), F.lit(0).cast("long"), F.lit(None).cast("long"))
+        return F.aggregate(indices(F.size(places)), empty, slide).least
 
-    alphabet = F.lit(characters.alphabet)
-    codes = F.transform(F.split(candidate, ""), lambda letter: F.instr(alphabet, letter) - 1)
-    return math.log2(window) - let(codes, least_mass) / (window * UNIT)
+    places = F.transform(F.split(candidate, ""), lambda letter: counters.place_of(letter))
+    return math.log2(window) - let(places, least_mass) / (window * UNIT)
+
+
+class _PackedCounters:
+    """A count for each character, several to a 64-bit word, as every step copies all the words.
+
+    A counter is known by its ``place``, the number of its first bit. Spark shifts modulo 64.
+    """
+
+    def __init__(self, characters: CharacterClass):
+        self._alphabet = characters.alphabet
+        self._bits = 1 << characters.window.bit_length().bit_length()
+
+    def place_of(self, letter: Column) -> Column:
+        return (F.instr(F.lit(self._alphabet), letter) - 1) * self._bits
+
+    def zeros(self) -> Column:
+        n_words = math.ceil(len(self._alphabet) * self._bits / 64)
+        return F.array_repeat(F.lit(0).cast("long"), n_words)
+
+    def get(self, words: Column, place: Column) -> Column:
+        lowered = F.call_function("shiftright", F.get(words, F.shiftright(place, 6)), place)
+        return lowered.bitwiseAND(2**self._bits - 1).cast("int")
+
+    def moved(self, words: Column, source: Column, target: Column) -> Column:
+        """``words`` with one less at ``source`` and one more at ``target``."""
+
+        def one(place: Column, number: Column) -> Column:
+            raised = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+            return F.when(F.shiftright(place, 6) == number, raised).otherwise(0)
+
+        return F.transform(words, lambda word, i: word - one(source, i) + one(target, i))
 
 
 def _pattern_matches(text: Column, pattern: Pattern) -> Column:
@@ -179,11 +208,13 @@ def _pattern_matches(text: Column, pattern: Pattern) -> Column:
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{entry})" for entry in allow_list) or "(?!)"
-    min_bits = characters.min_bits - 1e-9
-    return F.filter(
-        _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"),
-        lambda run: ~run.value.rlike(allowed) & (peak_entropy(run.value, characters) >= min_bits),
-    )
+
+    def is_secret(run: Column) -> Column:
+        entropy = peak_entropy(run.value, characters, enough=characters.min_bits)
+        return ~run.value.rlike(allowed) & (entropy >= characters.min_bits - 1e-9)
+
+    long_run = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
+    return F.filter(_matches(text, long_run), is_secret)
 
 
 def _matches(text: Column, regex: str) -> Column:

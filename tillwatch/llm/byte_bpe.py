@@ -85,27 +85,29 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one pre-token.
 
-    Each part is known by its first byte and linked to its neighbours. The heap holds pairs of
-    neighbours as (rank, start, middle, end); one whose parts have changed since is passed over.
+    Each part is known by its first byte and linked to its neighbours. The heap holds each pair of
+    neighbours as one number, made of its rank and its start. It is passed over if the pair that
+    starts there has another rank by then.
     """
     size, rank_of = len(piece), ranks.get
-    following, previous = list(range(1, size + 2)), list(range(-1, size))
-    heap = [
-        (rank, i, i + 1, i + 2)
-        for i in range(size - 1)
-        if (rank := rank_of(piece[i : i + 2])) is not None
-    ]
+    following, previous = array("i", range(1, size + 2)), array("i", range(-1, size))
+    pair_ranks = [rank_of(piece[i : i + 2]) for i in range(size - 1)] + [None]
+    heap = [rank * size + start for start, rank in enumerate(pair_ranks) if rank is not None]
     heapify(heap)
     while heap:
-        _, start, middle, end = heappop(heap)
-        if following[start] != middle or following[middle] != end:
+        rank, start = divmod(heappop(heap), size)
+        if pair_ranks[start] != rank:
             continue
-        following[start], following[middle], previous[end] = end, -1, start
-        before, after = previous[start], following[end]
-        if before >= 0 and (rank := rank_of(piece[before:end])) is not None:
-            heappush(heap, (rank, before, start, end))
-        if after <= size and (rank := rank_of(piece[start:after])) is not None:
-            heappush(heap, (rank, start, end, after))
+        middle = following[start]
+        end = following[middle]
+        following[start], previous[end], pair_ranks[middle] = end, start, None
+        pair_ranks[start] = rank = rank_of(piece[start : following[end]]) if end < size else None
+        if rank is not None:
+            heappush(heap, rank * size + start)
+        if (before := previous[start]) >= 0:
+            pair_ranks[before] = rank = rank_of(piece[before:end])
+            if rank is not None:
+                heappush(heap, rank * size + before)
 
     ids, start = [], 0
     while start < size:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tests.llm.texts import ODD_TEXTS, column, documents, prose, split_words, table, words
 from tillwatch.llm import queries
@@ -88,6 +89,32 @@ def test_near_repeats_go_and_short_or_distant_ones_stay(spark):
     assert passage["source_id"] == 0
 
 
+@pytest.mark.parametrize(
+    ("length", "edit", "new"),
+    [
+        (100, slice(49, 51), ["name", "date"]),
+        (52, slice(2, 3), ["changed"]),
+        (52, slice(49, 50), ["changed"]),
+        (52, slice(1, 3), ["name", "date"]),
+        (52, slice(2, 3), []),
+    ],
+)
+def test_a_near_repeat_without_fifty_equal_words_is_cut_whole(spark, length, edit, new):
+    source, near = words(length, 0), words(length, 0)
+    near[edit] = new
+    own = [prose(70, seed) for seed in range(1, 5)]
+    texts = [f"{own[0]} {' '.join(source)} {own[1]}", f"{own[2]} {' '.join(near)} {own[3]}"]
+    cleaned = cut_passages(with_repeated_passages(documents(spark, texts)))
+    assert column(cleaned, "text") == [texts[0], f"{own[2]}  {own[3]}"]
+
+
+def test_a_passage_of_its_own_between_two_repeats_stays(spark):
+    left, right, own = prose(600, 1), prose(600, 2), prose(50, 3)
+    texts = [f"{left} {right}", f"{left} {own} {right}"]
+    cleaned = cut_passages(with_repeated_passages(documents(spark, texts)))
+    assert column(cleaned, "text") == [texts[0], f" {own} "]
+
+
 def test_odd_rows_long_texts_and_a_passage_in_most_documents(spark, no_broadcast):
     shared, long = prose(70, 1), prose(120_000, 2)
     crowd = [(100 + i, f"{prose(10, 10 + i)} {shared}") for i in range(400)]

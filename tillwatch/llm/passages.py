@@ -3,16 +3,14 @@
 1. Compact windows give every passage a signature per band of min-hashes.
 2. Each place of a signature is paired with that signature's first place in the corpus, so a passage
    in a million documents makes a million pairs and not their square.
-3. The pairs' excerpts are fetched, and each passage is verified by its Jaccard similarity.
+3. The pairs' excerpts are fetched and aligned, and stretches verified by their Jaccard similarity.
 4. Passages that were not found word for word are grouped by their own hash. That catches a repeat
    whose signature happens to occur first in some third text.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import chunks, offsets_of, owners, places
+from tillwatch.llm.alignment import Matching, Text, covered, similar_stretches, within_reach
+from tillwatch.llm.batches import chunks, offsets_of, owners, places, sums
 from tillwatch.llm.compact_windows import band_signatures
 from tillwatch.llm.corpus import document_key, hashed, unused_name, whole_text
 from tillwatch.llm.expressions import let
@@ -40,30 +39,6 @@ DRIFT_BYTES = 1_024
 CHUNK_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Matching:
-    """When a passage counts as a repeat, and how hard to look for inexact ones.
-
-    A passage of ``min_words`` at similarity s shares a signature with its source with probability
-    1 - (1 - s ** hashes_per_band) ** bands: 0.95 at the defaults' limit, and 1 if they are equal.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    bands: int = 3
-    hashes_per_band: int = 2
-
-    def __post_init__(self):
-        if not 0 < self.shingle_words <= self.min_words or not 0 < self.similarity <= 1:
-            raise ValueError("A passage must hold a shingle, and the similarity lie in (0, 1].")
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-
 def with_repeated_passages(
     docs: DataFrame,
     matching: Matching = Matching(),
@@ -72,10 +47,12 @@ def with_repeated_passages(
 ) -> DataFrame:
     """Adds ``passages``: an array of ``start``, ``end`` (UTF-8 bytes, exclusive) and ``source_id``.
 
-    A run of ``min_words`` words is a repeat if a document with a smaller id has the same run, or
-    one that begins and ends with the same shingles and is similar enough. Every exact repeat is
-    found. Repeats that overlap make one passage, whose source is the least id found for them. So
-    the first document that has a passage keeps it, and repeats within one document do not count.
+    A stretch of ``min_words`` words or more is a repeat if a document with a smaller id has the
+    same one, or one that begins and ends with the same words and is similar enough as a whole.
+    Every exact repeat is found. Inexact ones are sought up to ``min_words`` words around the runs
+    that share a signature. Repeats that overlap make one passage, whose source is the least id
+    found for them. So the first document that has a passage keeps it, and repeats within one
+    document do not count.
 
     Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     with the same id never repeat each other, so repeated rows stay and get the same passages. A row
@@ -121,6 +98,7 @@ def _places_of_shared_signatures(texts: DataFrame, matching: Matching) -> DataFr
 
     Only a signature's first place in each batch has to meet the other batches' to tell that. Later
     places are known to be shared, and get a salt that spreads a common signature over all tasks.
+    A place includes ``min_words`` words on either side, where the alignment may go on.
     """
 
     def runs_of(batch: pa.RecordBatch) -> Iterator[pa.Table]:
@@ -132,11 +110,13 @@ def _places_of_shared_signatures(texts: DataFrame, matching: Matching) -> DataFr
                 seeds = range(band, matching.bands * matching.hashes_per_band, matching.bands)
                 hashes, first, last = band_signatures(shingles, *spans, matching.width, seeds)
                 rows = first_row + np.searchsorted(words.offsets, first, side="right") - 1
+                first = np.maximum(first - matching.min_words, words.offsets[rows - first_row])
+                end = np.minimum(last + 2 * matching.min_words, words.offsets[rows - first_row + 1])
                 runs = {
                     "signature": hashes.view(np.int64),
                     **{name: batch[name].take(rows) for name in DOCUMENT},
                     "start": words.starts[first].astype(np.int32),
-                    "end": words.ends[last + matching.min_words - 1].astype(np.int32),
+                    "end": words.ends[end - 1].astype(np.int32),
                 }
                 yield pa.table(runs)
 
@@ -212,27 +192,33 @@ def _verify_rows(pairs: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
     source_ids = pairs["source_doc_id"].to_numpy()
     is_later = (pairs["doc_id"].to_numpy() > source_ids)[own.rows]
     is_exact = is_later & (_find(own.tagged_passages, source.tagged_passages) >= 0)
-    is_repeat = is_exact.copy()
-    doubtful = np.flatnonzero(is_later & ~is_exact)
-    is_repeat[doubtful] = _are_near(own.firsts[doubtful], own.tagged, source.tagged, matching)
-
-    in_run = np.zeros(len(own.rows) + 1, bool)
-    in_run[1:-1] = is_repeat[1:] & is_repeat[:-1] & (own.rows[1:] == own.rows[:-1])
-    opening = np.flatnonzero(is_repeat & ~in_run[:-1])
-    closing = np.flatnonzero(is_repeat & ~in_run[1:])
-    inexact = np.flatnonzero(~is_exact)
-    first, last = np.concatenate([opening, inexact]), np.concatenate([closing, inexact])
-    is_run, rows = np.arange(len(first)) < len(opening), own.rows[first]
+    exact = own.firsts[is_exact]
+    is_cut = covered(exact, exact + matching.min_words, len(own.tagged))
+    is_parted = np.ones(len(exact) + 1, bool)
+    is_parted[1:-1] = np.diff(exact) > 1
+    found = [*zip(exact[is_parted[:-1]], exact[is_parted[1:]] + matching.min_words, strict=True)]
+
+    offsets = own.words.offsets
+    shared = own.whole[_find(own.tagged[own.whole], source.tagged[source.whole]) >= 0]
+    is_doubtful = sums(within_reach(shared, offsets, matching), offsets) * sums(~is_cut, offsets) > 0
+    for row in np.flatnonzero(is_doubtful & (pairs["doc_id"].to_numpy() > source_ids)):
+        cut = is_cut[offsets[row] : offsets[row + 1]]
+        near = similar_stretches(own.text(row), source.text(row), cut, matching)
+        found += [(offsets[row] + start, offsets[row] + end) for start, end in near]
+
+    runs, inexact = np.array(found, np.int64).reshape(-1, 2), own.firsts[~is_exact]
+    first = np.concatenate([runs[:, 0], inexact])
+    end = np.concatenate([runs[:, 1], inexact + matching.min_words])
+    hashes = np.concatenate([np.zeros(len(runs), np.uint64), own.passages[~is_exact]])
+    is_run, rows = np.arange(len(first)) < len(runs), owners(offsets)[first]
     origins = pairs["start"].to_numpy()[rows]
-    starts = origins + own.words.starts[own.firsts[first]]
-    ends = origins + own.words.ends[own.firsts[last] + matching.min_words - 1]
     return pa.record_batch(
         {
             **{name: pairs[name].take(rows) for name in DOCUMENT},
-            "start": starts.astype(np.int32),
-            "end": ends.astype(np.int32),
+            "start": (origins + own.words.starts[first]).astype(np.int32),
+            "end": (origins + own.words.ends[end - 1]).astype(np.int32),
             "source_id": pa.array(source_ids[rows], mask=~is_run),
-            "passage_hash": pa.array(own.passages[first].view(np.int64), mask=is_run),
+            "passage_hash": pa.array(hashes.view(np.int64), mask=is_run),
         }
     )
 
@@ -254,6 +240,13 @@ class _Excerpts:
         self.passages = totals[self.firsts + matching.width] - totals[self.firsts]
         self.tagged_passages = self.passages ^ tags[self.rows]
         self.tagged = shingles ^ tags[owners(words.offsets)]
+        self.stops = words.offsets[1:] - matching.shingle_words + 1
+        self.whole = np.flatnonzero(np.arange(len(shingles)) < self.stops[owners(words.offsets)])
+
+    def text(self, row: int) -> Text:
+        first, end = self.words.offsets[row : row + 2]
+        shingles = self.tagged[first : self.stops[row]]
+        return Text(self.words.hashes[first:end].tolist(), shingles.tolist())
 
 
 def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -261,27 +254,6 @@ def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
 
 
-def _are_near(
-    firsts: np.ndarray, shingles: np.ndarray, source: np.ndarray, matching: Matching
-) -> np.ndarray:
-    """Whether each passage is similar to what ``source`` has between its first and last shingle."""
-
-    def n_distinct(rows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
-
-    width, longest = matching.width, math.ceil(matching.width / matching.similarity)
-    start, end = _find(shingles[firsts], source), _find(shingles[firsts + width - 1], source)
-    aligned = np.flatnonzero((start >= 0) & (end >= start) & (end - start < longest))
-    are_near = np.zeros(len(firsts), bool)
-    for some in np.array_split(aligned, len(aligned) // 4096 + 1):
-        ours = shingles[firsts[some, None] + np.arange(width)]
-        theirs = source[np.minimum(start[some, None] + np.arange(longest), end[some, None])]
-        union = n_distinct(np.hstack([ours, theirs]))
-        shared = n_distinct(ours) + n_distinct(theirs) - union
-        are_near[some] = shared / union >= matching.similarity
-    return are_near
-
-
 def _repeats(verdicts: DataFrame, store: Store) -> DataFrame:
     """The verified repeats, and the unverified passages that an earlier document has as well."""
     unverified = verdicts.where("passage_hash IS NOT NULL").drop("source_id")

@@ -91,6 +91,14 @@ def test_very_deep_and_very_long_pages_keep_their_text(opening):
     assert render("<table>" + f"{opening}word " * 20_000).count("word") == 20_000
 
 
+@pytest.mark.parametrize("n_unclosed", [999, 1_000, 20_000])
+def test_a_hidden_element_ends_however_many_tags_it_leaves_open(n_unclosed):
+    unclosed = "<b>x" * n_unclosed
+    assert render(f"a<span hidden>{unclosed}</span>b") == "ab"
+    assert render(f"<p hidden>{unclosed}<p>b") == "b"
+    assert render(f"a<span hidden><button>{unclosed}{'</span>' * n_unclosed}x") == "a"
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (4, "<a href='"), (None, "plain")]
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "1 text")

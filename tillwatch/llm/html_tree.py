@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -75,7 +75,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.open = [Element("body")]
-        self._n_open, self._sheets = Counter(), HidingRules()
+        self._depths, self._sheets = defaultdict(list), HidingRules()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in FRAME:
@@ -92,12 +92,12 @@ class _TreeBuilder(HTMLParser):
         if element.style.get("display") != "none":
             self._add(element)
         if tag not in VOID:
+            self._depths[tag].append(len(self.open))
             self.open.append(element)
-            self._n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in UNSEEN or self._n_open["svg"] or self._n_open["math"]:
+        if tag in UNSEEN or self._depths["svg"] or self._depths["math"]:
             self._end({tag}, SCOPES)
 
     def handle_endtag(self, tag: str) -> None:
@@ -111,7 +111,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         style = self.open[-1].style
-        is_inert = self._n_open["noscript"] or self._n_open["template"]
+        is_inert = self._depths["noscript"] or self._depths["template"]
         if self.open[-1].tag == "style" and not is_inert:
             self._sheets.read(data, self.open[-1].attributes.get("media"))
         if self.open[-1].tag == "pre" and not self.open[-1].children:
@@ -129,15 +129,16 @@ class _TreeBuilder(HTMLParser):
 
     def _end(self, tags: set[str], limits: set[str]) -> bool:
         """Close the innermost open one of ``tags``, unless one of ``limits`` lies further in."""
-        if any(map(self._n_open.get, tags)):
-            for depth in range(len(self.open) - 1, 0, -1)[: 10 * MAX_DEPTH]:
-                if self.open[depth].tag in tags:
-                    while len(self.open) > depth:
-                        self._n_open[self.open.pop().tag] -= 1
-                    return True
-                if self.open[depth].tag in limits:
-                    break
-        return False
+        depth = self._innermost(tags)
+        if not depth or (depth < len(self.open) - 1 and self._innermost(limits) > depth):
+            return False
+        while len(self.open) > depth:
+            self._depths[self.open.pop().tag].pop()
+        return True
+
+    def _innermost(self, tags: set[str]) -> int:
+        """The depth of the innermost open one of ``tags``, or 0."""
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
 
 
 def _style(tag: str, attributes: dict, outer: dict, sheets: HidingRules) -> dict[str, str]:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import statistics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, column, documents, prose, split_words, table, words
-from tillwatch.llm import queries
+from tillwatch.llm import passages, queries
 from tillwatch.llm.compact_windows import band_signatures, compact_windows
 from tillwatch.llm.passages import Matching, cut_passages, with_repeated_passages
-from tillwatch.llm.words import mix
+from tillwatch.llm.words import Words, mix
 
 
 def kept_by_brute_force(texts: list[str], min_words: int) -> list[list[bytes]]:
@@ -115,6 +117,39 @@ def test_a_passage_of_its_own_between_two_repeats_stays(spark):
     assert column(cleaned, "text") == [texts[0], f" {own} "]
 
 
+@pytest.mark.parametrize("n_in_share", [None, 2])
+def test_a_near_repeat_is_found_behind_other_holders_of_its_signature(
+    spark, monkeypatch, n_in_share
+):
+    def signature(tokens: list[str]) -> int:
+        shingles = Words.of(pa.array([" ".join(tokens)])).shingles(5)
+        return band_signatures(shingles, np.array([0]), np.array([46]), 46, range(2))[0][0]
+
+    variants = [words(35, 0) + words(15, seed) for seed in range(1, 100)]
+    common = statistics.mode(map(signature, variants))
+    pairs = [(variant, [*variant[:42], "changed", *variant[43:]]) for variant in variants]
+    pairs = [pair for pair in pairs if set(map(signature, pair)) == {common}][:6]
+    sources, copies = ([" ".join(tokens) for tokens in side] for side in zip(*pairs, strict=True))
+    if n_in_share:
+        monkeypatch.setattr(passages, "SHARE_PLACES", n_in_share)
+    found = with_repeated_passages(documents(spark, sources + copies), Matching(bands=1))
+    assert column(cut_passages(found), "text") == sources + [""] * 6
+
+
+def test_near_repeats_among_frequent_lines_against_brute_force(spark):
+    def shingles(tokens: list[str]) -> set[tuple]:
+        return {tuple(tokens[i : i + 5]) for i in range(len(tokens) - 4)}
+
+    texts = [words(35, seed % 5) + words(15, seed) for seed in range(10, 310)]
+    texts += [[*text[:42], "changed", *text[43:]] for text in texts]
+    sets = list(map(shingles, texts))
+    near = {i for i, a in enumerate(sets) if any(len(a & b) / len(a | b) >= 0.8 for b in sets[:i])}
+    cleaned = cut_passages(with_repeated_passages(documents(spark, map(" ".join, texts))))
+    cut = {i for i, text in enumerate(column(cleaned, "text")) if text.split() != texts[i]}
+    assert cut <= near
+    assert len(cut) >= 0.9 * len(near) > 0
+
+
 def test_odd_rows_long_texts_and_a_passage_in_most_documents(spark, no_broadcast):
     shared, long = prose(70, 1), prose(120_000, 2)
     crowd = [(100 + i, f"{prose(10, 10 + i)} {shared}") for i in range(400)]

@@ -8,16 +8,22 @@ An edit near either end leaves no whole shingle beyond it, so there single words
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillwatch.llm.batches import offsets_of
+from tillwatch.llm.batches import offsets_of, owners, places
 
 # Keeps rounding from rejecting a stretch that lies exactly on a bound.
 TOLERANCE = 1e-6
 
+# So many pairs of a beginning and an end are weighed at a time.
+CHUNK_PAIRS = 1 << 14
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -47,16 +53,31 @@ class Matching:
         """The fewest shingles that two similar passages have in common."""
         return math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - TOLERANCE)
 
+    @property
+    def fringe(self) -> np.ndarray:
+        """The distances from a shared run at which single words are compared."""
+        return np.arange(max(self.width - self.min_shared, 1) + self.shingle_words + 1) + 1
+
 
 @dataclass(frozen=True)
 class Text:
     """The hashes of a text's words and of its whole shingles."""
 
-    words: list[int]
-    shingles: list[int]
+    words: np.ndarray
+    shingles: np.ndarray
 
-    def reversed(self) -> Text:
-        return Text(self.words[::-1], self.shingles[::-1])
+    @cached_property
+    def previous(self) -> np.ndarray:
+        """Where each shingle occurred last before, or -1."""
+        order, previous = np.argsort(self.shingles, kind="stable"), np.full(len(self.shingles), -1)
+        is_again = np.diff(self.shingles[order]) == 0
+        previous[order[1:][is_again]] = order[:-1][is_again]
+        return previous
+
+
+def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The first index of each value in ``among``, or -1."""
+    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -65,93 +86,156 @@ def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def within_reach(shared: np.ndarray, offsets: np.ndarray, matching: Matching) -> np.ndarray:
+def within_reach(
+    shared: np.ndarray, offsets: np.ndarray, matching: Matching, n_foreign: np.ndarray | int = 0
+) -> np.ndarray:
     """Whether each word of some texts lies between shingles that are shared densely enough.
 
     ``shared`` lists the words that begin a shared shingle. No source that has only those shingles
-    can make a repeat of other words, short of the single words at its ends.
+    can make a repeat of other words, short of the single words at its ends. ``n_foreign`` is a
+    running count of the shingles in between that only the source has, as far as they are known.
     """
     rows, counts = np.searchsorted(offsets, shared, side="right") - 1, np.arange(len(shared))
-    surplus = counts - matching.similarity * shared - 2.0 * (offsets[rows] + offsets[rows + 1])
+    apart = 2.0 * (offsets[rows] + offsets[rows + 1])
+    surplus = counts - matching.similarity * (shared + n_foreign) - apart
     lowest = np.minimum.accumulate(surplus)
     first = np.searchsorted(-lowest, matching.similarity - 1 - surplus - TOLERANCE)
     is_long = counts - first + 1 >= matching.min_shared
     return covered(shared[first[is_long]], shared[is_long] + matching.shingle_words, offsets[-1])
 
 
+def equal_fringes(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of words leading away from a shared run: which pairs are equal, and which firmly.
+
+    A pair is firm if at least half of the words up to it are in both texts.
+    """
+    is_equal, steps = ours[:, :, None] == theirs[:, None, :], np.arange(ours.shape[1])
+    n_equal = is_equal.any(axis=2, keepdims=True).cumsum(axis=1)
+    return is_equal, is_equal & (2 * n_equal > np.maximum.outer(steps, steps))
+
+
 def similar_stretches(
     own: Text, source: Text, is_cut: np.ndarray, matching: Matching
-) -> list[tuple[int, int]]:
+) -> Iterator[tuple[int, int]]:
     """Ranges of words in ``own`` that repeat ``source`` and add to ``is_cut``, which is updated.
 
-    A stretch never spans ``min_words`` unshared words in a row: they are a passage of their own.
+    Two stretches must be similar as sets of shingles, and share as much of their lengths. They
+    never span ``min_words`` unshared words of ``own`` in a row: those are a passage of their own.
     """
-    size, common = matching.shingle_words, set(own.shingles).intersection(source.shingles)
-    if not common:
-        return []
-    ours, theirs = (offsets_of([s in common for s in text.shingles]) for text in (own, source))
-    shared = np.flatnonzero(np.diff(ours))
+    distinct, codes = np.unique(np.append(own.shingles, source.shingles), return_inverse=True)
+    codes = np.split(codes, [len(own.shingles)])
+    is_common = np.logical_and(*(np.bincount(side, minlength=len(distinct)) for side in codes))
+    codes = [np.where(is_common[side], side, -1) for side in codes]
+    ours, theirs = (offsets_of(side >= 0) for side in codes)
+    if min(ours[-1], theirs[-1]) < matching.min_shared:
+        return
+    size, shared = matching.shingle_words, np.flatnonzero(codes[0] >= 0)
     breaks = shared[1:][np.diff(shared) - size >= matching.min_words] - matching.min_words // 2
     breaks = np.append(breaks, len(own.words))
 
-    closings = np.array(_openings(own.reversed(), source.reversed(), common, matching))
-    ends, source_ends = len(own.words) - closings[:, 0], len(source.words) - closings[:, 1]
-    stops, source_stops = ends - size + 1, source_ends - size + 1
-    found, n_uncut = [], offsets_of(~is_cut)
-    for start, source_start, n_loose in _openings(own, source, common, matching):
-        limit = breaks[np.searchsorted(breaks, start, side="right")]
-        if n_uncut[limit] == n_uncut[start] or ours[-1] - ours[start] < matching.min_shared:
-            continue
-        lengths = stops - start, source_stops - source_start
-        shorter, loose = np.minimum(*lengths), n_loose + closings[:, 2]
-        most = np.minimum(ours[stops] - ours[start], theirs[source_stops] - theirs[source_start])
+    def is_enough(n_shared: np.ndarray, n_both: np.ndarray) -> np.ndarray:
+        return n_shared + TOLERANCE >= matching.similarity * (n_both - n_shared)
+
+    def is_similar(starts: np.ndarray, stops: np.ndarray) -> bool:
+        a = set(own.shingles[starts[0] : stops[0]].tolist())
+        b = set(source.shingles[starts[1] : stops[1]].tolist())
+        return len(a & b) / len(a | b) >= matching.similarity
+
+    def furthest(starts: np.ndarray, stops: np.ndarray) -> int | None:
+        if is_similar(starts, stops[:, 0]):
+            return stops[0, 0]
+        n_distinct, n_common = 0, []
+        for text, side, start, stop in zip((own, source), codes, starts, stops, strict=True):
+            is_new = text.previous[start:] < start
+            n_distinct += np.cumsum(is_new)[stop - start - 1]
+            n_common.append(np.cumsum(is_new & (side[start:] >= 0))[stop - start - 1])
+        hopeful = stops.T[is_enough(np.minimum(*n_common), n_distinct)]
+        return next((stop[0] for stop in hopeful if is_similar(starts, stop)), None)
+
+    totals = np.array([len(own.shingles), len(source.shingles)])
+    is_aligned = len(breaks) == 1 and (own.shingles[[0, -1]] == source.shingles[[0, -1]]).all()
+    if is_aligned and is_enough(min(ours[-1], theirs[-1]), totals.sum()):
+        if totals.min() >= matching.width and is_similar(np.zeros_like(totals), totals):
+            is_cut[:] = True
+            yield 0, len(is_cut)
+            return
+
+    openings = _openings(own, source, codes, is_cut, matching)
+    backwards = (Text(text.words[::-1], text.shingles[::-1]) for text in (own, source))
+    closings = _openings(*backwards, [side[::-1] for side in codes], is_cut[::-1], matching)
+    closings[:2] = totals[:, None] - closings[:2]
+    while openings.size and closings.size:
+        n_uncut = offsets_of(~is_cut)
+        closings = closings[:, n_uncut[closings[0] + size - 1] > n_uncut[openings[0, 0]]]
+        some, openings = np.hsplit(openings, [CHUNK_PAIRS // (closings.shape[1] + 1) + 1])
+        (start, source_start, n_loose), (stop, source_stop, more_loose) = some[:, :, None], closings
+        lengths = stop - start, source_stop - source_start
+        shorter, loose = np.minimum(*lengths), n_loose + more_loose
+        most = np.minimum(ours[stop] - ours[start], theirs[source_stop] - theirs[source_start])
         is_candidate = (
             (shorter >= matching.width)
             & ((loose == 0) | (shorter - loose < matching.width))
-            & (most + TOLERANCE >= matching.similarity * (sum(lengths) - most))
-            & (ends <= limit)
-            & (n_uncut[ends] > n_uncut[start])
+            & is_enough(most, sum(lengths))
+            & (stop + size - 1 <= breaks[np.searchsorted(breaks, start, side="right")])
         )
-        for end in np.flatnonzero(is_candidate):
-            a = set(own.shingles[start : stops[end]])
-            b = set(source.shingles[source_start : source_stops[end]])
-            if len(a & b) / len(a | b) >= matching.similarity:
-                found.append((start, int(ends[end])))
-                is_cut[start : ends[end]] = True
-                n_uncut = offsets_of(~is_cut)
-                break
-    return found
+        for row in np.flatnonzero(is_candidate.any(axis=1)):
+            first, stops = some[0, row], closings[:2, is_candidate[row]]
+            if is_cut[first : stops[0, 0] + size - 1].all():
+                continue
+            if last := furthest(some[:2, row], stops):
+                is_cut[first : last + size - 1] = True
+                yield first, last + size - 1
 
 
 def _openings(
-    own: Text, source: Text, common: set[int], matching: Matching
-) -> list[tuple[int, int, int]]:
+    own: Text, source: Text, codes: list[np.ndarray], is_cut: np.ndarray, matching: Matching
+) -> np.ndarray:
     """The words of both texts at which a stretch may begin, and its number of loose words.
 
     Those are the first of a shared run, and equal words shortly before it. Words before the run are
     loose if most of them differ. That may be chance, so they only serve to reach ``min_words``.
     """
-    held = defaultdict(lambda: defaultdict(list))
-    for j, shingle in enumerate(source.shingles):
-        if shingle in common:
-            held[shingle][source.words[j - 1] if j else None].append(j)
-    runs = [
-        (i, j)
-        for i, shingle in enumerate(own.shingles)
-        if shingle in common
-        for before, positions in held[shingle].items()
-        if not i or before != own.words[i - 1]
-        for j in positions
-    ]
-    openings = {(i, j, 0) for i, j in runs}
-    reach = max(matching.width - matching.min_shared, matching.shingle_words) + 1
-    for i, j in runs:
-        ours, theirs = own.words[max(i - reach, 0) : i], source.words[max(j - reach, 0) : j]
-        n_equal = 0
-        for a, word in enumerate(reversed(ours), 1):
-            if word in theirs:
-                n_equal += 1
-                for b, other in enumerate(reversed(theirs), 1):
-                    if word == other:
-                        openings.add((i - a, j - b, 0 if 2 * n_equal >= max(a, b) else min(a, b)))
-    return sorted(openings)
+    i, j = _run_starts(own, source, codes, is_cut, matching)
+    ours, theirs = (start[:, None] - matching.fringe for start in (i, j))
+    a = np.where(ours < 0, np.uint64(0), own.words.take(ours, mode="clip"))
+    b = np.where(theirs < 0, np.uint64(1), source.words.take(theirs, mode="clip"))
+    is_equal, is_firm = equal_fringes(a, b)
+    runs, x, y = np.nonzero(is_equal[:, :-1, :-1] & ~is_equal[:, 1:, 1:])
+    earlier = ours[runs, x], theirs[runs, y], np.where(is_firm[runs, x, y], 0, np.minimum(x, y) + 1)
+    openings = np.concatenate([(i, j, np.zeros_like(i)), earlier], axis=1)
+    return openings[:, np.lexsort(openings[::-1])]
+
+
+def _run_starts(
+    own: Text, source: Text, codes: list[np.ndarray], is_cut: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which both texts have the same shingle after different words.
+
+    ``codes`` number the shared shingles of both. Where a text repeats itself for a whole passage,
+    the first such position stands for the others, unless they still have words to cut.
+    """
+    keys, positions, step = [], [], len(own.shingles) + len(source.shingles) + 2
+    for number, (text, side) in enumerate(zip((own, source), codes, strict=True)):
+        is_start = side >= 0
+        if np.count_nonzero(is_start) - np.count_nonzero(np.bincount(side + 1)) > matching.width:
+            totals = np.cumsum(text.shingles)
+            passages = totals[matching.width :] - totals[: -matching.width]
+            again = np.flatnonzero(find(passages, passages) < np.arange(len(passages)))[:-1] + 2
+            if text is own:
+                n_uncut = offsets_of(~is_cut)
+                again = again[n_uncut[again + matching.min_words] == n_uncut[again]]
+            is_start[again] = False
+        starts = np.flatnonzero(is_start)
+        before = np.append(-1, side)[starts]
+        key = side[starts] * step + np.where(before < 0, number, before + 2)
+        order = np.argsort(key)
+        keys.append(key[order])
+        positions.append(starts[order])
+
+    shingle = keys[0] // step * step
+    bounds = [[shingle, keys[0] + 1], [keys[0], shingle + step]]
+    lows, highs = np.searchsorted(keys[1], bounds)
+    kept = np.nonzero(highs > lows)
+    offsets = offsets_of(highs[kept] - lows[kept])
+    runs = owners(offsets)
+    return positions[0][kept[1][runs]], positions[1][lows[kept][runs] + places(offsets)]

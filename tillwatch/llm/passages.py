@@ -4,8 +4,8 @@
 2. Each place of a signature is paired with that signature's first place in the corpus, so a passage
    in a million documents makes a million pairs and not their square.
 3. The pairs' excerpts are fetched and aligned, and stretches verified by their Jaccard similarity.
-4. Passages that were not found word for word are grouped by their own hash. That catches a repeat
-   whose signature happens to occur first in some third text.
+4. A place that is not cut whole by then meets all other earlier holders of its signature. That
+   catches a repeat whose signature happens to occur first in some third text.
 """
 
 from __future__ import annotations
@@ -14,28 +14,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.alignment import Matching, Text, covered, similar_stretches, within_reach
-from tillwatch.llm.batches import chunks, offsets_of, owners, places, sums
+from tillwatch.llm.alignment import Matching
+from tillwatch.llm.batches import chunks
 from tillwatch.llm.compact_windows import band_signatures
 from tillwatch.llm.corpus import document_key, hashed, unused_name, whole_text
+from tillwatch.llm.excerpts import repeats_in_groups, repeats_in_pairs
 from tillwatch.llm.expressions import let
 from tillwatch.llm.steps import Store, stored_steps
-from tillwatch.llm.words import Words, mix
+from tillwatch.llm.words import Words
 from tillwatch.session import as_table
 
 DOCUMENT = ["doc_id", "text_hash"]
 PLACE = [*DOCUMENT, "start", "end"]
 SOURCE_PLACE = [f"source_{name}" for name in PLACE]
+REPEATS = "doc_id long, text_hash long, start int, end int, source_id long"
 
 # Pairs of two documents are verified together if they begin in the same block of bytes, and their
 # sources lie about equally far away. That bounds an excerpt, however long its document is.
 BLOCK_BYTES = 16_384
 DRIFT_BYTES = 1_024
 
+# A signature's places are dealt into shares of about this many, and every two shares meet in a
+# tile. That bounds what a task holds, however common the signature is.
+SHARE_PLACES = 4_096
+
+# A word lies in the places of many signatures. Some of those with a crowd of places go ahead, so
+# that the others, which follow, find most of their words cut already.
+CROWD = 64
+AHEAD_ONE_IN = 8
+
 CHUNK_BYTES = 1 << 20
 
 
@@ -66,9 +76,13 @@ def with_repeated_passages(
     )
     with stored_steps(docs.sparkSession) as store:
         shared = store(_places_of_shared_signatures(texts, matching))
-        pairs = store(_paired_with_first_place(shared, store))
-        verdicts = store(_verified(pairs, store(_excerpts(pairs, texts)), matching))
-        found = as_table(_merged(_repeats(verdicts, store)))
+        later = _after_first_holder(shared, store)
+        pairs = store(_paired_with_first_place(later))
+        found = store(_merged(_verified(pairs, store(_excerpts(pairs, texts)), matching)))
+        goes_ahead = (F.col("n_places") > CROWD) & (F.col("signature") % AHEAD_ONE_IN == 0)
+        for wave, keep in ((goes_ahead, store), (~goes_ahead, as_table)):
+            more = _verified_together(_unsettled(later.where(wave), found, store), texts, matching)
+            found = keep(_merged(found.select(*DOCUMENT, F.inline("passages")).union(more)))
 
     name = unused_name(docs, "key")
     found = hashed(found.select(F.struct(*DOCUMENT).alias(name), "passages"))
@@ -139,13 +153,17 @@ def _places_of_shared_signatures(texts: DataFrame, matching: Matching) -> DataFr
     )
 
 
-def _paired_with_first_place(shared: DataFrame, store: Store) -> DataFrame:
+def _after_first_holder(shared: DataFrame, store: Store) -> DataFrame:
+    """The places in later documents than their signature's first one, which is their ``source``."""
+    first, n_places = F.min(F.struct(*PLACE)).alias("source"), F.count("*").alias("n_places")
+    firsts = store(shared.groupBy("signature").agg(first, n_places))
+    return shared.join(firsts, "signature").where(F.col("doc_id") > F.col("source.doc_id"))
+
+
+def _paired_with_first_place(later: DataFrame) -> DataFrame:
     """Stretches of text beside the stretches where their signatures occur first."""
-    firsts = store(shared.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source")))
     return (
-        shared.join(firsts, "signature")
-        .where(F.struct(*PLACE) != F.col("source"))
-        .groupBy(
+        later.groupBy(
             *DOCUMENT,
             F.col("source.doc_id").alias("source_doc_id"),
             F.col("source.text_hash").alias("source_text_hash"),
@@ -170,101 +188,83 @@ def _excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
-    """Repeats with their ``source_id``, and the ``passage_hash`` of all not found word for word."""
+    """The repeats in each pair, with their ``source_id``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, chunk in chunks(batch["excerpt"]):
-                yield _verify_rows(batch.slice(first_row, len(chunk)), matching)
+                yield repeats_in_pairs(batch.slice(first_row, len(chunk)), matching)
 
     return (
         pairs.join(excerpts.toDF(*SOURCE_PLACE, "source_excerpt"), SOURCE_PLACE)
         .join(excerpts, PLACE)
-        .mapInArrow(
-            verify,
-            "doc_id long, text_hash long, start int, end int, source_id long, passage_hash long",
-        )
+        .mapInArrow(verify, REPEATS)
     )
 
 
-def _verify_rows(pairs: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
-    own, source = (_Excerpts(pairs[name], matching) for name in ("excerpt", "source_excerpt"))
-    source_ids = pairs["source_doc_id"].to_numpy()
-    is_later = (pairs["doc_id"].to_numpy() > source_ids)[own.rows]
-    is_exact = is_later & (_find(own.tagged_passages, source.tagged_passages) >= 0)
-    exact = own.firsts[is_exact]
-    is_cut = covered(exact, exact + matching.min_words, len(own.tagged))
-    is_parted = np.ones(len(exact) + 1, bool)
-    is_parted[1:-1] = np.diff(exact) > 1
-    found = [*zip(exact[is_parted[:-1]], exact[is_parted[1:]] + matching.min_words, strict=True)]
-
-    offsets = own.words.offsets
-    shared = own.whole[_find(own.tagged[own.whole], source.tagged[source.whole]) >= 0]
-    is_doubtful = sums(within_reach(shared, offsets, matching), offsets) * sums(~is_cut, offsets) > 0
-    for row in np.flatnonzero(is_doubtful & (pairs["doc_id"].to_numpy() > source_ids)):
-        cut = is_cut[offsets[row] : offsets[row + 1]]
-        near = similar_stretches(own.text(row), source.text(row), cut, matching)
-        found += [(offsets[row] + start, offsets[row] + end) for start, end in near]
-
-    runs, inexact = np.array(found, np.int64).reshape(-1, 2), own.firsts[~is_exact]
-    first = np.concatenate([runs[:, 0], inexact])
-    end = np.concatenate([runs[:, 1], inexact + matching.min_words])
-    hashes = np.concatenate([np.zeros(len(runs), np.uint64), own.passages[~is_exact]])
-    is_run, rows = np.arange(len(first)) < len(runs), owners(offsets)[first]
-    origins = pairs["start"].to_numpy()[rows]
-    return pa.record_batch(
-        {
-            **{name: pairs[name].take(rows) for name in DOCUMENT},
-            "start": (origins + own.words.starts[first]).astype(np.int32),
-            "end": (origins + own.words.ends[end - 1]).astype(np.int32),
-            "source_id": pa.array(source_ids[rows], mask=~is_run),
-            "passage_hash": pa.array(hashes.view(np.int64), mask=is_run),
-        }
+def _unsettled(later: DataFrame, found: DataFrame, store: Store) -> DataFrame:
+    """Places that ``found`` does not cut whole, and the earlier holders that they have not met.
+
+    Each has the ``cuts`` that touch it, and its signature's number of shares.
+    """
+    start, end, doc_id = F.col("start"), F.col("end"), F.col("doc_id")
+    cuts = F.filter("passages", lambda cut: (cut.start < end) & (cut.end > start))
+    holders = store(
+        later.where("n_places > 2")
+        .join(hashed(found), DOCUMENT, "left")
+        .select("signature", *PLACE, F.coalesce(cuts, F.array()).alias("cuts"))
+    )
+    is_settled = F.exists("cuts", lambda cut: (cut.start <= start) & (cut.end >= end))
+    signatures = store(
+        holders.groupBy("signature")
+        .agg(
+            F.min(doc_id).alias("first_id"),
+            F.max(F.when(~is_settled, doc_id)).alias("last_id"),
+            F.ceil(F.count("*") / SHARE_PLACES).alias("n_shares"),
+        )
+        .where("first_id < last_id")
     )
+    needed = holders.join(signatures, "signature").where("doc_id <= last_id")
+    return store(needed.drop("first_id", "last_id"))
 
 
-class _Excerpts:
-    """All passages of some excerpts: their ``rows``, ``firsts`` (words) and hashes (``passages``).
+def _verified_together(holders: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The repeats between any two ``holders`` of a signature, with their ``source_id``."""
 
-    Tagged hashes have the row mixed in, so that one search serves the pairs of all rows.
-    """
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_groups(batches):
+            yield repeats_in_groups(tiles.combine_chunks().to_batches()[0], matching)
 
-    def __init__(self, excerpts: pa.Array, matching: Matching):
-        self.words = words = Words.of(excerpts)
-        offsets = offsets_of(np.maximum(np.diff(words.offsets) - matching.min_words + 1, 0))
-        self.rows = owners(offsets)
-        self.firsts = words.offsets[self.rows] + places(offsets)
-
-        shingles, tags = words.shingles(matching.shingle_words), mix(np.arange(len(excerpts)))
-        totals = np.append(np.uint64(0), np.cumsum(shingles))
-        self.passages = totals[self.firsts + matching.width] - totals[self.firsts]
-        self.tagged_passages = self.passages ^ tags[self.rows]
-        self.tagged = shingles ^ tags[owners(words.offsets)]
-        self.stops = words.offsets[1:] - matching.shingle_words + 1
-        self.whole = np.flatnonzero(np.arange(len(shingles)) < self.stops[owners(words.offsets)])
-
-    def text(self, row: int) -> Text:
-        first, end = self.words.offsets[row : row + 2]
-        shingles = self.tagged[first : self.stops[row]]
-        return Text(self.words.hashes[first:end].tolist(), shingles.tolist())
-
-
-def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The first index of each value in ``among``, or -1."""
-    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()
-
-
-def _repeats(verdicts: DataFrame, store: Store) -> DataFrame:
-    """The verified repeats, and the unverified passages that an earlier document has as well."""
-    unverified = verdicts.where("passage_hash IS NOT NULL").drop("source_id")
-    firsts = store(
-        unverified.groupBy("passage_hash")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
+    share = F.pmod(F.xxhash64(*PLACE), F.col("n_shares"))
+    tile = F.xxhash64("signature", F.least(share, "other"), F.greatest(share, "other"))
+    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    return (
+        texts.join(hashed(holders), DOCUMENT)
+        .select("signature", *PLACE, "cuts", "n_shares", excerpt.alias("excerpt"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        .where((F.col("other") != share) | (F.col("n_shares") == 1))
+        .select(tile.alias("group"), *PLACE, "cuts", "excerpt")
+        .repartition("group")
+        .sortWithinPartitions("group", *PLACE)
+        .mapInArrow(verify, REPEATS)
     )
-    equal = unverified.join(firsts, "passage_hash").where("source_id < doc_id")
-    verified = verdicts.where("source_id IS NOT NULL")
-    return verified.select(*PLACE, "source_id").union(equal.select(*PLACE, "source_id"))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``group``, in small tables that part no group."""
+    held, last_group = [], None
+    for batch in batches:
+        for first_row, chunk in chunks(batch["excerpt"]):
+            rows = batch.slice(first_row, len(chunk))
+            groups = rows["group"].to_numpy()
+            if held and groups[-1] != last_group:
+                n_complete = int(np.searchsorted(groups, groups[-1]))
+                yield pa.Table.from_batches([*held, rows.slice(0, n_complete)])
+                held, rows = [], rows.slice(n_complete)
+            held.append(rows)
+            last_group = groups[-1]
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _merged(repeats: DataFrame) -> DataFrame:

@@ -30,6 +30,15 @@ def test_gradients_agree_with_finite_differences(rows):
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("size", [1, 1e6])
+def test_summed_gradients_are_those_of_all_rows_even_where_gates_saturate(rows, size):
+    inputs, labels = rows[0] * size, rows[1]
+    network = Network.untrained(3, SMALL)
+    expected = np.concatenate(network.gradients(inputs, labels), axis=None) * len(labels)
+    np.testing.assert_allclose(network.gradient_sum(inputs, labels), expected, atol=1e-14 * size)
+
+
 def test_a_dropped_unit_gets_no_gradient(rows):
     inputs, labels = rows
     mask = np.ones((4, len(labels)))

@@ -32,12 +32,12 @@ TEXTS = [
 ]
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, whole: bool = False) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     assign += "([A-Za-z0-9+/_.=-]+)"
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, regex, group, least in [*kinds, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(regex, text)
         if len(match[group]) >= least
@@ -130,7 +130,17 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
 def test_the_query_digests_the_base_spans_without_python_or_a_shuffle(spark, sample_dir):
     result = queries.secret_spans(spark, sample_dir)
     texts = column(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text")
-    listed = [",".join("{}:{}:{}".format(*span) for span in base_spans(text)) for text in texts]
+    matches = [base_spans(text, whole=True) for text in texts]
+    listed = [",".join("{}:{}:{}".format(*span) for span in spans) for spans in matches]
     assert any(listed)
     assert column(result, "base_sha256") == [hashlib.sha256(x.encode()).hexdigest() for x in listed]
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [f'𝄞 token = "{"0" * 24}" secret=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.secret_spans(spark, str(tmp_path)).first()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()

@@ -79,6 +79,7 @@ def with_secrets(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Adds ``secrets``: an array of ``kind``, ``start`` and ``end`` (code points, end exclusive).
 
@@ -86,10 +87,13 @@ def with_secrets(
     never overlap. ``allow_list`` holds regular expressions that suppress entropy candidates; what a
     pattern finds always stays. Null and empty texts have no spans. Every row is scanned on its own,
     so repeated rows stay and get the same spans, and time is close to linear in the text's length.
+
+    A pattern's span is its secret alone, which is what redaction needs. With ``whole_matches`` it
+    is all that the pattern matched, such as an assignment from its name on.
     """
 
     def spans(text: Column) -> Column:
-        found = [_pattern_matches(text, pattern) for pattern in patterns]
+        found = [_pattern_matches(text, pattern, whole_matches) for pattern in patterns]
         found += [_random_runs(text, characters, allow_list) for characters in classes]
         kinds = F.lit([detector.kind for detector in (*patterns, *classes)])
         ranked = [_ranked_spans(matches, rank) for rank, matches in enumerate(found)]
@@ -197,13 +201,16 @@ class _PackedCounters:
         return F.transform(words, lambda word, i: word - one(source, i) + one(target, i))
 
 
-def _pattern_matches(text: Column, pattern: Pattern) -> Column:
+def _pattern_matches(text: Column, pattern: Pattern, whole: bool) -> Column:
     def secret(match: Column) -> Column:
         value = F.regexp_extract(match.value, pattern.regex, pattern.group)
         return _match(value, match.end) if pattern.group else match
 
-    secrets = F.transform(_matches(text, pattern.regex), secret)
-    return F.filter(secrets, lambda match: F.length(match.value) >= pattern.min_length)
+    def is_long(match: Column) -> Column:
+        return F.length(secret(match).value) >= pattern.min_length
+
+    matches = F.filter(_matches(text, pattern.regex), is_long)
+    return matches if whole else F.transform(matches, secret)
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:

@@ -28,6 +28,7 @@ from tillwatch.functions.scaling import MODEL_INPUTS, range_names, range_width
 from tillwatch.functions.times import BUCKETS_PER_DAY, BucketRule
 from tillwatch.operators import features
 from tillwatch.operators.bands import BAND_COLUMNS, with_bands
+from tillwatch.operators.partitioning import spread
 from tillwatch.operators.series import SERIES_KEY, newest_first
 from tillwatch.session import cached, materialize, run_together
 from tillwatch.sources.stored import GroupedTable, StoredTable, WeeklyTable, upserted
@@ -214,7 +215,8 @@ def _successors(
 ) -> DataFrame:
     """New networks for the stale groups, where they beat the model in service."""
     usable = rows.where(F.col("is_train") | F.col("is_judged"))
-    examples = features.examples(usable.join(_stale_groups(rows, served), "series_id"), "series_id")
+    stale = usable.join(_stale_groups(rows, served), "series_id")
+    examples = features.examples(spread(stale, "series_id"), "series_id")
     carry = ["trained_until", "former_mse", *range_names()]
     candidates = fit_networks(examples, ["series_id"], settings, carry).withColumns(
         {

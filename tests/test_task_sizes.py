@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import daily_rhythm, series_rows, values
 from tests.compare import plan_of
+from tillwatch.forecasting import shards
 from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.operators import partitioning
 from tillwatch.operators.features import LAGS, with_split
@@ -44,3 +45,14 @@ def test_candidates_share_their_rows_and_score_as_they_would_alone(clients):
         for place, alone in enumerate(candidates)
         for row in values(experiments._trials(split, [alone]), "client", "model_mse")
     ]
+
+
+def test_models_and_their_rows_are_shuffled_once_each(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 50 AS key")
+    models = spark.range(50).selectExpr("id AS key", "-id AS weight")
+    found = shards.per_shard(
+        rows, models, "key", 500, lambda _, model: model.select(["weight"]), "weight BIGINT"
+    )
+    assert plan_of(found).count("Exchange hashpartitioning") == 2
+    assert found.rdd.getNumPartitions() == 20
+    assert values(found) == list(range(-49, 1))

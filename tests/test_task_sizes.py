@@ -1,5 +1,6 @@
 """More rows make more tasks instead of larger ones, and wide rows are seldom shuffled."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -33,6 +34,11 @@ def clients(tables_of) -> Tables:
     return tables_of(client_series=rows)
 
 
+def shuffle_widths(rows) -> list[int]:
+    """The number of partitions of each shuffle, the last one first."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(rows))]
+
+
 def test_candidates_share_their_rows_and_score_as_they_would_alone(clients):
     split = as_table(with_split(features.client_lags(clients, LAGS)))
     candidates = [experiments.candidates_around(BRIEF)[place] for place in (0, 5, 3)]
@@ -56,3 +62,17 @@ def test_models_and_their_rows_are_shuffled_once_each(spark):
     assert plan_of(found).count("Exchange hashpartitioning") == 2
     assert found.rdd.getNumPartitions() == 20
     assert values(found) == list(range(-49, 1))
+
+
+def test_the_calendar_backtest_shuffles_once_with_room_for_both_variants(spark, clients):
+    found = experiments.backtest_calendar_inputs(spark, clients.folder, BRIEF)
+    _, *before_fitting = shuffle_widths(found)
+    assert before_fitting == [2 * N_CLIENTS]
+    assert len(found.collect()) == N_CLIENTS
+
+
+def test_masses_of_copies_collapse_before_their_series_is_gathered(tables_of):
+    rows = series_rows("A", [1, 2])
+    gathered = features.client_series(tables_of(client_series=rows * 500))
+    assert "HashAggregate" in plan_of(gathered).rpartition("Exchange")[2]
+    assert values(gathered) == rows

@@ -11,7 +11,7 @@ from tillwatch.forecasting import shards
 from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.operators import partitioning
 from tillwatch.operators.features import LAGS, with_split
-from tillwatch.plans import experiments, features
+from tillwatch.plans import baselines, experiments, features
 from tillwatch.session import as_table
 from tillwatch.sources.tables import Tables
 
@@ -34,6 +34,13 @@ def clients(tables_of) -> Tables:
     return tables_of(client_series=rows)
 
 
+@pytest.fixture
+def sparse_clients(tables_of) -> Tables:
+    """Only the first and the last bucket of each client have a row."""
+    whole = [series_rows(str(client), range(ROWS_PER_CLIENT)) for client in range(N_CLIENTS)]
+    return tables_of(client_series=[rows[end] for rows in whole for end in (0, -1)])
+
+
 def shuffle_widths(rows) -> list[int]:
     """The number of partitions of each shuffle, the last one first."""
     return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(rows))]
@@ -76,3 +83,7 @@ def test_masses_of_copies_collapse_before_their_series_is_gathered(tables_of):
     gathered = features.client_series(tables_of(client_series=rows * 500))
     assert "HashAggregate" in plan_of(gathered).rpartition("Exchange")[2]
     assert values(gathered) == rows
+
+
+def test_outages_are_sought_in_tasks_with_room_for_the_gaps(spark, sparse_clients):
+    assert shuffle_widths(baselines.unflagged_outages(spark, sparse_clients.folder)) == [N_CLIENTS]

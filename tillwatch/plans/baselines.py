@@ -25,7 +25,8 @@ def weekly_slot_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unflagged_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's gaps at hours when it usually trades. They have no row for a band to flag."""
-    return changes.outages(client_series(Tables(spark, data_dir)), "client")
+    rows = client_series(Tables(spark, data_dir), series.filled_length())
+    return changes.outages(rows, "client")
 
 
 def volume_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tests.builders import daily_rhythm, series_rows, values
 from tests.compare import plan_of
 from tillwatch.forecasting import shards
 from tillwatch.forecasting.training import QUICK_TRAINING
-from tillwatch.operators import partitioning
+from tillwatch.operators import partitioning, quality
 from tillwatch.operators.features import LAGS, with_split
 from tillwatch.plans import baselines, experiments, features
 from tillwatch.session import as_table
@@ -87,3 +87,12 @@ def test_masses_of_copies_collapse_before_their_series_is_gathered(tables_of):
 
 def test_outages_are_sought_in_tasks_with_room_for_the_gaps(spark, sparse_clients):
     assert shuffle_widths(baselines.unflagged_outages(spark, sparse_clients.folder)) == [N_CLIENTS]
+
+
+def test_double_charges_are_counted_in_tasks_that_follow_the_lake(tables_of, monkeypatch):
+    monkeypatch.setattr(quality, "PAYMENTS_PER_TASK", 3)
+    sales = [(n, f"2023-05-01 10:00:{n:02}", 1, 5, "aprobada", "venta") for n in range(59)]
+    tables = tables_of(lake_payments=sales, merchants=[(1, "A")])
+    found = quality.doubled_sales(tables.lake_payments, tables.merchants)
+    assert shuffle_widths(found)[1:] == [20, 20]
+    assert values(found) == [("A", "2023-05", 59, 58, 290)]

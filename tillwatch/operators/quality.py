@@ -24,6 +24,7 @@ from tillwatch.functions.times import (
     seconds_between,
 )
 from tillwatch.operators.joins import totals
+from tillwatch.operators.partitioning import spread
 from tillwatch.operators.payments import (
     VOLUME_AND_COUNT,
     client_totals,
@@ -34,6 +35,9 @@ from tillwatch.operators.payments import (
 )
 from tillwatch.operators.series import bucketed
 
+# Nearly every sale is a group of its own, so a task's hash tables grow with its payments.
+PAYMENTS_PER_TASK = 1_000_000
+
 
 def filter_funnel(lake: DataFrame, merchants: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Rows and volume per month by the first reason that drops them, or as ``counted``."""
@@ -107,12 +111,15 @@ def doubled_sales(lake: DataFrame, merchants: DataFrame, within_seconds: int = 1
     first is one if the cell before ended close enough. So sales are counted, never paired.
     """
     sales = counted(lake).where(is_sale() & (F.col("tpv") > 0))
-    once = sales.groupBy("txn_id", "merchant_id", "tpv").agg(F.min("txn_date").alias("txn_date"))
+    n_tasks, sale = 1 + lake.count() // PAYMENTS_PER_TASK, ["txn_id", "merchant_id", "tpv"]
+    copies = spread(sales, *sale, min_tasks=n_tasks).groupBy(*sale)
+    once = copies.agg(F.min("txn_date").alias("txn_date"))
     is_own = F.col("_ahead") == 0
     cell = F.floor(epoch_seconds("txn_date") / within_seconds) + F.col("_ahead")
+    placed = once.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumn("_cell", cell)
     cells = (
-        once.withColumn("_ahead", F.explode(F.lit([0, 1])))
-        .groupBy("merchant_id", "tpv", cell)
+        spread(placed, "merchant_id", "tpv", "_cell", min_tasks=n_tasks)
+        .groupBy("merchant_id", "tpv", "_cell")
         .agg(
             F.count_if(is_own).alias("n_sales"),
             F.min(F.when(is_own, F.col("txn_date"))).alias("first"),

@@ -96,3 +96,9 @@ def test_double_charges_are_counted_in_tasks_that_follow_the_lake(tables_of, mon
     found = quality.doubled_sales(tables.lake_payments, tables.merchants)
     assert shuffle_widths(found)[1:] == [20, 20]
     assert values(found) == [("A", "2023-05", 59, 58, 290)]
+
+
+def test_the_rolling_backtest_shuffles_once_with_room_for_every_origin(spark, clients):
+    found = experiments.backtest_origins(spark, clients.folder, settings=BRIEF)
+    assert shuffle_widths(found) == [len(experiments.ORIGINS) * N_CLIENTS]
+    assert len(found.collect()) == N_CLIENTS

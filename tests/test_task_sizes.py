@@ -102,3 +102,9 @@ def test_the_rolling_backtest_shuffles_once_with_room_for_every_origin(spark, cl
     found = experiments.backtest_origins(spark, clients.folder, settings=BRIEF)
     assert shuffle_widths(found) == [len(experiments.ORIGINS) * N_CLIENTS]
     assert len(found.collect()) == N_CLIENTS
+
+
+def test_day_lags_are_made_in_tasks_with_room_for_the_gaps(spark, sparse_clients):
+    filled = features.zero_filled_day_lags(spark, sparse_clients.folder)
+    assert shuffle_widths(filled) == [N_CLIENTS]
+    assert filled.count() == N_CLIENTS * ROWS_PER_CLIENT

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.builders import daily_rhythm, series_rows, values
+from tests.builders import daily_rhythm, frame, series_rows, values
 from tests.compare import plan_of
 from tillwatch.forecasting import shards
 from tillwatch.forecasting.training import QUICK_TRAINING
@@ -13,6 +13,7 @@ from tillwatch.operators import partitioning, quality
 from tillwatch.operators.features import LAGS, with_split
 from tillwatch.plans import baselines, experiments, features
 from tillwatch.session import as_table
+from tillwatch.sources.stored import GroupedTable
 from tillwatch.sources.tables import Tables
 
 BRIEF = replace(QUICK_TRAINING, units=(6, 5, 4), epochs=2)
@@ -108,3 +109,12 @@ def test_day_lags_are_made_in_tasks_with_room_for_the_gaps(spark, sparse_clients
     filled = features.zero_filled_day_lags(spark, sparse_clients.folder)
     assert shuffle_widths(filled) == [N_CLIENTS]
     assert filled.count() == N_CLIENTS * ROWS_PER_CLIENT
+
+
+def test_groups_are_replaced_by_name_and_once_for_each_mark(spark, output):
+    table = GroupedTable(spark, output)
+    for mark, rows in [(0, [("a", 1), ("b", 1)]), (1, [("b", 2), ("c", 2)]), (1, [("a", 3)])]:
+        fresh = frame(spark, "series_id STRING, weight INT", rows)
+        table.replace_groups(fresh.select("series_id"), fresh, mark)
+        assert table.mark() == mark
+    assert values(table.read()) == [("a", 1), ("b", 2), ("c", 2)]

@@ -12,7 +12,6 @@ group's newest network, its scaler, and the errors that decided for it.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from tillwatch.functions.scaling import MODEL_INPUTS, range_names, range_width
 from tillwatch.functions.times import BUCKETS_PER_DAY, BucketRule
 from tillwatch.operators import features
 from tillwatch.operators.bands import BAND_COLUMNS, with_bands
-from tillwatch.operators.partitioning import spread
+from tillwatch.operators.partitioning import spread, tasks_for
 from tillwatch.operators.series import SERIES_KEY, newest_first
 from tillwatch.session import cached, materialize, run_together
 from tillwatch.sources.stored import GroupedTable, StoredTable, WeeklyTable, upserted
@@ -81,7 +80,7 @@ def forecast_and_retrain(
                 lambda: forecasts.merge(fresh, _keeping_first_forecast),
                 lambda: unscored.replace(_not_among(unscored.read(), fresh)),
             )
-        retrained.merge(successors, partial(upserted, keys=["series_id"]), number)
+        retrained.replace_groups(successors.select("series_id"), successors, number)
 
     return on_changed_buckets(payments, tables, BucketRule.FLOOR, series, output, every, step)
 
@@ -216,7 +215,8 @@ def _successors(
     """New networks for the stale groups, where they beat the model in service."""
     usable = rows.where(F.col("is_train") | F.col("is_judged"))
     stale = usable.join(_stale_groups(rows, served), "series_id")
-    examples = features.examples(spread(stale, "series_id"), "series_id")
+    by_group = spread(stale, "series_id", min_tasks=tasks_for(rows.count()))
+    examples = features.examples(by_group, "series_id")
     carry = ["trained_until", "former_mse", *range_names()]
     candidates = fit_networks(examples, ["series_id"], settings, carry).withColumns(
         {

@@ -11,7 +11,7 @@ from tillwatch.forecasting import shards
 from tillwatch.forecasting.training import QUICK_TRAINING
 from tillwatch.operators import partitioning, quality
 from tillwatch.operators.features import LAGS, with_split
-from tillwatch.plans import baselines, experiments, features
+from tillwatch.plans import baselines, experiments, features, training
 from tillwatch.session import as_table
 from tillwatch.sources.stored import GroupedTable
 from tillwatch.sources.tables import Tables
@@ -118,3 +118,17 @@ def test_groups_are_replaced_by_name_and_once_for_each_mark(spark, output):
         table.replace_groups(fresh.select("series_id"), fresh, mark)
         assert table.mark() == mark
     assert values(table.read()) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_clients_are_trained_in_tasks_that_follow_their_rows(clients, output, monkeypatch):
+    fit, widths = training.fit_networks, []
+
+    def measured(*arguments, **options):
+        fitted = fit(*arguments, **options)
+        widths.extend(shuffle_widths(fitted))
+        return fitted
+
+    monkeypatch.setattr(training, "fit_networks", measured)
+    n_train = values(training.train_clients(clients, output, settings=BRIEF), "n_train")
+    assert n_train == [59] * N_CLIENTS
+    assert widths == [8]
